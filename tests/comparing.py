@@ -44,3 +44,13 @@ def assert_same_table(found: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             differences = {name: pair for name, *pair in zip(found.column_names, ours, theirs) if not _same(*pair)}
             assert not differences, f"{differences} in {ours}"
     assert len(found_rows) == len(expected_rows)
+
+
+def values(rows: DataFrame, column: str, by: str) -> list:
+    """One column, in the order of another."""
+    return [row[0] for row in rows.orderBy(by).select(column).collect()]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

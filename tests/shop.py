@@ -106,6 +106,41 @@ def rows_of(columns: str, *values: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in values]
 
 
+# Five lines small enough to work out by hand. Order 8, product 9 and customer 99 are missing on purpose.
+SMALL_SHOP = {
+    "order_detail": rows_of(
+        "sales_order_detail_id sales_order_id product_id order_qty unit_price unit_price_discount line_total",
+        (1, 1, 1, 2, 100, 0, 200),
+        (2, 1, 2, 1, 100, "0.1", 90),
+        (3, 2, 1, 1, 50, 0, 50),
+        (4, 3, 9, 3, 20, None, 60),
+        (5, 8, 1, 1, 5, 0, 5),
+    ),
+    "order_header": rows_of(
+        "sales_order_id order_date due_date ship_date order_status online_order_flag ship_method"
+        " customer_id ship_to_address_id bill_to_address_id sub_total",
+        (1, "2008-06-01 23:00", "2008-06-13 23:00", "2008-06-02 01:00", 5, False, "TRUCK", 10, 100, 100, 290),
+        (2, "2008-06-02", "2008-06-12", None, 1, True, None, 11, 100, 101, 50),
+        (3, "2009-06-02", "2009-06-16", "2009-06-09", 5, False, "TRUCK", 99, 102, 102, 75),
+        (4, "2009-06-03", "2009-06-15", "2009-06-10", 5, False, "TRUCK", 12, 102, 102, 10),
+    ),
+    "product": rows_of(
+        "product_id list_price color product_size product_category_id",
+        (1, 160, "Red", "M", 1),
+        (2, 0, None, None, 1),
+        (3, 10, "Blue", "S", 1),
+    ),
+    "product_category": rows_of("product_category_id category_name", (1, "Bikes")),
+    "shop_customer": rows_of(
+        "customer_id title first_name last_name sales_person",
+        (10, "Mr.", "Al", "One", "north"),
+        (11, "Sra.", "Bo", None, "north"),
+        (12, "Dr.", "Cy", "Three", "south"),
+    ),
+    "street_address": rows_of("address_id country_region", (100, "Here"), (101, "There"), (102, "Here")),
+}
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """A shop drawn from few and troublesome values, so that nulls, ties, orphans and hot keys are everywhere."""
     draw = random.Random(seed)

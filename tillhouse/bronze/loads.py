@@ -15,6 +15,7 @@ from tillhouse.operators.changes import latest_per_key
 from tillhouse.operators.conform import conform
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.parallel import for_each
+from tillhouse.operators.profile import row_counts
 from tillhouse.plans.manifest import LoadType, Manifest, TableLoad
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.lake import Layer, StoredTable
@@ -28,7 +29,6 @@ DEFAULT_WATERMARK = datetime(1900, 1, 1)
 
 class Increment(NamedTuple):
     watermark: datetime
-    rows_before: int
     loaded: DataFrame
 
 
@@ -50,6 +50,10 @@ def full_load(source: Catalog, bronze: Layer, entry: TableLoad) -> DataFrame:
     return bronze.table(entry.sink).replace(source.read(entry.source))
 
 
+def high_watermark(table: StoredTable) -> datetime:
+    return table.greatest(STAMP) or DEFAULT_WATERMARK
+
+
 def incremental_load(source: Catalog, bronze: Layer, entry: TableLoad) -> Increment:
     """Upsert the source rows stamped strictly after the greatest stamp in Bronze.
 
@@ -57,12 +61,13 @@ def incremental_load(source: Catalog, bronze: Layer, entry: TableLoad) -> Increm
     be repeated or restarted at will. It reaches the source as a literal, which Parquet and databases filter by.
     Rows that are late, tied with the watermark or not stamped never arrive this way.
     """
-    table, changes = bronze.table(entry.sink), source.read(entry.source)
-    stored = table.read() if table.exists() else changes.limit(0)
-    watermark, rows_before = stored.agg(watermark_or_default(F.max(STAMP)), F.count("*")).first()
-    newer = conform(changes.where(F.col(STAMP) > instant(watermark)), stored.schema)
+    table = bronze.table(entry.sink)
+    watermark = high_watermark(table)
     log.info("loading rows of %s stamped after %s", entry.source, watermark)
-    return Increment(watermark, rows_before, table.upsert(latest_per_key(newer, entry.keys, [STAMP]), entry.keys))
+    newer = source.read(entry.source).where(F.col(STAMP) > instant(watermark))
+    if table.exists():
+        newer = conform(newer, table.schema())
+    return Increment(watermark, table.upsert(latest_per_key(newer, entry.keys, [STAMP]), entry.keys))
 
 
 def initial_load(source: Catalog, bronze: Layer, manifest: Manifest) -> list[DataFrame]:
@@ -77,11 +82,13 @@ def load_tables(source: Catalog, bronze: Layer, manifest: Manifest) -> list[Load
         if not entry.is_incremental:
             rows = full_load(source, bronze, entry).count()
             return LoadReport(entry.source, LoadType.FULL.value, None, rows, 0, rows)
-        watermark, rows_before, loaded = incremental_load(source, bronze, entry)
-        rows_after = bronze.read(entry.sink).count()
-        inserted = rows_after - rows_before
-        updated = loaded.count() - inserted
-        return LoadReport(entry.source, LoadType.INCREMENTAL.value, watermark, inserted, updated, rows_after)
+        table = bronze.table(entry.sink)
+        before = {"before": table.read()} if table.exists() else {}
+        watermark, loaded = incremental_load(source, bronze, entry)
+        rows = dict(row_counts({**before, "loaded": loaded, "after": table.read()}).collect())
+        inserted = rows["after"] - rows.get("before", 0)
+        updated = rows["loaded"] - inserted
+        return LoadReport(entry.source, LoadType.INCREMENTAL.value, watermark, inserted, updated, rows["after"])
 
     return for_each(bronze.spark, load, manifest)
 

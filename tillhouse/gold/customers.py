@@ -22,7 +22,7 @@ def load_with_stable_keys(dimension: StoredTable, customers: DataFrame, batch_no
         dimension.replace(number_rows(arrivals, ["customer_id"], "customer_key"))
         return
     keys = dimension.read().select("customer_key", "customer_id", "first_batch_no")
-    last_key = keys.agg(F.max("customer_key")).first()[0] or 0
+    last_key = dimension.greatest("customer_key") or 0
     new = number_rows(arrivals.join(keys, "customer_id", "left_anti"), ["customer_id"], "customer_key", last_key + 1)
     dimension.upsert(new.unionByName(keys.join(batch, "customer_id")), ["customer_id"])
 

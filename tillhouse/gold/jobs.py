@@ -6,19 +6,18 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.gold.build import build_gold, star_totals
+from tillhouse.gold.build import build_gold, build_gold_without_silver, star_totals
 from tillhouse.gold.tables import FACT_COLUMNS, SALES_DATES, calendar_table, dimension_table
 from tillhouse.model import open_sales
 from tillhouse.model.sales import SalesModel
-from tillhouse.model.star import ADDRESSES, CALENDAR_TABLE, CUSTOMERS, FLAGS, PRODUCTS, Dimension, star_sales
-from tillhouse.silver.wide_table import PERIOD_CLOSE, build_silver, wide_lines
+from tillhouse.model.star import ADDRESSES, CALENDAR_TABLE, CUSTOMERS, FACT_TABLE, FLAGS, PRODUCTS, Dimension, star_sales
+from tillhouse.silver.wide_table import PERIOD_CLOSE, build_silver
 from tillhouse.sources.lake import Lake, open_catalog
-from tillhouse.sources.scratch import materialize
 
 
 def _replace_dimension(dimension: Dimension, spark: SparkSession, source_dir: str, lake_dir: str | None) -> DataFrame:
-    members = open_sales(spark, source_dir).members(*dimension.columns)
-    return Lake.at(spark, lake_dir).gold.table(dimension.table).replace(dimension_table(dimension, members))
+    rows = dimension_table(dimension, open_sales(spark, source_dir))
+    return Lake.at(spark, lake_dir).gold.table(dimension.table).replace(rows)
 
 
 def gold_dim_customer(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -58,10 +57,16 @@ def star_from_source(
 ) -> SalesModel:
     """Replace the fact table, dimensions and calendar without keeping a Silver layer, and open the star."""
     gold = Lake.at(spark, lake_dir).gold
-    build_gold(materialize(wide_lines(open_catalog(spark, source_dir), at)), gold, at, copy_wide_table=False)
+    build_gold_without_silver(open_catalog(spark, source_dir), gold, at)
     return star_sales(gold)
 
 
+def open_or_build_star(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> SalesModel:
+    """The star in ``data_dir`` if that is a Gold layer, or else one built from the operational tables there."""
+    sales = open_sales(spark, data_dir)
+    return sales if sales.line_table == FACT_TABLE else star_from_source(spark, data_dir, lake_dir)
+
+
 def gold_fact_sales(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, at: datetime = PERIOD_CLOSE
 ) -> DataFrame:

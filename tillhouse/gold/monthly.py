@@ -64,7 +64,7 @@ def _month_totals(table: PartitionedTable, suffix: str) -> DataFrame:
 def gold_fact_month_replacement(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the lines by order month, apply all extracts, and show each month before and after."""
     exports = Exports(spark, source_dir)
-    table = PartitionedTable(Lake.at(spark, lake_dir).gold.location / "monthly_sales", MONTH)
+    table = PartitionedTable(Lake.at(spark, lake_dir).gold.location / "monthly_sales", MONTH, LINE_ID)
     table.replace(lines_with_month(exports))
     before = materialize(_month_totals(table, "before"))
 

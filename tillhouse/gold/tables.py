@@ -1,4 +1,4 @@
-"""The tables of the star, each as a function of the wide table's lines."""
+"""The tables of the star, each as a function of the cleaned order lines."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import CALENDAR_ATTRIBUTES, days_from_to, instant
 from tillhouse.model.rules import DATE_ROLES
-from tillhouse.model.sales import LINE_ID
-from tillhouse.model.star import ADDRESSES, CUSTOMERS, FLAGS, PRODUCTS, Dimension
+from tillhouse.model.sales import LINE_ID, SalesModel
+from tillhouse.model.star import ADDRESSES, CUSTOMERS, DIMENSIONS, FLAGS, PRODUCTS, Dimension
 from tillhouse.operators.changes import latest_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import number_rows
@@ -29,13 +29,19 @@ FACT_COLUMNS = (
     *("silver_processed_date", "gold_processed_date"),
 )
 
+# What the fact table is made from: its own columns, and the natural keys that its surrogate keys replace.
+FACT_INPUTS = (
+    *(name for name in FACT_COLUMNS if not name.endswith("_key") and name != "gold_processed_date"),
+    *(name for dimension in DIMENSIONS for name in dimension.natural_key),
+)
+
 
-def dimension_table(dimension: Dimension, lines: DataFrame) -> DataFrame:
-    """One row per natural key among ``lines``, null included, numbered from 1 in the order of that key.
+def dimension_table(dimension: Dimension, sales: SalesModel) -> DataFrame:
+    """One row per natural key seen in ``sales``, null included, numbered from 1 in the order of that key.
 
     Numbers shift when members come or go, so a fact table is good only with the dimensions of its own build.
     """
-    members = latest_per_key(lines.select(*dimension.columns).distinct(), dimension.natural_key)
+    members = latest_per_key(sales.members(*dimension.columns), dimension.natural_key)
     return number_rows(members, dimension.natural_key, dimension.key).toDF(dimension.key, *dimension.columns.values())
 
 

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.sources.catalog import Catalog
 
 

@@ -76,7 +76,6 @@ def operational_sales(tables: Catalog, rules: Rules = PRIMARY) -> SalesModel:
         tables=tables,
         line_table="order_detail",
         line_links=(PRODUCT,),
-        order_columns=(ORDER_ID,),
         order_links=(HEADER,),
         entity_links={"product_id": PRODUCT, "customer_id": CUSTOMER},
         rules=rules,

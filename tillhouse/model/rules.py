@@ -71,19 +71,24 @@ CALENDAR: Rules = {
 
 DISCOUNT_FLAG: Rules = {"is_discounted": Rule("unit_price_discount", compute=amounts.is_discounted)}
 
+# The primary rules that read nothing but a customer or a product.
+ENTITY_RULES: Rules = {
+    **filled_color_and_size(),
+    "full_name": Rule("first_name", "last_name", compute=text.strict_full_name),
+    "gender": Rule("title", compute=partial(text.gender_from_title, titles=PRIMARY_TITLES, otherwise=UNKNOWN_GENDER)),
+}
+
 PRIMARY: Rules = {
     **DAYS_ONLY,
     **MONTH_STARTS,
     **CALENDAR,
     **DISCOUNT_FLAG,
+    **ENTITY_RULES,
     **_lead_times(dates.calendar_days),
-    **filled_color_and_size(),
     "order_time": Rule("order_date"),
     "line_product_id": Rule("product_id"),
     "product_id": Rule("known_product_id"),
     "price_vs_list": Rule("unit_price", "list_price", compute=amounts.rounded_price_ratio),
-    "full_name": Rule("first_name", "last_name", compute=text.strict_full_name),
-    "gender": Rule("title", compute=partial(text.gender_from_title, titles=PRIMARY_TITLES, otherwise=UNKNOWN_GENDER)),
 }
 
 ALTERNATE: Rules = {

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -39,11 +39,11 @@ class SalesModel:
 
     tables: Catalog
     line_table: str
-    line_links: tuple[Link, ...]
-    order_columns: tuple[str, ...]
-    order_links: tuple[Link, ...]
-    entity_links: Mapping[str, Link]
-    rules: Rules
+    line_links: tuple[Link, ...] = ()
+    order_columns: tuple[str, ...] = (ORDER_ID,)
+    order_links: tuple[Link, ...] = ()
+    entity_links: Mapping[str, Link] = field(default_factory=dict)
+    rules: Rules = field(default_factory=dict)
 
     def lines(self, *attributes: str, keys_from: DataFrame | None = None) -> DataFrame:
         """One row per order line. A stream of lines needs a static ``keys_from`` to find its hot keys in."""
@@ -77,7 +77,8 @@ class SalesModel:
         """The distinct combinations of these attributes among the lines, thinned out before anything is joined."""
         source, links = self.tables.read(self.line_table), self.line_links + self.order_links
         start = self._starting_columns(attributes, links, source.columns)
-        return self._attach(source.select(*start).distinct(), links, attributes, start).select(*attributes).distinct()
+        rows = self._attach(source.select(*start).distinct(), links, attributes, start).select(*attributes)
+        return rows if set(start) <= set(attributes) - self.rules.keys() else rows.distinct()
 
     def describe(self, rows: DataFrame, entity_id: str, *attributes: str) -> DataFrame:
         """Add attributes of a product or customer to rows that are already aggregated by its id."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.names import column
 from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.sizes import fits_broadcast
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
@@ -27,13 +28,18 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``, null equalling null."""
-    return join_null_safe(rows, others.select(*map(column, keys)), keys, "left_anti")
+    """The rows whose key does not occur in ``others``, null equalling null.
 
-
-def merge(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``target`` after an upsert of ``changes``, which holds each key once."""
-    return without_keys(target, changes, keys).unionByName(changes)
+    Ids grow with time and changes concern recent rows. So where the join needs a shuffle, the rows below the
+    lowest key of ``others``, which are most of an old table, go past it.
+    """
+    others = others.select(*map(column, keys))
+    if fits_broadcast(others):
+        return join_null_safe(rows, others, keys, "left_anti")
+    key = column(keys[0])
+    lowest = others.agg(F.min(key)).scalar()
+    within_reach = rows.where((key >= lowest) | key.isNull() | lowest.isNull())
+    return rows.where(key < lowest).union(join_null_safe(within_reach, others, keys, "left_anti"))
 
 
 def latest_delivered(changes: DataFrame, key: str) -> DataFrame:
@@ -44,7 +50,7 @@ def latest_delivered(changes: DataFrame, key: str) -> DataFrame:
 def with_all_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     """A source table, keyed by its first column, as it stands after all its extracts."""
     key = table.columns[0]
-    return merge(table, latest_delivered(changes, key).drop("batch_no"), [key])
+    return without_keys(table, changes, [key]).unionByName(latest_delivered(changes, key).drop("batch_no"))
 
 
 def before_any_extract(table: DataFrame) -> DataFrame:

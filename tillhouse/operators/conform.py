@@ -42,4 +42,6 @@ def conform(rows: DataFrame, sink: StructType) -> DataFrame:
     What does not fit is cut off, never rounded: text beyond a varchar's length, digits beyond a number's scale,
     the time of a date. Booleans may become text but not numbers, and a column that ``rows`` lacks is an error.
     """
+    if rows.schema.simpleString() == sink.simpleString() and all(field.metadata != WHOLE_SECONDS for field in sink):
+        return rows
     return rows.select([_converted(rows.schema[field.name].dataType, field).alias(field.name) for field in sink])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import column
+from tillhouse.operators.sizes import fits_broadcast
 
 SAMPLED_SHARE = 0.05
 # Keys beyond the heaviest hundred hold under a hundredth of the rows each, and join without a salt.
@@ -24,12 +25,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Into how many parts to split each key that would crowd a shuffle partition, by the key's hash.
 

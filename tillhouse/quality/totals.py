@@ -1,4 +1,4 @@
-"""Header sub-totals against the sum of the lines: the reason why only line totals count as revenue."""
+"""Whether the amounts add up: why only line totals count as revenue, and how far they can be trusted."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import AMOUNT
 from tillhouse.model.operational import operational_sales
-from tillhouse.model.sales import ORDER_ID
+from tillhouse.model.sales import LINE_ID, ORDER_ID
 from tillhouse.sources.lake import open_catalog
 
 ONE_CENT = Decimal("0.01")
@@ -44,3 +44,35 @@ def reconcile_totals_summary(spark: SparkSession, source_dir: str, tolerance: De
         worst[ORDER_ID].alias("worst_order_id"),
         F.sum(gap).alias("net_gap"),
     )
+
+
+def line_total_audit(spark: SparkSession, source_dir: str, tolerance: Decimal = ONE_CENT) -> DataFrame:
+    """Line totals against quantity times price less discount, counted by outcome.
+
+    A line is a 'match' or a 'mismatch', has 'no_total' though it could be priced, which is revenue that every
+    report lacks, or has 'no_price' to check by. A null discount counts as none.
+    """
+    lines = open_catalog(spark, source_dir).read("order_detail")
+    gross, paid = F.col("order_qty") * F.col("unit_price"), F.col("line_total")
+    priced = (gross * (1 - F.coalesce("unit_price_discount", F.lit(0)))).cast(AMOUNT)
+    outcome = (
+        F.when(gross.isNull(), "no_price")
+        .when(paid.isNull(), "no_total")
+        .when(F.abs(paid - priced) > tolerance, "mismatch")
+        .otherwise("match")
+    )
+    return lines.groupBy(outcome.alias("outcome")).agg(
+        F.count("*").alias("line_count"), F.sum(paid).alias("revenue"), F.sum(priced).alias("priced_revenue")
+    )
+
+
+def duplicate_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of one order that agree in product, quantity, price, discount and total, as if keyed in twice.
+
+    Silver keeps them all; ``repeated_revenue`` is what the copies after the first add to every report.
+    """
+    same = [ORDER_ID, "product_id", "order_qty", "unit_price", "unit_price_discount", "line_total"]
+    lines = open_catalog(spark, source_dir).read("order_detail")
+    groups = lines.groupBy(*same).agg(F.min(LINE_ID).alias("first_line_id"), F.count("*").alias("copies"))
+    repeated = (F.col("line_total") * (F.col("copies") - 1)).cast(AMOUNT).alias("repeated_revenue")
+    return groups.where(F.col("copies") > 1).select("first_line_id", *same, "copies", repeated)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import folded
 from tillhouse.model import open_sales
 from tillhouse.model.links import Link
 from tillhouse.model.operational import (
@@ -21,9 +20,11 @@ from tillhouse.model.operational import (
 )
 from tillhouse.model.rules import ALTERNATE, DAYS_ONLY, PRIMARY, Rule
 from tillhouse.model.sales import SalesModel
-from tillhouse.operators.profile import profile_columns
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.profile import profile_columns, row_counts
 from tillhouse.silver.wide_table import KEY_COLUMNS, key_null_counts
 from tillhouse.sources.lake import open_catalog
+from tillhouse.sources.scratch import materialize
 
 # The links behind the wide table by their names in the audit, each with the column that shows a match.
 ORDER_LINKS = {
@@ -47,6 +48,10 @@ PROFILED_OF_PRODUCT = ("product_name", "color", "product_size", "list_price", "c
 
 DISPUTED_COLUMNS = ("gender", "full_name", "days_to_ship", "days_to_due", "color", "product_size", "product_id")
 
+# The text that reports group by, among the attributes of orders and of products.
+LABELS_OF_ORDER = ("ship_method", "sales_person", "ship_city", "ship_state_province", "ship_country_region")
+LABELS_OF_PRODUCT = ("color", "product_size", "category_name", "model_name")
+
 
 def _product_totals(sales: SalesModel, *attributes: str) -> DataFrame:
     lines = sales.lines("product_id", "line_total")
@@ -91,11 +96,8 @@ def silver_join_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_distinct("orphan_id").alias("orphan_ids"),
         F.sum(F.when(orphan, F.col("revenue"))).alias("orphan_revenue"),
     )
-    targets = (
-        tables.read(link.table).agg(F.lit(name).alias("link_name"), F.count("*").alias("target_rows"))
-        for name, (link, _) in (ORDER_LINKS | PRODUCT_LINKS).items()
-    )
-    return reduce(DataFrame.union, targets).join(audit, "link_name", "left").fillna(0, [*kinds, "orphan_ids"])
+    targets = row_counts({name: tables.read(link.table) for name, (link, _) in (ORDER_LINKS | PRODUCT_LINKS).items()})
+    return targets.toDF("link_name", "target_rows").join(audit, "link_name", "left").fillna(0, [*kinds, "orphan_ids"])
 
 
 def silver_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,3 +127,23 @@ def silver_variant_differences(spark: SparkSession, source_dir: str) -> DataFram
     counts = lines.agg(F.count("*").alias("line_count"), *differing)
     by_column = counts.unpivot("line_count", list(DISPUTED_COLUMNS), "column_name", "differing_lines")
     return by_column.select("column_name", "line_count", "differing_lines")
+
+
+def silver_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labels that differ from a more common one only in case or outer spaces, and so split its row in reports.
+
+    ``usual_spelling`` is the variant on most lines, the greatest on a tie. Mapping to it would merge the rows.
+    """
+    sales = operational_sales(open_catalog(spark, source_dir), rules={})
+    sides = {LABELS_OF_ORDER: sales.order_totals(*LABELS_OF_ORDER)}
+    sides[LABELS_OF_PRODUCT] = _product_totals(sales, *LABELS_OF_PRODUCT)
+    totals = ["line_count", "revenue"]
+    labels = (rows.unpivot(totals, list(names), "column_name", "spelling") for names, rows in sides.items())
+    spellings = DataFrame.union(*labels).dropna(subset="spelling").groupBy("column_name", "spelling")
+    spellings = spellings.agg(*(F.sum(name).alias(name) for name in totals))
+    spellings = materialize(spellings.withColumn("label", folded(F.col("spelling"))))
+    most_common = F.max(F.struct("line_count", "spelling"))["spelling"].alias("usual_spelling")
+    usual = spellings.groupBy("column_name", "label").agg(most_common)
+    variants = lookup(spellings, usual, ["column_name", "label"], spread_by=["spelling"])
+    variants = variants.where(F.col("spelling") != F.col("usual_spelling"))
+    return variants.select("column_name", "spelling", "usual_spelling", "line_count", "revenue")

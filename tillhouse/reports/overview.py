@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import AMOUNT, ratio
-from tillhouse.gold.jobs import star_from_source
+from tillhouse.gold.jobs import open_or_build_star
 from tillhouse.model import open_sales
 from tillhouse.model.measures import aggregates, measure_inputs, summarize
 from tillhouse.model.sales import ORDER_ID, Filters, present
-from tillhouse.model.star import FACT_TABLE, FLAGS
+from tillhouse.model.star import FLAGS
 
 REPORT_YEAR = 2008
 
@@ -50,9 +50,7 @@ def measures_by_category_country(spark: SparkSession, data_dir: str, lake_dir: s
 
     The star is built first unless ``data_dir`` already holds one, and is left open to ``spark.sql`` as views.
     """
-    sales = open_sales(spark, data_dir)
-    if sales.line_table != FACT_TABLE:
-        sales = star_from_source(spark, data_dir, lake_dir)
+    sales = open_or_build_star(spark, data_dir, lake_dir)
     sales.tables.create_views()
     return summarize(sales, LINE_MEASURES, ["category_name", "ship_country_region"])
 

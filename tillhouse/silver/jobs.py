@@ -11,7 +11,7 @@ from tillhouse.model.links import follow
 from tillhouse.model.operational import HEADER, operational_sales
 from tillhouse.model.rules import ALTERNATE, Rule
 from tillhouse.model.sales import ORDER_ID
-from tillhouse.silver.wide_table import PERIOD_CLOSE, PROCESSED, build_silver, stamped
+from tillhouse.silver.wide_table import PERIOD_CLOSE, PROCESSED, build_silver, stamped, wide_lines
 from tillhouse.sources.lake import Lake, open_catalog
 from tillhouse.sources.scratch import materialize
 
@@ -55,7 +55,7 @@ def silver_sales_obt_alt(
 
 def silver_lines_alt(spark: SparkSession, source_dir: str, at: datetime = PERIOD_CLOSE) -> DataFrame:
     """Order lines with product, category and model under the alternate rules, without reading any header."""
-    return operational_sales(open_catalog(spark, source_dir), stamped(ALTERNATE, at)).lines(*LINE_HALF)
+    return wide_lines(open_catalog(spark, source_dir), at, ALTERNATE, LINE_HALF)
 
 
 def silver_orders_alt(spark: SparkSession, source_dir: str, at: datetime = PERIOD_CLOSE) -> DataFrame:

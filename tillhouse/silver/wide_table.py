@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import instant
 from tillhouse.model.operational import operational_sales
 from tillhouse.model.rules import PRIMARY, Rule, Rules
-from tillhouse.sources.catalog import Catalog
+from tillhouse.model.sales import LINE_ID
+from tillhouse.operators.profile import row_counts
+from tillhouse.operators.sizes import spread
+from tillhouse.sources.catalog import Catalog, Overlay
 from tillhouse.sources.lake import Layer
 from tillhouse.sources.scratch import small_frame
 
@@ -88,9 +91,12 @@ def stamped(rules: Rules, at: datetime) -> Rules:
     return {**rules, PROCESSED: Rule(compute=lambda: instant(at))}
 
 
-def wide_lines(tables: Catalog, at: datetime, rules: Rules = PRIMARY) -> DataFrame:
+def wide_lines(
+    tables: Catalog, at: datetime, rules: Rules = PRIMARY, columns: Iterable[str] = tuple(STORED_NAMES)
+) -> DataFrame:
     """Every order line with its order, customer, addresses and product, under plain column names."""
-    return operational_sales(tables, stamped(rules, at)).lines(*STORED_NAMES)
+    tables = Overlay(tables, order_detail=spread(tables.read("order_detail"), LINE_ID))
+    return operational_sales(tables, stamped(rules, at)).lines(*columns)
 
 
 def with_stored_names(lines: DataFrame) -> DataFrame:
@@ -110,9 +116,8 @@ def key_null_counts(lines: DataFrame) -> DataFrame:
 
 def check_wide_table(tables: Catalog, lines: DataFrame) -> dict[str, int]:
     """Row counts of the main inputs and of the result, and the result's nulls in its key columns."""
-    inputs = (tables.read(name).agg(F.lit(f"{name}_rows"), F.count("*")) for name in COUNTED_INPUTS)
-    result = key_null_counts(lines).unpivot([], None, "check_name", "value")
-    return dict(reduce(DataFrame.union, inputs, result).collect())
+    inputs = row_counts({f"{name}_rows": tables.read(name) for name in COUNTED_INPUTS})
+    return dict(key_null_counts(lines).unpivot([], None, "check_name", "value").union(inputs).collect())
 
 
 def build_silver(tables: Catalog, silver: Layer, at: datetime, rules: Rules = PRIMARY) -> DataFrame:

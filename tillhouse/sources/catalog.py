@@ -4,19 +4,30 @@ from __future__ import annotations
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Catalog(Protocol):
     def read(self, name: str) -> DataFrame: ...
 
 
+class Metastore:
+    """The tables of one database in Spark's own catalog, in whatever format they are kept."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        self._spark = spark
+        self._database = database
+
+    def read(self, name: str) -> DataFrame:
+        return self._spark.read.table(f"{self._database}.{name}")
+
+
 class Overlay:
     """A catalog in which the given DataFrames take the place of the tables with their names."""
 
-    def __init__(self, base: Catalog, **tables: DataFrame):
+    def __init__(self, base: Catalog | None = None, /, **tables: DataFrame):
         self._base = base
         self._tables = tables
 
     def read(self, name: str) -> DataFrame:
-        return self._tables[name] if name in self._tables else self._base.read(name)
+        return self._tables[name] if name in self._tables or self._base is None else self._base.read(name)

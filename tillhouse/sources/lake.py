@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.functions.names import column
 from tillhouse.operators.changes import latest_per_key, without_keys
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.exports import Exports
@@ -16,10 +19,15 @@ from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.versions import Version, Versions
 
 # Upserts are folded into a new snapshot once they reach this share of its bytes, or this number.
-COMPACT_AT_SHARE = 0.25
+COMPACT_AT_SHARE = 0.5
 COMPACT_AT_COUNT = 32
 
 
+def _numbered(versions: Sequence[Version]) -> DataFrame:
+    numbered = (version.rows.withColumn("_folder", F.lit(number)) for number, version in enumerate(versions))
+    return reduce(DataFrame.union, numbered)
+
+
 class StoredTable:
     """A snapshot and the upserts since. An upsert writes only the changed rows, and reading applies them."""
 
@@ -30,6 +38,9 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._current())
 
+    def schema(self) -> StructType:
+        return self._require()[0].schema
+
     def tag(self) -> str | None:
         """The tag that the current snapshot was written with."""
         return self._require()[0].note["tag"]
@@ -38,14 +49,24 @@ class StoredTable:
         """The current rows, or those of the snapshot written with ``tag``."""
         snapshot, *upserts = self._require(tag)
         if not upserts:
-            return snapshot.read()
-        keys = upserts[0].note["keys"]
-        changes = reduce(
-            DataFrame.union,
-            (version.read().withColumn("_upsert", F.lit(number)) for number, version in enumerate(upserts)),
-        )
-        newest = latest_per_key(changes, keys, ["_upsert"]) if len(upserts) > 1 else changes
-        return without_keys(snapshot.read(), changes, keys).unionByName(newest.drop("_upsert"))
+            return snapshot.rows
+        keys, changes = upserts[0].note["keys"], _numbered(upserts)
+        newest = latest_per_key(changes, keys, ["_folder"]) if len(upserts) > 1 else changes
+        return without_keys(snapshot.rows, changes, keys).unionByName(newest.drop("_folder"))
+
+    def greatest(self, name: str) -> Any:
+        """The greatest value of a column among the current rows; None if there is none, or no table.
+
+        Nothing can have replaced the rows written last. If they hold the greatest value in any folder, as they
+        do for a stamp or a key that only grows, a scan of the one column settles it without applying any upsert.
+        """
+        if not (versions := self._current()):
+            return None
+        per_folder = dict(_numbered(versions).groupBy("_folder").agg(F.max(column(name))).collect())
+        stored = max((value for value in per_folder.values() if value is not None), default=None)
+        if stored is None or per_folder[max(per_folder)] == stored:
+            return stored
+        return self.read().agg(F.max(column(name))).first()[0]
 
     def replace(
         self, rows: DataFrame, tag: str | None = None, check: Callable[[DataFrame], None] | None = None
@@ -54,17 +75,16 @@ class StoredTable:
 
         ``check`` sees the rows once they are written. If it raises, the table stays as it was.
         """
-        return self._store(rows, keys=None, tag=tag, check=check).read()
+        return self._store(rows, keys=None, tag=tag, check=check).rows
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace the rows with the keys of ``changes``, add the others, and return the changes as stored.
 
         ``changes`` holds each key once, in the table's columns and types. A missing table counts as empty.
         """
-        if not self.exists():
+        if not (versions := self._current()):
             return self.replace(changes)
-        snapshot, *upserts = self._current()
-        changes = changes.select([changes[f"`{name}`"] for name in snapshot.schema.names])
+        snapshot, *upserts = versions
         if changes.schema.simpleString() != snapshot.schema.simpleString():
             raise ValueError(f"{self.location.path} stores {snapshot.schema.simpleString()}; conform the changes first")
         if upserts and upserts[0].note["keys"] != list(keys):
@@ -73,7 +93,7 @@ class StoredTable:
         pending_bytes = sum(version.note["bytes"] for version in upserts)
         if len(upserts) >= COMPACT_AT_COUNT or pending_bytes >= COMPACT_AT_SHARE * snapshot.note["bytes"]:
             self.compact()
-        return upserts[-1].read()
+        return upserts[-1].rows
 
     def compact(self) -> None:
         """Fold the upserts into a new snapshot, so that reading needs no join."""
@@ -81,9 +101,8 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The folders before the current snapshot. Retention may drop them once no reader can be using them."""
-        oldest_needed = self._require()[0].folder.path
-        paths = (f"{self.location.path}/{name}" for name in self.versions.names())
-        return [path for path in paths if path < oldest_needed]
+        snapshot = self._require()[0]
+        return [f"{self.location.path}/{name}" for name in self.versions.names() if name < snapshot.name]
 
     def _store(
         self,
@@ -94,7 +113,7 @@ class StoredTable:
     ) -> Version:
         draft = self.versions.write(rows)
         if check:
-            check(draft.read())
+            check(draft.rows)
         return self.versions.publish(draft, keys=keys, tag=tag, bytes=draft.folder.size())
 
     def _current(self, tag: str | None = None) -> list[Version]:
@@ -121,9 +140,10 @@ class Layer:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.location = Location(spark, folder)
+        self._tables: dict[str, StoredTable] = {}
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.location / name)
+        return self._tables.setdefault(name, StoredTable(self.location / name))
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def remove_scratch(spark: SparkSession) -> None:
-    """Remove the folders that this process took from ``new_folder``, once their results have been used."""
-    while _made_in_this_run:
-        Location(spark, _made_in_this_run.pop()).remove()
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that this process took from ``new_folder`` meanwhile.
+
+    A job's result is read lazily from them, so it must be used up inside the block.
+    """
+    earlier = len(_made_in_this_run)
+    try:
+        yield
+    finally:
+        while len(_made_in_this_run) > earlier:
+            Location(spark, _made_in_this_run.pop()).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -27,11 +28,16 @@ class Version:
     folder: Location
     note: dict[str, Any]
 
+    @property
+    def name(self) -> str:
+        return self.folder.path.rpartition("/")[2]
+
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.note["schema"])
 
-    def read(self) -> DataFrame:
+    @cached_property
+    def rows(self) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
 
 
@@ -40,16 +46,18 @@ class Versions:
 
     def __init__(self, table: Location):
         self.table = table
+        self._published: dict[str, Version] = {}
 
     def names(self) -> list[str]:
         return [name for name in self.table.names() if name.isdigit()]
 
     def newest_first(self) -> Iterator[Version]:
         for name in reversed(self.names()):
-            folder = self.table / name
-            note = folder / NOTE
-            if note.exists():
-                yield Version(folder, json.loads(note.read_text()))
+            note = self.table / name / NOTE
+            if name not in self._published and note.exists():
+                self._published[name] = Version(self.table / name, json.loads(note.read_text()))
+            if name in self._published:
+                yield self._published[name]
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """Write ``rows`` to the next folder, which stays invisible until it is published."""
@@ -61,4 +69,5 @@ class Versions:
     def publish(self, draft: Version, **facts: Any) -> Version:
         note = {**draft.note, **facts}
         (draft.folder / NOTE).publish_text(json.dumps(note))
-        return Version(draft.folder, note)
+        self._published[draft.name] = Version(draft.folder, note)
+        return self._published[draft.name]

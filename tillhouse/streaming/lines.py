@@ -16,7 +16,7 @@ from tillhouse.sources.catalog import Overlay
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize, small_frame
-from tillhouse.streaming.feeds import drain, drain_batches, read_feed
+from tillhouse.streaming.feeds import arrived_so_far, drain, drain_batches, read_feed
 from tillhouse.streaming.headers import HEADER_FEED
 
 LINE_FEED = "order_detail_changes"
@@ -36,8 +36,8 @@ def stream_silver_lines(
     """Enrich arriving order lines by Silver's rules and append them to a table, through Spark's own file sink."""
     feed_dir = feed_dir or source_dir
     tables = Overlay(Exports(spark, source_dir), order_detail=read_feed(spark, feed_dir, "order_detail"))
-    arrived_so_far = Exports(spark, feed_dir).read("order_detail")
-    lines = operational_sales(tables).lines(*ENRICHED_COLUMNS, keys_from=arrived_so_far)
+    backlog = arrived_so_far(spark, feed_dir, "order_detail")
+    lines = operational_sales(tables).lines(*ENRICHED_COLUMNS, keys_from=backlog)
     table = Lake.at(spark, lake_dir).silver.location / "streamed_lines"
     drain(lines.writeStream.format("parquet").option("path", table.path), table)
     return spark.read.schema(lines.schema).parquet(table.path)
