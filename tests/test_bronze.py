@@ -104,6 +104,17 @@ def test_a_table_that_fails_to_load_fails_the_run(spark, small_shop, tmp_path):
             load(Exports(spark, small_shop), Layer(spark, str(tmp_path)), manifest)
 
 
+def test_jobs_go_on_from_a_stored_table_and_a_repair_brings_what_they_missed(spark, awkward_shop, tmp_path):
+    loaded = jobs.bronze_incremental_order_detail(spark, awkward_shop, str(tmp_path))
+    folders = set(tmp_path.rglob("0*"))
+    assert_same_table(jobs.bronze_incremental_order_detail(spark, awkward_shop, str(tmp_path)), loaded)
+    assert set(tmp_path.rglob("0*")) == folders
+
+    source = Exports(spark, awkward_shop).after_all_extracts().read("order_detail")
+    assert not source_drift(loaded, source, ["sales_order_detail_id"]).isEmpty()
+    assert_same_table(jobs.bronze_catch_up_upsert(spark, awkward_shop, str(tmp_path)), source)
+
+
 def test_a_batch_is_upserted_by_its_whole_key(spark, tmp_path):
     def addresses(*records):
         return small_frame(spark, records, "customer int, address int, kind string, modified_date timestamp_ntz")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_table, plan_of
 from tillhouse.bronze.loads import full_load, incremental_load
 from tillhouse.functions.dates import instant
-from tillhouse.plans.manifest import ORDER_HEADERS
+from tillhouse.plans.manifest import ORDER_HEADERS, LoadType, TableLoad
 from tillhouse.sources.catalog import Overlay
 from tillhouse.sources.database import Database
 from tillhouse.sources.exports import Exports
-from tillhouse.sources.lake import Layer
+from tillhouse.sources.lake import Layer, StoredTable
 
 URL = "jdbc:derby:memory:shop"
 NEW_YEAR = datetime(2008, 1, 1)
@@ -48,6 +48,21 @@ def test_a_query_is_run_by_the_database(database, headers):
     assert dict(counts.collect()) == dict(headers.groupBy("order_status").count().collect())
 
 
+def test_a_row_that_changes_during_a_load_waits_for_the_next(spark, headers, tmp_path, monkeypatch):
+    def add(order_id: int, stamp: datetime) -> None:
+        row = headers.limit(1).withColumns({"sales_order_id": F.lit(order_id), "modified_date": instant(stamp)})
+        row.write.jdbc(URL, "live_orders", "append")
+
+    upsert, bronze = StoredTable.upsert, Layer(spark, str(tmp_path))
+    entry = TableLoad("live_orders", "live_orders", ("sales_order_id",), LoadType.INCREMENTAL)
+    add(1, NEW_YEAR)
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "upsert", lambda *arguments: add(2, datetime(2008, 1, 2)) or upsert(*arguments))
+        first = incremental_load(Database(spark, URL), bronze, entry)
+    second = incremental_load(Database(spark, URL), bronze, entry)
+    assert [load.loaded.select("sales_order_id").collect() for load in (first, second)] == [[(1,)], [(2,)]]
+
+
 def test_the_watermark_is_applied_by_the_database(spark, database, headers, tmp_path):
     newer = F.col("modified_date") > instant(NEW_YEAR)
     assert "*GreaterThan(modified_date,2008-01-01T00:00)" in plan_of(database.read("order_header").where(newer))

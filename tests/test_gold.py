@@ -15,7 +15,7 @@ from tillhouse.gold.tables import calendar_between
 from tillhouse.model.measures import summarize
 from tillhouse.model.star import DIMENSIONS, FACT_TABLE, STAR_TABLES, Star, star_sales
 from tillhouse.plans.manifest import SALES_MANIFEST
-from tillhouse.plans.refresh import refresh_from_exports
+from tillhouse.plans.refresh import refresh_from_exports, superseded_folders
 from tillhouse.quality.star import gold_relationship_audit
 from tillhouse.silver.wide_table import PERIOD_CLOSE, WIDE_TABLE, wide_lines
 from tillhouse.sources.exports import Exports
@@ -86,7 +86,7 @@ def test_sales_outside_the_calendar_have_no_year_and_show_as_dangling(spark, lin
     assert audit.first()[2:] == (3, 1, 1, 29)
 
 
-def test_readers_keep_a_whole_star_when_a_build_stops_before_the_fact(lines, gold, monkeypatch):
+def test_readers_keep_a_whole_star_when_a_build_stops_before_the_fact(spark, lines, gold, tmp_path, monkeypatch):
     build.build_gold(lines, gold, PERIOD_CLOSE)
     stop_at(monkeypatch, FACT_TABLE, "replace")
     with pytest.raises(InterruptedError):
@@ -95,6 +95,12 @@ def test_readers_keep_a_whole_star_when_a_build_stops_before_the_fact(lines, gol
     by_customer = summarize(star_sales(gold), ["revenue"], ["customer_id"])
     assert dict(by_customer.collect()) == {10: 290, 11: 50, 99: 60, None: 5}
 
+    lake = Lake.at(spark, str(tmp_path))
+    assert superseded_folders(lake, SALES_MANIFEST) == []
+    monkeypatch.undo()
+    build.build_gold(lines, gold, PERIOD_CLOSE)
+    assert f"{gold.location.path}/dim_customer/00000001" in superseded_folders(lake, SALES_MANIFEST)
+
 
 def test_a_refresh_that_was_stopped_ends_as_an_unbroken_one(spark, awkward_shop, tmp_path, monkeypatch):
     exports = Exports(spark, awkward_shop)
@@ -116,6 +122,22 @@ def test_a_refresh_that_was_stopped_ends_as_an_unbroken_one(spark, awkward_shop,
         assert_same_table(Star(restarted.gold).read(name), Star(unbroken.gold).read(name))
 
 
+def test_a_resumed_refresh_makes_only_what_the_stopped_one_had_not(spark, small_shop, tmp_path, monkeypatch):
+    def stored():
+        return {note.parent.parent.name + note.parent.name for note in tmp_path.rglob("_published.json")}
+
+    exports, lake = Exports(spark, small_shop), Lake.at(spark, str(tmp_path))
+    initial_load(exports, lake.bronze, SALES_MANIFEST)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at(patch, FACT_TABLE, "replace")
+        refresh_from_exports(exports, lake, SALES_MANIFEST, PERIOD_CLOSE, "week 27")
+    before = stored()
+    refresh_from_exports(exports, Lake.at(spark, str(tmp_path)), SALES_MANIFEST, PERIOD_CLOSE, "week 27")
+    assert stored() - before == {"fact_sales00000001"}
+    audit = gold_relationship_audit(spark, lake.gold.location.path).where("fact_column LIKE '%key'")
+    assert {(link.resolved_rows, link.dangling_rows) for link in audit.collect()} == {(5, 0)}
+
+
 def test_a_month_whose_only_order_moves_away_leaves_storage(spark, tmp_path):
     moved = rows_of("sales_order_id order_date batch_no", (3, "2009-08-31 23:59", 1))
     shop = write_shop(tmp_path / "shop", **SMALL_SHOP, order_header_changes=moved)

@@ -62,9 +62,11 @@ def test_addresses_and_dates_answer_in_each_role(sales):
     assert revenue_by("due_day_name") == {"Friday": 290, "Thursday": 50, "Tuesday": 60, None: 5}
 
 
-def test_an_unknown_measure_is_named(sales):
+def test_an_unknown_measure_or_attribute_is_named(sales):
     with pytest.raises(ValueError, match="profit"):
         summarize(sales, ["profit"])
+    with pytest.raises(ValueError, match="password_hash"):
+        summarize(sales, ["revenue"], ["password_hash"])
 
 
 def test_the_star_is_open_to_sql(spark, small_shop):

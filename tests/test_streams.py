@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_table, run_sql
+from tillhouse.model import links
 from tillhouse.sources.versions import Versions
 from tillhouse.statements import statement_of
 from tillhouse.streaming import feeds, headers, lines
@@ -97,6 +98,12 @@ def test_a_feed_in_which_nothing_has_arrived_yet(spark, empty_shop, tmp_path, jo
     assert_same_table(Inbox(empty_shop, tmp_path).run(spark, job), run_sql(statement_of(job), empty_shop))
 
 
+def test_lines_are_enriched_when_only_some_tables_can_be_broadcast(shuffling_spark, awkward_shop, monkeypatch):
+    monkeypatch.setattr(links, "fits_broadcast", lambda table: "order_date" in table.columns)
+    job = lines.stream_silver_lines
+    assert_same_table(job(shuffling_spark, awkward_shop), run_sql(statement_of(job), awkward_shop))
+
+
 @pytest.mark.parametrize("name", feeds.FEED_SCHEMAS)
 def test_declared_schemas_are_those_of_the_exports(spark, sample_shop, name):
     declared = feeds.read_feed(spark, sample_shop, name).schema

@@ -45,9 +45,9 @@ def watermark_or_default(greatest_stamp: Column) -> Column:
     return F.coalesce(greatest_stamp, instant(DEFAULT_WATERMARK))
 
 
-def full_load(source: Catalog, bronze: Layer, entry: TableLoad) -> DataFrame:
+def full_load(source: Catalog, bronze: Layer, entry: TableLoad, tag: str | None = None) -> DataFrame:
     """Replace the table's rows and schema. This is the only load by which deletes and new columns arrive."""
-    return bronze.table(entry.sink).replace(source.read(entry.source))
+    return bronze.table(entry.sink).replace(source.read(entry.source), tag)
 
 
 def high_watermark(table: StoredTable) -> datetime:
@@ -65,8 +65,14 @@ def incremental_load(source: Catalog, bronze: Layer, entry: TableLoad) -> Increm
     watermark = high_watermark(table)
     log.info("loading rows of %s stamped after %s", entry.source, watermark)
     newer = source.read(entry.source).where(F.col(STAMP) > instant(watermark))
+    # Tasks read a live source at different moments. What changes meanwhile is left to the next load, since a
+    # late task could otherwise raise the watermark above a change that an early one did not see.
+    newest = newer.agg(F.max(STAMP)).first()[0]
+    newer = newer.where(F.col(STAMP) <= instant(newest or watermark))
     if table.exists():
         newer = conform(newer, table.schema())
+        if newest is None:
+            return Increment(watermark, newer.limit(0))
     return Increment(watermark, table.upsert(latest_per_key(newer, entry.keys, [STAMP]), entry.keys))
 
 
@@ -75,6 +81,11 @@ def initial_load(source: Catalog, bronze: Layer, manifest: Manifest) -> list[Dat
     return for_each(bronze.spark, lambda entry: full_load(source, bronze, entry), manifest)
 
 
+def load_missing(source: Catalog, bronze: Layer, manifest: Manifest) -> None:
+    """Make the first copy of those tables that Bronze does not have yet."""
+    initial_load(source, bronze, [entry for entry in manifest if not bronze.table(entry.sink).exists()])
+
+
 def load_tables(source: Catalog, bronze: Layer, manifest: Manifest) -> list[LoadReport]:
     """Load every table of the manifest in its own way, and count what that did to the stored table."""
 
@@ -93,15 +104,15 @@ def load_tables(source: Catalog, bronze: Layer, manifest: Manifest) -> list[Load
     return for_each(bronze.spark, load, manifest)
 
 
-def catch_up(source: Catalog, extracts: Sequence[Catalog], bronze: Layer, manifest: Manifest) -> None:
-    """Take the incremental tables through the extracts in order, and reload the others once from ``source``."""
+def catch_up(source: Catalog, extracts: Sequence[Catalog], bronze: Layer, manifest: Manifest, run_id: str) -> None:
+    """Take the incremental tables through the extracts in order, and reload the others once per ``run_id``."""
 
     def load(entry: TableLoad) -> None:
         if entry.is_incremental:
             for extract in extracts:
                 incremental_load(extract, bronze, entry)
-        else:
-            full_load(source, bronze, entry)
+        elif bronze.table(entry.sink).tag() != run_id:
+            full_load(source, bronze, entry, run_id)
 
     for_each(bronze.spark, load, manifest)
 

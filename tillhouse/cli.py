@@ -20,13 +20,13 @@ from tillhouse.model import open_sales
 from tillhouse.model.measures import MEASURES, summarize
 from tillhouse.model.star import Star
 from tillhouse.plans.manifest import SHOP_MANIFEST, Manifest, manifest_from_json
-from tillhouse.plans.refresh import layer_totals, refresh, refresh_from_exports
+from tillhouse.plans.refresh import layer_totals, refresh, refresh_from_exports, superseded_folders
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.database import Database
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake, Layer
-from tillhouse.sources.scratch import own_scratch
+from tillhouse.sources.scratch import own_scratch, small_frame
 
 SHOWN_ROWS = 50
 
@@ -50,10 +50,15 @@ def _initial_load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     source, lake, manifest = _source(spark, args), Lake.at(spark, args.lake), _manifest(args)
-    (refresh_from_exports if args.extracts else refresh)(source, lake, manifest, args.at)
+    (refresh_from_exports if args.extracts else refresh)(source, lake, manifest, args.at, args.resume)
     return layer_totals(lake, manifest)
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    folders = superseded_folders(Lake.at(spark, args.lake), _manifest(args))
+    return small_frame(spark, [(folder,) for folder in folders], "folder string")
+
+
 def _measures(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     where = {}
     for attribute, condition in args.where:
@@ -88,14 +93,17 @@ def _parser() -> argparse.ArgumentParser:
 
     first = command("initial-load", _initial_load, "copy every source table whole into Bronze")
     later = command("refresh", _refresh, "bring Bronze, Silver and Gold up to date")
+    superseded = command("superseded", _superseded, "list the folders of earlier refreshes that can be retired")
     for load in (first, later):
         load.add_argument("source", help="a folder of Parquet exports, or a jdbc: URL")
-        load.add_argument("lake", help="the folder that holds bronze, silver and gold")
-        load.add_argument("--manifest", type=Path, help="a JSON file of the tables to load; by default the shop's nine")
         load.add_argument("--jdbc-options", type=Path, help="a JSON file of JDBC options, such as user and password")
         load.add_argument("--jdbc-schema", help="the database schema that holds the tables")
         load.add_argument("--connections", type=int, default=8, help="parallel connections per database table")
+    for on_lake in (first, later, superseded):
+        on_lake.add_argument("lake", help="the folder that holds bronze, silver and gold")
+        on_lake.add_argument("--manifest", type=Path, help="a JSON file of the tables; by default the shop's nine")
     later.add_argument("--extracts", action="store_true", help="load the changes tables that lie beside the exports")
+    later.add_argument("--resume", metavar="run_id", help="finish the stopped run that logged this id")
 
     measures = command("measures", _measures, "show measures by attributes, greatest first")
     measures.add_argument("data", help="a folder of exports, a Bronze layer or a Gold layer")

@@ -10,7 +10,16 @@ from tillhouse.gold.build import build_gold, build_gold_without_silver, star_tot
 from tillhouse.gold.tables import FACT_COLUMNS, SALES_DATES, calendar_table, dimension_table
 from tillhouse.model import open_sales
 from tillhouse.model.sales import SalesModel
-from tillhouse.model.star import ADDRESSES, CALENDAR_TABLE, CUSTOMERS, FACT_TABLE, FLAGS, PRODUCTS, Dimension, star_sales
+from tillhouse.model.star import (
+    ADDRESSES,
+    CALENDAR_TABLE,
+    CUSTOMERS,
+    FACT_TABLE,
+    FLAGS,
+    PRODUCTS,
+    Dimension,
+    star_sales,
+)
 from tillhouse.silver.wide_table import PERIOD_CLOSE, build_silver
 from tillhouse.sources.lake import Lake, open_catalog
 

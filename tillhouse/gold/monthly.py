@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.operational import operational_sales
 from tillhouse.model.sales import LINE_ID, ORDER_ID
-from tillhouse.operators.changes import latest_delivered, without_keys
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.changes import with_all_changes, with_ids, without_keys
 from tillhouse.sources.catalog import Catalog, Overlay
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake
@@ -42,14 +42,14 @@ def replace_touched_months(
     the other lines of a touched month are carried over, and no other month is written.
     """
     stored = table.read()
-    changed_orders = header_changes.select(ORDER_ID).distinct()
-    reordered = lookup(stored, changed_orders, ORDER_ID, spread_by=[LINE_ID], how="left_semi")
-    corrected = stored.join(line_changes.select(LINE_ID), LINE_ID, "left_semi")
-    affected = without_keys(reordered, line_changes, [LINE_ID]).select(*LINE_COLUMNS)
-    affected = materialize(affected.union(latest_delivered(line_changes, LINE_ID).select(*LINE_COLUMNS)))
-    rebuilt = materialize(lines_with_month(Overlay(current, order_detail=affected)))
-
-    months = reordered.select(MONTH).union(corrected.select(MONTH)).union(rebuilt.select(MONTH)).distinct()
+    of_changed_orders = materialize(with_ids(stored, header_changes, ORDER_ID, spread_by=[LINE_ID]))
+    affected = with_all_changes(of_changed_orders.select(*LINE_COLUMNS), line_changes.select(*LINE_COLUMNS, "batch_no"))
+    affected = materialize(affected)
+    headers = with_ids(current.read("order_header"), affected, ORDER_ID)
+    rebuilt = materialize(lines_with_month(Overlay(order_detail=affected, order_header=headers)))
+
+    before_and_after = (of_changed_orders, with_ids(stored, line_changes, LINE_ID), rebuilt)
+    months = reduce(DataFrame.union, (lines.select(MONTH) for lines in before_and_after)).distinct()
     touched = {row[MONTH] for row in months.collect()}
     carried_over = without_keys(stored.where(_in_months(touched)), rebuilt, [LINE_ID])
     table.replace_partitions(carried_over.unionByName(rebuilt), touched)

@@ -22,11 +22,11 @@ AddressMatch = Literal["pair", "single"]
 SALES_DATES = tuple(f"{role}_date" for role in DATE_ROLES)
 
 FACT_COLUMNS = (
-    *("sales_order_id", "sales_order_detail_id"),
-    *("customer_key", "flag_key", "product_key", "ship_address_key", "bill_address_key"),
+    "sales_order_id", "sales_order_detail_id",
+    "customer_key", "flag_key", "product_key", "ship_address_key", "bill_address_key",
     *SALES_DATES,
-    *("order_qty", "unit_price", "unit_price_discount", "line_total", "days_to_ship", "days_to_due", "price_vs_list"),
-    *("silver_processed_date", "gold_processed_date"),
+    "order_qty", "unit_price", "unit_price_discount", "line_total", "days_to_ship", "days_to_due", "price_vs_list",
+    "silver_processed_date", "gold_processed_date",
 )
 
 # What the fact table is made from: its own columns, and the natural keys that its surrogate keys replace.

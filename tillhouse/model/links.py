@@ -66,7 +66,9 @@ def follow(
     for link in leading_to(wanted, links):
         table = link.select(tables, wanted)
         if fits_broadcast(table):
-            rows = follow(rows.join(table, link.key, "left"), link.onward, wanted, tables, spread_by)
+            rows = rows.join(table, link.key, "left")
+            if leading_to(wanted, link.onward):
+                rows = follow(rows, link.onward, wanted, tables, spread_by, keys_from.join(table, link.key, "left"))
         else:
             table = follow(table, link.onward, wanted, tables, [link.key])
             rows = lookup(rows, table, link.key, spread_by=spread_by, keys_from=keys_from)

@@ -64,13 +64,14 @@ class SalesModel:
         of_order = [name for name in named if self.is_of_order(name)]
         of_line = [name for name in named if name not in of_order]
         carried = self._starting_columns(of_order, self.order_links, self.order_columns)
-        grain = list(dict.fromkeys([ORDER_ID, *carried, *(name for name in of_line if name in attributes)]))
+        grain = [ORDER_ID, *(name for name in of_line if name in attributes)]
 
         source = self.tables.read(self.line_table)
         summed = [name for total in totals for name in LINE_TOTALS[total].inputs]
         lines = _filtered(self._attach(source, self.line_links, [*of_line, *summed], [LINE_ID]), where, of_line)
-        orders = lines.groupBy(*grain).agg(*(LINE_TOTALS[total].column().alias(total) for total in totals))
-        orders = _filtered(self._attach(orders, self.order_links, of_order, [ORDER_ID], source), where, of_order)
+        sums = (LINE_TOTALS[total].column().alias(total) for total in totals)
+        orders = lines.groupBy(*dict.fromkeys([*grain, *carried])).agg(*sums)
+        orders = _filtered(self._attach(orders, self.order_links, of_order, grain, source), where, of_order)
         return orders.select(*dict.fromkeys([ORDER_ID, *attributes]), *totals)
 
     def members(self, *attributes: str) -> DataFrame:
@@ -106,7 +107,10 @@ class SalesModel:
         spread_by: Sequence[str],
         keys_from: DataFrame | None = None,
     ) -> DataFrame:
-        rows = follow(rows, links, self._inputs(attributes), self.tables, spread_by, keys_from)
+        inputs = self._inputs(attributes)
+        rows = follow(rows, links, inputs, self.tables, spread_by, keys_from)
+        if unknown := inputs.difference(rows.columns):
+            raise ValueError(f"the sales in {self.line_table} have no attributes {sorted(unknown)}")
         derived = {name: self.rules[name].column() for name in attributes if name in self.rules}
         return rows.withColumns(derived) if derived else rows
 

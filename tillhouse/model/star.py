@@ -93,16 +93,16 @@ ORDER_LINKS = (
 
 
 class Star:
-    """The current fact table with the dimensions of the same build, even while another build is under way."""
+    """The current fact table with the dimensions of the same run, even while another run is under way."""
 
     def __init__(self, gold: Layer):
         self._gold = gold
-        self._build = gold.table(FACT_TABLE).tag()
+        self._run_id = gold.table(FACT_TABLE).tag()
         self._opened: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._gold.table(name).read(self._build)
+            self._opened[name] = self._gold.table(name).read(self._run_id)
         return self._opened[name]
 
     def create_views(self) -> None:

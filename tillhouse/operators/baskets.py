@@ -15,6 +15,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 ITEMS_PER_BLOCK = 128
+BITS_IN_MASK = 63
 
 
 def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
@@ -23,40 +24,47 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     ``contents`` has the distinct non-null pairs of ``basket`` and ``item``, and is read several times.
     """
     sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    largest = [row.basket for row in sizes.orderBy(F.desc("size"), "basket").take(min_baskets - 1)]
-    in_largest = F.col("basket").isin(largest)
-    items = contents.groupBy("item").agg(
-        F.count("*").alias("baskets"), F.collect_list(F.when(in_largest, F.col("basket"))).alias("largest")
-    )
+    largest = [row.basket for row in sizes.orderBy(F.desc("size"), "basket").take(min(min_baskets - 1, BITS_IN_MASK))]
+    bits = (F.when(F.col("basket") == basket, 1 << place) for place, basket in enumerate(largest))
+    mask = F.bit_or(F.coalesce(*bits, F.lit(0)).cast("bigint"))
+    items = contents.groupBy("item").agg(F.count("*").alias("baskets"), mask.alias("in_largest"))
     items = materialize(items.where(F.col("baskets") >= min_baskets))
 
-    listed = lookup(contents, items.select("item"), "item", spread_by=["basket"], how="left_semi").where(~in_largest)
-    listed = lookup(listed, sizes, "basket", spread_by=["item"], keys_from=contents, how="inner")
-    pairs = _pairs_by_tile(listed).groupBy("item_a", "item_b").agg(F.count("*").alias("together"))
-    for side, other in ("ab", "ba"):
-        of_side = items.toDF(f"item_{side}", f"baskets_{side}", f"largest_{side}")
-        pairs = lookup(pairs, of_side, f"item_{side}", spread_by=[f"item_{other}"], how="inner")
-    together = F.col("together") + F.size(F.array_intersect("largest_a", "largest_b"))
-    pairs = pairs.select("item_a", "item_b", together.alias("together"), "baskets_a", "baskets_b")
-    return pairs.where(F.col("together") >= min_baskets)
+    others = contents.where(~F.col("basket").isin(largest))
+    listed = lookup(others, items, "item", spread_by=["basket"], how="inner")
+    listed = lookup(listed, sizes, "basket", spread_by=["item"], keys_from=others, how="inner")
+    pairs = _pairs_by_tile(listed.select("basket", "size", F.struct(items.columns).alias("member"))).select(
+        F.col("a.item").alias("item_a"),
+        F.col("b.item").alias("item_b"),
+        F.col("a.baskets").alias("baskets_a"),
+        F.col("b.baskets").alias("baskets_b"),
+        F.bit_count(F.col("a.in_largest").bitwiseAND(F.col("b.in_largest"))).alias("shared_largest"),
+    )
+    counted = pairs.groupBy(pairs.columns).agg((F.count("*") + F.col("shared_largest")).alias("together"))
+    frequent = counted.where(F.col("together") >= min_baskets)
+    return frequent.select("item_a", "item_b", "together", "baskets_a", "baskets_b")
 
 
 def _pairs_by_tile(contents: DataFrame) -> DataFrame:
-    """Each basket's items are hashed into blocks, and a tile pairs the items of one block with those of another."""
+    """Each basket's members are hashed into blocks, and a tile pairs those of one block with those of another."""
     blocks = F.ceil(F.col("size") / ITEMS_PER_BLOCK).cast("int")
     placed = contents.select(
         "basket",
-        "item",
-        F.pmod(F.hash("item"), blocks).alias("block"),
+        "member",
+        F.pmod(F.hash("member.item"), blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
     )
     block, partner = F.col("block"), F.col("partner")
     tiles = placed.groupBy("basket", F.least(block, partner), F.greatest(block, partner)).agg(
-        F.collect_list(F.when(block <= partner, F.col("item"))).alias("firsts"),
-        F.collect_list(F.when(block >= partner, F.col("item"))).alias("seconds"),
+        F.collect_list(F.when(block <= partner, F.col("member"))).alias("firsts"),
+        F.collect_list(F.when(block > partner, F.col("member"))).alias("seconds"),
         F.max(block == partner).alias("one_block"),
     )
-    firsts = tiles.select("one_block", "seconds", F.explode("firsts").alias("first"))
+    seconds = F.when(F.col("one_block"), F.col("firsts")).otherwise(F.col("seconds")).alias("seconds")
+    firsts = tiles.select("one_block", seconds, F.explode("firsts").alias("first"))
     pairs = firsts.select("one_block", "first", F.explode("seconds").alias("second"))
-    pairs = pairs.where(~F.col("one_block") | (F.col("first") < F.col("second")))
-    return pairs.select(F.least("first", "second").alias("item_a"), F.greatest("first", "second").alias("item_b"))
+    in_order = F.col("first.item") < F.col("second.item")
+    return pairs.where(in_order | ~F.col("one_block")).select(
+        F.when(in_order, F.col("first")).otherwise(F.col("second")).alias("a"),
+        F.when(in_order, F.col("second")).otherwise(F.col("first")).alias("b"),
+    )

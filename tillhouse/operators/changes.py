@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import column
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import join_null_safe, lookup
 from tillhouse.operators.sizes import fits_broadcast
 
 
@@ -27,19 +27,29 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     )
 
 
+def with_ids(rows: DataFrame, others: DataFrame, id_column: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """The rows whose id occurs in ``others``. Where many rows can share an id, ``spread_by`` tells them apart.
+
+    Ids grow with time and changes concern recent rows, so the lowest id of ``others`` lets Parquet's statistics
+    skip most of an old table unread.
+    """
+    recent = rows.where(F.col(id_column) >= others.agg(F.min(id_column)).scalar())
+    return lookup(recent, others.select(id_column).distinct(), id_column, spread_by=spread_by, how="left_semi")
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``, null equalling null.
 
-    Ids grow with time and changes concern recent rows. So where the join needs a shuffle, the rows below the
-    lowest key of ``others``, which are most of an old table, go past it.
+    Where the join needs a shuffle, the rows below the lowest key of ``others``, most of an old table, go past it.
     """
     others = others.select(*map(column, keys))
     if fits_broadcast(others):
         return join_null_safe(rows, others, keys, "left_anti")
     key = column(keys[0])
     lowest = others.agg(F.min(key)).scalar()
-    within_reach = rows.where((key >= lowest) | key.isNull() | lowest.isNull())
-    return rows.where(key < lowest).union(join_null_safe(within_reach, others, keys, "left_anti"))
+    out_of_reach = rows.where(F.coalesce(key < lowest, key.isNotNull()))
+    within_reach = rows.where((key >= lowest) | key.isNull())
+    return out_of_reach.union(join_null_safe(within_reach, others.distinct(), keys, "left_anti"))
 
 
 def latest_delivered(changes: DataFrame, key: str) -> DataFrame:
@@ -58,8 +68,8 @@ def before_any_extract(table: DataFrame) -> DataFrame:
     return table.withColumn("batch_no", F.lit(None).cast("int"))
 
 
-def newer_than_stored(changes: DataFrame, stored: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The changes whose key is new, or that are greater by ``order_by`` than the stored row, null being smallest."""
-    versions = stored.select(*keys, F.struct(*order_by).alias("_stored"))
-    compared = changes.join(versions, list(keys), "left")
+def newer_than_stored(changes: DataFrame, stored: DataFrame, id_column: str, order_by: Sequence[str]) -> DataFrame:
+    """Each id's greatest change by ``order_by``, null being smallest, unless the stored row is at least as great."""
+    versions = with_ids(stored, changes, id_column).select(id_column, F.struct(*order_by).alias("_stored"))
+    compared = latest_per_key(changes, [id_column], order_by).join(versions, id_column, "left")
     return compared.where(F.coalesce(F.struct(*order_by) > F.col("_stored"), F.lit(True))).select(changes.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import column
-from tillhouse.operators.sizes import fits_broadcast
+from tillhouse.operators.sizes import fits_broadcast, shuffle_partitions
 
 SAMPLED_SHARE = 0.05
 # Keys beyond the heaviest hundred hold under a hundredth of the rows each, and join without a salt.
@@ -30,7 +30,7 @@ def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     One pass over the key columns feeds a frequent-items sketch; nothing but the sketch is shuffled.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(SAMPLED_SHARE, seed=1)
     heaviest = F.call_function("approx_top_k", "key_hash", F.lit(MAX_SALTED_KEYS), F.lit(40 * MAX_SALTED_KEYS))
     total, counts = hashes.agg(F.count("*"), heaviest).first()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import growth
 from tillhouse.functions.dates import days_from_to
 from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.sizes import shuffle_partitions
 
 Grain = Literal["day", "month", "quarter"]
 
@@ -56,6 +57,9 @@ def over_time(totals: DataFrame, years: DataFrame, by: Sequence[str], grain: Gra
     each ``year`` to report. The year before is found by date and not by row, so gaps cannot shift it, and it is
     read from ``totals`` whether or not it is reported. Both 28 and 29 February compare with 28 February.
     """
+    if grain == "day":
+        # Spark sizes tasks by their input, and would give these few rows to one however many days they become.
+        years = years.repartition(shuffle_partitions(years), *by, "year")
     periods = years.select(*by, F.explode(periods_of_year(F.col("year"), grain)).alias(PERIOD))
     rows = join_null_safe(periods, totals, [*by, PERIOD]).withColumn("year_before", F.add_months(PERIOD, -12))
     before = totals.withColumnsRenamed({PERIOD: "year_before", "revenue": "previous_year_revenue"})

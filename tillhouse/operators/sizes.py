@@ -23,6 +23,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, id_column: str) -> DataFrame:
     """Deal out a table of a few megabytes, which Spark would read in one task, before heavy work on each row.
 

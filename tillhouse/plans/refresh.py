@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
@@ -9,34 +10,48 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.bronze.loads import catch_up, initial_load
+from tillhouse.bronze.loads import catch_up, load_missing
 from tillhouse.gold.build import build_gold, table_totals
 from tillhouse.model.measures import aggregates, measure_inputs
 from tillhouse.model.sales import SalesModel
-from tillhouse.model.star import ADDRESSES, CUSTOMERS, FACT_TABLE, PRODUCTS, Star, star_sales
+from tillhouse.model.star import ADDRESSES, CUSTOMERS, FACT_TABLE, PRODUCTS, STAR_TABLES, Star, star_sales
 from tillhouse.plans.manifest import SHOP_MANIFEST, Manifest
-from tillhouse.silver.wide_table import PERIOD_CLOSE, WIDE_TABLE, build_silver
+from tillhouse.silver.wide_table import CHECKS_TABLE, PERIOD_CLOSE, WIDE_TABLE, build_silver, with_plain_names
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.exports import Exports
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Lake, new_run_id
+
+log = logging.getLogger(__name__)
 
 
 def refresh(
-    source: Catalog, lake: Lake, manifest: Manifest, at: datetime, extracts: Sequence[Catalog] | None = None
+    source: Catalog,
+    lake: Lake,
+    manifest: Manifest,
+    at: datetime,
+    run_id: str | None = None,
+    extracts: Sequence[Catalog] | None = None,
 ) -> Star:
     """Bring all three layers up to date, each only after the one before has succeeded.
 
     Incremental tables are read from ``extracts`` in order, or else from ``source`` itself. After a stop at any
     point, call it again: it keeps no state but the stored tables, and what was loaded is behind the watermarks.
+    Given the stopped run's ``run_id``, it also skips every table that carries that tag.
     """
-    catch_up(source, [source] if extracts is None else extracts, lake.bronze, manifest)
-    return build_gold(build_silver(lake.bronze, lake.silver, at), lake.gold, at)
+    run_id = run_id or new_run_id()
+    log.info("refreshing as run %s", run_id)
+    if lake.silver.table(WIDE_TABLE).tag() != run_id:
+        catch_up(source, [source] if extracts is None else extracts, lake.bronze, manifest, run_id)
+        build_silver(lake.bronze, lake.silver, at, run_id=run_id)
+    return build_gold(with_plain_names(lake.silver.read(WIDE_TABLE)), lake.gold, at, run_id=run_id)
 
 
-def refresh_from_exports(exports: Exports, lake: Lake, manifest: Manifest, at: datetime) -> Star:
+def refresh_from_exports(
+    exports: Exports, lake: Lake, manifest: Manifest, at: datetime, run_id: str | None = None
+) -> Star:
     """Refresh with all the extracts that lie beside the exported tables."""
     changing = [entry.source for entry in manifest if entry.is_incremental]
-    return refresh(exports, lake, manifest, at, [extract for _, extract in exports.extracts(changing)])
+    return refresh(exports, lake, manifest, at, run_id, [extract for _, extract in exports.extracts(changing)])
 
 
 def layer_totals(lake: Lake, manifest: Manifest) -> DataFrame:
@@ -50,6 +65,15 @@ def layer_totals(lake: Lake, manifest: Manifest) -> DataFrame:
     return reduce(DataFrame.union, (table_totals(name, rows) for name, rows in tables.items())).drop("max_key")
 
 
+def superseded_folders(lake: Lake, manifest: Manifest) -> list[str]:
+    """The folders of earlier refreshes that nothing current needs. The fact table keeps its own dimensions alive."""
+    run_id = lake.gold.table(FACT_TABLE).tag()
+    tables = [(lake.bronze.table(entry.sink), None) for entry in manifest]
+    tables += [(lake.silver.table(name), None) for name in (WIDE_TABLE, CHECKS_TABLE)]
+    tables += [(lake.gold.table(name), run_id) for name in (WIDE_TABLE, *STAR_TABLES)]
+    return [folder for table, tag in tables for folder in table.superseded(tag)]
+
+
 def monthly_category_sales(sales: SalesModel) -> DataFrame:
     """Sales by order month and category, with the number of sales people whose customers bought."""
     by = ["order_month_start", "category_name"]
@@ -68,8 +92,8 @@ def refresh_all_layers(
     manifest: Manifest = SHOP_MANIFEST,
     at: datetime = PERIOD_CLOSE,
 ) -> DataFrame:
-    """Make the first load, refresh all layers with the extracts, and report sales from the stored star."""
+    """Make any first load that is missing, refresh all layers with the extracts, and report from the stored star."""
     exports, lake = Exports(spark, source_dir), Lake.at(spark, lake_dir)
-    initial_load(exports, lake.bronze, manifest)
+    load_missing(exports, lake.bronze, manifest)
     refresh_from_exports(exports, lake, manifest, at)
     return monthly_category_sales(star_sales(lake.gold))

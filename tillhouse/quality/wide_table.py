@@ -41,8 +41,8 @@ PRODUCT_LINKS = {
 
 PROFILED_OF_LINE = ("sales_order_id", "order_qty", "unit_price", "unit_price_discount", "line_total")
 PROFILED_OF_ORDER = (
-    *("order_date", "due_date", "ship_date", "order_status", "ship_method", "customer_id"),
-    *("title", "company_name", "sales_person", "email_address", "ship_city", "bill_city"),
+    "order_date", "due_date", "ship_date", "order_status", "ship_method", "customer_id",
+    "title", "company_name", "sales_person", "email_address", "ship_city", "bill_city",
 )
 PROFILED_OF_PRODUCT = ("product_name", "color", "product_size", "list_price", "category_name", "model_name")
 

@@ -17,8 +17,8 @@ from tillhouse.sources.exports import Exports
 from tillhouse.sources.scratch import materialize
 
 CUSTOMER_MEASURES = (
-    *("revenue", "discount_amount", "orders_count", "avg_order_value"),
-    *("avg_days_to_pay", "avg_days_to_ship", "first_order_date", "last_order_date"),
+    "revenue", "discount_amount", "orders_count", "avg_order_value",
+    "avg_days_to_pay", "avg_days_to_ship", "first_order_date", "last_order_date",
 )
 
 

@@ -19,8 +19,8 @@ REPORT_YEAR = 2008
 REVENUE_CARD = ("discount_amount", "orders_count", "list_revenue", "discount_rate", "active_customers", "revenue")
 AVERAGES_CARD = ("avg_order_value", "avg_selling_price", "avg_days_to_pay", "avg_days_to_ship", "base_customers")
 LINE_MEASURES = (
-    *("revenue", "list_revenue", "discount_amount", "discount_rate", "avg_selling_price"),
-    *("orders_count", "avg_order_value", "active_customers", "avg_days_to_pay", "avg_days_to_ship"),
+    "revenue", "list_revenue", "discount_amount", "discount_rate", "avg_selling_price",
+    "orders_count", "avg_order_value", "active_customers", "avg_days_to_pay", "avg_days_to_ship",
 )
 
 # The fact's numeric columns, each with the type of its sum.

@@ -16,8 +16,8 @@ from tillhouse.sources.lake import open_catalog
 from tillhouse.sources.scratch import materialize
 
 PRODUCT_MEASURES = (
-    *("quantity", "revenue", "list_revenue", "discount_amount", "discount_rate"),
-    *("avg_selling_price", "orders_count", "active_customers"),
+    "quantity", "revenue", "list_revenue", "discount_amount", "discount_rate",
+    "avg_selling_price", "orders_count", "active_customers",
 )
 
 

@@ -16,18 +16,18 @@ from tillhouse.sources.lake import Lake, open_catalog
 from tillhouse.sources.scratch import materialize
 
 LINE_HALF = (
-    *("sales_order_id", "sales_order_detail_id", "order_qty", "unit_price", "unit_price_discount", "line_total"),
-    *("product_id", "product_name", "product_number", "color", "standard_cost", "list_price", "product_size"),
-    *("category_name", "model_name", "is_discounted", "price_vs_list", PROCESSED),
+    "sales_order_id", "sales_order_detail_id", "order_qty", "unit_price", "unit_price_discount", "line_total",
+    "product_id", "product_name", "product_number", "color", "standard_cost", "list_price", "product_size",
+    "category_name", "model_name", "is_discounted", "price_vs_list", PROCESSED,
 )
 
 ORDER_HALF = (
-    *("sales_order_id", "sub_total", "tax_amt", "freight", "total_due", "order_date", "due_date", "ship_date"),
-    *("order_status", "online_order_flag", "ship_method"),
-    *("customer_id", "full_name", "gender", "company_name", "sales_person", "email_address"),
-    *("ship_to_address_id", "ship_city", "ship_state_province", "ship_country_region"),
-    *("bill_to_address_id", "bill_city", "bill_state_province", "bill_country_region"),
-    *("days_to_ship", "days_to_due", PROCESSED),
+    "sales_order_id", "sub_total", "tax_amt", "freight", "total_due", "order_date", "due_date", "ship_date",
+    "order_status", "online_order_flag", "ship_method",
+    "customer_id", "full_name", "gender", "company_name", "sales_person", "email_address",
+    "ship_to_address_id", "ship_city", "ship_state_province", "ship_country_region",
+    "bill_to_address_id", "bill_city", "bill_state_province", "bill_country_region",
+    "days_to_ship", "days_to_due", PROCESSED,
 )
 
 # Why a line is quarantined, with the column whose absence gives that reason, in the order of listing.

@@ -120,7 +120,9 @@ def check_wide_table(tables: Catalog, lines: DataFrame) -> dict[str, int]:
     return dict(key_null_counts(lines).unpivot([], None, "check_name", "value").union(inputs).collect())
 
 
-def build_silver(tables: Catalog, silver: Layer, at: datetime, rules: Rules = PRIMARY) -> DataFrame:
+def build_silver(
+    tables: Catalog, silver: Layer, at: datetime, rules: Rules = PRIMARY, run_id: str | None = None
+) -> DataFrame:
     """Replace the wide table, log and store its checks, and return its rows under plain names.
 
     The joins run once: the checks read the written rows. They hold the new table back only if lines were lost or
@@ -136,4 +138,4 @@ def build_silver(tables: Catalog, silver: Layer, at: datetime, rules: Rules = PR
             raise ValueError(f"{checks['order_detail_rows']} order lines became {checks['line_count']} rows in Silver")
 
     lines = with_stored_names(wide_lines(tables, at, rules))
-    return with_plain_names(silver.table(WIDE_TABLE).replace(lines, check=check))
+    return with_plain_names(silver.table(WIDE_TABLE).replace(lines, run_id, check))

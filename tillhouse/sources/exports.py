@@ -42,6 +42,8 @@ class Exports:
     def extracts(self, names: Iterable[str] = tuple(CHANGES_OF)) -> Iterator[tuple[int, Overlay]]:
         """The source as each extract shows it, oldest first: the named tables hold only that extract's rows."""
         changes = {name: self.changes(name) for name in names}
+        if not changes:
+            return
         numbers = reduce(DataFrame.union, (rows.select("batch_no") for rows in changes.values())).distinct()
         for number in sorted(row.batch_no for row in numbers.collect()):
             delivered = F.col("batch_no") == number

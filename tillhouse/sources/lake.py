@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
@@ -23,6 +24,11 @@ COMPACT_AT_SHARE = 0.5
 COMPACT_AT_COUNT = 32
 
 
+def new_run_id() -> str:
+    """A tag for the tables that one run writes."""
+    return uuid.uuid4().hex
+
+
 def _numbered(versions: Sequence[Version]) -> DataFrame:
     numbered = (version.rows.withColumn("_folder", F.lit(number)) for number, version in enumerate(versions))
     return reduce(DataFrame.union, numbered)
@@ -42,8 +48,9 @@ class StoredTable:
         return self._require()[0].schema
 
     def tag(self) -> str | None:
-        """The tag that the current snapshot was written with."""
-        return self._require()[0].note["tag"]
+        """The tag that the current snapshot was written with; None without one, or without a table."""
+        versions = self._current()
+        return versions[0].note["tag"] if versions else None
 
     def read(self, tag: str | None = None) -> DataFrame:
         """The current rows, or those of the snapshot written with ``tag``."""
@@ -99,10 +106,11 @@ class StoredTable:
         """Fold the upserts into a new snapshot, so that reading needs no join."""
         self.replace(self.read(), self.tag())
 
-    def superseded(self) -> list[str]:
-        """The folders before the current snapshot. Retention may drop them once no reader can be using them."""
-        snapshot = self._require()[0]
-        return [f"{self.location.path}/{name}" for name in self.versions.names() if name < snapshot.name]
+    def superseded(self, tag: str | None = None) -> list[str]:
+        """The folders before the current snapshot, or before that with ``tag``, which new readers never open."""
+        if not (versions := self._current(tag)):
+            return []
+        return [f"{self.location.path}/{name}" for name in self.versions.names() if name < versions[0].name]
 
     def _store(
         self,

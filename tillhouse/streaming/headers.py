@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.bronze.loads import STAMP
 from tillhouse.model.sales import ORDER_ID
-from tillhouse.operators.changes import before_any_extract, latest_per_key, newer_than_stored
+from tillhouse.operators.changes import before_any_extract, newer_than_stored
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake, StoredTable
 from tillhouse.sources.scratch import small_frame
 from tillhouse.streaming.feeds import drain_batches, read_feed
 
 HEADER_FEED = "order_header_changes"
+PARTS_PER_CHANGE = 1024
 
 
 def _keep_current(table: StoredTable, results: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,9 +37,7 @@ def stream_bronze_upsert(
         table.replace(before_any_extract(Exports(spark, source_dir).read("order_header")))
 
     def apply(changes: DataFrame, _: int) -> None:
-        newest_by = [STAMP, "batch_no"]
-        newest = latest_per_key(changes, [ORDER_ID], newest_by)
-        table.upsert(newer_than_stored(newest, table.read(), [ORDER_ID], newest_by), [ORDER_ID])
+        table.upsert(newer_than_stored(changes, table.read(), ORDER_ID, [STAMP, "batch_no"]), [ORDER_ID])
 
     drain_batches(read_feed(spark, feed_dir or source_dir, HEADER_FEED), apply, table.location)
     return table.read()
@@ -49,8 +48,11 @@ def stream_header_change_windows(spark: SparkSession, source_dir: str, lake_dir:
 
     Back-dated changes can reach any window, so there is no watermark, and the state keeps every change seen.
     """
-    changes = read_feed(spark, source_dir, HEADER_FEED).select(ORDER_ID, STAMP, "order_status").dropna(subset=STAMP)
-    windows = changes.distinct().groupBy(F.window(STAMP, "24 hours", "6 hours"), "order_status").agg(
+    # A stream's distinct does not thin out rows before its shuffle, so a flood of copies is first split in parts.
+    part = (F.col("_metadata.row_index") % PARTS_PER_CHANGE).alias("part")
+    rows = read_feed(spark, source_dir, HEADER_FEED).select(ORDER_ID, STAMP, "order_status", part).dropna(subset=STAMP)
+    changes = rows.distinct().drop("part").distinct()
+    windows = changes.groupBy(F.window(STAMP, "24 hours", "6 hours"), "order_status").agg(
         F.count("*").alias("change_count"), F.min(STAMP).alias("first_stamp"), F.max(STAMP).alias("last_stamp")
     )
     bounds = (F.col("window")[edge].alias(f"window_{edge}") for edge in ("start", "end"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.bronze.loads import STAMP
 from tillhouse.model.operational import operational_sales
 from tillhouse.model.sales import LINE_ID, ORDER_ID
-from tillhouse.operators.changes import before_any_extract, latest_delivered, newer_than_stored
+from tillhouse.operators.changes import before_any_extract, newer_than_stored, with_ids
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.catalog import Overlay
 from tillhouse.sources.exports import Exports
@@ -22,9 +22,9 @@ from tillhouse.streaming.headers import HEADER_FEED
 LINE_FEED = "order_detail_changes"
 
 ENRICHED_COLUMNS = (
-    *("sales_order_detail_id", "sales_order_id", "order_date", "days_to_ship", "order_qty", "line_total"),
-    *("is_discounted", "price_vs_list", "product_id", "product_name", "color", "category_name"),
-    *("customer_id", "sales_person", "ship_country_region"),
+    "sales_order_detail_id", "sales_order_id", "order_date", "days_to_ship", "order_qty", "line_total",
+    "is_discounted", "price_vs_list", "product_id", "product_name", "color", "category_name",
+    "customer_id", "sales_person", "ship_country_region",
 )
 
 MATCH_WITHIN = timedelta(days=7)
@@ -78,10 +78,9 @@ def stream_product_revenue(
 
     def apply(changes: DataFrame, batch_id: int) -> None:
         stored = lines.read()
-        newer = materialize(newer_than_stored(latest_delivered(changes, LINE_ID), stored, [LINE_ID], ["batch_no"]))
+        newer = materialize(newer_than_stored(changes, stored, LINE_ID, ["batch_no"]))
         if totals.tag() != str(batch_id):
-            replaced = stored.join(newer.select(LINE_ID), LINE_ID, "left_semi")
-            moves = _contributions(newer, 1).union(_contributions(replaced, -1))
+            moves = _contributions(newer, 1).union(_contributions(with_ids(stored, newer, LINE_ID), -1))
             totals.replace(_added_up(totals.read().union(moves)), tag=str(batch_id))
         lines.upsert(newer, [LINE_ID])
 
@@ -119,10 +118,9 @@ def stream_line_header_match(spark: SparkSession, source_dir: str, lake_dir: str
         lines = arrivals.where(F.col(LINE_ID).isNotNull()).select(line_feed.columns)
         headers.upsert(new_headers, [ORDER_ID, "header_batch_no"])
         if matches.exists():
-            orders = new_headers.select(ORDER_ID).distinct()
-            waiting = lookup(matches.read(), orders, ORDER_ID, spread_by=line_key, how="left_semi")
+            waiting = with_ids(matches.read(), new_headers, ORDER_ID, spread_by=line_key)
             lines = materialize(lines.union(waiting.select(line_feed.columns)).distinct())
-        matches.upsert(with_matches(lines, headers.read()), line_key)
+        matches.upsert(with_matches(lines, with_ids(headers.read(), lines, ORDER_ID)), line_key)
 
     drain_batches(line_feed.unionByName(header_feed, allowMissingColumns=True), apply, matches.location)
     if not matches.exists():
