@@ -43,6 +43,13 @@ def test_a_table_arrives_unchanged_over_several_connections(database, headers):
     assert database.read("no_orders").isEmpty()
 
 
+@pytest.mark.parametrize("name", ["shop_customer", "order_header"])
+def test_awkward_rows_survive_the_trip(spark, headers, awkward_shop, name):
+    rows = Exports(spark, awkward_shop).read(name)
+    rows.write.jdbc(URL, f"awkward_{name}")
+    assert_same_table(Database(spark, URL).query(f"SELECT * FROM awkward_{name}", split_by=rows.columns[0]), rows)
+
+
 def test_a_query_is_run_by_the_database(database, headers):
     counts = database.query('SELECT "order_status", COUNT(*) AS orders FROM order_header GROUP BY "order_status"')
     assert dict(counts.collect()) == dict(headers.groupBy("order_status").count().collect())

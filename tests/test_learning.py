@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -83,6 +84,24 @@ def test_days_to_ship_beat_the_training_mean(spark, medium_shop):
     assert (shipped.predicted_days - actual).abs().mean() <= 0.75 * (mean - actual).abs().mean()
 
 
+def test_the_days_of_method_and_country_are_learned_through_untidy_spelling(spark, tmp_path):
+    def order(number: int, day: datetime, method: str | None, address: int | None, days: int | None = None) -> dict:
+        shipped = None if days is None else day + timedelta(days=days)
+        placed = {"sales_order_id": number, "order_date": day, "ship_date": shipped}
+        return {**placed, "ship_method": method, "ship_to_address_id": address}
+
+    known = list(itertools.product({"AIR": 1, "air ": 1, "RAIL": 11, None: 5}.items(), {1: 0, 2: 3}.items()))
+    monday, later_monday = datetime(2007, 6, 4), datetime(2008, 6, 2)
+    headers = [order(n, monday, how, where, a + b) for n, ((how, a), (where, b)) in enumerate(known)]
+    headers += [order(20, monday, "AIR", 1), order(21, None, "AIR", 1)]
+    headers += [order(30 + n, later_monday, *new) for n, new in enumerate([(" Air", 2), ("rail", 1), ("SEA", 9)])]
+    addresses = rows_of("address_id country_region", (1, "Near"), (2, "Far"))
+    shop = write_shop(tmp_path, order_header=headers, street_address=addresses)
+    predicted = dict(predict_days_to_ship(spark, shop).drop("actual_days").collect())
+    assert (predicted[30], predicted[31]) == pytest.approx((4, 11), abs=0.1)
+    assert 1 <= predicted[32] <= 14 and len(predicted) == 3
+
+
 def test_every_later_order_gets_a_prediction(spark, awkward_shop):
     predicted = predict_days_to_ship(spark, awkward_shop)
     days = "date_diff('day', order_date::DATE, ship_date::DATE)::INTEGER AS actual_days"
@@ -121,6 +140,22 @@ def test_segments_are_tight_and_numbered_by_spending(spark, medium_shop):
     assert distances[np.arange(len(own)), own].sum() <= 0.4 * (points.to_numpy() ** 2).sum()
 
 
+def test_five_distinct_kinds_of_buyer_become_the_five_segments(spark, tmp_path):
+    kinds = [(0, 9, 9000), (300, 9, 900), (0, 3, 40), (300, 1, 10), (0, 1, -5)]
+    orders = [
+        (100 * kind + member, datetime(2008, 6, 1) - timedelta(days=idle), amount + member / 100)
+        for kind, (idle, count, amount) in enumerate(kinds)
+        for member in range(6)
+        for _ in range(count)
+    ]
+    orders += [(None, datetime(2008, 1, 1), 7), (1, None, 10**9)]
+    headers = rows_of("sales_order_id customer_id order_date", *((n, *order[:2]) for n, order in enumerate(orders)))
+    amounts = ((n, n, order[2]) for n, order in enumerate(orders))
+    lines = rows_of("sales_order_detail_id sales_order_id line_total", *amounts)
+    customers = customer_segments(spark, write_shop(tmp_path, order_header=headers, order_detail=lines)).collect()
+    assert {(row.customer_id // 100, row.segment) for row in customers} == {(kind, kind + 1) for kind in range(5)}
+
+
 @pytest.mark.parametrize("shop", ["awkward_shop", "small_shop", "empty_shop"])
 def test_segments_come_with_exact_habits_however_few_the_customers(spark, request, shop):
     shop = request.getfixturevalue(shop)
@@ -169,6 +204,20 @@ def test_recommendations_beat_the_most_popular_products(spark, medium_shop):
     assert hits(recommended(spark, medium_shop)) >= 1.5 * hits(popular)
 
 
+def test_the_one_product_that_a_customer_lacks_of_their_kind_comes_first(spark, tmp_path):
+    """All buy the ten best sellers. Within each of three kinds, member n buys all its products but the nth."""
+    baskets = {
+        kind + member: [*range(10), None, *(kind + n for n in range(6) if n != member), kind + (member + 1) % 6]
+        for kind in (100, 200, 300)
+        for member in range(6)
+    }
+    bought = [(customer, item) for customer, items in baskets.items() for item in items]
+    headers = [{"sales_order_id": id_, "customer_id": id_, "order_date": "2007-12-31 23:59"} for id_ in baskets]
+    lines = rows_of("sales_order_detail_id sales_order_id product_id", *((n, *pair) for n, pair in enumerate(bought)))
+    lists = recommended(spark, write_shop(tmp_path, order_header=headers, order_detail=lines))
+    assert {customer: products[0] for customer, products in lists.items()} == {id_: id_ for id_ in baskets}
+
+
 @pytest.mark.parametrize("shop", ["awkward_shop", "empty_shop"])
 def test_lists_are_as_full_as_the_candidates_allow(shuffling_spark, request, monkeypatch, shop):
     monkeypatch.setattr(recommendations, "POSITIONS_PER_TASK", 3)

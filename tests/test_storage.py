@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import plan_of
+from tillhouse.operators.parallel import for_each
 from tillhouse.sources import lake
 from tillhouse.sources.catalog import Metastore
 from tillhouse.sources.files import Location
@@ -122,13 +124,18 @@ def test_tables_of_the_metastore_are_read_by_name(spark):
     assert Metastore(spark, "global_temp").read("numbers").collect() == [(1, 10)]
 
 
-def test_scratch_lies_in_the_shared_folder_and_only_its_own_is_removed(spark):
-    earlier = materialize(spark.range(3))
-    with own_scratch(spark):
+def test_scratch_lies_in_the_shared_folder_and_only_a_blocks_own_is_removed(spark):
+    def written(_=None) -> str:
         folder = new_folder(spark, "test")
         spark.range(1).write.parquet(folder)
-    assert folder.startswith(shared_folder(spark)) and not Location(spark, folder).exists()
-    assert earlier.count() == 3
+        return folder
+
+    earlier = materialize(spark.range(3))
+    with own_scratch(spark), ThreadPoolExecutor(1) as unrelated:
+        own = [written(), *for_each(spark, written, range(2))]
+        foreign = unrelated.submit(written).result()
+    assert all(folder.startswith(shared_folder(spark)) and not Location(spark, folder).exists() for folder in own)
+    assert Location(spark, foreign).exists() and earlier.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

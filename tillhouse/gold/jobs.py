@@ -22,11 +22,13 @@ from tillhouse.model.star import (
 )
 from tillhouse.silver.wide_table import PERIOD_CLOSE, build_silver
 from tillhouse.sources.lake import Lake, open_catalog
+from tillhouse.sources.scratch import own_scratch
 
 
 def _replace_dimension(dimension: Dimension, spark: SparkSession, source_dir: str, lake_dir: str | None) -> DataFrame:
-    rows = dimension_table(dimension, open_sales(spark, source_dir))
-    return Lake.at(spark, lake_dir).gold.table(dimension.table).replace(rows)
+    table = Lake.at(spark, lake_dir).gold.table(dimension.table)
+    with own_scratch(spark):
+        return table.replace(dimension_table(dimension, open_sales(spark, source_dir)))
 
 
 def gold_dim_customer(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:

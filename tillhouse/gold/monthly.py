@@ -15,7 +15,7 @@ from tillhouse.sources.catalog import Catalog, Overlay
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.partitions import PartitionedTable
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, own_scratch
 
 MONTH = "order_month"
 LINE_COLUMNS = (LINE_ID, ORDER_ID, "product_id", "order_qty", "unit_price", "unit_price_discount", "line_total")
@@ -69,7 +69,9 @@ def gold_fact_month_replacement(spark: SparkSession, source_dir: str, lake_dir:
     before = materialize(_month_totals(table, "before"))
 
     current = exports.after_all_extracts(["order_header"])
-    touched = replace_touched_months(table, exports.changes("order_detail"), exports.changes("order_header"), current)
+    changes = exports.changes("order_detail"), exports.changes("order_header")
+    with own_scratch(spark):
+        touched = replace_touched_months(table, *changes, current)
 
     both = before.unionByName(_month_totals(table, "after"), allowMissingColumns=True)
     return both.groupBy(MONTH).agg(

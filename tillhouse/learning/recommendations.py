@@ -26,23 +26,24 @@ POSITIONS_PER_TASK = 10_000
 
 
 def _heaviest_shelf(votes: DataFrame, of: str, weight: Column) -> DataFrame:
-    weights = votes.groupBy(of, "shelf").agg(F.sum(weight).alias("weight"))
-    heaviest = F.max(F.struct("weight", "shelf"))["shelf"]
-    return weights.groupBy(of).agg(heaviest.alias("shelf"), F.sum("weight").alias("all_shelves"))
+    weights = votes.groupBy(of, "shelf").agg(weight.alias("weight"))
+    return materialize(weights.groupBy(of).agg(F.max(F.struct("weight", "shelf"))["shelf"].alias("shelf")))
 
 
 def shelve(purchases: DataFrame) -> DataFrame:
-    """Each product's ``shelf``. Customers join the shelf they buy most from, then products that of their buyers.
+    """Each product's ``shelf``, starting from one of its own.
 
-    A buyer's vote is weighted by the product's share of their lines, so those who buy everything decide little.
+    In each pass customers join the shelf they buy most from, and then products that of most of their buyers. A
+    buyer has one vote however much they buy, so no bulk buyer decides where a product goes.
     """
-    votes = purchases.withColumn("shelf", F.col(PRODUCT))
+    shelves = None
     for _ in range(LABEL_PASSES):
-        customers = materialize(_heaviest_shelf(votes, CUSTOMER, F.col("lines")))
-        votes = lookup(purchases, customers, CUSTOMER, spread_by=[PRODUCT])
-        weight = (F.col("lines") * (F.col("lines") / F.col("all_shelves"))).cast("decimal(28,12)")
-        shelves = materialize(_heaviest_shelf(votes, PRODUCT, weight).drop("all_shelves"))
-        votes = lookup(purchases, shelves, PRODUCT, spread_by=[CUSTOMER])
+        if shelves is None:
+            shelved = purchases.withColumn("shelf", F.col(PRODUCT))
+        else:
+            shelved = lookup(purchases, shelves, PRODUCT, spread_by=[CUSTOMER])
+        customers = _heaviest_shelf(shelved, CUSTOMER, F.sum("lines"))
+        shelves = _heaviest_shelf(lookup(purchases, customers, CUSTOMER, spread_by=[PRODUCT]), PRODUCT, F.count("*"))
     return shelves
 
 

@@ -13,7 +13,7 @@ from tillhouse.model.rules import ALTERNATE, Rule
 from tillhouse.model.sales import ORDER_ID
 from tillhouse.silver.wide_table import PERIOD_CLOSE, PROCESSED, build_silver, stamped, wide_lines
 from tillhouse.sources.lake import Lake, open_catalog
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, own_scratch
 
 LINE_HALF = (
     "sales_order_id", "sales_order_detail_id", "order_qty", "unit_price", "unit_price_discount", "line_total",
@@ -76,9 +76,9 @@ def silver_quarantine_lines(spark: SparkSession, source_dir: str, lake_dir: str
     kept = ("sales_order_detail_id", "sales_order_id", "line_product_id", "line_total", "customer_id", "order_date")
     lines = operational_sales(open_catalog(spark, source_dir)).lines(*kept, "product_id")
     reasons = F.concat_ws(",", *(F.when(F.col(name).isNull(), reason) for reason, name in QUARANTINE_REASONS.items()))
-    judged = materialize(
-        lines.select(*kept, reasons.alias("reasons")).withColumnRenamed("line_product_id", "product_id")
-    )
+    judged = lines.select(*kept, reasons.alias("reasons")).withColumnRenamed("line_product_id", "product_id")
     silver, passed = Lake.at(spark, lake_dir).silver, F.col("reasons") == ""
-    silver.table("accepted_lines").replace(judged.where(passed).drop("reasons"))
-    return silver.table("quarantined_lines").replace(judged.where(~passed).drop("customer_id", "order_date"))
+    with own_scratch(spark):
+        judged = materialize(judged)
+        silver.table("accepted_lines").replace(judged.where(passed).drop("reasons"))
+        return silver.table("quarantined_lines").replace(judged.where(~passed).drop("customer_id", "order_date"))

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import Location
 
-_made_in_this_run: list[str] = []
+_owned: ContextVar[list[str] | None] = ContextVar("folders of the innermost own_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,22 +32,25 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a fresh folder inside the shared one."""
     path = f"{shared_folder(spark)}/tillhouse-{purpose}-{uuid.uuid4().hex}"
-    _made_in_this_run.append(path)
+    if (owned := _owned.get()) is not None:
+        owned.append(path)
     return path
 
 
 @contextmanager
 def own_scratch(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the folders that this process took from ``new_folder`` meanwhile.
+    """On leaving, remove the folders that the block took from ``new_folder``; those of other threads are safe.
 
-    A job's result is read lazily from them, so it must be used up inside the block.
+    DataFrames read lazily from them, so what the block computes must be stored or used up inside it.
     """
-    earlier = len(_made_in_this_run)
+    owned: list[str] = []
+    outer = _owned.set(owned)
     try:
         yield
     finally:
-        while len(_made_in_this_run) > earlier:
-            Location(spark, _made_in_this_run.pop()).remove()
+        _owned.reset(outer)
+        for path in owned:
+            Location(spark, path).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

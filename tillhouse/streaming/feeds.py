@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.files import Location
+from tillhouse.sources.scratch import own_scratch
 
 ORDER_HEADER = (
     "sales_order_id bigint, order_date timestamp_ntz, due_date timestamp_ntz, ship_date timestamp_ntz, "
@@ -57,4 +58,9 @@ def drain(writer: DataStreamWriter, table: Location) -> None:
 
 def drain_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], table: Location) -> None:
     """Hand each micro-batch of new or updated rows to ``apply``, which may get the last one again after a failure."""
-    drain(stream.writeStream.outputMode("update").foreachBatch(apply), table)
+
+    def apply_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        with own_scratch(table.spark):
+            apply(rows, batch_id)
+
+    drain(stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy), table)
