@@ -60,14 +60,14 @@ def revenue_by_sales_person_as_of(spark: SparkSession, source_dir: str) -> DataF
     most one version per extract, so they travel as one short array, and orders need no range join. Reads exports.
     """
     exports = Exports(spark, source_dir)
-    orders = operational_sales(exports.after_all_extracts()).order_totals("customer_id", "order_time")
+    orders = materialize(operational_sales(exports.after_all_extracts()).order_totals("customer_id", "order_time"))
 
     from_source = F.col("batch_no").isNull()
     deliveries = customer_deliveries(exports, "sales_person").where(from_source | F.col("modified_date").isNotNull())
     valid_from = F.when(~from_source, F.col("modified_date")).alias("valid_from")
     versions = F.sort_array(F.collect_list(F.struct(valid_from, "batch_no", "sales_person"))).alias("versions")
     history = deliveries.groupBy("customer_id").agg(versions)
-    orders = lookup(orders, history, "customer_id", spread_by=[ORDER_ID], keys_from=exports.read("order_header"))
+    orders = lookup(orders, history, "customer_id", spread_by=[ORDER_ID])
 
     ordered_at = F.col("order_time")
     begun = F.filter("versions", lambda version: F.coalesce(version["valid_from"], ordered_at) <= ordered_at)
