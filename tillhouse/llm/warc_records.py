@@ -38,7 +38,7 @@ def _named_fields(stream: BinaryIO) -> list[list[str]]:
     fields: list[list[str]] = []
     while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
         if line[0] in " \t" and fields:
-            fields[-1][1] += " " + line.strip()
+            fields[-1][1] = f"{fields[-1][1]} {line.strip()}".strip()
         else:
             name, _, value = line.partition(":")
             fields.append([name.lower(), value.strip()])
