@@ -29,8 +29,9 @@ ENCODINGS = {
     "base64url": (ascii_uppercase, ascii_lowercase, digits, "-_"),
 }
 TOKEN_CHARACTERS = "A-Za-z0-9+/_-"
-# The departure per character that even identifiers in mixed case reach, and the mean departure of random digits.
-TEXT_DEPARTURE, RANDOM_DEPARTURE = 0.8, 4.0
+# How far ordinary text departs from random digits: a base, and more per character. Identifiers and paths in source
+# code, the most random-looking text there is, lie above this line on average at every length.
+TEXT_DEPARTURE, TEXT_DEPARTURE_PER_CHARACTER = 1.2, 0.2
 
 
 def encoding_of(token: Column) -> Column:
@@ -117,4 +118,4 @@ def chance_of_text(token: Column, encoding: Column) -> Column:
 
     series = given(_by_encoding(encoding, alphabets), as_digits)
     found = given(_by_encoding(encoding, class_sizes), lambda sizes: given(series, lambda each: departure(each, sizes)))
-    return given(F.sqrt(found) - F.sqrt(TEXT_DEPARTURE * F.length(token) + RANDOM_DEPARTURE), normal_below)
+    return given(F.sqrt(found) - TEXT_DEPARTURE - TEXT_DEPARTURE_PER_CHARACTER * F.length(token), normal_below)
