@@ -113,12 +113,13 @@ def _plain(words: Words) -> pa.Array:
     return pc.utf8_trim(pc.utf8_lower(words.encoded.dictionary), SENTENCE_MARKS)
 
 
-def _tally(batch: pa.RecordBatch, limits: Limits) -> dict:
-    words = Words(batch["text"])
-    passed = ~_base_failed(words, _repeat_words(words), limits)
+def _tally(batch: pa.RecordBatch, references: list[Reference], limits: Limits) -> dict:
+    """The counts of words and classes by language, among the texts that these references let pass."""
+    words, classes = Words(batch["text"]), _class_counts(batch["text"].to_pylist())
+    passed = ~_base_failed(words, _repeat_words(words), limits) & _compare(words, classes, references, limits)[1]
     langs, plain = batch["lang"].dictionary_encode(null_encoding="encode"), _plain(words).dictionary_encode()
     lang_of, keys = langs.indices.to_numpy(), pa.concat_arrays([plain.dictionary, pa.array([ALL_WORDS, *CLASS_KEYS])])
-    totals = np.column_stack([words.counts, _class_counts(batch["text"].to_pylist())])[passed]
+    totals = np.column_stack([words.counts, classes])[passed]
     of_words = lang_of[words.text_numbers].astype(np.int64) * len(keys) + plain.indices.take(words.encoded.indices)
     of_words, counts = np.unique(of_words[passed[words.text_numbers]], return_counts=True)
     of_totals = lang_of[passed, None].astype(np.int64) * len(keys) + np.arange(len(plain.dictionary), len(keys))
@@ -127,14 +128,28 @@ def _tally(batch: pa.RecordBatch, limits: Limits) -> dict:
 
 
 def fit_references(
-    docs: DataFrame, limits: Limits = Limits(), common_words: int = 32, most_languages: int = 256, fewest_words: int = 2_000
+    docs: DataFrame,
+    limits: Limits = Limits(),
+    common_words: int = 32,
+    most_languages: int = 256,
+    fewest_words: int = 2_000,
 ) -> list[Reference]:
-    """A reference per ``lang``, null included, counted over all documents that pass the length and repetition rules.
+    """A reference per ``lang``, null included, counted over all documents that the rules keep.
 
-    Only the ``most_languages`` largest get one, and only with ``fewest_words`` words or more: a reference made of a
-    few documents would vouch for just those. Documents of other languages are held against the nearest there is.
+    A first count, of those that pass the length and repetition rules, still includes junk. It serves to leave that
+    out of a second count. Only the ``most_languages`` largest languages get a reference, and only with
+    ``fewest_words`` words or more: one made of a few documents would vouch for just those. Documents of other
+    languages are held against the nearest there is.
     """
-    tallies = map_slices(texts_of(docs, F.col("lang").cast("string")), partial(_tally, limits=limits), "lang string, key string, count bigint")
+    texts, references = texts_of(docs, F.col("lang").cast("string")), []
+    for _ in range(2):
+        tally = partial(_tally, references=references, limits=limits)
+        tallies = map_slices(texts, tally, "lang string, key string, count bigint")
+        references = _references(tallies, common_words, most_languages, fewest_words)
+    return references
+
+
+def _references(tallies: DataFrame, common_words: int, most_languages: int, fewest_words: int) -> list[Reference]:
     counts = tallies.groupBy("lang", "key").agg(F.sum("count").alias("count")).where(F.col("key") != "")
     commonest_first = Window.partitionBy("lang", "is_total").orderBy(F.desc("count"), "key")
     counts = counts.withColumn("is_total", F.col("key").startswith(" ")).withColumn("rank", F.row_number().over(commonest_first))
