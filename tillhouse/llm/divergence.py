@@ -70,7 +70,9 @@ def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 @cache
 def _class_of_code_point() -> np.ndarray:
-    by_category = {"Ll": LOWER, "Lo": LOWER, "Lm": LOWER, "Mn": LOWER, "Mc": LOWER, "Lu": UPPER, "Lt": UPPER, "Nd": DIGIT}
+    by_category = {
+        "Ll": LOWER, "Lo": LOWER, "Lm": LOWER, "Mn": LOWER, "Mc": LOWER, "Lu": UPPER, "Lt": UPPER, "Nd": DIGIT
+    }
     categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
     table = np.fromiter((by_category.get(category, OTHER) for category in categories), np.uint8)
     for characters, number in ((WHITE_SPACE, SPACE), (SENTENCE_MARKS, MARK), (SYMBOLS, SYMBOL)):
@@ -124,7 +126,9 @@ def _tally(batch: pa.RecordBatch, references: list[Reference], limits: Limits) -
     of_words, counts = np.unique(of_words[passed[words.text_numbers]], return_counts=True)
     of_totals = lang_of[passed, None].astype(np.int64) * len(keys) + np.arange(len(plain.dictionary), len(keys))
     lang, key = np.divmod(np.concatenate([of_words, of_totals.ravel()]), len(keys))
-    return {"lang": langs.dictionary.take(lang), "key": keys.take(key), "count": np.concatenate([counts, totals.ravel()])}
+    return {
+        "lang": langs.dictionary.take(lang), "key": keys.take(key), "count": np.concatenate([counts, totals.ravel()])
+    }
 
 
 def fit_references(
@@ -152,9 +156,12 @@ def fit_references(
 def _references(tallies: DataFrame, common_words: int, most_languages: int, fewest_words: int) -> list[Reference]:
     counts = tallies.groupBy("lang", "key").agg(F.sum("count").alias("count")).where(F.col("key") != "")
     commonest_first = Window.partitionBy("lang", "is_total").orderBy(F.desc("count"), "key")
-    counts = counts.withColumn("is_total", F.col("key").startswith(" ")).withColumn("rank", F.row_number().over(commonest_first))
+    counts = counts.withColumn("is_total", F.col("key").startswith(" "))
+    counts = counts.withColumn("rank", F.row_number().over(commonest_first))
     counts = counts.where(F.col("rank") <= max(common_words, len(CLASS_KEYS) + 1))
-    languages = stored(counts).groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("key", "count"))).alias("counts"))
+    languages = stored(counts).groupBy("lang").agg(
+        F.map_from_entries(F.collect_list(F.struct("key", "count"))).alias("counts")
+    )
     size = F.col("counts")[ALL_WORDS]
     references = []
     for lang, counted in languages.where(size >= fewest_words).orderBy(size.desc(), "lang").take(most_languages):
@@ -165,7 +172,9 @@ def _references(tallies: DataFrame, common_words: int, most_languages: int, fewe
     return references
 
 
-def _within(distances: np.ndarray, limit: float, allowance: float, cells: np.ndarray | int, draws: np.ndarray) -> np.ndarray:
+def _within(
+    distances: np.ndarray, limit: float, allowance: float, cells: np.ndarray | int, draws: np.ndarray
+) -> np.ndarray:
     by_chance = (cells - 1) / (8 * math.log(2) * np.maximum(draws, 1))
     return distances**2 <= limit**2 + allowance * by_chance
 
@@ -183,7 +192,9 @@ def _compare(words: Words, classes: np.ndarray, references: list[Reference], lim
     for reference in references:
         common = counts[:, [known[word] for word in reference.words]]
         histograms = np.column_stack([common, words.counts - common.sum(axis=1)])
-        distances.append([jensen_shannon(classes, reference.class_shares), jensen_shannon(histograms, reference.word_shares)])
+        distances.append(
+            [jensen_shannon(classes, reference.class_shares), jensen_shannon(histograms, reference.word_shares)]
+        )
     nearest = np.square(distances).sum(axis=1).argmin(axis=0)
     of_classes, of_words = np.array(distances)[nearest, :, np.arange(len(classes))].T
     word_cells = np.array([len(reference.word_shares) for reference in references])[nearest]

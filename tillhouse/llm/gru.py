@@ -32,7 +32,9 @@ class Network(NamedTuple):
         states = np.zeros((len(windows) + 1, 2, hidden, windows.shape[1]), self.inputs.dtype)
         by_input = np.ascontiguousarray(self.inputs.transpose(0, 2, 1))
         for time in range(len(windows)):
-            given = np.stack([by_input[0].take(windows[time], axis=0).T, by_input[1].take(windows[-1 - time], axis=0).T])
+            given = np.stack(
+                [by_input[0].take(windows[time], axis=0).T, by_input[1].take(windows[-1 - time], axis=0).T]
+            )
             carried = self.recurrent @ states[time]
             # (1 + tanh a) / 2 is the logistic function of 2a, and cannot overflow.
             gates = np.tanh(given[:, : 2 * hidden] + carried[:, : 2 * hidden])

@@ -98,7 +98,9 @@ def _predict(batch: pa.RecordBatch, model: LanguageModel) -> dict:
         decidable = batch["has_letter"].to_numpy(zero_copy_only=False)
         pooled = pooled_probabilities(model.network, batch["text"].filter(batch["has_letter"]))
         best[decidable], scores[decidable] = pooled.argmax(axis=1), np.minimum(pooled.max(axis=1), 1)
-    return {"doc_id": batch["doc_id"], "lang_pred": pa.array([*model.languages, UNDETERMINED]).take(best), "score": scores}
+    return {
+        "doc_id": batch["doc_id"], "lang_pred": pa.array([*model.languages, UNDETERMINED]).take(best), "score": scores
+    }
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -52,8 +52,8 @@ GPL_HEADER = """This program is free software: you can redistribute it and/or mo
 General Public License as published by the Free Software Foundation, either version {} of the License, or (at your
 option) any later version."""
 
-MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
-was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
 # The names by which a one-line notice calls each licence, besides its identifier.
 NAMES = {

@@ -30,7 +30,10 @@ CANONICAL_RULES = (
     (r"\b(?:the|an?) ", ""),
     (r"\b(?:version |v ?)(?=\d)", ""),
     (r"(?<=gpl)v?(?=\d)", " "),
-    (r"^ ?(?:this (?:\w+ ){1,2}is )?(?:licensed|released|distributed|published|available) under (?:terms of )?", "licensed under "),
+    (
+        r"^ ?(?:this (?:\w+ ){1,2}is )?(?:licensed|released|distributed|published|available) under (?:terms of )?",
+        "licensed under ",
+    ),
 )
 # Every known text has one of these, so only texts that have one need normalising.
 TELLTALES = "(?i)licen|under|permi|rights"
@@ -60,7 +63,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """
     catalogue = default_catalogue(docs.sparkSession) if catalogue is None else catalogue
     known = catalogue.select("license", canonical(F.col("text")).alias("text")).dropna().where(F.col("text") != "")
-    known = stored(known.select("license", F.sha2("text", 256).alias("digest"), F.col("text").rlike(TELLTALES).alias("tells")).distinct())
+    digest, tells = F.sha2("text", 256).alias("digest"), F.col("text").rlike(TELLTALES).alias("tells")
+    known = stored(known.select("license", digest, tells).distinct())
     count, all_tell = known.agg(F.count("*"), F.bool_and("tells")).first()
 
     def may_match(text: Column) -> Column:
@@ -69,7 +73,9 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     text = F.col("text")
     parts = F.filter(F.concat(F.split(text, r"\n[^\p{L}\p{N}\n]*\n"), F.split(text, "\n")), may_match)
     units = F.when(may_match(text), F.array_distinct(F.concat(F.array(text), parts)))
-    units = texts_of(docs).select("doc_id", fingerprint(text).alias("fingerprint"), F.posexplode_outer(units).alias("place", "unit"))
+    units = texts_of(docs).select(
+        "doc_id", fingerprint(text).alias("fingerprint"), F.posexplode_outer(units).alias("place", "unit")
+    )
     units = units.select("doc_id", "fingerprint", "place", F.sha2(canonical(F.col("unit")), 256).alias("digest"))
     if count <= BROADCAST_DIGESTS:
         found = units.join(F.broadcast(known), "digest", "left")

@@ -54,7 +54,9 @@ class PartEnum:
         in_next = _band(reach) > own
         found = [
             self._in_bands(features, np.arange(len(sizes)), sizes, own),
-            self._in_bands(features[np.repeat(in_next, sizes)], np.flatnonzero(in_next), sizes[in_next], own[in_next] + 1),
+            self._in_bands(
+                features[np.repeat(in_next, sizes)], np.flatnonzero(in_next), sizes[in_next], own[in_next] + 1
+            ),
         ]
         return {name: np.concatenate([columns[name] for columns in found]) for name in found[0]}
 

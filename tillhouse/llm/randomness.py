@@ -66,7 +66,9 @@ def class_balance(series: Column, class_sizes: Column) -> Column:
     def term(size: Column, number: Column) -> Column:
         expected = F.size(series) * size / total(class_sizes)
         found = given(
-            total(F.slice(class_sizes, 1, number)), lambda first: _count(series, lambda x: (x >= first) & (x < first + size))
+            total(F.slice(class_sizes, 1, number)), lambda first: _count(
+                series, lambda x: (x >= first) & (x < first + size)
+            )
         )
         return F.pow(found - expected, 2) / expected
 
@@ -93,7 +95,8 @@ def serial_correlation(series: Column, size: Column) -> Column:
 
 def normal_below(score: Column) -> Column:
     """The standard normal distribution function, to 0.3% of the nearer tail (Börjesson and Sundberg, 1979)."""
-    tail = F.exp(-score * score / 2) / math.sqrt(2 * math.pi) / (0.661 * F.abs(score) + 0.339 * F.sqrt(score * score + 5.51))
+    density = F.exp(-score * score / 2) / math.sqrt(2 * math.pi)
+    tail = density / (0.661 * F.abs(score) + 0.339 * F.sqrt(score * score + 5.51))
     return F.when(score < 0, tail).otherwise(1 - tail)
 
 
@@ -108,7 +111,8 @@ def chance_of_text(token: Column, encoding: Column) -> Column:
 
     def departure(series: Column, sizes: Column) -> Column:
         def in_alphabet(size: Column) -> Column:
-            scores = F.greatest(uniformity(series, size), F.lit(0.0)), runs(series, size), serial_correlation(series, size)
+            uneven = F.greatest(uniformity(series, size), F.lit(0.0))
+            scores = uneven, runs(series, size), serial_correlation(series, size)
             return reduce(lambda so_far, score: so_far + F.pow(score, 2), scores, class_balance(series, sizes))
 
         return given(total(sizes), in_alphabet)

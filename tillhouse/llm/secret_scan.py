@@ -30,7 +30,9 @@ class Shape(NamedTuple):
 
 # The known shapes, in the order in which spans with the same start are listed.
 SHAPES = {
-    "assign": Shape(r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": Shape(
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+    ),
     "access": Shape("AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": Shape("[0-9a-f]{24,}", 0, 24),
 }
@@ -47,21 +49,20 @@ def _secrets(text: Column, shape: Shape) -> Column:
 def _spans(text: Column, shape: Shape, kind: str, rank: int, accept: Callable[[Column], Column]) -> Column:
     """The accepted secrets' places. A match ends where the gaps and matches up to it add up to."""
 
+    def span(secret: Column, end: Column) -> Column:
+        fields = {"start": end - F.length(secret), "rank": F.lit(rank), "end": end, "kind": F.lit(kind)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
     def placed(secrets: Column, accepted: Column) -> Column:
         matches = F.regexp_extract_all(text, F.lit(shape.pattern), 0)
         steps = F.zip_with(F.split(text, shape.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(
-            secrets,
-            running_totals(F.slice(steps, 1, F.size(secrets))),
-            lambda secret, end: F.struct(
-                (end - F.length(secret)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind")
-            ),
-        )
-        return F.filter(spans, lambda _, number: F.get(accepted, number))
+        spans = F.zip_with(secrets, running_totals(F.slice(steps, 1, F.size(secrets))), span)
+        chosen = F.filter(spans, lambda _, number: F.get(accepted, number))
+        return F.when(F.array_contains(accepted, True), chosen).otherwise(F.array())
 
     def if_any(secrets: Column) -> Column:
         verdicts = F.transform(secrets, lambda secret: (F.length(secret) >= shape.shortest) & accept(secret))
-        return given(verdicts, lambda accepted: F.when(F.array_contains(accepted, True), placed(secrets, accepted)).otherwise(F.array()))
+        return given(verdicts, lambda accepted: placed(secrets, accepted))
 
     return given(_secrets(text, shape), if_any)
 
@@ -73,7 +74,9 @@ def _tested(token: Column) -> Column:
         band = F.floor(2 * F.log2(F.length(token)))
         chance = F.greatest(chance_of_text(token, encoding), F.lit(10 ** (-LAST_LEVEL / LEVELS_PER_DECADE)))
         level = F.floor(-LEVELS_PER_DECADE * F.log10(chance))
-        return F.when(encoding.isNotNull(), F.struct(F.concat_ws(":", encoding, band).alias("stratum"), level.alias("level")))
+        return F.when(
+            encoding.isNotNull(), F.struct(F.concat_ws(":", encoding, band).alias("stratum"), level.alias("level"))
+        )
 
     return given(encoding_of(token), in_encoding)
 
@@ -87,7 +90,8 @@ def discovery_levels(docs: DataFrame, rate: float) -> dict[str, int]:
     counts = tokens.select(F.inline_outer(F.array(_tested(F.col("token"))))).groupBy("stratum", "level").count()
     stratum = Window.partitionBy("stratum")
     share = F.sum("count").over(stratum.orderBy(F.desc("level"))) / F.sum("count").over(stratum)
-    passing = counts.withColumn("passes", F.pow(10, -F.col("level") / LEVELS_PER_DECADE) <= rate * share).where("passes")
+    chance = F.pow(10, -F.col("level") / LEVELS_PER_DECADE)
+    passing = counts.withColumn("passes", chance <= rate * share).where("passes")
     return dict(passing.groupBy("stratum").agg(F.min("level")).collect())
 
 
@@ -99,7 +103,9 @@ def secret_spans(text: Column, levels: Mapping[str, int]) -> Column:
         passes = given(_tested(token), lambda test: test["level"] >= F.try_element_at(lowest, test["stratum"]))
         return F.coalesce(passes, F.lit(False))
 
-    known = [_spans(text, shape, kind, rank, lambda _: F.lit(True)) for rank, (kind, shape) in enumerate(SHAPES.items())]
+    known = [
+        _spans(text, shape, kind, rank, lambda _: F.lit(True)) for rank, (kind, shape) in enumerate(SHAPES.items())
+    ]
     spans = F.sort_array(F.concat(*known, _spans(text, TOKEN, RANDOM, len(SHAPES), is_random)))
     return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
 
@@ -109,7 +115,9 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
     Each row gives one row, also if it repeats or has no id. A null or empty text has no spans.
     """
-    return docs.select("doc_id", secret_spans(whole_text(), discovery_levels(docs, false_discovery_rate)).alias("spans"))
+    return docs.select(
+        "doc_id", secret_spans(whole_text(), discovery_levels(docs, false_discovery_rate)).alias("spans")
+    )
 
 
 def _redacted(text: Column, spans: Column, placeholder: str) -> Column:

@@ -115,7 +115,9 @@ class JaccardJoin:
         self._nodes = number_rows(self._sets.where(in_play), most_typical_first, "node")
         chosen = join_documents(texts, self._nodes.select("node", "first.doc_id", "first.fingerprint"), "inner")
         chosen = chosen.select("node", "text").dropDuplicates(["node"])
-        self._shingles = stored(map_slices(chosen, partial(_shingled, size=shingle_words), "node bigint, shingles binary"))
+        self._shingles = stored(
+            map_slices(chosen, partial(_shingled, size=shingle_words), "node bigint, shingles binary")
+        )
         self._members = stored(self._neighbourhoods())
 
     def _neighbourhoods(self) -> DataFrame:
@@ -165,7 +167,9 @@ class JaccardJoin:
     def _across_blocks(members: DataFrame, unsettled: DataFrame) -> DataFrame:
         """Tiles in which each block of a neighbourhood's unsettled nodes meets each block of all its members."""
         extents = unsettled.groupBy("centre").agg(_blocks_needed().alias("other_blocks"))
-        members, unsettled = (lookup(rows, extents, "centre", spread_by=["node"], how="inner") for rows in (members, unsettled))
+        members, unsettled = (
+            lookup(rows, extents, "centre", spread_by=["node"], how="inner") for rows in (members, unsettled)
+        )
         visited = members.select("centre", "node", "block", _each_below("other_blocks").alias("other_block"))
         own_block = F.pmod(F.xxhash64("node"), "other_blocks")
         return visited.union(unsettled.select("centre", "node", _each_below("blocks"), own_block))
@@ -201,12 +205,16 @@ class JaccardJoin:
         for end, other in (("node", "to"), ("to", "node")):
             ids = self._nodes.select(F.col("node").alias(end), F.col("first.doc_id").alias(f"{end}_id"))
             links = lookup(links, ids, end, spread_by=[other])
-        return links.select(F.least("node_id", "to_id").alias("left_id"), F.greatest("node_id", "to_id").alias("right_id"))
+        return links.select(
+            F.least("node_id", "to_id").alias("left_id"), F.greatest("node_id", "to_id").alias("right_id")
+        )
 
     def one_of_each_class(self) -> DataFrame:
         """The rows of ``docs``, with all their columns, that come first in their class; of repeated rows just one."""
         verdicts = self._classified().groupBy(*DOCUMENT)
-        verdicts = verdicts.agg(F.bool_and(F.col("first") == _first_document()).alias("stays"), F.count("*").alias("rows"))
+        verdicts = verdicts.agg(
+            F.bool_and(F.col("first") == _first_document()).alias("stays"), F.count("*").alias("rows")
+        )
         verdicts = stored(verdicts.where(~F.col("stays") | (F.col("rows") > 1)))
         kept = join_documents(self._docs, verdicts.select(*DOCUMENT), "left_anti")
         repeated = verdicts.where("stays").select(*DOCUMENT)

@@ -118,13 +118,17 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     is_capture = F.col("record_type").isin("response", "revisit")
     captures = records.where(is_capture)
     companions = records.where(F.col("record_type").isin("request", "metadata"))
-    companions = companions.select("record_type", "concurrent_to", F.struct("record_id", "date", "head").alias("record"))
+    companions = companions.select(
+        "record_type", "concurrent_to", F.struct("record_id", "date", "head").alias("record")
+    )
 
     naming = companions.select(F.explode("concurrent_to").alias("record_id"), "record_type", "record")
     by_id = companions.select(F.col("record.record_id").alias("named_id"), "record_type", "record")
     named = captures.select("record_id", F.explode("concurrent_to").alias("named_id"))
     named = lookup(named, by_id, "named_id", spread_by=["record_id"], how="inner").drop("named_id")
-    nested = (F.min(F.when(F.col("record_type") == role, F.col("record"))).alias(role) for role in ("request", "metadata"))
+    nested = (
+        F.min(F.when(F.col("record_type") == role, F.col("record"))).alias(role) for role in ("request", "metadata")
+    )
     nested = naming.unionByName(named).groupBy("record_id").agg(*nested)
     captures = captures.drop("concurrent_to").dropDuplicates(["record_id"]).join(nested, "record_id", "left")
 
