@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -12,9 +12,10 @@ import pytest
 from tests.comparing import assert_same_table, run_sql
 from tests.shop import awkward_tables, rows_of, write_shop
 from tillhouse.learning import recommendations
-from tillhouse.learning.forecast import forecast_category_revenue
+from tillhouse.learning.forecast import forecast_category_revenue, forecast_months
 from tillhouse.learning.segments import HABITS, customer_segments
 from tillhouse.learning.shipping import predict_days_to_ship
+from tillhouse.sources.scratch import small_frame
 
 JOINED = "FROM order_detail JOIN order_header USING (sales_order_id)"
 
@@ -59,6 +60,17 @@ def test_a_steady_season_and_growth_are_carried_forward(spark, tmp_path):
     assert list(found.forecast_revenue) == pytest.approx([revenue(2008, month) for month in range(1, 7)])
 
 
+def test_the_oldest_of_eight_years_counts_in_the_forecast(spark):
+    def forecast(first_years_revenue: int, **options) -> float:
+        months = [date(year, month, 1) for year in range(2000, 2008) for month in range(1, 13)]
+        rows = [("Bikes", month, first_years_revenue if month.year == 2000 else 100, 1) for month in months]
+        monthly = small_frame(spark, rows, "category_name string, month_start date, revenue int, line_count int")
+        return forecast_months(monthly, date(2008, 1, 1), 1, **options).first().forecast_revenue
+
+    assert forecast(100) == pytest.approx(100) and forecast(20) != pytest.approx(100, rel=0.05)
+    assert forecast(900, growth_bounds=(1.0, 1.0)) == pytest.approx(200)
+
+
 def test_forecasts_come_with_exact_actuals_and_baselines(spark, awkward_shop):
     months = forecast_category_revenue(spark, awkward_shop)
     expected = f"""

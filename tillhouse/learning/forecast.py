@@ -17,43 +17,48 @@ from tillhouse.model import open_sales
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.sources.scratch import materialize
 
-HISTORY_MONTHS = 36
 # The lines per month at which a category's own pattern counts as much as the shop's.
 EVEN_TRUST_LINES = 2_000
-SLOWEST_GROWTH, FASTEST_GROWTH = 0.5, 2.0
+# The lowest and highest yearly growth factor that is believed; a category that has just begun shows far more.
+GROWTH_BOUNDS = (0.5, 2.0)
+LARGEST_FACTOR = 1e100
 
 
-def _yearly_growth(months: int) -> Column:
+def _yearly_growth(months: int, bounds: tuple[float, float]) -> Column:
     """The months that have a year before them, against those years before."""
     later = F.sum(F.when(F.col("age") <= months - 12, F.col("value")))
     earlier = F.sum(F.when(F.col("age") > 12, F.col("value")))
     growth = F.coalesce(ratio(later, earlier), F.lit(1.0))
-    return F.least(F.greatest(growth, F.lit(SLOWEST_GROWTH)), F.lit(FASTEST_GROWTH))
+    return F.least(F.greatest(growth, F.lit(bounds[0])), F.lit(bounds[1]))
 
 
-def forecast_months(monthly: DataFrame, cut_off: date, horizon: int) -> DataFrame:
+def forecast_months(
+    monthly: DataFrame, cut_off: date, horizon: int, growth_bounds: tuple[float, float] = GROWTH_BOUNDS
+) -> DataFrame:
     """``forecast_revenue`` per category for ``horizon`` months from ``cut_off``, the first day of a month.
 
-    ``monthly`` has ``category_name``, ``month_start``, ``revenue`` and ``line_count``; later rows are ignored.
+    ``monthly`` has ``category_name``, ``month_start``, ``revenue`` and ``line_count``. Every month before the
+    cut-off counts, however old, and no later one. Yearly growth is held within ``growth_bounds``.
     """
     past = monthly.where(F.col("month_start") < cut_off).withColumn(
         "age", F.months_between(F.lit(cut_off), "month_start").cast("int")
     )
-    recent = F.col("age") <= HISTORY_MONTHS
-    past = past.withColumn("value", F.when(recent, F.greatest(F.col("revenue").cast("double"), F.lit(0.0))))
-    months = min(past.agg(F.max("age")).first()[0] or 1, HISTORY_MONTHS)
-    shop_growth = past.agg(_yearly_growth(months)).first()[0]
+    past = past.withColumn("value", F.greatest(F.col("revenue").cast("double"), F.lit(0.0)))
+    months = past.agg(F.max("age")).first()[0] or 1
+    growth = _yearly_growth(months, growth_bounds)
+    shop_growth = past.agg(growth).first()[0]
 
-    lines_per_month = F.coalesce(F.sum(F.when(recent, F.col("line_count"))), F.lit(0)) / months
+    lines_per_month = F.sum("line_count") / months
     trust = lines_per_month / (lines_per_month + EVEN_TRUST_LINES)
     categories = past.groupBy("category_name").agg(
-        trust.alias("trust"), (trust * _yearly_growth(months) + (1 - trust) * shop_growth).alias("growth")
+        trust.alias("trust"), (trust * growth + (1 - trust) * shop_growth).alias("growth")
     )
 
     # Each past month is grown to the cut-off and then compared with the months ahead of the same name.
     past = join_null_safe(past, categories, ["category_name"])
     past = past.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-    grown = F.coalesce(F.col("value") * F.pow("growth", F.least(F.col("age"), F.lit(months)) / 12), F.lit(0.0))
+    # Over centuries, as after one misdated order, compound growth would leave the range of a double.
+    grown = F.col("value") * F.least(F.pow("growth", F.col("age") / 12), F.lit(LARGEST_FACTOR))
     same_name = (F.col("age") + F.col("ahead")) % 12 == 0
     times_seen = F.floor((months + F.col("ahead") % 12) / 12)
     level = F.sum(grown) / months
@@ -72,7 +77,11 @@ def forecast_months(monthly: DataFrame, cut_off: date, horizon: int) -> DataFram
 
 
 def forecast_category_revenue(
-    spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF, horizon: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    cut_off: date = CUT_OFF,
+    horizon: int = 6,
+    growth_bounds: tuple[float, float] = GROWTH_BOUNDS,
 ) -> DataFrame:
     """Each category's forecast beside what happened, and beside the plain mean of the twelve months before."""
     lines = open_sales(spark, data_dir).lines("category_name", "order_month_start", "line_total")
@@ -83,7 +92,8 @@ def forecast_category_revenue(
     last_year = monthly.where(F.months_between(F.lit(cut_off), "month_start").between(1, 12))
     baseline = last_year.groupBy("category_name").agg(ratio(F.sum("revenue"), F.lit(12)).alias("baseline"))
 
-    rows = join_null_safe(forecast_months(monthly, cut_off, horizon), monthly, ["category_name", "month_start"])
+    forecasts = forecast_months(monthly, cut_off, horizon, growth_bounds)
+    rows = join_null_safe(forecasts, monthly, ["category_name", "month_start"])
     return join_null_safe(rows, baseline, ["category_name"]).select(
         "category_name",
         "month_start",

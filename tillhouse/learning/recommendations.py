@@ -30,14 +30,15 @@ def _heaviest_shelf(votes: DataFrame, of: str, weight: Column) -> DataFrame:
     return materialize(weights.groupBy(of).agg(F.max(F.struct("weight", "shelf"))["shelf"].alias("shelf")))
 
 
-def shelve(purchases: DataFrame) -> DataFrame:
+def shelve(purchases: DataFrame, passes: int = LABEL_PASSES) -> DataFrame:
     """Each product's ``shelf``, starting from one of its own.
 
     In each pass customers join the shelf they buy most from, and then products that of most of their buyers. A
-    buyer has one vote however much they buy, so no bulk buyer decides where a product goes.
+    buyer has one vote however much they buy, so no bulk buyer decides where a product goes. More ``passes`` merge
+    the shelves into fewer and broader ones; labels need never settle, so their number is given and not found.
     """
     shelves = None
-    for _ in range(LABEL_PASSES):
+    for _ in range(passes):
         if shelves is None:
             shelved = purchases.withColumn("shelf", F.col(PRODUCT))
         else:
@@ -47,7 +48,7 @@ def shelve(purchases: DataFrame) -> DataFrame:
     return shelves
 
 
-def recommend(purchases: DataFrame, count: int) -> DataFrame:
+def recommend(purchases: DataFrame, count: int, passes: int = LABEL_PASSES) -> DataFrame:
     """Each customer's ``count`` best products that are neither theirs already nor among the shop's best sellers.
 
     ``purchases`` has the ``lines`` of each customer and product. The null shelf holds all products and fills up
@@ -56,7 +57,7 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     """
     buyers = materialize(purchases.groupBy(PRODUCT).agg(F.count("*").alias("buyers")))
     best_sellers = [row[PRODUCT] for row in buyers.orderBy(F.desc("buyers"), PRODUCT).take(BEST_SELLERS)]
-    shelves = shelve(purchases.where(~F.col(PRODUCT).isin(best_sellers)))
+    shelves = shelve(purchases.where(~F.col(PRODUCT).isin(best_sellers)), passes)
     on_both = F.explode(F.array("shelf", F.lit(None)))
 
     stock = shelves.join(buyers, PRODUCT).withColumn("shelf", on_both)
@@ -86,8 +87,10 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     return ranked.where(F.col("recommendation_rank") <= count)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF, count: int = 5) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF, count: int = 5, passes: int = LABEL_PASSES
+) -> DataFrame:
     """Recommend to everyone who bought before ``cut_off``, from those purchases alone. Reads exports or Bronze."""
     lines = operational_sales(open_catalog(spark, data_dir)).lines(CUSTOMER, "line_product_id", "order_date")
     before = lines.toDF(CUSTOMER, PRODUCT, "order_date").dropna().where(F.col("order_date") < cut_off)
-    return recommend(materialize(before.groupBy(CUSTOMER, PRODUCT).agg(F.count("*").alias("lines"))), count)
+    return recommend(materialize(before.groupBy(CUSTOMER, PRODUCT).agg(F.count("*").alias("lines"))), count, passes)
