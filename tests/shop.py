@@ -78,6 +78,13 @@ CHANGED_TABLES = {
     "customer_changes": "shop_customer",
 }
 COLUMNS |= {name: {**COLUMNS[table], "batch_no": pa.int32()} for name, table in CHANGED_TABLES.items()}
+LISTED_TABLES = {
+    "order_header_keys": "order_header", "order_detail_keys": "order_detail", "customer_keys": "shop_customer"
+}
+COLUMNS |= {name: {next(iter(COLUMNS[table])): ID} for name, table in LISTED_TABLES.items()}
+
+# The instant that tests stamp on their rows.
+PERIOD_CLOSE = datetime(2008, 8, 1)
 
 
 def as_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
@@ -197,7 +204,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         key = list(COLUMNS[name])[: 2 if name == "customer_address" else 3]
         keys = {tuple(value(column, COLUMNS[name][column], nullable=False) for column in key): 0 for _ in range(60)}
         tables[name] = [row(name, **dict(zip(key, values))) for values in keys]
-    for name in [name for name in COLUMNS if name not in tables and name not in CHANGED_TABLES]:
+    for name in [name for name in COLUMNS if name not in tables and name not in CHANGED_TABLES | LISTED_TABLES]:
         key = next(iter(COLUMNS[name]))
         tables[name] = [row(name, **{key: id_}) for id_ in draw.sample(known[key], len(known[key]))]
     for name, table in CHANGED_TABLES.items():
@@ -210,4 +217,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 last_seen[id_] = draw.choice([fresh, fresh, last_seen.get(id_, fresh)])
                 tables[name] += [last_seen[id_] | {"batch_no": batch_no}] * draw.choice([1, 1, 2])
         draw.shuffle(tables[name])
+    for name in LISTED_TABLES:
+        (key,) = COLUMNS[name]
+        tables[name] = [
+            {key: id_} for id_ in (*known[key], *range(40, 48)) for _ in range(draw.choice([0, 1, 1, 1, 2]))
+        ]
     return tables

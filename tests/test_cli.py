@@ -24,11 +24,16 @@ def test_load_refresh_and_ask(answer, tmp_path):
     changes = rows_of(columns, (3, 2, 70, "2008-07-02", 1))
     shop, lake = write_shop(tmp_path / "shop", **SMALL_SHOP, order_detail_changes=changes), tmp_path / "lake"
     assert len(answer("initial-load", shop, lake)) == 9
-    assert ("fact_sales", 5, 425) in answer("refresh", shop, lake, "--extracts", "--at", "2008-07-03")
+    assert ("fact_sales", 5, 425) in answer(
+        "refresh", shop, lake, "--extracts", "--at", "2008-07-03", "--publish", "cli"
+    )
 
     in_2008 = ["--where", "order_year", "> 2007", "--where", "order_year", "< 2009"]
     assert answer("measures", lake / "gold", "revenue", "--by", "gender", *in_2008) == [("Male", 290), ("Female", 70)]
     assert answer("sql", lake / "gold", "SELECT DISTINCT day(gold_processed_date) FROM fact_sales") == [(3,)]
+    assert answer("sql", lake / "gold", "SELECT count(*) FROM cli_silver.silver_obt") == [(5,)]
+    by_year = answer("measures", lake / "gold", "orders_count", "previous_year_revenue", "--grain", "year")
+    assert [(start.year, *measures) for start, *measures in by_year] == [(2008, 2, None), (2009, 1, 360)]
     assert answer("run", "silver_key_null_counts", lake / "bronze") == [(5, 0, 0, 2, 1, 0, 1)]
 
 

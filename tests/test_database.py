@@ -77,3 +77,16 @@ def test_the_watermark_is_applied_by_the_database(spark, database, headers, tmp_
     full_load(Overlay(order_header=headers.where(~newer)), bronze, ORDER_HEADERS)
     assert incremental_load(database, bronze, ORDER_HEADERS).loaded.count() == headers.where(newer).count()
     assert_same_table(bronze.read("order_header"), headers.dropna(subset="modified_date"))
+
+
+def test_recent_rows_are_pulled_over_all_connections(spark, database, headers):
+    watermark = datetime(2008, 6, 1, 0, 0, 0, 1)
+    recent = database.read_after("APP.order_header", "modified_date", watermark)
+    assert_same_table(recent, headers.where(F.col("modified_date") > instant(watermark)))
+
+    stamp = F.when(F.col("id") >= 970, instant(NEW_YEAR)).otherwise(instant(datetime(2007, 1, 1)))
+    spark.range(1_000).withColumn("ModifiedDate", stamp).write.jdbc(URL, "ordered_by_time")
+    source = Database(spark, URL, split_by={"ordered_by_time": "id"}, connections=3)
+    pulled = source.read_after("ordered_by_time", "ModifiedDate", datetime(2007, 6, 1))
+    sizes = [size for _, size in pulled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30 and len(sizes) == 3 and max(sizes) <= 11

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, values
-from tests.shop import SMALL_SHOP, rows_of, write_shop
+from tests.shop import PERIOD_CLOSE, SMALL_SHOP, rows_of, write_shop
 from tillhouse.bronze.loads import initial_load
 from tillhouse.gold import build
 from tillhouse.gold.customers import gold_stable_customer_keys, load_with_stable_keys
@@ -15,9 +15,10 @@ from tillhouse.gold.tables import calendar_between
 from tillhouse.model.measures import summarize
 from tillhouse.model.star import DIMENSIONS, FACT_TABLE, STAR_TABLES, Star, star_sales
 from tillhouse.plans.manifest import SALES_MANIFEST
-from tillhouse.plans.refresh import refresh_from_exports, superseded_folders
+from tillhouse.plans.publishing import superseded_folders
+from tillhouse.plans.refresh import refresh_from_exports
 from tillhouse.quality.star import gold_relationship_audit
-from tillhouse.silver.wide_table import PERIOD_CLOSE, WIDE_TABLE, wide_lines
+from tillhouse.silver.wide_table import WIDE_TABLE, wide_lines
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake, Layer, StoredTable
 
@@ -96,10 +97,10 @@ def test_readers_keep_a_whole_star_when_a_build_stops_before_the_fact(spark, lin
     assert dict(by_customer.collect()) == {10: 290, 11: 50, 99: 60, None: 5}
 
     lake = Lake.at(spark, str(tmp_path))
-    assert superseded_folders(lake, SALES_MANIFEST) == []
+    assert superseded_folders(lake) == []
     monkeypatch.undo()
     build.build_gold(lines, gold, PERIOD_CLOSE)
-    assert f"{gold.location.path}/dim_customer/00000001" in superseded_folders(lake, SALES_MANIFEST)
+    assert f"{gold.location.path}/dim_customer/00000001" in superseded_folders(lake)
 
 
 def test_a_refresh_that_was_stopped_ends_as_an_unbroken_one(spark, awkward_shop, tmp_path, monkeypatch):

@@ -7,15 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, plan_of, values
-from tillhouse.functions.dates import elapsed_days
+from tests.shop import PERIOD_CLOSE
+from tillhouse.functions.dates import elapsed_days, now
 from tillhouse.model.operational import operational_sales
 from tillhouse.model.rules import ALTERNATE, PRIMARY, filled_color_and_size
 from tillhouse.silver import jobs
 from tillhouse.silver.incremental import silver_incremental_refresh
 from tillhouse.silver.wide_table import (
     CHECKS_TABLE,
-    PERIOD_CLOSE,
-    STORED_NAMES,
     WIDE_TABLE,
     build_silver,
     wide_lines,
@@ -105,7 +104,12 @@ def test_every_line_is_either_accepted_or_quarantined(spark, small_shop, tmp_pat
 
 
 def test_an_incremental_refresh_ends_as_a_full_rebuild_in_every_column(spark, awkward_shop, tmp_path):
-    silver_incremental_refresh(spark, awkward_shop, str(tmp_path))
+    silver_incremental_refresh(spark, awkward_shop, str(tmp_path), PERIOD_CLOSE)
     stored = with_plain_names(Lake.at(spark, str(tmp_path)).silver.read(WIDE_TABLE))
     rebuilt = wide_lines(Exports(spark, awkward_shop).after_all_extracts(), PERIOD_CLOSE)
-    assert_same_table(stored.select(*STORED_NAMES), rebuilt)
+    assert_same_table(stored, rebuilt)
+
+
+def test_rows_are_stamped_with_the_present_unless_an_instant_is_given(spark, small_shop):
+    started = now()
+    assert started <= jobs.silver_lines_alt(spark, small_shop).first().silver_processed_date <= now()

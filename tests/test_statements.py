@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_same_table, plan_of, run_sql
+from tests.shop import PERIOD_CLOSE
 from tillhouse.jobs import all_jobs
 from tillhouse.plans.manifest import SALES_MANIFEST, TableLoad
 from tillhouse.plans.refresh import refresh
-from tillhouse.silver.wide_table import PERIOD_CLOSE
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake
 from tillhouse.statements import statement_of
@@ -26,6 +27,7 @@ NOT_FROM_GOLD = {
     "product_category_paths",
     "product_pairs_bought_together",
     "revenue_by_sales_person_as_of",
+    "revenue_restatement",
 }
 FROM_GOLD = [name for name, job in JOBS.items() if ".reports." in job.__module__ and name not in NOT_FROM_GOLD]
 
@@ -52,7 +54,8 @@ def outcomes(request, spark, shuffling_spark, sample_shop, awkward_shop, empty_s
 
     def run(name: str, case: str):
         session, folder, source = settings[case]
-        result = JOBS[name](session, folder)
+        stamp = {"at": PERIOD_CLOSE} if "at" in inspect.signature(JOBS[name]).parameters else {}
+        result = JOBS[name](session, folder, **stamp)
         return plan_of(result), result.toArrow(), source
 
     pool = ThreadPoolExecutor(6)

@@ -11,18 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
+from tillhouse.functions.names import column
 from tillhouse.operators.changes import latest_per_key
 from tillhouse.operators.conform import conform
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.parallel import for_each
 from tillhouse.operators.profile import row_counts
-from tillhouse.plans.manifest import LoadType, Manifest, TableLoad
+from tillhouse.plans.manifest import STAMP, LoadType, Manifest, TableLoad
 from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.database import Database
 from tillhouse.sources.lake import Layer, StoredTable
+from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-STAMP = "modified_date"
 # The watermark of a table that is missing, empty or without stamps.
 DEFAULT_WATERMARK = datetime(1900, 1, 1)
 
@@ -46,12 +48,18 @@ def watermark_or_default(greatest_stamp: Column) -> Column:
 
 
 def full_load(source: Catalog, bronze: Layer, entry: TableLoad, tag: str | None = None) -> DataFrame:
-    """Replace the table's rows and schema. This is the only load by which deletes and new columns arrive."""
-    return bronze.table(entry.sink).replace(source.read(entry.source), tag)
+    """Replace the table's rows and schema. This is the only load by which new columns arrive."""
+    return bronze.table(entry.sink).replace(source.read(entry.source_name), tag)
 
 
-def high_watermark(table: StoredTable) -> datetime:
-    return table.greatest(STAMP) or DEFAULT_WATERMARK
+def high_watermark(table: StoredTable, stamp: str = STAMP) -> datetime:
+    return table.greatest(stamp) or DEFAULT_WATERMARK
+
+
+def _stamped_after(source: Catalog, entry: TableLoad, watermark: datetime) -> DataFrame:
+    if isinstance(source, Database):
+        return source.read_after(entry.source_name, entry.stamp, watermark)
+    return source.read(entry.source_name).where(column(entry.stamp) > instant(watermark))
 
 
 def incremental_load(source: Catalog, bronze: Layer, entry: TableLoad) -> Increment:
@@ -62,18 +70,18 @@ def incremental_load(source: Catalog, bronze: Layer, entry: TableLoad) -> Increm
     Rows that are late, tied with the watermark or not stamped never arrive this way.
     """
     table = bronze.table(entry.sink)
-    watermark = high_watermark(table)
-    log.info("loading rows of %s stamped after %s", entry.source, watermark)
-    newer = source.read(entry.source).where(F.col(STAMP) > instant(watermark))
+    watermark = high_watermark(table, entry.stamp)
+    log.info("loading rows of %s stamped after %s", entry.source_name, watermark)
+    newer = _stamped_after(source, entry, watermark)
     # Tasks read a live source at different moments. What changes meanwhile is left to the next load, since a
     # late task could otherwise raise the watermark above a change that an early one did not see.
-    newest = newer.agg(F.max(STAMP)).first()[0]
-    newer = newer.where(F.col(STAMP) <= instant(newest or watermark))
+    newest = newer.agg(F.max(column(entry.stamp))).first()[0]
+    newer = newer.where(column(entry.stamp) <= instant(newest or watermark))
     if table.exists():
         newer = conform(newer, table.schema())
         if newest is None:
             return Increment(watermark, newer.limit(0))
-    return Increment(watermark, table.upsert(latest_per_key(newer, entry.keys, [STAMP]), entry.keys))
+    return Increment(watermark, table.upsert(latest_per_key(newer, entry.keys, [entry.stamp]), entry.keys))
 
 
 def initial_load(source: Catalog, bronze: Layer, manifest: Manifest) -> list[DataFrame]:
@@ -92,14 +100,14 @@ def load_tables(source: Catalog, bronze: Layer, manifest: Manifest) -> list[Load
     def load(entry: TableLoad) -> LoadReport:
         if not entry.is_incremental:
             rows = full_load(source, bronze, entry).count()
-            return LoadReport(entry.source, LoadType.FULL.value, None, rows, 0, rows)
+            return LoadReport(entry.source_name, LoadType.FULL.value, None, rows, 0, rows)
         table = bronze.table(entry.sink)
         before = {"before": table.read()} if table.exists() else {}
         watermark, loaded = incremental_load(source, bronze, entry)
         rows = dict(row_counts({**before, "loaded": loaded, "after": table.read()}).collect())
         inserted = rows["after"] - rows.get("before", 0)
         updated = rows["loaded"] - inserted
-        return LoadReport(entry.source, LoadType.INCREMENTAL.value, watermark, inserted, updated, rows["after"])
+        return LoadReport(entry.source_name, LoadType.INCREMENTAL.value, watermark, inserted, updated, rows["after"])
 
     return for_each(bronze.spark, load, manifest)
 
@@ -117,6 +125,18 @@ def catch_up(source: Catalog, extracts: Sequence[Catalog], bronze: Layer, manife
     for_each(bronze.spark, load, manifest)
 
 
+def sync_deletes(table: StoredTable, keys: Sequence[str], listed: DataFrame) -> DataFrame:
+    """Delete the rows whose ``keys`` the source no longer lists, and return those keys. Only keys are read or written.
+
+    ``listed`` must be no older than the table's last load, or the rows added since would count as deleted.
+    """
+    names = list(map(column, keys))
+    gone = materialize(join_null_safe(table.read().select(names), listed.select(names).distinct(), keys, "left_anti"))
+    if not gone.isEmpty():
+        table.remove(gone.distinct(), keys)
+    return gone
+
+
 def upsert_batch(table: StoredTable, batch: DataFrame, keys: Sequence[str], newest_by: str = STAMP) -> DataFrame:
     """Upsert a batch that may repeat keys, with no watermark; of each key's rows the newest wins.
 

@@ -7,20 +7,25 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime
 from pathlib import Path
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.bronze.jobs import table_summaries
 from tillhouse.bronze.loads import initial_load
+from tillhouse.functions.dates import now
 from tillhouse.jobs import all_jobs
 from tillhouse.model import open_sales
 from tillhouse.model.measures import MEASURES, summarize
 from tillhouse.model.star import Star
+from tillhouse.operators.periods import PERIOD, Grain
 from tillhouse.plans.manifest import SHOP_MANIFEST, Manifest, manifest_from_json
-from tillhouse.plans.refresh import layer_totals, refresh, refresh_from_exports, superseded_folders
+from tillhouse.plans.publishing import publish, retire, superseded_folders
+from tillhouse.plans.refresh import layer_totals, refresh, refresh_from_exports
+from tillhouse.reports.trends import TIME_MEASURES, summarize_by_period
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.database import Database
@@ -39,7 +44,7 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Catalog:
     if not args.source.startswith("jdbc:"):
         return Exports(spark, args.source)
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    split_by = {entry.source: entry.keys[0] for entry in _manifest(args) if entry.keys}
+    split_by = {entry.source_name: entry.keys[0] for entry in _manifest(args) if entry.keys}
     return Database(spark, args.source, options, args.jdbc_schema, split_by, args.connections)
 
 
@@ -51,11 +56,15 @@ def _initial_load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     source, lake, manifest = _source(spark, args), Lake.at(spark, args.lake), _manifest(args)
     (refresh_from_exports if args.extracts else refresh)(source, lake, manifest, args.at, args.resume)
+    if args.publish:
+        publish(lake, args.publish)
+    if args.retire:
+        retire(lake)
     return layer_totals(lake, manifest)
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    folders = superseded_folders(Lake.at(spark, args.lake), _manifest(args))
+    folders = superseded_folders(Lake.at(spark, args.lake))
     return small_frame(spark, [(folder,) for folder in folders], "folder string")
 
 
@@ -63,8 +72,11 @@ def _measures(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     where = {}
     for attribute, condition in args.where:
         where[attribute] = where.get(attribute, F.lit(True)) & F.expr(f"{attribute} {condition}")
-    result = summarize(open_sales(spark, args.data), args.measures, args.by, where)
-    return result.orderBy(F.desc(args.measures[0]))
+    sales = open_sales(spark, args.data)
+    if args.grain:
+        result = summarize_by_period(sales, args.measures, args.by, args.grain, where, args.first_day, args.last_day)
+        return result.orderBy(*args.by, PERIOD)
+    return summarize(sales, args.measures, args.by, where).orderBy(F.desc(args.measures[0]))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -83,7 +95,6 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs that 'run' knows")
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
 
     def command(name: str, action, purpose: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
@@ -99,15 +110,21 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--jdbc-options", type=Path, help="a JSON file of JDBC options, such as user and password")
         load.add_argument("--jdbc-schema", help="the database schema that holds the tables")
         load.add_argument("--connections", type=int, default=8, help="parallel connections per database table")
+        load.add_argument("--manifest", type=Path, help="a JSON file of the tables; by default the shop's nine")
     for on_lake in (first, later, superseded):
         on_lake.add_argument("lake", help="the folder that holds bronze, silver and gold")
-        on_lake.add_argument("--manifest", type=Path, help="a JSON file of the tables; by default the shop's nine")
     later.add_argument("--extracts", action="store_true", help="load the changes tables that lie beside the exports")
     later.add_argument("--resume", metavar="run_id", help="finish the stopped run that logged this id")
+    later.add_argument("--publish", metavar="prefix", help="register <prefix>_silver and <prefix>_gold in the catalog")
+    later.add_argument("--retire", action="store_true", help="remove the folders that this run wrote and superseded")
 
     measures = command("measures", _measures, "show measures by attributes, greatest first")
     measures.add_argument("data", help="a folder of exports, a Bronze layer or a Gold layer")
-    measures.add_argument("measures", nargs="+", choices=list(MEASURES), metavar="measure", help=", ".join(MEASURES))
+    offered = [*MEASURES, *TIME_MEASURES]
+    measures.add_argument("measures", nargs="+", choices=offered, metavar="measure", help=", ".join(offered))
+    measures.add_argument("--grain", choices=get_args(Grain), help="a row per period, as the time measures need")
+    for bound in ("first", "last"):
+        measures.add_argument(f"--{bound}-day", type=date.fromisoformat, help=f"with --grain, the {bound} order day")
     measures.add_argument("--by", nargs="+", default=[], metavar="attribute")
     measures.add_argument("--where", nargs=2, action="append", default=[], metavar=("attribute", "condition"))
 
@@ -120,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data", help="the folder of tables that the job reads")
     run.add_argument("--lake", help="where the job keeps what it stores; by default nothing is kept")
     for stamping in (later, run):
-        stamping.add_argument("--at", type=datetime.fromisoformat, default=now, help="the run's instant (now, UTC)")
+        stamping.add_argument("--at", type=datetime.fromisoformat, default=now(), help="the run's instant (now, UTC)")
     return parser
 
 
@@ -133,6 +150,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if args.command == "refresh" and args.extracts and args.source.startswith("jdbc:"):
         parser.error("--extracts needs a folder of exports")
+    if args.command == "measures" and not args.grain:
+        if args.first_day or args.last_day or set(args.measures) & set(TIME_MEASURES):
+            parser.error("time measures and date ranges need --grain")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = build_session()

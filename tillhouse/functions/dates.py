@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 
+def now() -> datetime:
+    """The present in UTC, without a zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def instant(moment: datetime) -> Column:
     """A literal without time zone; ``lit`` would read ``moment`` in the zone of the machine."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -24,6 +30,12 @@ def month_of(time: Column) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def is_among(day: Column, days: Collection[date | None]) -> Column:
+    """Whether ``day`` is one of ``days``, null equalling null."""
+    listed = F.coalesce(day.isin(sorted(each for each in days if each)), F.lit(False))
+    return listed | day.isNull() if None in days else listed
+
+
 def whole_seconds(time: Column) -> Column:
     return time - F.make_dt_interval(secs=F.extract(F.lit("second"), time) % 1)
 

@@ -1,4 +1,4 @@
-"""Gold jobs over a folder of exports or a Bronze layer."""
+"""Gold jobs over a folder of exports or a Bronze layer. They stamp their rows with ``at``, by default now."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.dates import now
 from tillhouse.gold.build import build_gold, build_gold_without_silver, star_totals
 from tillhouse.gold.tables import FACT_COLUMNS, SALES_DATES, calendar_table, dimension_table
 from tillhouse.model import open_sales
@@ -20,7 +21,7 @@ from tillhouse.model.star import (
     Dimension,
     star_sales,
 )
-from tillhouse.silver.wide_table import PERIOD_CLOSE, build_silver
+from tillhouse.silver.wide_table import build_silver
 from tillhouse.sources.lake import Lake, open_catalog
 from tillhouse.sources.scratch import own_scratch
 
@@ -64,22 +65,25 @@ def gold_dim_date(
 
 
 def star_from_source(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, at: datetime = PERIOD_CLOSE
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, at: datetime | None = None
 ) -> SalesModel:
     """Replace the fact table, dimensions and calendar without keeping a Silver layer, and open the star."""
     gold = Lake.at(spark, lake_dir).gold
-    build_gold_without_silver(open_catalog(spark, source_dir), gold, at)
+    build_gold_without_silver(open_catalog(spark, source_dir), gold, at or now())
     return star_sales(gold)
 
 
 def open_or_build_star(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> SalesModel:
-    """The star in ``data_dir`` if that is a Gold layer, or else one built from the operational tables there."""
+    """The star that ``data_dir`` or else ``lake_dir`` holds; without one, it is built from the operational tables."""
     sales = open_sales(spark, data_dir)
-    return sales if sales.line_table == FACT_TABLE else star_from_source(spark, data_dir, lake_dir)
+    if sales.line_table == FACT_TABLE:
+        return sales
+    gold = Lake.at(spark, lake_dir).gold
+    return star_sales(gold) if gold.table(FACT_TABLE).exists() else star_from_source(spark, data_dir, lake_dir)
 
 
 def gold_fact_sales(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, at: datetime = PERIOD_CLOSE
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
     """Replace the dimensions and the fact table, and return its rows with the natural ids that their keys lead to."""
     natural_ids = ("customer_id", "product_id", *ADDRESSES.natural_key)
@@ -88,8 +92,8 @@ def gold_fact_sales(
 
 
 def gold_star_build(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, at: datetime = PERIOD_CLOSE
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
     """Store Silver, replace all seven Gold tables from it, and report the size of each."""
-    lake = Lake.at(spark, lake_dir)
+    lake, at = Lake.at(spark, lake_dir), at or now()
     return star_totals(build_gold(build_silver(open_catalog(spark, source_dir), lake.silver, at), lake.gold, at))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import is_among
 from tillhouse.model.operational import operational_sales
 from tillhouse.model.sales import LINE_ID, ORDER_ID
 from tillhouse.operators.changes import with_all_changes, with_ids, without_keys
@@ -18,6 +19,7 @@ from tillhouse.sources.partitions import PartitionedTable
 from tillhouse.sources.scratch import materialize, own_scratch
 
 MONTH = "order_month"
+CHANGING = ("order_detail", "order_header")
 LINE_COLUMNS = (LINE_ID, ORDER_ID, "product_id", "order_qty", "unit_price", "unit_price_discount", "line_total")
 
 
@@ -28,20 +30,15 @@ def lines_with_month(tables: Catalog) -> DataFrame:
     return lines.toDF(*LINE_COLUMNS, "order_date", MONTH)
 
 
-def _in_months(months: set[date | None]) -> Column:
-    listed = F.coalesce(F.col(MONTH).isin([month for month in months if month]), F.lit(False))
-    return listed | F.col(MONTH).isNull() if None in months else listed
-
-
 def replace_touched_months(
-    table: PartitionedTable, line_changes: DataFrame, header_changes: DataFrame, current: Catalog
+    table: PartitionedTable, changes: Catalog, current: Catalog, progress: int | None = None
 ) -> set[date | None]:
     """Apply the changes, and return the months that held an affected line before or hold one after.
 
     ``current`` has the headers as they are after the changes. Only the affected lines are joined with them;
     the other lines of a touched month are carried over, and no other month is written.
     """
-    stored = table.read()
+    stored, line_changes, header_changes = table.read(), changes.read("order_detail"), changes.read("order_header")
     of_changed_orders = materialize(with_ids(stored, header_changes, ORDER_ID, spread_by=[LINE_ID]))
     affected = with_all_changes(of_changed_orders.select(*LINE_COLUMNS), line_changes.select(*LINE_COLUMNS, "batch_no"))
     affected = materialize(affected)
@@ -51,8 +48,8 @@ def replace_touched_months(
     before_and_after = (of_changed_orders, with_ids(stored, line_changes, LINE_ID), rebuilt)
     months = reduce(DataFrame.union, (lines.select(MONTH) for lines in before_and_after)).distinct()
     touched = {row[MONTH] for row in months.collect()}
-    carried_over = without_keys(stored.where(_in_months(touched)), rebuilt, [LINE_ID])
-    table.replace_partitions(carried_over.unionByName(rebuilt), touched)
+    carried_over = without_keys(stored.where(is_among(F.col(MONTH), touched)), rebuilt, [LINE_ID])
+    table.replace_partitions(carried_over.unionByName(rebuilt), touched, progress)
     return touched
 
 
@@ -62,20 +59,22 @@ def _month_totals(table: PartitionedTable, suffix: str) -> DataFrame:
 
 
 def gold_fact_month_replacement(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the lines by order month, apply all extracts, and show each month before and after."""
+    """Store the lines by order month if they are not yet, apply the new extracts, and show each month's change."""
     exports = Exports(spark, source_dir)
     table = PartitionedTable(Lake.at(spark, lake_dir).gold.location / "monthly_sales", MONTH, LINE_ID)
-    table.replace(lines_with_month(exports))
+    if not table.exists():
+        table.replace(lines_with_month(exports))
     before = materialize(_month_totals(table, "before"))
 
-    current = exports.after_all_extracts(["order_header"])
-    changes = exports.changes("order_detail"), exports.changes("order_header")
-    with own_scratch(spark):
-        touched = replace_touched_months(table, *changes, current)
+    touched = set()
+    if pending := exports.extract_numbers(CHANGING, after=table.progress()):
+        current = exports.after_all_extracts(["order_header"], through=pending[-1])
+        with own_scratch(spark):
+            touched = replace_touched_months(table, exports.delivered(pending, CHANGING), current, pending[-1])
 
     both = before.unionByName(_month_totals(table, "after"), allowMissingColumns=True)
     return both.groupBy(MONTH).agg(
-        _in_months(touched).alias("touched"),
+        is_among(F.col(MONTH), touched).alias("touched"),
         *(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("lines_before", "lines_after")),
         *(F.max(name).alias(name) for name in ("revenue_before", "revenue_after")),
     )

@@ -9,13 +9,14 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import CALENDAR_ATTRIBUTES, days_from_to, instant
+from tillhouse.functions.dates import CALENDAR_ATTRIBUTES, days_from_to, instant, month_of
 from tillhouse.model.rules import DATE_ROLES
-from tillhouse.model.sales import LINE_ID, SalesModel
-from tillhouse.model.star import ADDRESSES, CUSTOMERS, DIMENSIONS, FLAGS, PRODUCTS, Dimension
+from tillhouse.model.sales import LINE_ID, ORDER_ID, SalesModel
+from tillhouse.model.star import ADDRESSES, CUSTOMERS, DIMENSIONS, FACT_MONTH, FLAGS, PRODUCTS, Dimension
 from tillhouse.operators.changes import latest_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.sizes import fits_broadcast
 
 AddressMatch = Literal["pair", "single"]
 
@@ -41,8 +42,16 @@ def dimension_table(dimension: Dimension, sales: SalesModel) -> DataFrame:
 
     Numbers shift when members come or go, so a fact table is good only with the dimensions of its own build.
     """
-    members = latest_per_key(sales.members(*dimension.columns), dimension.natural_key)
-    return number_rows(members, dimension.natural_key, dimension.key).toDF(dimension.key, *dimension.columns.values())
+    members = sales.members(*dimension.columns)
+    if len(dimension.columns) > len(dimension.natural_key):
+        members = latest_per_key(members, dimension.natural_key)
+    return numbered_members(dimension, members)
+
+
+def numbered_members(dimension: Dimension, members: DataFrame, start: int = 1) -> DataFrame:
+    """Rows of the dimension's attributes as rows of its table, with keys from ``start`` on."""
+    numbered = number_rows(members.select(*dimension.columns), dimension.natural_key, dimension.key, start)
+    return numbered.toDF(dimension.key, *dimension.columns.values())
 
 
 def calendar_between(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
@@ -74,22 +83,36 @@ def fact_table(
     The address dimension has a row per pair of ship and bill address, so ``pair`` finds it by both ids and puts
     its key in both roles. ``single`` finds each role by its id alone. That repeats a line for every pair that
     shares an address and inflates revenue; it is there to reproduce figures that were made that way.
+
+    Customer and addresses belong to the order. Unless both dimensions can be broadcast, their keys are found once
+    per order, so that the lines are shuffled once and not once per dimension. The last column is the order's month.
     """
+    roles = {
+        "pair": {"ship": ADDRESSES.natural_key},
+        "single": {role: [f"{role}_to_address_id"] for role in ("ship", "bill")},
+    }
+    if address_match not in roles:
+        raise ValueError(f"address_match is 'pair' or 'single', not {address_match!r}")
 
-    def with_key(rows: DataFrame, dimension: Dimension, on: Sequence[str], name: str) -> DataFrame:
+    def keys_of(dimension: Dimension, on: Sequence[str], name: str) -> DataFrame:
         natural = (F.col(dimension.columns[attribute]).alias(attribute) for attribute in on)
-        keys = dimensions[dimension.table].select(*natural, F.col(dimension.key).alias(name))
-        return lookup(rows, keys, on, spread_by=[LINE_ID], keys_from=lines, null_safe=True)
-
-    fact = lines
-    for dimension in (FLAGS, PRODUCTS, CUSTOMERS):
-        fact = with_key(fact, dimension, dimension.natural_key, dimension.key)
+        return dimensions[dimension.table].select(*natural, F.col(dimension.key).alias(name))
+
+    def with_keys(rows: DataFrame, tables: Sequence[DataFrame], row_id: str) -> DataFrame:
+        for keys in tables:
+            rows = lookup(rows, keys, keys.columns[:-1], spread_by=[row_id], keys_from=lines, null_safe=True)
+        return rows
+
+    fact = with_keys(lines, [keys_of(each, each.natural_key, each.key) for each in (FLAGS, PRODUCTS)], LINE_ID)
+    of_order = [keys_of(CUSTOMERS, CUSTOMERS.natural_key, CUSTOMERS.key)]
+    of_order += [keys_of(ADDRESSES, on, f"{role}_address_key") for role, on in roles[address_match].items()]
+    if all(map(fits_broadcast, of_order)):
+        fact = with_keys(fact, of_order, LINE_ID)
+    else:
+        natural_keys = (*CUSTOMERS.natural_key, *ADDRESSES.natural_key)
+        orders = with_keys(lines.select(ORDER_ID, *natural_keys).distinct(), of_order, ORDER_ID).drop(*natural_keys)
+        fact = lookup(fact, orders, ORDER_ID, spread_by=[LINE_ID], keys_from=lines, null_safe=True)
     if address_match == "pair":
-        fact = with_key(fact, ADDRESSES, ADDRESSES.natural_key, "ship_address_key")
         fact = fact.withColumn("bill_address_key", F.col("ship_address_key"))
-    elif address_match == "single":
-        fact = with_key(fact, ADDRESSES, ["ship_to_address_id"], "ship_address_key")
-        fact = with_key(fact, ADDRESSES, ["bill_to_address_id"], "bill_address_key")
-    else:
-        raise ValueError(f"address_match is 'pair' or 'single', not {address_match!r}")
-    return fact.withColumn("gold_processed_date", instant(at)).select(*FACT_COLUMNS)
+    fact = fact.withColumn("gold_processed_date", instant(at))
+    return fact.select(*FACT_COLUMNS, month_of(F.col("order_date")).alias(FACT_MONTH))

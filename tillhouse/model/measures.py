@@ -154,7 +154,7 @@ def summarize(
 def _with_whole_customer_base(result: DataFrame, sales: SalesModel, by: Sequence[str], where: Filters) -> DataFrame:
     by = [name for name in by if name in CUSTOMERS.columns]
     filtered = [name for name in where if name in CUSTOMERS.columns]
-    customers = sales.members(*dict.fromkeys(["customer_id", *by, *filtered]))
+    customers = sales.buyers(*by, *filtered)
     for name in filtered:
         customers = customers.where(where[name])
     base = customers.groupBy(*by).agg(base_customers().alias("base_customers"))

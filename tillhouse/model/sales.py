@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -35,6 +35,8 @@ class SalesModel:
 
     ``order_columns`` are the columns of the line table that all lines of an order share, and ``order_links``
     start at them. ``entity_links`` lead from a ``product_id`` or ``customer_id`` to that entity's attributes.
+    ``lines_for`` may give the line table less some rows that the filters are sure to drop, and ``buyer_table``
+    may name a table that lists the customers of all lines.
     """
 
     tables: Catalog
@@ -44,11 +46,13 @@ class SalesModel:
     order_links: tuple[Link, ...] = ()
     entity_links: Mapping[str, Link] = field(default_factory=dict)
     rules: Rules = field(default_factory=dict)
+    lines_for: Callable[[Filters], DataFrame] | None = None
+    buyer_table: str | None = None
 
-    def lines(self, *attributes: str, keys_from: DataFrame | None = None) -> DataFrame:
-        """One row per order line. A stream of lines needs a static ``keys_from`` to find its hot keys in."""
+    def lines(self, *attributes: str) -> DataFrame:
+        """One row per order line."""
         links = self.line_links + self.order_links
-        rows = self._attach(self.tables.read(self.line_table), links, attributes, [LINE_ID], keys_from)
+        rows = self._attach(self.tables.read(self.line_table), links, attributes, [LINE_ID])
         return rows.select(*attributes)
 
     def order_totals(
@@ -66,7 +70,7 @@ class SalesModel:
         carried = self._starting_columns(of_order, self.order_links, self.order_columns)
         grain = [ORDER_ID, *(name for name in of_line if name in attributes)]
 
-        source = self.tables.read(self.line_table)
+        source = self.lines_for(where) if self.lines_for else self.tables.read(self.line_table)
         summed = [name for total in totals for name in LINE_TOTALS[total].inputs]
         lines = _filtered(self._attach(source, self.line_links, [*of_line, *summed], [LINE_ID]), where, of_line)
         sums = (LINE_TOTALS[total].column().alias(total) for total in totals)
@@ -81,6 +85,11 @@ class SalesModel:
         rows = self._attach(source.select(*start).distinct(), links, attributes, start).select(*attributes)
         return rows if set(start) <= set(attributes) - self.rules.keys() else rows.distinct()
 
+    def buyers(self, *attributes: str) -> DataFrame:
+        """The customers who ever bought, with these of their attributes."""
+        names = dict.fromkeys(["customer_id", *attributes])
+        return self.tables.read(self.buyer_table).select(*names) if self.buyer_table else self.members(*names)
+
     def describe(self, rows: DataFrame, entity_id: str, *attributes: str) -> DataFrame:
         """Add attributes of a product or customer to rows that are already aggregated by its id."""
         described = self._attach(rows, [self.entity_links[entity_id]], attributes, [entity_id])

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import CALENDAR_ATTRIBUTES
+from tillhouse.functions.dates import CALENDAR_ATTRIBUTES, is_among, month_of
 from tillhouse.model.links import Link, same_names
 from tillhouse.model.operational import PLACE_COLUMNS
 from tillhouse.model.rules import DATE_ROLES, MONTH_STARTS
-from tillhouse.model.sales import ORDER_ID, SalesModel
+from tillhouse.model.sales import ORDER_ID, Filters, SalesModel
 from tillhouse.sources.lake import Layer
 
 FACT_TABLE = "fact_sales"
 CALENDAR_TABLE = "dim_date"
+# The fact table lies in one folder per month of its order dates, under this name.
+FACT_MONTH = "month_of_order"
 
 
 @dataclass(frozen=True)
@@ -101,6 +106,28 @@ class Star:
         self._opened: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
+        return self._stored(name).drop(FACT_MONTH)
+
+    def lines_for(self, where: Filters) -> DataFrame:
+        """The fact table without the monthly folders in which no day passes the filters on the order date.
+
+        The filters are tried on the calendar, so any condition on any of its attributes prunes. A month that the
+        calendar does not wholly cover is always read.
+        """
+        fact, day = self._stored(FACT_TABLE), F.col("calendar_date")
+        attributes = {f"order_{name}": F.col(name) for name in CALENDAR_ATTRIBUTES}
+        attributes |= {"order_date": day, "order_month_start": month_of(day)}
+        if conditions := [where[name] for name in attributes if name in where]:
+            days = self.read(CALENDAR_TABLE)
+            no_day = fact.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("date").alias("calendar_date"))
+            days = days.unionByName(no_day, allowMissingColumns=True).withColumns(attributes)
+            covered = F.count(day) == F.coalesce(F.dayofmonth(F.last_day(F.min(day))), F.lit(0))
+            skipped = covered & (F.count_if(reduce(and_, conditions)) == 0)
+            months = days.groupBy("order_month_start").agg(skipped.alias("skipped"))
+            fact = fact.where(~is_among(F.col(FACT_MONTH), {month for month, _ in months.where("skipped").collect()}))
+        return fact.drop(FACT_MONTH)
+
+    def _stored(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._gold.table(name).read(self._run_id)
         return self._opened[name]
@@ -112,12 +139,15 @@ class Star:
 
 
 def star_sales(gold: Layer) -> SalesModel:
+    star = Star(gold)
     return SalesModel(
-        tables=Star(gold),
+        tables=star,
         line_table=FACT_TABLE,
         line_links=LINE_LINKS,
         order_columns=(ORDER_ID, "days_to_ship", "days_to_due", *(link.key for link in ORDER_LINKS)),
         order_links=ORDER_LINKS,
         entity_links={"product_id": _by_id(PRODUCTS, "product_id"), "customer_id": _by_id(CUSTOMERS, "customer_id")},
         rules=MONTH_STARTS,
+        lines_for=star.lines_for,
+        buyer_table=CUSTOMERS.table,
     )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +15,10 @@ from tillhouse.functions.dates import days_from_to
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.sizes import shuffle_partitions
 
-Grain = Literal["day", "month", "quarter"]
+Grain = Literal["day", "month", "quarter", "year"]
 
 PERIOD = "period_start"
-MONTHS_IN = {"month": 1, "quarter": 3}
+MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 
 
 def period_of(day: Column, grain: Grain) -> Column:
@@ -70,3 +72,39 @@ def over_time(totals: DataFrame, years: DataFrame, by: Sequence[str], grain: Gra
             "revenue_ytd": year_to_date("revenue", by),
         }
     )
+
+
+def in_date_range(daily: DataFrame, by: Sequence[str], grain: Grain, first_day: date, last_day: date) -> DataFrame:
+    """Revenue, the same a year earlier, growth and year to date of each group in each period that meets the range.
+
+    ``daily`` has ``by``, ``period_start`` and ``revenue`` for all days with sales. A period is cut to the range, and
+    is compared with the same days of the year before; its year to date runs from 1 January whatever the range.
+    """
+    day, revenue = F.col(PERIOD), F.col("revenue")
+
+    def counted_on(days: Column, name: str, since: date = first_day) -> DataFrame:
+        periods = F.transform(
+            F.filter(days, lambda each: each.between(since, last_day)), lambda each: period_of(each, grain)
+        )
+        return daily.select(*by, F.explode(F.array_distinct(periods)).alias(PERIOD), revenue.alias(name))
+
+    # A year after 28 February come both 28 and 29 February; 29 February itself counts only within longer periods.
+    in_a_year = F.add_months(day, 12)
+    is_leap_day = F.date_format(day, "MM-dd") == "02-29"
+    leap_day = F.when(F.date_format(F.date_add(in_a_year, 1), "MM-dd") == "02-29", F.date_add(in_a_year, 1))
+    year_later = F.array(F.when(~is_leap_day | F.lit(grain != "day"), in_a_year), leap_day)
+
+    groups = daily.select(*by).distinct() if by else daily.sparkSession.range(1).select()
+    years = groups.withColumn("year", F.explode(F.sequence(F.lit(first_day.year), F.lit(last_day.year))))
+    parts = [
+        years.select(*by, F.explode(periods_of_year(F.col("year"), grain)).alias(PERIOD)),
+        counted_on(F.array(day), "revenue"),
+        counted_on(year_later, "previous_year_revenue"),
+        counted_on(F.array(day), "revenue_ytd", since=date(first_day.year, 1, 1)),
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    rows = rows.groupBy(*by, PERIOD).agg(*(F.sum(name).alias(name) for name in rows.columns[len(by) + 1 :]))
+    rows = rows.withColumns(
+        {"yoy_growth": growth(revenue, F.col("previous_year_revenue")), "revenue_ytd": year_to_date("revenue_ytd", by)}
+    )
+    return rows.where(day.between(period_of(F.lit(first_day), grain), last_day))

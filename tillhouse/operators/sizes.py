@@ -3,13 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Spark cuts files into splits of at least this size, unless spark.sql.files.openCostInBytes says otherwise.
-SMALLEST_SPLIT = 4 * 1024**2
-SPREAD_BYTES_PER_TASK = 256 * 1024
-SPREAD_MAX_TASKS = 16
-IDS_KEPT_TOGETHER = 2048
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -25,15 +18,3 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(rows: DataFrame, id_column: str) -> DataFrame:
-    """Deal out a table of a few megabytes, which Spark would read in one task, before heavy work on each row.
-
-    Runs of neighbouring ids stay together, so the result compresses as well. A larger table is left as it is.
-    """
-    size, cores = estimated_bytes(rows), min(rows.sparkSession.sparkContext.defaultParallelism, SPREAD_MAX_TASKS)
-    tasks = min(cores, size // SPREAD_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * SMALLEST_SPLIT:
-        return rows
-    return rows.repartition(tasks, F.floor(F.col(id_column) / IDS_KEPT_TOGETHER))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
+STAMP = "modified_date"
+
 
 class LoadType(str, Enum):
     INCREMENTAL = "incremental"
@@ -15,17 +17,26 @@ class LoadType(str, Enum):
 
 @dataclass(frozen=True)
 class TableLoad:
-    """One source table and its Bronze ``sink``. ``keys`` matter only to an incremental load."""
+    """One source table, in ``schema`` if the source has several, and its Bronze ``sink``.
+
+    ``keys`` and ``stamp``, the column that tells when a row last changed, matter only to an incremental load.
+    """
 
     source: str
     sink: str
     keys: tuple[str, ...] = ()
     load_type: LoadType = LoadType.FULL
+    schema: str | None = None
+    stamp: str = STAMP
 
     def __post_init__(self) -> None:
         if self.is_incremental and not self.keys:
             raise ValueError(f"the incremental load of {self.source} needs a key")
 
+    @property
+    def source_name(self) -> str:
+        return f"{self.schema}.{self.source}" if self.schema else self.source
+
     @property
     def is_incremental(self) -> bool:
         return self.load_type == LoadType.INCREMENTAL
@@ -64,6 +75,8 @@ def manifest_from_json(text: str) -> Manifest:
             sink=entry.get("sink", entry["source"]),
             keys=tuple(entry.get("keys", ())),
             load_type=LoadType(entry.get("load_type", "full")),
+            schema=entry.get("schema"),
+            stamp=entry.get("stamp", STAMP),
         )
         for entry in json.loads(text)
     ]

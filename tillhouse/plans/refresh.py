@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.bronze.loads import catch_up, load_missing
+from tillhouse.functions.dates import now
 from tillhouse.gold.build import build_gold, table_totals
 from tillhouse.model.measures import aggregates, measure_inputs
 from tillhouse.model.sales import SalesModel
-from tillhouse.model.star import ADDRESSES, CUSTOMERS, FACT_TABLE, PRODUCTS, STAR_TABLES, Star, star_sales
+from tillhouse.model.star import ADDRESSES, CUSTOMERS, FACT_TABLE, PRODUCTS, Star, star_sales
 from tillhouse.plans.manifest import SHOP_MANIFEST, Manifest
-from tillhouse.silver.wide_table import CHECKS_TABLE, PERIOD_CLOSE, WIDE_TABLE, build_silver, with_plain_names
+from tillhouse.silver.wide_table import WIDE_TABLE, build_silver, with_plain_names
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake, new_run_id
@@ -65,15 +66,6 @@ def layer_totals(lake: Lake, manifest: Manifest) -> DataFrame:
     return reduce(DataFrame.union, (table_totals(name, rows) for name, rows in tables.items())).drop("max_key")
 
 
-def superseded_folders(lake: Lake, manifest: Manifest) -> list[str]:
-    """The folders of earlier refreshes that nothing current needs. The fact table keeps its own dimensions alive."""
-    run_id = lake.gold.table(FACT_TABLE).tag()
-    tables = [(lake.bronze.table(entry.sink), None) for entry in manifest]
-    tables += [(lake.silver.table(name), None) for name in (WIDE_TABLE, CHECKS_TABLE)]
-    tables += [(lake.gold.table(name), run_id) for name in (WIDE_TABLE, *STAR_TABLES)]
-    return [folder for table, tag in tables for folder in table.superseded(tag)]
-
-
 def monthly_category_sales(sales: SalesModel) -> DataFrame:
     """Sales by order month and category, with the number of sales people whose customers bought."""
     by = ["order_month_start", "category_name"]
@@ -90,10 +82,10 @@ def refresh_all_layers(
     source_dir: str,
     lake_dir: str | None = None,
     manifest: Manifest = SHOP_MANIFEST,
-    at: datetime = PERIOD_CLOSE,
+    at: datetime | None = None,
 ) -> DataFrame:
     """Make any first load that is missing, refresh all layers with the extracts, and report from the stored star."""
     exports, lake = Exports(spark, source_dir), Lake.at(spark, lake_dir)
     load_missing(exports, lake.bronze, manifest)
-    refresh_from_exports(exports, lake, manifest, at)
+    refresh_from_exports(exports, lake, manifest, at or now())
     return monthly_category_sales(star_sales(lake.gold))

@@ -15,7 +15,7 @@ def gold_relationship_audit(spark: SparkSession, data_dir: str, lake_dir: str |
     """For each of the fact table's eight links: the rows that resolve, are null or dangle, and the members unused.
 
     A surrogate key should always resolve; a date may be null, or lie outside a calendar with fixed bounds. The
-    star is built first unless ``data_dir`` already holds one.
+    star is built first unless either folder already holds one.
     """
     sales = open_or_build_star(spark, data_dir, lake_dir)
 

@@ -48,7 +48,7 @@ def kpi_card_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def measures_by_category_country(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every line-based measure by product category and ship country, answered from the star.
 
-    The star is built first unless ``data_dir`` already holds one, and is left open to ``spark.sql`` as views.
+    The star is built first unless either folder already holds one, and is left open to ``spark.sql`` as views.
     """
     sales = open_or_build_star(spark, data_dir, lake_dir)
     sales.tables.create_views()

@@ -3,24 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import ratio
-from tillhouse.functions.dates import quarter_label
+from tillhouse.functions.dates import day_of, quarter_label
 from tillhouse.gold.tables import calendar_between
 from tillhouse.model import open_sales
 from tillhouse.model.measures import aggregates, summarize
+from tillhouse.model.rules import Rule
 from tillhouse.model.sales import Filters, SalesModel, present
-from tillhouse.operators.periods import PERIOD, Grain, every_day, every_year, over_time, period_of, year_to_date
+from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.parallel import for_each
+from tillhouse.operators.periods import (
+    PERIOD,
+    Grain,
+    every_day,
+    every_year,
+    in_date_range,
+    over_time,
+    period_of,
+    year_to_date,
+)
 from tillhouse.reports.overview import REPORT_YEAR
 from tillhouse.sources.scratch import materialize
 
 # The calendar of the first report edition.
 FIXED_CALENDAR = (date(2008, 6, 1), date(2008, 7, 1))
 
+TIME_MEASURES = ("previous_year_revenue", "yoy_growth", "revenue_ytd")
+# The days of the last campaign, which begins and ends in the middle of a month.
+CAMPAIGN = (date(2007, 5, 15), date(2008, 6, 15))
+
 # What a line has become in the month of each of its dates.
 ROLE_NAMES = {"order": "ordered", "ship": "shipped", "due": "due"}
 
@@ -32,12 +50,60 @@ def revenue_by_period(sales: SalesModel, by: Sequence[str], grain: Grain, where:
     return materialize(orders.groupBy(*by, period).agg(*aggregates(["revenue"])))
 
 
-def time_measures(sales: SalesModel, by: Sequence[str], grain: Grain) -> DataFrame:
+def time_measures(sales: SalesModel, by: Sequence[str], grain: Grain, where: Filters | None = None) -> DataFrame:
     """Revenue, previous year, growth and year to date of every group in every period of the years with sales."""
-    totals = revenue_by_period(sales, by, grain)
+    totals = revenue_by_period(sales, by, grain, where)
     return over_time(totals, every_year(totals, by), by, grain)
 
 
+def summarize_by_period(
+    sales: SalesModel,
+    measures: Sequence[str],
+    by: Sequence[str],
+    grain: Grain,
+    where: Filters | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Ordinary and time measures side by side, for each group with dated sales and each period of the date range.
+
+    Dates are filtered by ``first_day`` and ``last_day``, which by default enclose the years with sales. The time
+    measures look beyond them, but never beyond ``where``.
+    """
+    daily = revenue_by_period(sales, by, "day", where)
+    if not (first_day and last_day):
+        span = daily.agg(F.min(PERIOD), F.max(PERIOD)).first()
+        earliest, latest = (day or first_day or last_day or date.today() for day in span)
+        first_day, last_day = first_day or date(earliest.year, 1, 1), last_day or date(latest.year, 12, 31)
+    rows = in_date_range(daily, by, grain, first_day, last_day)
+    if ordinary := [name for name in measures if name not in rows.columns]:
+        in_range = (where or {}).get("order_date", F.lit(True)) & F.col("order_date").between(first_day, last_day)
+        period = Rule("order_date", compute=lambda time: period_of(day_of(time), grain))
+        sales = replace(sales, rules={**sales.rules, PERIOD: period})
+        found = summarize(sales, ordinary, [*by, PERIOD], {**(where or {}), "order_date": in_range})
+        rows = join_null_safe(rows, found, [*by, PERIOD])
+    return rows.select(PERIOD, *by, *measures)
+
+
+def time_measures_any_grain(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Sequence[str] = ("revenue", "orders_count", "previous_year_revenue", "revenue_ytd", "yoy_growth"),
+    by: Sequence[str] = ("category_name", "ship_country_region"),
+    where: Filters | None = None,
+    grains: Sequence[Grain] = ("year", "quarter", "month"),
+    days: tuple[date, date] = CAMPAIGN,
+) -> DataFrame:
+    """Any measures, those of time included, at several grains; by default of online sales in the last campaign."""
+    where = {"online_order_flag": F.col("online_order_flag")} if where is None else where
+    sales = open_sales(spark, data_dir)
+
+    def at_grain(grain: Grain) -> DataFrame:
+        return summarize_by_period(sales, measures, by, grain, where, *days).select(F.lit(grain).alias("grain"), "*")
+
+    return reduce(DataFrame.union, for_each(spark, at_grain, grains))
+
+
 def revenue_yoy_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's revenue in every month against the same month a year earlier, months without sales included."""
     months = time_measures(open_sales(spark, data_dir), ["category_name"], "month")

@@ -1,4 +1,4 @@
-"""Silver jobs over a folder of exports or a Bronze layer."""
+"""Silver jobs over a folder of exports or a Bronze layer. They stamp their rows with ``at``, by default now."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import now
 from tillhouse.model.links import follow
 from tillhouse.model.operational import HEADER, operational_sales
 from tillhouse.model.rules import ALTERNATE, Rule
 from tillhouse.model.sales import ORDER_ID
-from tillhouse.silver.wide_table import PERIOD_CLOSE, PROCESSED, build_silver, stamped, wide_lines
+from tillhouse.silver.wide_table import PROCESSED, build_silver, stamped, wide_lines
 from tillhouse.sources.lake import Lake, open_catalog
 from tillhouse.sources.scratch import materialize, own_scratch
 
@@ -40,27 +41,27 @@ QUARANTINE_REASONS = {
 
 
 def silver_sales_obt(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, at: datetime = PERIOD_CLOSE
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
     """Join the seven tables into the cleaned wide table, store it and check it."""
-    return build_silver(open_catalog(spark, source_dir), Lake.at(spark, lake_dir).silver, at)
+    return build_silver(open_catalog(spark, source_dir), Lake.at(spark, lake_dir).silver, at or now())
 
 
 def silver_sales_obt_alt(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, at: datetime = PERIOD_CLOSE
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
     """Build the wide table under the alternate rules: times are kept, and nothing is filled or rounded."""
-    return build_silver(open_catalog(spark, source_dir), Lake.at(spark, lake_dir).silver, at, ALTERNATE)
+    return build_silver(open_catalog(spark, source_dir), Lake.at(spark, lake_dir).silver, at or now(), ALTERNATE)
 
 
-def silver_lines_alt(spark: SparkSession, source_dir: str, at: datetime = PERIOD_CLOSE) -> DataFrame:
+def silver_lines_alt(spark: SparkSession, source_dir: str, at: datetime | None = None) -> DataFrame:
     """Order lines with product, category and model under the alternate rules, without reading any header."""
-    return wide_lines(open_catalog(spark, source_dir), at, ALTERNATE, LINE_HALF)
+    return wide_lines(open_catalog(spark, source_dir), at or now(), ALTERNATE, LINE_HALF)
 
 
-def silver_orders_alt(spark: SparkSession, source_dir: str, at: datetime = PERIOD_CLOSE) -> DataFrame:
+def silver_orders_alt(spark: SparkSession, source_dir: str, at: datetime | None = None) -> DataFrame:
     """Every order, with or without lines, with customer, addresses and header amounts under the alternate rules."""
-    tables, rules = open_catalog(spark, source_dir), stamped(ALTERNATE, at)
+    tables, rules = open_catalog(spark, source_dir), stamped(ALTERNATE, at or now())
     columns = {name: rules.get(name, Rule(name)) for name in ORDER_HALF}
     headers = tables.read(HEADER.table).withColumn("known_order_id", F.col(ORDER_ID))
     wanted = {raw for rule in columns.values() for raw in rule.inputs}

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Catalog(Protocol):
+    """A name is that of a table, or ``schema.table`` where the source has several schemas."""
+
     def read(self, name: str) -> DataFrame: ...
 
 
@@ -19,7 +21,7 @@ class Metastore:
         self._database = database
 
     def read(self, name: str) -> DataFrame:
-        return self._spark.read.table(f"{self._database}.{name}")
+        return self._spark.read.table(name if "." in name else f"{self._database}.{name}")
 
 
 class Overlay:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from tillhouse.functions.dates import instant
+from tillhouse.functions.names import column
+
 ROWS_PER_FETCH = 10_000
 
 
@@ -32,7 +36,14 @@ class Database:
         self._connections = connections
 
     def read(self, name: str) -> DataFrame:
-        return self._load(self._prefix + name, self._split_by.get(name))
+        return self._load(self._table(name), self._split_by.get(name))
+
+    def read_after(self, name: str, stamp: str, watermark: datetime) -> DataFrame:
+        """The rows stamped after ``watermark``, split by their own bounds: changes crowd into the newest ids."""
+        # The braces are JDBC's own form of a timestamp, which each driver puts in its database's dialect.
+        newer = f"{self._quoted(stamp)} > {{ts '{watermark.isoformat(sep=' ')}'}}"
+        rows = self._load(self._table(name), self._split_by.get(name), bounds_among=newer)
+        return rows.where(column(stamp) > instant(watermark))
 
     def query(self, sql: str, split_by: str | None = None) -> DataFrame:
         """The result of ``sql``, which is in the database's own dialect."""
@@ -41,12 +52,18 @@ class Database:
     def _reader(self, relation: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options, dbtable=relation)
 
-    def _load(self, relation: str, split_by: str | None) -> DataFrame:
+    def _table(self, name: str) -> str:
+        return name if "." in name else self._prefix + name
+
+    def _quoted(self, name: str) -> str:
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self._options["url"]).quoteIdentifier(name)
+
+    def _load(self, relation: str, split_by: str | None, bounds_among: str = "1 = 1") -> DataFrame:
         if split_by:
-            dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-            name = dialects.get(self._options["url"]).quoteIdentifier(split_by)
-            bounds = f"(SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {relation}) bounds"
-            lowest, highest = self._reader(bounds).load().first()
+            name = self._quoted(split_by)
+            bounds = f"SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {relation} WHERE {bounds_among}"
+            lowest, highest = self._reader(f"({bounds}) bounds").load().first()
             if lowest is not None:
                 # The bounds only place the cuts: the first and last range are open, so no row falls outside.
                 ranges = {"partitionColumn": split_by, "lowerBound": lowest, "upperBound": highest}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,16 @@ CHANGES_OF = {
     "order_detail": "order_detail_changes",
     "shop_customer": "customer_changes",
 }
+# Where the ids are listed that each of those tables still holds at the source, after all its extracts.
+KEYS_OF = {
+    "order_header": "order_header_keys",
+    "order_detail": "order_detail_keys",
+    "shop_customer": "customer_keys",
+}
 
 
 class Exports:
-    """A folder that holds each table as a file or folder named ``<table>.parquet``."""
+    """A folder that holds each table as a file or folder named ``<table>.parquet``, and each schema as a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -28,7 +34,7 @@ class Exports:
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.folder}/{name.replace('.', '/')}.parquet"
 
     def read(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -39,17 +45,40 @@ class Exports:
         """All later extracts of a table, with their ``batch_no``."""
         return self.read(CHANGES_OF[name])
 
-    def extracts(self, names: Iterable[str] = tuple(CHANGES_OF)) -> Iterator[tuple[int, Overlay]]:
+    def keys(self, name: str) -> DataFrame:
+        """The ids that a table still holds at the source; some may come twice."""
+        return self.read(KEYS_OF[name])
+
+    def extract_numbers(self, names: Iterable[str] = tuple(CHANGES_OF), after: int | None = None) -> list[int]:
+        """The ``batch_no`` of each extract of the named tables that came ``after`` that one, oldest first."""
+        numbers = [self.changes(name).select("batch_no") for name in names]
+        found = reduce(DataFrame.union, numbers).distinct().collect() if numbers else []
+        return sorted(number for (number,) in found if after is None or number > after)
+
+    def extracts(self, names: Collection[str] = tuple(CHANGES_OF)) -> Iterator[tuple[int, Overlay]]:
         """The source as each extract shows it, oldest first: the named tables hold only that extract's rows."""
-        changes = {name: self.changes(name) for name in names}
-        if not changes:
-            return
-        numbers = reduce(DataFrame.union, (rows.select("batch_no") for rows in changes.values())).distinct()
-        for number in sorted(row.batch_no for row in numbers.collect()):
-            delivered = F.col("batch_no") == number
-            tables = {name: rows.where(delivered).drop("batch_no") for name, rows in changes.items()}
+        for number in self.extract_numbers(names):
+            tables = {name: self.changes(name).where(F.col("batch_no") == number).drop("batch_no") for name in names}
             yield number, Overlay(self, **tables)
 
-    def after_all_extracts(self, names: Iterable[str] = tuple(CHANGES_OF)) -> Overlay:
-        """The source with each key of the named tables as its last extract delivered it, whatever its stamp."""
-        return Overlay(self, **{name: with_all_changes(self.read(name), self.changes(name)) for name in names})
+    def delivered(self, numbers: Sequence[int], names: Iterable[str] = tuple(CHANGES_OF)) -> Overlay:
+        """Under each table's name, its rows in this run of extracts, with their ``batch_no``."""
+        in_run = F.col("batch_no").between(numbers[0], numbers[-1]) if numbers else F.lit(False)
+        return Overlay(**{name: self.changes(name).where(in_run) for name in names})
+
+    def after_all_extracts(self, names: Iterable[str] = tuple(CHANGES_OF), through: int | None = None) -> Overlay:
+        """The source with each key of the named tables as its last extract delivered it, whatever its stamp.
+
+        ``through`` leaves out the extracts that came after that one.
+        """
+        in_time = F.lit(True) if through is None else F.col("batch_no") <= through
+        tables = {name: with_all_changes(self.read(name), self.changes(name).where(in_time)) for name in names}
+        return Overlay(self, **tables)
+
+    def after_deletes(self, names: Collection[str] = tuple(CHANGES_OF)) -> Overlay:
+        """The source after all extracts, less the rows that the named tables no longer list. Nothing cascades."""
+        current, listed = self.after_all_extracts(names), {name: self.keys(name) for name in names}
+        tables = {
+            name: current.read(name).join(ids.distinct(), ids.columns, "left_semi") for name, ids in listed.items()
+        }
+        return Overlay(self, **tables)

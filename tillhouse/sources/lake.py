@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,14 @@ from tillhouse.operators.changes import latest_per_key, without_keys
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.files import Location
-from tillhouse.sources.scratch import new_folder
+from tillhouse.sources.scratch import new_folder, small_frame
 from tillhouse.sources.versions import Version, Versions
 
 # Upserts are folded into a new snapshot once they reach this share of its bytes, or this number.
 COMPACT_AT_SHARE = 0.5
 COMPACT_AT_COUNT = 32
+# The column that marks the keys which an upsert removes.
+REMOVED = "_removed"
 
 
 def new_run_id() -> str:
@@ -31,11 +33,15 @@ def new_run_id() -> str:
 
 def _numbered(versions: Sequence[Version]) -> DataFrame:
     numbered = (version.rows.withColumn("_folder", F.lit(number)) for number, version in enumerate(versions))
-    return reduce(DataFrame.union, numbered)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
 
 
 class StoredTable:
-    """A snapshot and the upserts since. An upsert writes only the changed rows, and reading applies them."""
+    """A snapshot and the changes since. A change writes only its own rows, and reading applies them.
+
+    Each write can carry a ``progress`` number, such as that of the extract it loads. Being published with the rows,
+    it never falls out of step with them.
+    """
 
     def __init__(self, location: Location):
         self.location = location
@@ -52,14 +58,23 @@ class StoredTable:
         versions = self._current()
         return versions[0].note["tag"] if versions else None
 
+    def progress(self) -> int | None:
+        """The last ``progress`` given since the table was replaced without one; None if none was, or no table."""
+        given = (version.note.get("progress") for version in reversed(self._current()))
+        return next((number for number in given if number is not None), None)
+
     def read(self, tag: str | None = None) -> DataFrame:
         """The current rows, or those of the snapshot written with ``tag``."""
         snapshot, *upserts = self._require(tag)
         if not upserts:
             return snapshot.rows
         keys, changes = upserts[0].note["keys"], _numbered(upserts)
+        if not keys:
+            return snapshot.rows.unionByName(changes.drop("_folder"))
         newest = latest_per_key(changes, keys, ["_folder"]) if len(upserts) > 1 else changes
-        return without_keys(snapshot.rows, changes, keys).unionByName(newest.drop("_folder"))
+        if REMOVED in changes.columns:
+            newest = newest.where(F.col(REMOVED).isNull())
+        return without_keys(snapshot.rows, changes, keys).unionByName(newest.drop("_folder", REMOVED))
 
     def greatest(self, name: str) -> Any:
         """The greatest value of a column among the current rows; None if there is none, or no table.
@@ -71,40 +86,72 @@ class StoredTable:
             return None
         per_folder = dict(_numbered(versions).groupBy("_folder").agg(F.max(column(name))).collect())
         stored = max((value for value in per_folder.values() if value is not None), default=None)
-        if stored is None or per_folder[max(per_folder)] == stored:
+        any_removed = any(REMOVED in version.schema.names for version in versions)
+        if stored is None or (per_folder[max(per_folder)] == stored and not any_removed):
             return stored
         return self.read().agg(F.max(column(name))).first()[0]
 
     def replace(
-        self, rows: DataFrame, tag: str | None = None, check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        tag: str | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+        *,
+        partition_by: Sequence[str] = (),
+        progress: int | None = None,
     ) -> DataFrame:
         """Replace rows and schema, and return the stored rows.
 
-        ``check`` sees the rows once they are written. If it raises, the table stays as it was.
+        ``check`` sees the rows once they are written. If it raises, the table stays as it was. ``partition_by``
+        names the last columns, by whose values this and all later writes are laid out in folders.
         """
-        return self._store(rows, keys=None, tag=tag, check=check).rows
+        return self._store(rows, partition_by, check, keys=None, tag=tag, progress=progress).rows
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(
+        self, changes: DataFrame, keys: Sequence[str], *, removed: DataFrame | None = None, progress: int | None = None
+    ) -> DataFrame:
         """Replace the rows with the keys of ``changes``, add the others, and return the changes as stored.
 
-        ``changes`` holds each key once, in the table's columns and types. A missing table counts as empty.
+        ``changes`` holds each key once, in the table's columns and types. The rows with the other keys that are
+        ``removed`` go in the same step. A missing table counts as empty.
         """
         if not (versions := self._current()):
-            return self.replace(changes)
+            return self.replace(changes, progress=progress)
         snapshot, *upserts = versions
         if changes.schema.simpleString() != snapshot.schema.simpleString():
             raise ValueError(f"{self.location.path} stores {snapshot.schema.simpleString()}; conform the changes first")
         if upserts and upserts[0].note["keys"] != list(keys):
             raise ValueError(f"{self.location.path} has upserts by {upserts[0].note['keys']}; compact it first")
-        upserts.append(self._store(changes, keys=list(keys)))
-        pending_bytes = sum(version.note["bytes"] for version in upserts)
-        if len(upserts) >= COMPACT_AT_COUNT or pending_bytes >= COMPACT_AT_SHARE * snapshot.note["bytes"]:
+        if removed is not None:
+            gone = removed.select(*map(column, keys), F.lit(True).alias(REMOVED))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        upserts.append(self._store(changes, self.partition_by(), keys=list(keys), tag=None, progress=progress))
+        pending_bytes = sum(version.note["bytes"] for version in upserts) if keys else 0
+        if len(upserts) >= COMPACT_AT_COUNT or pending_bytes >= COMPACT_AT_SHARE * max(snapshot.note["bytes"], 1):
             self.compact()
-        return upserts[-1].rows
+        stored = upserts[-1].rows
+        return stored if removed is None else stored.where(F.col(REMOVED).isNull()).drop(REMOVED)
+
+    def append(self, rows: DataFrame, progress: int | None = None) -> None:
+        """Add rows to a table that is never upserted."""
+        self.upsert(rows, [], progress=progress)
+
+    def remove(self, ids: DataFrame, keys: Sequence[str]) -> None:
+        """Delete the rows with the ``keys`` that ``ids`` holds, each once. Only those keys are written."""
+        self.upsert(small_frame(self.location.spark, [], self.schema()), keys, removed=ids)
+
+    def partition_by(self) -> list[str]:
+        return self._require()[0].note.get("partition_by", [])
 
     def compact(self) -> None:
         """Fold the upserts into a new snapshot, so that reading needs no join."""
-        self.replace(self.read(), self.tag())
+        self.replace(self.read(), self.tag(), partition_by=self.partition_by(), progress=self.progress())
+
+    def as_one_folder(self, tag: str | None = None) -> Version:
+        """The folder that holds exactly the current rows, for other tools to read. Upserts are folded in first."""
+        if len(self._require(tag)) > 1 and tag in (None, self.tag()):
+            self.compact()
+        return self._require(tag)[0]
 
     def superseded(self, tag: str | None = None) -> list[str]:
         """The folders before the current snapshot, or before that with ``tag``, which new readers never open."""
@@ -115,14 +162,15 @@ class StoredTable:
     def _store(
         self,
         rows: DataFrame,
-        keys: list[str] | None,
-        tag: str | None = None,
+        partition_by: Sequence[str],
         check: Callable[[DataFrame], None] | None = None,
+        **facts: Any,
     ) -> Version:
-        draft = self.versions.write(rows)
+        # Rebalancing gives each folder few files, and still splits a large one over many tasks.
+        draft = self.versions.write(rows.hint("rebalance", *partition_by) if partition_by else rows, partition_by)
         if check:
             check(draft.rows)
-        return self.versions.publish(draft, keys=keys, tag=tag, bytes=draft.folder.size())
+        return self.versions.publish(draft, **facts, partition_by=list(partition_by), bytes=draft.folder.size())
 
     def _current(self, tag: str | None = None) -> list[Version]:
         """The newest snapshot, or that with ``tag``, followed by its upserts in order."""
@@ -156,6 +204,10 @@ class Layer:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def names(self) -> list[str]:
+        """The names of the folders that hold a published write."""
+        return [name for name in self.location.names() if any(self.table(name).versions.newest_first())]
+
 
 class Lake:
     """The places of the three layers: raw copies, the wide table and the star."""

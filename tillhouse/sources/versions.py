@@ -8,7 +8,7 @@ A folder without the note is the remains of a stopped write and is never read. O
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -47,6 +47,7 @@ class Versions:
     def __init__(self, table: Location):
         self.table = table
         self._published: dict[str, Version] = {}
+        self._written: set[str] = set()
 
     def names(self) -> list[str]:
         return [name for name in self.table.names() if name.isdigit()]
@@ -64,6 +65,7 @@ class Versions:
         number = max(map(int, self.names()), default=0) + 1
         folder = self.table / f"{number:08d}"
         rows.write.partitionBy(*partition_by).parquet(folder.path)
+        self._written.add(folder.path)
         return Version(folder, {"schema": rows.schema.jsonValue()})
 
     def publish(self, draft: Version, **facts: Any) -> Version:
@@ -71,3 +73,9 @@ class Versions:
         (draft.folder / NOTE).publish_text(json.dumps(note))
         self._published[draft.name] = Version(draft.folder, note)
         return self._published[draft.name]
+
+    def remove_own(self, paths: Iterable[str]) -> None:
+        """Delete those of these folders that this very object wrote. What other runs wrote is never deleted."""
+        for path in self._written.intersection(paths):
+            Location(self.table.spark, path).remove()
+            self._written.remove(path)

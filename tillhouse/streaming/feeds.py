@@ -42,11 +42,6 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(FEED_SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
 
 
-def arrived_so_far(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The files that the feed holds now, if any, as an ordinary table."""
-    return spark.read.schema(FEED_SCHEMAS[name]).parquet(Exports(spark, folder).path(name))
-
-
 def drain(writer: DataStreamWriter, table: Location) -> None:
     """Process all files that have arrived, and stop. The checkpoint lies beside the table that the stream keeps."""
     query = writer.option("checkpointLocation", f"{table.path}.checkpoint").trigger(availableNow=True).start()

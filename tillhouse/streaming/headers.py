@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.bronze.loads import STAMP
 from tillhouse.model.sales import ORDER_ID
 from tillhouse.operators.changes import before_any_extract, newer_than_stored
+from tillhouse.plans.manifest import STAMP
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake, StoredTable
 from tillhouse.sources.scratch import small_frame

@@ -7,16 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.bronze.loads import STAMP
-from tillhouse.model.operational import operational_sales
+from tillhouse.model.operational import CUSTOMER, SHIP_ADDRESS, operational_sales
 from tillhouse.model.sales import LINE_ID, ORDER_ID
 from tillhouse.operators.changes import before_any_extract, newer_than_stored, with_ids
-from tillhouse.operators.joins import lookup
-from tillhouse.sources.catalog import Overlay
+from tillhouse.operators.joins import join_null_safe, lookup
+from tillhouse.plans.manifest import STAMP
+from tillhouse.silver.incremental import narrowed_to
+from tillhouse.sources.catalog import Catalog, Overlay
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize, small_frame
-from tillhouse.streaming.feeds import arrived_so_far, drain, drain_batches, read_feed
+from tillhouse.streaming.feeds import drain_batches, read_feed
 from tillhouse.streaming.headers import HEADER_FEED
 
 LINE_FEED = "order_detail_changes"
@@ -33,14 +34,31 @@ MATCH_WITHIN = timedelta(days=7)
 def stream_silver_lines(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Enrich arriving order lines by Silver's rules and append them to a table, through Spark's own file sink."""
-    feed_dir = feed_dir or source_dir
-    tables = Overlay(Exports(spark, source_dir), order_detail=read_feed(spark, feed_dir, "order_detail"))
-    backlog = arrived_so_far(spark, feed_dir, "order_detail")
-    lines = operational_sales(tables).lines(*ENRICHED_COLUMNS, keys_from=backlog)
-    table = Lake.at(spark, lake_dir).silver.location / "streamed_lines"
-    drain(lines.writeStream.format("parquet").option("path", table.path), table)
-    return spark.read.schema(lines.schema).parquet(table.path)
+    """Enrich arriving order lines by Silver's rules and append them to a table.
+
+    A micro-batch joins only its own orders, and only their customers and addresses. Its number is published with
+    its rows, so one that comes again after a failure is not appended twice.
+    """
+    exports, table = Exports(spark, source_dir), Lake.at(spark, lake_dir).silver.table("streamed_lines")
+    feed = read_feed(spark, feed_dir or source_dir, "order_detail")
+
+    def apply(arrivals: DataFrame, batch_id: int) -> None:
+        if table.progress() != batch_id:
+            table.append(enriched(materialize(arrivals), exports), batch_id)
+
+    drain_batches(feed, apply, table.location)
+    return table.read() if table.exists() else enriched(small_frame(spark, [], feed.schema), exports)
+
+
+def enriched(lines: DataFrame, tables: Catalog) -> DataFrame:
+    """These lines with their attributes. The large tables are cut down to what the lines refer to before any join."""
+    tables = narrowed_to(lines, tables)
+    headers = tables.read("order_header")
+    referred_to = {
+        link.table: with_ids(tables.read(link.table), headers.select(F.col(link.key).alias(link.target)), link.target)
+        for link in (CUSTOMER, SHIP_ADDRESS)
+    }
+    return operational_sales(Overlay(tables, **referred_to)).lines(*ENRICHED_COLUMNS)
 
 
 def _contributions(lines: DataFrame, sign: int) -> DataFrame:
@@ -59,7 +77,7 @@ def _added_up(contributions: DataFrame) -> DataFrame:
     totals = contributions.groupBy("product_id").agg(*(F.sum(name).alias(name) for name in contributions.columns[1:]))
     sums = {"quantity": "quantities", "revenue": "revenues"}
     without_values = {total: F.when(F.col(count) > 0, F.col(total)) for total, count in sums.items()}
-    return totals.where(F.col("line_count") > 0).withColumns(without_values)
+    return totals.withColumns(without_values)
 
 
 def stream_product_revenue(
@@ -67,8 +85,9 @@ def stream_product_revenue(
 ) -> DataFrame:
     """Keep lines, quantity and revenue per product current, taking back whatever a corrected line had added.
 
-    The current version of each line is stored to know what to take back. Totals are written first, tagged with
-    their micro-batch, so one that comes again after a failure finishes the lines and is not added twice.
+    The current version of each line is stored to know what to take back. A micro-batch writes the totals of only
+    the products it touches. They are written first, with its number, so one that comes again after a failure
+    finishes the lines and is not added twice.
     """
     lake, kept = Lake.at(spark, lake_dir), (LINE_ID, "product_id", "order_qty", "line_total", "batch_no")
     lines, totals = lake.silver.table("current_lines"), lake.gold.table("product_revenue")
@@ -79,9 +98,12 @@ def stream_product_revenue(
     def apply(changes: DataFrame, batch_id: int) -> None:
         stored = lines.read()
         newer = materialize(newer_than_stored(changes, stored, LINE_ID, ["batch_no"]))
-        if totals.tag() != str(batch_id):
+        if totals.progress() != batch_id:
             moves = _contributions(newer, 1).union(_contributions(with_ids(stored, newer, LINE_ID), -1))
-            totals.replace(_added_up(totals.read().union(moves)), tag=str(batch_id))
+            moves = materialize(moves)
+            before = join_null_safe(totals.read(), moves.select("product_id").distinct(), ["product_id"], "left_semi")
+            after, has_lines = materialize(_added_up(before.union(moves))), F.col("line_count") > 0
+            totals.upsert(after.where(has_lines), ["product_id"], removed=after.where(~has_lines), progress=batch_id)
         lines.upsert(newer, [LINE_ID])
 
     drain_batches(read_feed(spark, feed_dir or source_dir, LINE_FEED).select(*kept), apply, totals.location)
