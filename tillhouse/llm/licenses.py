@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillhouse.llm.license_texts import known_texts
 from tillhouse.llm.tasks import fingerprint, stored, texts_of
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import small_frame
 
 # Applied in order to the lower-cased text: first those that need its lines and punctuation, then those on plain words.
 CANONICAL_RULES = (
@@ -48,7 +47,8 @@ def canonical(text: Column) -> Column:
 
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
-    return small_frame(spark, known_texts(), "license string, text string")
+    identifiers, texts = (F.lit(list(values)) for values in zip(*known_texts()))
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(identifiers, texts))).toDF("license", "text")
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
