@@ -4,6 +4,9 @@ Each window of an item is a set of word shingles. A document that contains the w
 shingles ordered by their rarity in the corpus, the prefix that it must have is just the rarest (Xiao et al.,
 "Efficient Similarity Joins for Near Duplicate Detection", 2008). Where that shingle occurs, its offset in the window
 fixes where the window would start, and the document's length whether it fits. Those words are then compared exactly.
+
+The texts are read once and never shuffled. Only the places where a benchmark shingle occurs are kept, with their
+words, and a window that is really there consists of nothing else.
 """
 
 from __future__ import annotations
@@ -11,12 +14,11 @@ from __future__ import annotations
 import string
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import given
 from tillhouse.llm.tasks import fingerprint, join_documents, stored, texts_of
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_null_safe, lookup
 
 # A word, once A to Z are in lower case: digits, a to z, and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -31,13 +33,13 @@ def words_of(text: Column) -> Column:
 
 
 def _shingles(rows: DataFrame, size: int, *kept: str) -> DataFrame:
-    """Each ``shingle`` of ``size`` of the ``words``, with the ``position`` of its first word."""
+    """Each ``run`` of ``size`` of the ``words`` with its ``position`` and ``shingle``; a null position if none."""
     count = F.greatest(F.size("words") - size + 1, F.lit(0))
     runs = F.arrays_zip(*(F.slice("words", offset + 1, count).alias(str(offset)) for offset in range(size)))
     # The outer form keeps Spark from adding a filter that would split each text a second time.
     rows = rows.select(*kept, F.posexplode_outer(runs).alias("position", "run"))
-    shingle = F.xxhash64(*(F.col("run")[str(offset)] for offset in range(size)))
-    return rows.select(*kept, "position", shingle.alias("shingle"))
+    run = [F.col("run")[str(offset)] for offset in range(size)]
+    return rows.select(*kept, "position", F.array(*run).alias("run"), F.xxhash64(*run).alias("shingle"))
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -53,59 +55,68 @@ class _Benchmark:
     """An evaluation set's windows and their shingles. Tables made from them are broadcast only if they are few."""
 
     def __init__(self, benchmark: DataFrame, window_words: int, broadcast_bytes: int):
-        self.windows = stored(_windows(benchmark, window_words))
+        self.window_words, self.windows = window_words, stored(_windows(benchmark, window_words))
         size = F.least("length", F.lit(SHINGLE_WORDS))
-        row_bytes = F.octet_length("window").cast("bigint") + F.coalesce(F.octet_length(F.col("item_id").cast("string")), F.lit(0))
-        sizes, total_bytes = self.windows.agg(F.collect_set(size), F.sum(row_bytes + 16 * F.col("length"))).first()
+        row_bytes = F.octet_length(F.concat_ws("", "window", "item_id")).cast("bigint") + 16 * F.col("length")
+        sizes, total_bytes = self.windows.agg(F.collect_set(size), F.sum(row_bytes)).first()
         self.shingle_sizes, self._is_small = sorted(sizes) or [SHINGLE_WORDS], (total_bytes or 0) <= broadcast_bytes
         distinct = self.windows.select("window", "length").distinct().withColumn("words", F.split("window", " "))
         shingles = (_shingles(distinct.where(size == each), each, "window", "length") for each in self.shingle_sizes)
-        self.shingles = stored(reduce(DataFrame.union, shingles).withColumnRenamed("position", "offset"))
+        self.shingles = stored(reduce(DataFrame.union, shingles).drop("run").withColumnRenamed("position", "offset"))
 
-    def join(self, rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
         if self._is_small:
             return rows.join(F.broadcast(table), on, how)
         return lookup(rows, table, on, spread_by=SPREAD, how=how)
 
 
-def _candidates(texts: DataFrame, benchmark: _Benchmark) -> DataFrame:
-    """Per document with any, the ``spans`` that hold a window's prefix in the right place and lie within the text."""
-    words = texts.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"), words_of(F.col("text")).alias("words"))
-    words = words.withColumn("n_words", F.size("words"))
-    shingles = reduce(DataFrame.union, (_shingles(words, size, *DOCUMENT, "n_words") for size in benchmark.shingle_sizes))
-    occurrences = stored(benchmark.join(shingles, benchmark.shingles.select("shingle").distinct(), "shingle", "left_semi"))
+def _scan(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """The shingles that are ``in_benchmark``, and one more row per document, which ``opens`` it, for its length."""
+    text = F.col("text")
+    words = texts_of(docs).select("doc_id", fingerprint(text).alias("fingerprint"), words_of(text).alias("words"))
+    words = words.withColumn("n_words", F.size("words").cast("bigint"))
+    at_start = F.coalesce("position", F.lit(0)) == 0
+    shingles = (
+        _shingles(words, size, *DOCUMENT, "n_words").withColumn("opens", at_start & F.lit(number == 0))
+        for number, size in enumerate(benchmark.shingle_sizes)
+    )
+    known = benchmark.shingles.select("shingle", F.lit(True).alias("in_benchmark")).distinct()
+    rows = benchmark.join(reduce(DataFrame.union, shingles), known, ["shingle"], "left")
+    return stored(rows.where("opens OR in_benchmark"))
+
 
+def _candidates(occurrences: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """The ``position`` and ``length`` of each span that has a window's prefix in its place and lies within the text."""
     frequencies = occurrences.groupBy("shingle").agg(F.count("*").alias("frequency"))
     ranked = lookup(benchmark.shingles, frequencies, "shingle", spread_by=["window"]).fillna(0, ["frequency"])
     rarest = ranked.groupBy("window", "length").agg(F.min(F.struct("frequency", "shingle", "offset")).alias("rarest"))
     # However many windows have the same prefix, it has one row per offset and length.
-    prefixes = rarest.where(F.col("rarest.frequency") > 0).select("rarest.shingle", "rarest.offset", "length").distinct()
+    prefixes = rarest.where(F.col("rarest.frequency") > 0).select("rarest.shingle", "rarest.offset", "length")
 
-    spans = benchmark.join(occurrences, prefixes, "shingle").withColumn("start", F.col("position") - F.col("offset"))
-    spans = spans.where((F.col("start") >= 0) & (F.col("start") + F.col("length") <= F.col("n_words")))
-    return stored(spans.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "length")).alias("spans")))
+    spans = benchmark.join(occurrences, prefixes.distinct(), ["shingle"])
+    spans = spans.withColumn("position", F.col("position") - F.col("offset"))
+    fits = (F.col("position") >= 0) & (F.col("position") + F.col("length") <= F.col("n_words"))
+    return stored(spans.where(fits).select(*SPREAD, "length").distinct())
 
 
-def _hits(texts: DataFrame, benchmark: _Benchmark) -> DataFrame:
+def _hits(scanned: DataFrame, benchmark: _Benchmark) -> DataFrame:
     """Per contaminated document, the positions of the words that are ``hit`` and the ``item_ids`` that hit them."""
-    suspects = join_documents(texts, _candidates(texts, benchmark), "inner")
-    suspects = suspects.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"), words_of(F.col("text")).alias("words"), "spans")
-
-    def read_out(words: Column) -> Column:
-        return F.transform(
-            "spans",
-            lambda span: F.struct(
-                span["start"].alias("position"),
-                F.array_join(F.slice(words, span["start"] + 1, span["length"]), " ").alias("window"),
-            ),
-        )
-
-    found = suspects.select(*DOCUMENT, F.inline_outer(given(F.col("words"), read_out)))
-    matches = benchmark.join(found, benchmark.windows, "window")
-    covered = F.collect_set(F.sequence("position", F.col("position") + F.col("length") - 1))
+    occurrences = scanned.where("in_benchmark")
+    spans = _candidates(occurrences, benchmark)
+    words = join_null_safe(occurrences, spans.select(*DOCUMENT).distinct(), DOCUMENT, "left_semi")
+    words = words.select(*SPREAD, F.posexplode("run").alias("offset", "word"))
+    words = words.select(*DOCUMENT, (F.col("position") + F.col("offset")).alias("position"), "word").distinct()
+    ahead = Window.partitionBy(*DOCUMENT).orderBy("position").rowsBetween(0, benchmark.window_words - 1)
+    words = words.withColumn("ahead", F.collect_list(F.struct("position", "word")).over(ahead))
+
+    # A span with a word that no shingle covers comes out too short to equal a window of its length.
+    end = F.col("position") + F.col("length")
+    window = F.array_join(F.filter("ahead", lambda word: word["position"] < end)["word"], " ")
+    found = join_null_safe(spans, words, SPREAD, "inner").select(*SPREAD, "length", window.alias("window"))
+    matches = benchmark.join(found, benchmark.windows, ["window", "length"])
     return matches.groupBy(*DOCUMENT).agg(
-        F.array_sort(F.array_distinct(F.flatten(covered))).alias("hit"),
-        F.array_sort(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sequence("position", end - 1))))).alias("hit"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
 
 
@@ -121,10 +132,10 @@ def find_contamination(
     Each row gives one row, also if it repeats or has no id. A null or blank text has no words: as a document it is
     clean and as an item it has no window. An item without an id hits words but is not listed.
     """
-    texts = texts_of(docs)
-    hits = stored(_hits(texts, _Benchmark(benchmark, window_words, broadcast_bytes)))
-    counted = texts.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"), F.size(words_of(F.col("text"))).cast("bigint").alias("n_words"))
-    rows = lookup(counted, hits, DOCUMENT, spread_by=DOCUMENT, null_safe=True)
+    items = _Benchmark(benchmark, window_words, broadcast_bytes)
+    scanned = _scan(docs, items)
+    hits = stored(_hits(scanned, items))
+    rows = join_null_safe(scanned.where("opens").select(*DOCUMENT, "n_words"), hits, DOCUMENT)
     lists = (F.coalesce(name, F.array().cast(hits.schema[name].dataType)).alias(name) for name in ("hit", "item_ids"))
     return rows.select("doc_id", "n_words", *lists)
 
@@ -133,5 +144,5 @@ def without_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, broadcast_bytes: int = 64 * 1024**2
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds no word hit."""
-    hits = _hits(texts_of(docs), _Benchmark(benchmark, window_words, broadcast_bytes))
-    return join_documents(docs, stored(hits.select(*DOCUMENT)), "left_anti")
+    items = _Benchmark(benchmark, window_words, broadcast_bytes)
+    return join_documents(docs, stored(_hits(_scan(docs, items), items).select(*DOCUMENT)), "left_anti")
