@@ -112,7 +112,8 @@ def test_jobs_go_on_from_a_stored_table_and_a_repair_brings_what_they_missed(spa
 
     source = Exports(spark, awkward_shop).after_all_extracts().read("order_detail")
     assert not source_drift(loaded, source, ["sales_order_detail_id"]).isEmpty()
-    assert_same_table(jobs.bronze_catch_up_upsert(spark, awkward_shop, str(tmp_path)), source)
+    assert_same_table(jobs.bronze_catch_up_upsert(spark, awkward_shop, str(tmp_path)).drop("batch_no"), source)
+    assert_same_table(Layer(spark, str(tmp_path / "bronze")).read("order_detail"), source)
 
 
 def test_a_batch_is_upserted_by_its_whole_key(spark, tmp_path):
