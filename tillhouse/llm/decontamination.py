@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import fingerprint, join_documents, stored, texts_of
+from tillhouse.llm.documents import fingerprint, join_documents, stored, texts_of
 from tillhouse.operators.joins import join_null_safe, lookup
 
 # A word, once A to Z are in lower case: digits, a to z, and anything beyond ASCII.

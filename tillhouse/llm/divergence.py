@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import map_slices, stored, texts_of
+from tillhouse.llm.documents import stored, texts_of
+from tillhouse.llm.tasks import map_slices
 from tillhouse.llm.words import WHITE_SPACE, Words, bounds_of, sums_between
 
 SYMBOLS = "#*$%&|<>"

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import fingerprint, join_documents, map_slices, slices, stored, supply_library, texts_of
+from tillhouse.llm.documents import fingerprint, join_documents, stored, texts_of
+from tillhouse.llm.tasks import map_slices, slices, supply_library
 from tillhouse.llm.words import STEP, Words, mix, sums_between
 from tillhouse.operators.ordering import running_totals
 

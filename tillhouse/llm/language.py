@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.documents import texts_of, whole_text
 from tillhouse.llm.gru import PADDING, Adam, Network
-from tillhouse.llm.tasks import map_slices, texts_of, whole_text
+from tillhouse.llm.tasks import map_slices
 from tillhouse.llm.words import bounds_of, bytes_of
 
 UNDETERMINED = "und"

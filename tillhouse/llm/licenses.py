@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.documents import fingerprint, stored, texts_of
 from tillhouse.llm.license_texts import known_texts
-from tillhouse.llm.tasks import fingerprint, stored, texts_of
 from tillhouse.operators.joins import lookup
 
 # Applied in order to the lower-cased text: first those that need its lines and punctuation, then those on plain words.

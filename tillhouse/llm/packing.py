@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.tasks import map_slices, texts_of
+from tillhouse.llm.documents import texts_of
+from tillhouse.llm.tasks import map_slices
 from tillhouse.llm.vocabularies import broadcast_vocabulary
 from tillhouse.llm.words import WHITE_SPACE, WordCache, Words, as_binary, bounds_of
 
@@ -119,7 +120,8 @@ def pack(
     32-bit ``ids``, and lies at ``offset`` in ``sequence_id``. A group holds about ``group_bytes`` of text whatever
     the corpus's size or sources, and ``seed`` deals the groups anew.
 
-    Every row is packed, also one that repeats or has no id. A null or empty text is the end token alone.
+    Every row is packed, also one that has no id or repeats; only rows that repeat both id and text share a group
+    for certain. A null or empty text is the end token alone.
     """
     texts = texts_of(docs)
     # Each row also counts for a few bytes, so that a flood of tiny texts makes more groups and not larger ones.

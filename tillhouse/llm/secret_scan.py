@@ -15,9 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.documents import whole_text
 from tillhouse.llm.expressions import given, running_totals
 from tillhouse.llm.randomness import TOKEN_CHARACTERS, chance_of_text, encoding_of
-from tillhouse.llm.tasks import whole_text
 
 
 class Shape(NamedTuple):

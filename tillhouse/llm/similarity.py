@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.documents import fingerprint, join_documents, stored, texts_of
 from tillhouse.llm.partenum import PartEnum
 from tillhouse.llm.shingles import DIGEST, describe_sets, shingle_sets, unshared_shingles
-from tillhouse.llm.tasks import fingerprint, join_documents, map_slices, stored, texts_of
+from tillhouse.llm.tasks import map_slices
 from tillhouse.llm.words import as_binary, bytes_of
 from tillhouse.operators.components import smallest_connected
 from tillhouse.operators.joins import lookup

@@ -1,4 +1,4 @@
-"""Running Python on executors in slices of bounded size, and keeping what one step hands to the next."""
+"""Running Python on executors in slices of bounded size."""
 
 from __future__ import annotations
 
@@ -15,14 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import Location
-from tillhouse.sources.scratch import materialize, shared_folder
+from tillhouse.sources.scratch import shared_folder
 
 SLICE_BYTES = 2 * 1024**2
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = threading.Lock()
@@ -44,27 +42,6 @@ def supply_library(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
-def whole_text() -> Column:
-    return F.coalesce(F.col("text"), F.lit(""))
-
-
-def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """``doc_id``, a ``text`` that is never null, and any further columns."""
-    return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), *more)
-
-
-def fingerprint(text: Column) -> Column:
-    """What tells apart the texts of rows that have the same id, or none."""
-    return F.xxhash64(F.coalesce(text, F.lit("")))
-
-
-def join_documents(docs: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """Join rows of ``others`` to the documents with their ``doc_id``, null included, and ``fingerprint``."""
-    keys = {name: f"{name}_{uuid.uuid4().hex}" for name in ("doc_id", "fingerprint")}
-    same = [F.col("doc_id").eqNullSafe(F.col(keys["doc_id"])), fingerprint(F.col("text")) == F.col(keys["fingerprint"])]
-    return docs.join(others.withColumnsRenamed(keys), same, how).drop(*keys.values())
-
-
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in runs with about ``limit`` bytes in ``column``. A value is never cut."""
     for batch in batches:
@@ -89,14 +66,3 @@ def map_slices(
             yield pa.record_batch(function(part))
 
     return rows.mapInArrow(apply, schema)
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """``rows`` as a table in the shared folder. The shuffle files that made it are freed as soon as it is written."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)

@@ -16,7 +16,8 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.tasks import map_slices, texts_of
+from tillhouse.llm.documents import texts_of
+from tillhouse.llm.tasks import map_slices
 from tillhouse.llm.vocabularies import broadcast_vocabulary
 from tillhouse.llm.words import WordCache, Words, bounds_of, sums_between
 

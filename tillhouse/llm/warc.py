@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm.tasks import stored, supply_library
+from tillhouse.llm.documents import stored
+from tillhouse.llm.tasks import supply_library
 from tillhouse.llm.warc_records import RECORD, record_batches
 from tillhouse.operators.joins import lookup
 
