@@ -71,6 +71,13 @@ def test_the_oldest_of_eight_years_counts_in_the_forecast(spark):
     assert forecast(900, growth_bounds=(1.0, 1.0)) == pytest.approx(200)
 
 
+def test_one_misdated_order_does_not_blow_up_a_growing_forecast(spark):
+    months = [date(year, month, 1) for year in range(2000, 2008) for month in range(1, 13)]
+    rows = [("Bikes", month, 2 ** (month.year - 2000), 1) for month in months] + [("Bikes", date(1900, 1, 1), 1, 1)]
+    monthly = small_frame(spark, rows, "category_name string, month_start date, revenue int, line_count int")
+    assert forecast_months(monthly, date(2008, 1, 1), 1).first().forecast_revenue == pytest.approx(256, rel=0.02)
+
+
 def test_forecasts_come_with_exact_actuals_and_baselines(spark, awkward_shop):
     months = forecast_category_revenue(spark, awkward_shop)
     expected = f"""

@@ -6,6 +6,7 @@ lines it has, the more its own count. Everything is a sum over monthly totals, s
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +22,6 @@ from tillhouse.sources.scratch import materialize
 EVEN_TRUST_LINES = 2_000
 # The lowest and highest yearly growth factor that is believed; a category that has just begun shows far more.
 GROWTH_BOUNDS = (0.5, 2.0)
-LARGEST_FACTOR = 1e100
 
 
 def _yearly_growth(months: int, bounds: tuple[float, float]) -> Column:
@@ -54,17 +54,18 @@ def forecast_months(
         trust.alias("trust"), (trust * growth + (1 - trust) * shop_growth).alias("growth")
     )
 
-    # Each past month is grown to the cut-off and then compared with the months ahead of the same name.
+    # A level at the cut-off is all revenue against what a level of 1 would have brought in the same months. Months
+    # thus count by their expected size, and a stray order from long ago is not blown up by compound growth.
+    def level_among(counts: Callable[[Column], Column]) -> Column:
+        ages = F.filter(F.sequence(F.lit(1), F.lit(months)), counts)
+        expected = F.aggregate(ages, F.lit(0.0), lambda so_far, age: so_far + F.pow("growth", -age / 12))
+        return ratio(F.sum(F.when(counts(F.col("age")), F.col("value")).otherwise(0.0)), expected)
+
     past = join_null_safe(past, categories, ["category_name"])
     past = past.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-    # Over centuries, as after one misdated order, compound growth would leave the range of a double.
-    grown = F.col("value") * F.least(F.pow("growth", F.col("age") / 12), F.lit(LARGEST_FACTOR))
-    same_name = (F.col("age") + F.col("ahead")) % 12 == 0
-    times_seen = F.floor((months + F.col("ahead") % 12) / 12)
-    level = F.sum(grown) / months
+    level, in_season = level_among(lambda age: age > 0), level_among(lambda age: (age + F.col("ahead")) % 12 == 0)
     fitted = past.groupBy("category_name", "trust", "growth", "ahead").agg(
-        level.alias("level"),
-        F.coalesce(ratio(F.sum(F.when(same_name, grown).otherwise(0.0)), times_seen), level).alias("in_season"),
+        level.alias("level"), F.coalesce(in_season, level).alias("in_season")
     )
     shop = Window.partitionBy("ahead")
     shop_season = F.coalesce(ratio(F.sum("in_season").over(shop), F.sum("level").over(shop)), F.lit(1.0))
