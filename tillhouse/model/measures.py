@@ -144,8 +144,14 @@ def summarize(
     sales: SalesModel, measures: Sequence[str], by: Sequence[str] = (), where: Filters | None = None
 ) -> DataFrame:
     """One row per group that has lines, or exactly one row without ``by``. Null is a group value like any other."""
-    where = where or {}
-    result = measure_inputs(sales, measures, by, where).groupBy(*by).agg(*aggregates(measures))
+    return summarize_inputs(measure_inputs(sales, measures, by, where), sales, measures, by, where or {})
+
+
+def summarize_inputs(
+    inputs: DataFrame, sales: SalesModel, measures: Sequence[str], by: Sequence[str], where: Filters
+) -> DataFrame:
+    """As ``summarize``, from ``measure_inputs`` that were already made under the filters ``where``."""
+    result = inputs.groupBy(*by).agg(*aggregates(measures))
     if "base_customers" in measures and not {*by, *where} <= CUSTOMERS.columns.keys():
         result = _with_whole_customer_base(result.drop("base_customers"), sales, by, where)
     return result.select(*by, *measures)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -11,14 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import ratio
-from tillhouse.functions.dates import day_of, quarter_label
+from tillhouse.functions.dates import quarter_label
 from tillhouse.gold.tables import calendar_between
 from tillhouse.model import open_sales
-from tillhouse.model.measures import aggregates, summarize
-from tillhouse.model.rules import Rule
+from tillhouse.model.measures import aggregates, measure_inputs, summarize, summarize_inputs
 from tillhouse.model.sales import Filters, SalesModel, present
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.operators.parallel import for_each
 from tillhouse.operators.periods import (
     PERIOD,
     Grain,
@@ -60,7 +57,7 @@ def summarize_by_period(
     sales: SalesModel,
     measures: Sequence[str],
     by: Sequence[str],
-    grain: Grain,
+    grain: Grain | Sequence[Grain],
     where: Filters | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
@@ -68,21 +65,29 @@ def summarize_by_period(
     """Ordinary and time measures side by side, for each group with dated sales and each period of the date range.
 
     Dates are filtered by ``first_day`` and ``last_day``, which by default enclose the years with sales. The time
-    measures look beyond them, but never beyond ``where``.
+    measures look beyond them, but never beyond ``where``. Several grains share one pass over the lines, and come
+    with a column ``grain``.
     """
-    daily = revenue_by_period(sales, by, "day", where)
+    where, ordinary = where or {}, [name for name in measures if name not in ("revenue", *TIME_MEASURES)]
+    orders = measure_inputs(sales, ["revenue", *ordinary], [*by, "order_date"], where)
+    orders = materialize(orders.dropna(subset="order_date"))
+    daily = materialize(orders.groupBy(*by, F.col("order_date").alias(PERIOD)).agg(*aggregates(["revenue"])))
     if not (first_day and last_day):
         span = daily.agg(F.min(PERIOD), F.max(PERIOD)).first()
         earliest, latest = (day or first_day or last_day or date.today() for day in span)
         first_day, last_day = first_day or date(earliest.year, 1, 1), last_day or date(latest.year, 12, 31)
-    rows = in_date_range(daily, by, grain, first_day, last_day)
-    if ordinary := [name for name in measures if name not in rows.columns]:
-        in_range = (where or {}).get("order_date", F.lit(True)) & F.col("order_date").between(first_day, last_day)
-        period = Rule("order_date", compute=lambda time: period_of(day_of(time), grain))
-        sales = replace(sales, rules={**sales.rules, PERIOD: period})
-        found = summarize(sales, ordinary, [*by, PERIOD], {**(where or {}), "order_date": in_range})
-        rows = join_null_safe(rows, found, [*by, PERIOD])
-    return rows.select(PERIOD, *by, *measures)
+
+    def at_grain(each: Grain) -> DataFrame:
+        rows = in_date_range(daily, by, each, first_day, last_day)
+        if ordinary:
+            inputs = orders.where(F.col("order_date").between(first_day, last_day))
+            inputs = inputs.withColumn(PERIOD, period_of(F.col("order_date"), each))
+            rows = join_null_safe(rows, summarize_inputs(inputs, sales, ordinary, [*by, PERIOD], where), [*by, PERIOD])
+        return rows.select(PERIOD, *by, *measures)
+
+    if isinstance(grain, str):
+        return at_grain(grain)
+    return reduce(DataFrame.union, (at_grain(each).select(F.lit(each).alias("grain"), "*") for each in grain))
 
 
 def time_measures_any_grain(
@@ -96,12 +101,7 @@ def time_measures_any_grain(
 ) -> DataFrame:
     """Any measures, those of time included, at several grains; by default of online sales in the last campaign."""
     where = {"online_order_flag": F.col("online_order_flag")} if where is None else where
-    sales = open_sales(spark, data_dir)
-
-    def at_grain(grain: Grain) -> DataFrame:
-        return summarize_by_period(sales, measures, by, grain, where, *days).select(F.lit(grain).alias("grain"), "*")
-
-    return reduce(DataFrame.union, for_each(spark, at_grain, grains))
+    return summarize_by_period(open_sales(spark, data_dir), measures, by, grains, where, *days)
 
 
 def revenue_yoy_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
