@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import small_frame
 
-SYLLABLES = {"en": "th in er an ble st wh ing", "de": "sch ung keit ü ß ach tz ein", "fr": "eau é oi que aux è ment ou"}
+SYLLABLES = {
+    "en": "th in er an ble st wh ing",
+    "de": "sch ung keit ü ß ach tz ein",
+    "fr": "eau é oi que aux è ment ou",
+}
 COMMON_WORDS = {"en": "the of and to a in", "de": "der die und von zu den", "fr": "de la le et les des"}
 
 # Names that the operators use for columns of their own.
