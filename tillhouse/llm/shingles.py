@@ -14,13 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import map_slices
 from tillhouse.llm.words import STEP, Words, as_binary, bounds_of, bytes_of, mix, sums_between
 
 DIGEST = ("digest_high", "digest_low")
 SHINGLES_PER_BUCKET = 2_000_000
+PARCELS = "bucket bigint, values binary, holders binary"
 # Stands for the holder of a shingle that several different sets have.
 SEVERAL = 0
 
@@ -75,29 +75,42 @@ def _sole_holders(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np
     return in_order[is_first], sole
 
 
-def _parcels(batch: pa.RecordBatch, size: int, buckets: int) -> dict:
+def _parcels(buckets: np.ndarray, values: np.ndarray, holders: np.ndarray) -> dict:
+    """One row per bucket, with its 32-bit keys or counts and their holders as arrays."""
+    in_order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    present, sizes = np.unique(buckets, return_counts=True)
+    return {
+        "bucket": present.astype(np.int64),
+        "values": as_binary(values[in_order].astype(np.uint32), bounds_of(sizes)),
+        "holders": as_binary(holders[in_order], bounds_of(sizes)),
+    }
+
+
+def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    values, holders = (bytes_of(parcels[name].combine_chunks())[0] for name in ("values", "holders"))
+    return values.view(np.uint32), holders.view(np.int64)
+
+
+def _send_shingles(batch: pa.RecordBatch, size: int, buckets: int) -> dict:
     shingles, bounds = shingle_sets(batch["text"], size)
     holders = np.repeat(_digests(shingles, bounds)[0], np.diff(bounds))
     positions, sole = _sole_holders(shingles, holders)
     holders[positions] = sole
     # In the order of the texts, holders come in runs that the shuffle compresses.
     positions.sort()
-    shingles, holders = shingles[positions], holders[positions]
-    bucket = ((shingles >> 32) % buckets).astype(np.min_scalar_type(buckets))
-    in_order = np.argsort(bucket, kind="stable")
-    present, counts = np.unique(bucket, return_counts=True)
-    return {
-        "bucket": present.astype(np.int64),
-        "keys": as_binary(shingles[in_order].astype(np.uint32), bounds_of(counts)),
-        "holders": as_binary(holders[in_order], bounds_of(counts)),
-    }
+    return _parcels((shingles[positions] >> 32) % buckets, shingles[positions], holders[positions])
 
 
-def _count_unshared(parcels: pa.Table) -> pa.Table:
-    keys, holders = (bytes_of(parcels[name].combine_chunks())[0] for name in ("keys", "holders"))
-    _, sole = _sole_holders(keys.view(np.uint32), holders.view(np.int64))
+def _send_counts(parcels: pa.Table, buckets: int) -> pa.Table:
+    _, sole = _sole_holders(*_unpacked(parcels))
     holders, counts = np.unique(sole[sole != SEVERAL], return_counts=True)
-    return pa.table({DIGEST[0]: holders, "unshared": counts})
+    return pa.table(_parcels(holders % buckets, counts, holders))
+
+
+def _add_counts(parcels: pa.Table) -> pa.Table:
+    counts, holders = _unpacked(parcels)
+    holders, places = np.unique(holders, return_inverse=True)
+    return pa.table({DIGEST[0]: holders, "unshared": np.bincount(places, counts).astype(np.int64)})
 
 
 def unshared_shingles(texts: DataFrame, size: int, all_shingles: int) -> DataFrame:
@@ -105,10 +118,10 @@ def unshared_shingles(texts: DataFrame, size: int, all_shingles: int) -> DataFra
 
     A slice of texts sends each of its distinct shingles once, in one parcel per bucket, so a passage that most
     documents share crowds no bucket. Within a bucket a shingle is known by 32 more bits. The one in two thousand
-    that then looks like another counts as shared, which only ever lowers the result.
+    that then looks like another counts as shared, which only ever lowers the result. The counts travel on in parcels
+    too, since each bucket has one for nearly every set.
     """
     buckets = max(1, math.ceil(all_shingles / SHINGLES_PER_BUCKET))
-    send = partial(_parcels, size=size, buckets=buckets)
-    parcels = map_slices(texts.select("text"), send, "bucket bigint, keys binary, holders binary")
-    counts = parcels.groupBy("bucket").applyInArrow(_count_unshared, f"{DIGEST[0]} bigint, unshared bigint")
-    return counts.groupBy(DIGEST[0]).agg(F.sum("unshared").alias("unshared"))
+    shingles = map_slices(texts.select("text"), partial(_send_shingles, size=size, buckets=buckets), PARCELS)
+    counts = shingles.groupBy("bucket").applyInArrow(lambda parcels: _send_counts(parcels, buckets), PARCELS)
+    return counts.groupBy("bucket").applyInArrow(_add_counts, f"{DIGEST[0]} bigint, unshared bigint")
