@@ -9,15 +9,14 @@ k samples k documents without replacement in proportion to their weights.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import fingerprint, join_documents, stored, texts_of
-from tillhouse.llm.tasks import map_slices, slices, supply_library
+from tillhouse.llm.documents import fingerprint, stored, texts_of, whole_text
+from tillhouse.llm.tasks import slices, supply_library
 from tillhouse.llm.words import STEP, Words, mix, sums_between
 from tillhouse.operators.ordering import running_totals
 
@@ -77,11 +76,24 @@ def fit_log_ratios(texts: DataFrame) -> np.ndarray:
     return log_ratios
 
 
-def _weigh(batch: pa.RecordBatch, log_ratios: np.ndarray) -> dict:
-    words = Words(batch["text"])
-    sums = sums_between(sum(log_ratios[buckets] for buckets in _ngram_buckets(words)), words.bounds)
-    weights = pa.array(sums * EXAMPLE_WORDS / np.maximum(words.counts, EXAMPLE_WORDS), mask=words.counts == 0)
-    return {"doc_id": batch["doc_id"], "fingerprint": batch["fingerprint"], "log_weight": weights}
+def _log_weight(text: Column, log_ratios: np.ndarray) -> Column:
+    def weigh(texts: pa.Array) -> pa.Array:
+        words = Words(texts)
+        sums = sums_between(sum(log_ratios[buckets] for buckets in _ngram_buckets(words)), words.bounds)
+        return pa.array(sums * EXAMPLE_WORDS / np.maximum(words.counts, EXAMPLE_WORDS), mask=words.counts == 0)
+
+    @F.arrow_udf("double")
+    def log_weight(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})], "text")
+        return pa.concat_arrays([weigh(part["text"]) for part in parts])
+
+    return log_weight(text)
+
+
+def _gumbel_noise(text_fingerprint: Column, seed: int) -> Column:
+    """A draw that depends only on the document, so that a retried task or a later pass draws the same."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint"), text_fingerprint), 12)
+    return -F.log(-F.log((bits + 0.5) / 2**52))
 
 
 def best_cut(log_weights: np.ndarray, is_good: np.ndarray) -> float:
@@ -93,7 +105,10 @@ def best_cut(log_weights: np.ndarray, is_good: np.ndarray) -> float:
     return float(values[errors.argmin() :][:2].mean())
 
 
-def _resample(docs: DataFrame, labels: DataFrame, size: int | None, label_limit: int, seed: int) -> DataFrame:
+def _resample(
+    docs: DataFrame, labels: DataFrame, size: int | None, label_limit: int, seed: int
+) -> tuple[DataFrame, Column]:
+    """The ranked documents, and the expression that gives a row of ``docs`` its key."""
     labels = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.min("quality") > 0).alias("is_good"))
     calibrates = ~F.col("is_good") | (F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(CALIBRATION_PARTS)) == 0)
     labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(label_limit).withColumn("in_target", ~calibrates)
@@ -101,20 +116,20 @@ def _resample(docs: DataFrame, labels: DataFrame, size: int | None, label_limit:
 
     texts = texts_of(docs, fingerprint(F.col("text")).alias("fingerprint"))
     log_ratios = fit_log_ratios(texts.join(labels, "doc_id", "left").fillna(False, ["in_target"]))
-    schema = "doc_id bigint, fingerprint bigint, log_weight double"
-    weights = stored(map_slices(texts, partial(_weigh, log_ratios=log_ratios), schema))
+    log_weight = _log_weight(whole_text(), log_ratios)
+    weights = stored(texts.select("doc_id", "fingerprint", log_weight.alias("log_weight")))
     if size is None:
         examples = weights.join(labels, "doc_id").where(~F.col("in_target")).dropna().groupBy("doc_id", "is_good")
         examples = examples.agg(F.min("log_weight").alias("log_weight")).toArrow()
         cut = best_cut(examples["log_weight"].to_numpy(), examples["is_good"].to_numpy())
         size = weights.where(F.col("log_weight") >= cut).count()
 
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "fingerprint"), 12) + 0.5) / 2**52
-    keyed = weights.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
+    keyed = weights.withColumn("key", F.col("log_weight") + _gumbel_noise(F.col("fingerprint"), seed))
     # Rows that repeat a document draw the same key, and count one by one until its fate is known.
     keyed = keyed.groupBy("doc_id", "fingerprint", "log_weight", "key").agg(F.count("*").alias("rows"))
     ranked = running_totals(keyed, [F.desc_nulls_last("key"), "doc_id", "fingerprint"], {"so_far": F.col("rows")})
-    return ranked.withColumn("kept", (F.col("so_far") - F.col("rows") < size) & F.col("key").isNotNull())
+    kept = (F.col("so_far") - F.col("rows") < size) & F.col("key").isNotNull()
+    return ranked.withColumn("kept", kept), log_weight + _gumbel_noise(fingerprint(F.col("text")), seed)
 
 
 def resample(
@@ -129,12 +144,21 @@ def resample(
     Null labels are ignored, and of conflicting ones the worse counts. Without good labels all weights are equal.
     A text without words has no weight and is never kept. Rows that repeat id and text give one row.
     """
-    return _resample(docs, labels, size, label_limit, seed).select("doc_id", "log_weight", "key", "kept")
+    ranked, _ = _resample(docs, labels, size, label_limit, seed)
+    return ranked.select("doc_id", "log_weight", "key", "kept")
 
 
 def without_rejected(
     docs: DataFrame, labels: DataFrame, size: int | None = None, label_limit: int = 100_000, seed: int = 0
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns and repeats, that ``resample`` keeps."""
-    rejected = _resample(docs, labels, size, label_limit, seed).where(~F.col("kept")).select("doc_id", "fingerprint")
-    return join_documents(docs, stored(rejected), "left_anti")
+    """The rows of ``docs``, with all their columns and repeats, that ``resample`` keeps.
+
+    Each row's key is computed again and held against the edge of the sample, so no text is shuffled at any size.
+    """
+    ranked, key = _resample(docs, labels, size, label_limit, seed)
+    inside, outside = (F.when(F.col("kept") == kept, F.col("key")) for kept in (True, False))
+    lowest, next_below = ranked.agg(F.min(inside), F.max(outside)).first()
+    if lowest is None:
+        return docs.limit(0)
+    # The edge lies half-way to the next key, out of the reach of rounding.
+    return docs.where(key >= (lowest - 1 if next_below is None else (lowest + next_below) / 2))
