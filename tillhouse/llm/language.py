@@ -42,15 +42,17 @@ def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 
 
 def _sample(labelled: DataFrame, size: int, seed: int) -> pa.Table:
-    """An excerpt from anywhere in each of up to ``size`` documents, with the languages taking turns."""
+    """An excerpt from anywhere in each of up to ``size`` different texts, with the languages taking turns."""
+    labelled = labelled.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
+    languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(size)
     draw = F.xxhash64(F.lit(seed), "text")
+    # Thinning each language by its count leaves a few thousand texts of even the largest to be ranked in one task.
+    rows = labelled.join(F.broadcast(languages), "lang").where(F.pmod(draw, "count") < 2 * EXCERPTS_PER_LANGUAGE)
     start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))).cast("int") + 1
     excerpt = F.col("text").substr(start, F.lit(EXCERPT_CHARACTERS))
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-    rows = rows.select(F.col("lang").cast("string"), draw.alias("draw"), excerpt.alias("excerpt"))
-    # Spark applies a limit on the rank within each task first, so no language is gathered whole.
+    rows = rows.where(F.col("text").rlike(LETTER)).select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    rows = rows.withColumn("turn", turn).where(F.col("turn") <= min(size, EXCERPTS_PER_LANGUAGE))
+    rows = rows.distinct().withColumn("turn", turn).where(F.col("turn") <= EXCERPTS_PER_LANGUAGE)
     return rows.orderBy("turn", "lang").limit(size).select("lang", "excerpt").toArrow()
 
 
