@@ -78,6 +78,24 @@ def test_one_misdated_order_does_not_blow_up_a_growing_forecast(spark):
     assert forecast_months(monthly, date(2008, 1, 1), 1).first().forecast_revenue == pytest.approx(256, rel=0.02)
 
 
+@pytest.mark.parametrize("stray", [date(1900, 1, 1), date(2003, 1, 1), date(2004, 1, 1), date(2004, 12, 1)])
+@pytest.mark.parametrize("growth", [0.8, 1.0])
+def test_one_stray_old_sale_hardly_moves_the_forecast(spark, stray, growth):
+    months = [date(year, month, 1) for year in (2005, 2006, 2007) for month in range(1, 13)]
+    rows = [("Bikes", month, 100 * growth ** (month.year - 2008), 1) for month in months] + [("Bikes", stray, 1.0, 1)]
+    monthly = small_frame(spark, rows, "category_name string, month_start date, revenue double, line_count int")
+    assert forecast_months(monthly, date(2008, 1, 1), 1).first().forecast_revenue == pytest.approx(100, rel=0.02)
+
+
+def test_a_month_without_a_past_is_usual_in_a_new_shop_and_closed_in_an_old_one(spark):
+    def january(*years: int) -> float:
+        rows = [("Ices", date(year, month, 1), 100, 1) for year in years for month in (6, 7, 8)]
+        monthly = small_frame(spark, rows, "category_name string, month_start date, revenue int, line_count int")
+        return forecast_months(monthly, date(2008, 1, 1), 1).first().forecast_revenue
+
+    assert (january(2007), january(2006, 2007)) == (pytest.approx(100), 0)
+
+
 def test_forecasts_come_with_exact_actuals_and_baselines(spark, awkward_shop):
     months = forecast_category_revenue(spark, awkward_shop)
     expected = f"""

@@ -1,12 +1,14 @@
 """Monthly revenue of each category, forecast from its level, yearly growth and season.
 
 A category with few lines has a noisy past, so its growth and season lean on those of the whole shop: the more
-lines it has, the more its own count. Everything is a sum over monthly totals, so missing months need no rows.
+lines it has, the more its own count. Everything is computed from monthly totals, and missing months need no rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+import statistics
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,14 +24,27 @@ from tillhouse.sources.scratch import materialize
 EVEN_TRUST_LINES = 2_000
 # The lowest and highest yearly growth factor that is believed; a category that has just begun shows far more.
 GROWTH_BOUNDS = (0.5, 2.0)
+# A month in which the whole shop sold less than this share of the usual counts as only part of a trading month.
+QUIETEST_FULL_MONTH = 0.25
 
 
-def _yearly_growth(months: int, bounds: tuple[float, float]) -> Column:
-    """The months that have a year before them, against those years before."""
-    later = F.sum(F.when(F.col("age") <= months - 12, F.col("value")))
-    earlier = F.sum(F.when(F.col("age") > 12, F.col("value")))
-    growth = F.coalesce(ratio(later, earlier), F.lit(1.0))
-    return F.least(F.greatest(growth, F.lit(bounds[0])), F.lit(bounds[1]))
+def _yearly_growth(months: DataFrame, by: Sequence[str], bounds: tuple[float, float]) -> DataFrame:
+    """The median ``growth`` between months with sales that lie a year apart, each pair counting by its fewer lines."""
+    months = months.where(F.col("value") > 0)
+    before = months.select(*by, F.col("age") - 12, "value", "line_count").toDF(*by, "age", "before", "lines_before")
+    pairs = join_null_safe(months, before, [*by, "age"], "inner").groupBy(*by)
+    median = F.percentile(F.col("value") / F.col("before"), 0.5, F.least("line_count", "lines_before"))
+    within_bounds = F.when(median < bounds[0], bounds[0]).when(median > bounds[1], bounds[1]).otherwise(median)
+    return pairs.agg(within_bounds.alias("growth"))
+
+
+def _trading_months(shop: DataFrame, growth: float) -> Column:
+    """By the age of each month with sales, the most that it can stand for, with a usual month at the cut-off as 1."""
+    values = dict(shop.where(F.col("value") > 0).select("age", "value").collect())
+    log_levels = [math.log(value) + math.log(growth) * age / 12 for age, value in values.items()]
+    full_month = QUIETEST_FULL_MONTH * math.exp(statistics.median(log_levels or [0]))
+    ages, sizes = F.lit(list(values)), F.lit([value / full_month for value in values.values()])
+    return F.map_entries(F.map_from_arrays(ages.cast("array<int>"), sizes.cast("array<double>")))
 
 
 def forecast_months(
@@ -44,28 +59,33 @@ def forecast_months(
         "age", F.months_between(F.lit(cut_off), "month_start").cast("int")
     )
     past = past.withColumn("value", F.greatest(F.col("revenue").cast("double"), F.lit(0.0)))
-    months = past.agg(F.max("age")).first()[0] or 1
-    growth = _yearly_growth(months, growth_bounds)
-    shop_growth = past.agg(growth).first()[0]
-
-    lines_per_month = F.sum("line_count") / months
-    trust = lines_per_month / (lines_per_month + EVEN_TRUST_LINES)
-    categories = past.groupBy("category_name").agg(
-        trust.alias("trust"), (trust * growth + (1 - trust) * shop_growth).alias("growth")
-    )
-
-    # A level at the cut-off is all revenue against what a level of 1 would have brought in the same months. Months
-    # thus count by their expected size, and a stray order from long ago is not blown up by compound growth.
+    whole_shop = past.groupBy("age").agg(*(F.sum(name).alias(name) for name in ("value", "line_count")))
+    seen_growth = _yearly_growth(whole_shop, [], growth_bounds).first().growth
+    shop_growth = seen_growth or 1.0
+    trading_months = _trading_months(whole_shop, shop_growth)
+
+    trust = F.avg("line_count") / (F.avg("line_count") + EVEN_TRUST_LINES)
+    categories = past.groupBy("category_name").agg(trust.alias("trust"))
+    categories = join_null_safe(categories, _yearly_growth(past, ["category_name"], growth_bounds), ["category_name"])
+    own_part = F.coalesce(F.col("trust") * (F.col("growth") - shop_growth), F.lit(0.0))
+    categories = categories.withColumn("growth", shop_growth + own_part)
+
+    # A level at the cut-off is all revenue against what a level of 1 would have brought in the trading months. So a
+    # stray order from long ago adds its revenue, but neither empty months nor a whole month's expectation.
     def level_among(counts: Callable[[Column], Column]) -> Column:
-        ages = F.filter(F.sequence(F.lit(1), F.lit(months)), counts)
-        expected = F.aggregate(ages, F.lit(0.0), lambda so_far, age: so_far + F.pow("growth", -age / 12))
+        def add(so_far: Column, month: Column) -> Column:
+            return so_far + F.least(F.pow("growth", -month["key"] / 12), month["value"])
+
+        expected = F.aggregate(F.filter(trading_months, lambda month: counts(month["key"])), F.lit(0.0), add)
         return ratio(F.sum(F.when(counts(F.col("age")), F.col("value")).otherwise(0.0)), expected)
 
     past = join_null_safe(past, categories, ["category_name"])
     past = past.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-    level, in_season = level_among(lambda age: age > 0), level_among(lambda age: (age + F.col("ahead")) % 12 == 0)
+    level = F.coalesce(level_among(lambda age: age > 0), F.lit(0.0))
+    # A shop that has traded for over a year, and never in this month, is closed in it.
+    in_season = level_among(lambda age: (age + F.col("ahead")) % 12 == 0), F.lit(0.0) if seen_growth else level
     fitted = past.groupBy("category_name", "trust", "growth", "ahead").agg(
-        level.alias("level"), F.coalesce(in_season, level).alias("in_season")
+        level.alias("level"), F.coalesce(*in_season).alias("in_season")
     )
     shop = Window.partitionBy("ahead")
     shop_season = F.coalesce(ratio(F.sum("in_season").over(shop), F.sum("level").over(shop)), F.lit(1.0))
