@@ -27,6 +27,7 @@ NOT_FROM_GOLD = {
     "product_category_paths",
     "product_pairs_bought_together",
     "revenue_by_sales_person_as_of",
+    "revenue_price_volume_split",
     "revenue_restatement",
 }
 FROM_GOLD = [name for name, job in JOBS.items() if ".reports." in job.__module__ and name not in NOT_FROM_GOLD]
