@@ -1,8 +1,9 @@
-"""Holding a job's result against its SQL statement."""
+"""Holding a job's result against its SQL statement, and looking at the work that it does."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -54,3 +55,25 @@ def values(rows: DataFrame, column: str, by: str) -> list:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, as ``explain`` prints it."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run the query, and return the most rows that any one of its shuffles wrote."""
+
+    def most(step) -> int:
+        name, children = step.getClass().getSimpleName(), step.children()
+        if name == "AdaptiveSparkPlanExec":
+            return most(step.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return most(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+        return max([own, *(most(children.apply(index)) for index in range(children.size()))])
+
+    rows.collect()
+    return most(rows._jdf.queryExecution().executedPlan())
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Corrupt these files on purpose, so that any scan which opens one fails."""
+    for file in files:
+        file.write_bytes(b"x" * file.stat().st_size)

@@ -92,7 +92,7 @@ def test_a_full_load_brings_deletes_and_a_new_schema(bronze, source):
 
 def test_the_watermark_is_pushed_down_to_the_source(spark, bronze, source, tmp_path, monkeypatch):
     source.read("notes").write.parquet(str(tmp_path / "notes.parquet"))
-    monkeypatch.setattr(StoredTable, "upsert", lambda _table, changes, _keys: changes)
+    monkeypatch.setattr(StoredTable, "upsert", lambda _table, changes, _keys, **_: changes)
     loaded = incremental_load(Exports(spark, str(tmp_path)), bronze, NOTES).loaded
     assert "GreaterThan(modified_date,2008-06-05T00:00)" in plan_of(loaded)
 
@@ -168,6 +168,7 @@ def test_a_manifest_is_read_from_json():
     [
         '[{"source": "a", "load_type": "incremental"}]',
         '[{"source": "a", "load_type": "sometimes"}]',
+        '[{"source": "a", "layout": {"bucket_by": "id"}}]',
         '[{"source": "a"}, {"source": "b", "sink": "a"}]',
     ],
 )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import instant
 from tillhouse.functions.names import column
 from tillhouse.operators.changes import latest_per_key
-from tillhouse.operators.conform import conform
+from tillhouse.operators.conform import conform, evolved
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.parallel import for_each
-from tillhouse.operators.profile import row_counts
 from tillhouse.plans.manifest import STAMP, LoadType, Manifest, TableLoad
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.database import Database
@@ -27,11 +26,14 @@ log = logging.getLogger(__name__)
 
 # The watermark of a table that is missing, empty or without stamps.
 DEFAULT_WATERMARK = datetime(1900, 1, 1)
+# What an incremental load notes with its rows: its number, if it has one, and the watermark it started from.
+LOAD_MARK, WATERMARK_MARK = "load_no", "watermark"
 
 
 class Increment(NamedTuple):
     watermark: datetime
     loaded: DataFrame
+    rows: int
 
 
 class LoadReport(NamedTuple):
@@ -48,8 +50,8 @@ def watermark_or_default(greatest_stamp: Column) -> Column:
 
 
 def full_load(source: Catalog, bronze: Layer, entry: TableLoad, tag: str | None = None) -> DataFrame:
-    """Replace the table's rows and schema. This is the only load by which new columns arrive."""
-    return bronze.table(entry.sink).replace(source.read(entry.source_name), tag)
+    """Replace the table's rows and schema. This is the only load by which columns go or a layout changes."""
+    return bronze.table(entry.sink).replace(source.read(entry.source_name), tag, layout=entry.layout)
 
 
 def high_watermark(table: StoredTable, stamp: str = STAMP) -> datetime:
@@ -62,26 +64,43 @@ def _stamped_after(source: Catalog, entry: TableLoad, watermark: datetime) -> Da
     return source.read(entry.source_name).where(column(entry.stamp) > instant(watermark))
 
 
-def incremental_load(source: Catalog, bronze: Layer, entry: TableLoad) -> Increment:
+def incremental_load(source: Catalog, bronze: Layer, entry: TableLoad, load_no: int | None = None) -> Increment:
     """Upsert the source rows stamped strictly after the greatest stamp in Bronze.
 
-    The watermark comes from the stored rows, so there is no state to fall out of step with them, and a load can
-    be repeated or restarted at will. It reaches the source as a literal, which Parquet and databases filter by.
-    Rows that are late, tied with the watermark or not stamped never arrive this way.
+    That stamp was observed while the stored rows were written and is published with them. So none of them is read,
+    there is no state to fall out of step with them, and a load can be repeated or restarted at will. The watermark
+    reaches the source as a literal, which Parquet and databases filter by. Rows that are late, tied with it or not
+    stamped never arrive this way.
+
+    If the entry may ``evolve``, a column that the source has gained joins the table with the first rows that bring
+    it, and is null in the older ones, which are not rewritten. One that the source has lost stays, and is null in the
+    new rows. Otherwise the first is left out and the second is an error.
     """
     table = bronze.table(entry.sink)
     watermark = high_watermark(table, entry.stamp)
-    log.info("loading rows of %s stamped after %s", entry.source_name, watermark)
     newer = _stamped_after(source, entry, watermark)
     # Tasks read a live source at different moments. What changes meanwhile is left to the next load, since a
     # late task could otherwise raise the watermark above a change that an early one did not see.
     newest = newer.agg(F.max(column(entry.stamp))).first()[0]
     newer = newer.where(column(entry.stamp) <= instant(newest or watermark))
+    newer = latest_per_key(newer, entry.keys, [entry.sequence, entry.stamp] if entry.sequence else [entry.stamp])
     if table.exists():
-        newer = conform(newer, table.schema())
-        if newest is None:
-            return Increment(watermark, newer.limit(0))
-    return Increment(watermark, table.upsert(latest_per_key(newer, entry.keys, [entry.stamp]), entry.keys))
+        newer = (evolved if entry.evolve else conform)(newer, table.schema())
+    if table.exists() and newest is None:
+        increment = Increment(watermark, newer.limit(0), 0)
+    else:
+        marks = {LOAD_MARK: load_no, WATERMARK_MARK: watermark.isoformat()}
+        loaded = table.upsert(newer, entry.keys, evolve=entry.evolve, layout=entry.layout, marks=marks)
+        increment = Increment(watermark, loaded, next(table.history()).metrics.rows)
+    log.info("loaded %d rows of %s stamped after %s", increment.rows, entry.source_name, watermark)
+    return increment
+
+
+def load_in_turn(loads: Iterable[tuple[int, Catalog]], bronze: Layer, entry: TableLoad) -> DataFrame:
+    """Take one table through a series of numbered loads by watermark, storing each before the next, and return it."""
+    for load_no, source in loads:
+        incremental_load(source, bronze, entry, load_no)
+    return bronze.read(entry.sink)
 
 
 def initial_load(source: Catalog, bronze: Layer, manifest: Manifest) -> list[DataFrame]:
@@ -98,16 +117,15 @@ def load_tables(source: Catalog, bronze: Layer, manifest: Manifest) -> list[Load
     """Load every table of the manifest in its own way, and count what that did to the stored table."""
 
     def load(entry: TableLoad) -> LoadReport:
-        if not entry.is_incremental:
-            rows = full_load(source, bronze, entry).count()
-            return LoadReport(entry.source_name, LoadType.FULL.value, None, rows, 0, rows)
         table = bronze.table(entry.sink)
-        before = {"before": table.read()} if table.exists() else {}
-        watermark, loaded = incremental_load(source, bronze, entry)
-        rows = dict(row_counts({**before, "loaded": loaded, "after": table.read()}).collect())
-        inserted = rows["after"] - rows.get("before", 0)
-        updated = rows["loaded"] - inserted
-        return LoadReport(entry.source_name, LoadType.INCREMENTAL.value, watermark, inserted, updated, rows["after"])
+        if not entry.is_incremental:
+            full_load(source, bronze, entry)
+            return LoadReport(entry.source_name, LoadType.FULL.value, None, table.count(), 0, table.count())
+        before = table.count() if table.exists() else 0
+        watermark, _, loaded = incremental_load(source, bronze, entry)
+        inserted = table.count() - before
+        counts = inserted, loaded - inserted, before + inserted
+        return LoadReport(entry.source_name, LoadType.INCREMENTAL.value, watermark, *counts)
 
     return for_each(bronze.spark, load, manifest)
 

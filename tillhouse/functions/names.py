@@ -1,9 +1,18 @@
-"""Column names."""
+"""Column names, and their spelling in SQL."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, also when it holds a dot, as ``Sales.OrderDate`` does."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def text_literal(text: str) -> str:
+    """``text`` in Spark's SQL, for the statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -76,7 +76,11 @@ def _calendar(one_array_of_days: DataFrame) -> DataFrame:
 
 
 def fact_table(
-    lines: DataFrame, dimensions: Mapping[str, DataFrame], at: datetime, address_match: AddressMatch = "pair"
+    lines: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    at: datetime,
+    address_match: AddressMatch = "pair",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The lines with the keys of the given dimension tables in place of their attributes. No key is null.
 
@@ -85,7 +89,8 @@ def fact_table(
     shares an address and inflates revenue; it is there to reproduce figures that were made that way.
 
     Customer and addresses belong to the order. Unless both dimensions can be broadcast, their keys are found once
-    per order, so that the lines are shuffled once and not once per dimension. The last column is the order's month.
+    per order, so that the lines are shuffled once and not once per dimension. The last columns are any that are
+    ``carried`` over from the lines, and the order's month.
     """
     roles = {
         "pair": {"ship": ADDRESSES.natural_key},
@@ -115,4 +120,4 @@ def fact_table(
     if address_match == "pair":
         fact = fact.withColumn("bill_address_key", F.col("ship_address_key"))
     fact = fact.withColumn("gold_processed_date", instant(at))
-    return fact.select(*FACT_COLUMNS, month_of(F.col("order_date")).alias(FACT_MONTH))
+    return fact.select(*FACT_COLUMNS, *carried, month_of(F.col("order_date")).alias(FACT_MONTH))

@@ -45,6 +45,11 @@ class Link:
         return tables.read(self.table).select(F.col(self.target).alias(self.key), *columns)
 
 
+def reachable(links: Iterable[Link]) -> list[Link]:
+    """These links and all that go on from them."""
+    return [each for link in links for each in (link, *reachable(link.onward))]
+
+
 def leading_to(wanted: Collection[str], links: Iterable[Link]) -> list[Link]:
     return [link for link in links if not link.offers.isdisjoint(wanted)]
 

@@ -6,11 +6,13 @@ Each link also offers the linked row's own id as ``known_..._id``, which is null
 
 from __future__ import annotations
 
-from tillhouse.model.links import Link, same_names
+from tillhouse.model.links import Link, reachable, same_names
 from tillhouse.model.rules import PRIMARY, Rules
 from tillhouse.model.sales import ORDER_ID, SalesModel
 from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.lake import Layer
 
+LINE_TABLE = "order_detail"
 PLACE_COLUMNS = ("city", "state_province", "country_region")
 
 
@@ -70,13 +72,16 @@ PRODUCT = Link(
     onward=(CATEGORY, MODEL),
 )
 
+SOURCE_TABLES = (LINE_TABLE, *dict.fromkeys(link.table for link in reachable((HEADER, PRODUCT))))
+
 
 def operational_sales(tables: Catalog, rules: Rules = PRIMARY) -> SalesModel:
     return SalesModel(
         tables=tables,
-        line_table="order_detail",
+        line_table=LINE_TABLE,
         line_links=(PRODUCT,),
         order_links=(HEADER,),
         entity_links={"product_id": PRODUCT, "customer_id": CUSTOMER},
         rules=rules,
+        bucketed_by_order=isinstance(tables, Layer) and tables.table(LINE_TABLE).layout().bucket_by == ORDER_ID,
     )

@@ -36,7 +36,8 @@ class SalesModel:
     ``order_columns`` are the columns of the line table that all lines of an order share, and ``order_links``
     start at them. ``entity_links`` lead from a ``product_id`` or ``customer_id`` to that entity's attributes.
     ``lines_for`` may give the line table less some rows that the filters are sure to drop, and ``buyer_table``
-    may name a table that lists the customers of all lines.
+    may name a table that lists the customers of all lines. Lines that are ``bucketed_by_order`` meet their orders
+    first, before another join can move them.
     """
 
     tables: Catalog
@@ -48,10 +49,11 @@ class SalesModel:
     rules: Rules = field(default_factory=dict)
     lines_for: Callable[[Filters], DataFrame] | None = None
     buyer_table: str | None = None
+    bucketed_by_order: bool = False
 
     def lines(self, *attributes: str) -> DataFrame:
         """One row per order line."""
-        links = self.line_links + self.order_links
+        links = self.order_links + self.line_links if self.bucketed_by_order else self.line_links + self.order_links
         rows = self._attach(self.tables.read(self.line_table), links, attributes, [LINE_ID])
         return rows.select(*attributes)
 

@@ -15,12 +15,17 @@ from tillhouse.model.links import Link, same_names
 from tillhouse.model.operational import PLACE_COLUMNS
 from tillhouse.model.rules import DATE_ROLES, MONTH_STARTS
 from tillhouse.model.sales import ORDER_ID, Filters, SalesModel
+from tillhouse.operators.bloom import maybe_among
+from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.sources.lake import Layer
+from tillhouse.sources.scratch import small_frame
 
 FACT_TABLE = "fact_sales"
 CALENDAR_TABLE = "dim_date"
 # The fact table lies in one folder per month of its order dates, under this name.
 FACT_MONTH = "month_of_order"
+# The fact table's mark that holds the positions of the other tables of its star.
+STAR_MARK = "star"
 
 
 @dataclass(frozen=True)
@@ -98,17 +103,34 @@ ORDER_LINKS = (
 
 
 class Star:
-    """The current fact table with the dimensions of the same run, even while another run is under way."""
+    """The current fact table with the other tables as they were when it was written, whatever has happened since."""
 
     def __init__(self, gold: Layer):
+        fact = gold.table(FACT_TABLE)
+        position = fact.position()
+        self.positions: dict[str, str] = {**fact.marks(position).get(STAR_MARK, {}), FACT_TABLE: position}
         self._gold = gold
-        self._run_id = gold.table(FACT_TABLE).tag()
         self._opened: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         return self._stored(name).drop(FACT_MONTH)
 
     def lines_for(self, where: Filters) -> DataFrame:
+        """The fact table less most of the rows that the filters are sure to drop, before anything is shuffled.
+
+        The filters on a dimension become a Bloom filter of its keys that pass. That is left out where it cannot
+        help: for a broadcast table that is joined before any shuffle, and where a row without a match would pass.
+        """
+        fact = self._in_months_for(where)
+        for link in (*LINE_LINKS, *ORDER_LINKS):
+            if filtered := [name for name in where if name in link.columns]:
+                members, passes = link.select(self, filtered), reduce(and_, (where[name] for name in filtered))
+                no_match = small_frame(fact.sparkSession, [[None] * len(members.columns)], members.schema)
+                if not (link in LINE_LINKS and fits_broadcast(members)) and no_match.where(passes).isEmpty():
+                    fact = maybe_among(fact, link.key, members.where(passes))
+        return fact
+
+    def _in_months_for(self, where: Filters) -> DataFrame:
         """The fact table without the monthly folders in which no day passes the filters on the order date.
 
         The filters are tried on the calendar, so any condition on any of its attributes prunes. A month that the
@@ -129,7 +151,7 @@ class Star:
 
     def _stored(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._gold.table(name).read(self._run_id)
+            self._opened[name] = self._gold.table(name).read(self.positions.get(name))
         return self._opened[name]
 
     def create_views(self) -> None:

@@ -37,6 +37,14 @@ def with_ids(rows: DataFrame, others: DataFrame, id_column: str, spread_by: Sequ
     return lookup(recent, others.select(id_column).distinct(), id_column, spread_by=spread_by, how="left_semi")
 
 
+def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``, null equalling null. Parquet skips what lies outside their range."""
+    others, key = others.select(*map(column, keys)), column(keys[0])
+    lowest, highest = (others.agg(extreme(key)).scalar() for extreme in (F.min, F.max))
+    within_reach = rows.where(((key >= lowest) & (key <= highest)) | key.isNull())
+    return join_null_safe(within_reach, others.distinct(), keys, "left_semi")
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``, null equalling null.
 

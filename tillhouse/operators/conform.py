@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -45,3 +47,18 @@ def conform(rows: DataFrame, sink: StructType) -> DataFrame:
     if rows.schema.simpleString() == sink.simpleString() and all(field.metadata != WHOLE_SECONDS for field in sink):
         return rows
     return rows.select([_converted(rows.schema[field.name].dataType, field).alias(field.name) for field in sink])
+
+
+def evolved(rows: DataFrame, sink: StructType, required: Collection[str] = ()) -> DataFrame:
+    """``rows`` in the sink's columns and types, followed by the columns that only they have, in their own types.
+
+    Columns match by name, whatever its case, as everywhere in Spark. One that ``rows`` lack is null, unless it is
+    ``required``: that is an error.
+    """
+    spelling = {name.lower(): name for name in sink.names}
+    rows = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
+    if missing := [name for name in required if name not in rows.columns]:
+        raise ValueError(f"the rows lack the columns {missing}")
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in sink if field.name not in rows.columns)
+    added = [field for field in rows.schema if field.name not in sink.names]
+    return conform(rows.select("*", *nulls), StructType([*sink, *added]))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
+from tillhouse.sources.layout import Layout
+
 STAMP = "modified_date"
 
 
@@ -17,9 +19,11 @@ class LoadType(str, Enum):
 
 @dataclass(frozen=True)
 class TableLoad:
-    """One source table, in ``schema`` if the source has several, and its Bronze ``sink``.
+    """One source table, in ``schema`` if the source has several, and its Bronze ``sink`` with its ``layout``.
 
-    ``keys`` and ``stamp``, the column that tells when a row last changed, matter only to an incremental load.
+    The rest matters only to an incremental load. ``stamp`` is the column that tells when a row last changed. Of the
+    rows of one load that have the same ``keys`` the newest wins, or the last by ``sequence`` if the source numbers
+    its changes in such a column. With ``evolve``, the sink gains the columns that the source gains.
     """
 
     source: str
@@ -28,6 +32,9 @@ class TableLoad:
     load_type: LoadType = LoadType.FULL
     schema: str | None = None
     stamp: str = STAMP
+    sequence: str | None = None
+    evolve: bool = False
+    layout: Layout = Layout()
 
     def __post_init__(self) -> None:
         if self.is_incremental and not self.keys:
@@ -67,6 +74,15 @@ SHOP_MANIFEST: Manifest = (
 )
 
 
+def bucketed_by_order(manifest: Manifest, buckets: int) -> Manifest:
+    """The manifest with headers and lines in the same buckets of the order id, so that they join without a shuffle."""
+
+    def bucketed(entry: TableLoad) -> TableLoad:
+        return replace(entry, layout=Layout(range_by=entry.keys, bucket_by=ORDER_HEADERS.keys[0], buckets=buckets))
+
+    return [bucketed(entry) if entry.sink in (ORDER_HEADERS.sink, ORDER_LINES.sink) else entry for entry in manifest]
+
+
 def manifest_from_json(text: str) -> Manifest:
     """Read a JSON list of objects with ``source`` and, where they differ from the defaults, the other fields."""
     manifest = [
@@ -77,6 +93,9 @@ def manifest_from_json(text: str) -> Manifest:
             load_type=LoadType(entry.get("load_type", "full")),
             schema=entry.get("schema"),
             stamp=entry.get("stamp", STAMP),
+            sequence=entry.get("sequence"),
+            evolve=entry.get("evolve", False),
+            layout=Layout.from_json(entry.get("layout", {})),
         )
         for entry in json.loads(text)
     ]

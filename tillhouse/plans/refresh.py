@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.bronze.loads import catch_up, load_missing
 from tillhouse.functions.dates import now
-from tillhouse.gold.build import build_gold, table_totals
+from tillhouse.gold.build import build_gold_from_silver, table_totals
 from tillhouse.model.measures import aggregates, measure_inputs
 from tillhouse.model.sales import SalesModel
 from tillhouse.model.star import ADDRESSES, CUSTOMERS, FACT_TABLE, PRODUCTS, Star, star_sales
 from tillhouse.plans.manifest import SHOP_MANIFEST, Manifest
-from tillhouse.silver.wide_table import WIDE_TABLE, build_silver, with_plain_names
+from tillhouse.silver.wide_table import WIDE_TABLE, build_silver
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake, new_run_id
@@ -37,14 +37,14 @@ def refresh(
 
     Incremental tables are read from ``extracts`` in order, or else from ``source`` itself. After a stop at any
     point, call it again: it keeps no state but the stored tables, and what was loaded is behind the watermarks.
-    Given the stopped run's ``run_id``, it also skips every table that carries that tag.
+    Given the stopped run's ``run_id``, it also skips every table that the run had finished.
     """
     run_id = run_id or new_run_id()
     log.info("refreshing as run %s", run_id)
     if lake.silver.table(WIDE_TABLE).tag() != run_id:
         catch_up(source, [source] if extracts is None else extracts, lake.bronze, manifest, run_id)
         build_silver(lake.bronze, lake.silver, at, run_id=run_id)
-    return build_gold(with_plain_names(lake.silver.read(WIDE_TABLE)), lake.gold, at, run_id=run_id)
+    return build_gold_from_silver(lake.silver, lake.gold, at)
 
 
 def refresh_from_exports(

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
-from tillhouse.model.operational import operational_sales
+from tillhouse.model.operational import SOURCE_TABLES, operational_sales
 from tillhouse.model.rules import PRIMARY, Rule, Rules
 from tillhouse.operators.profile import row_counts
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.lake import Layer
+from tillhouse.sources.lake import Check, Layer
+from tillhouse.sources.metrics import Metrics
 from tillhouse.sources.scratch import small_frame
 
 log = logging.getLogger(__name__)
@@ -22,6 +23,8 @@ log = logging.getLogger(__name__)
 WIDE_TABLE = "silver_obt"
 CHECKS_TABLE = "silver_checks"
 PROCESSED = "silver_processed_date"
+# The marks that hold the positions of the Bronze tables that the rows reflect, and the number of the refresh.
+BRONZE_MARK, REFRESH_MARK = "bronze", "refresh_no"
 
 # The wide table's columns in order, each with the name under which its readers find it in storage.
 STORED_NAMES = {
@@ -107,10 +110,29 @@ def key_null_counts(lines: DataFrame) -> DataFrame:
     return lines.agg(F.count("*").alias("line_count"), *nulls)
 
 
-def check_wide_table(tables: Catalog, lines: DataFrame) -> dict[str, int]:
-    """Row counts of the main inputs and of the result, and the result's nulls in its key columns."""
-    inputs = row_counts({f"{name}_rows": tables.read(name) for name in COUNTED_INPUTS})
-    return dict(key_null_counts(lines).unpivot([], None, "check_name", "value").union(inputs).collect())
+def _input_rows(tables: Catalog) -> dict[str, int]:
+    if isinstance(tables, Layer):
+        return {f"{name}_rows": tables.table(name).count() for name in COUNTED_INPUTS}
+    return dict(row_counts({f"{name}_rows": tables.read(name) for name in COUNTED_INPUTS}).collect())
+
+
+def _result_checks(written: Metrics) -> dict[str, int]:
+    nulls = {label: written.nulls[STORED_NAMES[name]] for label, name in KEY_COLUMNS.items()}
+    return {"line_count": written.rows, **nulls}
+
+
+def expect_lines(count: int) -> Check:
+    """The check that logs a write's nulls in the key columns, and holds it back if lines were lost or multiplied.
+
+    That happens when a key repeats in Bronze, and would make every figure built on the table wrong.
+    """
+
+    def check(written: Metrics) -> None:
+        log.info("checks of %s: %s", WIDE_TABLE, _result_checks(written))
+        if written.rows != count:
+            raise ValueError(f"{count} order lines became {written.rows} rows in Silver")
+
+    return check
 
 
 def build_silver(
@@ -118,17 +140,19 @@ def build_silver(
 ) -> DataFrame:
     """Replace the wide table, log and store its checks, and return its rows under plain names.
 
-    The joins run once: the checks read the written rows. They hold the new table back only if lines were lost or
-    multiplied, as by a key that repeats in Bronze, because then every figure built on it would be wrong.
+    The checks are the row counts of the main inputs and of the result, and the result's nulls in its key columns.
+    The result is counted while it is written, so the joins run once and nothing is read back.
     """
 
-    def check(written: DataFrame) -> None:
-        checks = check_wide_table(tables, with_plain_names(written))
-        log.info("checks of %s: %s", WIDE_TABLE, checks)
-        report = small_frame(silver.spark, list(checks.items()), "check_name string, value bigint")
+    def check(written: Metrics) -> None:
+        inputs = _input_rows(tables)
+        log.info("inputs of %s: %s", WIDE_TABLE, inputs)
+        checks = list((_result_checks(written) | inputs).items())
+        report = small_frame(silver.spark, checks, "check_name string, value bigint")
         silver.table(CHECKS_TABLE).replace(report.coalesce(1))
-        if checks["line_count"] != checks["order_detail_rows"]:
-            raise ValueError(f"{checks['order_detail_rows']} order lines became {checks['line_count']} rows in Silver")
+        expect_lines(inputs["order_detail_rows"])(written)
 
+    can_be_followed = isinstance(tables, Layer) and rules is PRIMARY
+    marks = {BRONZE_MARK: tables.positions(SOURCE_TABLES)} if can_be_followed else {}
     lines = with_stored_names(wide_lines(tables, at, rules))
-    return with_plain_names(silver.table(WIDE_TABLE).replace(lines, run_id, check))
+    return with_plain_names(silver.table(WIDE_TABLE).replace(lines, run_id, check, marks=marks))

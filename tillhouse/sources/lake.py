@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import Any
 
@@ -12,18 +13,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.names import column
-from tillhouse.operators.changes import latest_per_key, without_keys
+from tillhouse.operators.changes import latest_per_key, with_keys, without_keys
+from tillhouse.operators.conform import evolved
 from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.compaction import plan_compaction
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.files import Location
+from tillhouse.sources.layout import Layout
+from tillhouse.sources.metrics import REMOVED, Metrics, integer_form
 from tillhouse.sources.scratch import new_folder, small_frame
 from tillhouse.sources.versions import Version, Versions
 
-# Upserts are folded into a new snapshot once they reach this share of its bytes, or this number.
+# Upserts are folded into the snapshot once they reach this share of its bytes, or this number.
 COMPACT_AT_SHARE = 0.5
-COMPACT_AT_COUNT = 32
-# The column that marks the keys which an upsert removes.
-REMOVED = "_removed"
+COMPACT_AT_COUNT = 16
+# The column that tells the rows of several writes apart, counting from 0.
+WRITE = "_write"
+
+Marks = Mapping[str, Any]
+Check = Callable[[Metrics], None]
 
 
 def new_run_id() -> str:
@@ -32,26 +40,68 @@ def new_run_id() -> str:
 
 
 def _numbered(versions: Sequence[Version]) -> DataFrame:
-    numbered = (version.rows.withColumn("_folder", F.lit(number)) for number, version in enumerate(versions))
+    numbered = (version.rows.withColumn(WRITE, F.lit(number)) for number, version in enumerate(versions))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
 
 
+def net_changes(upserts: Sequence[Version]) -> DataFrame:
+    """Each key's last row in these upserts, with the number of its ``WRITE`` and whether the key was ``REMOVED``."""
+    keys, changes = upserts[0].note["keys"], _numbered(upserts)
+    changes = latest_per_key(changes, keys, [WRITE]) if keys and len(upserts) > 1 else changes
+    return changes.withColumn(REMOVED, F.col(REMOVED).isNotNull() if REMOVED in changes.columns else F.lit(False))
+
+
+def _schema(versions: Sequence[Version]) -> StructType:
+    return StructType([field for field in versions[-1].schema if field.name != REMOVED])
+
+
+def _applied(rows: DataFrame, upserts: Sequence[Version]) -> DataFrame:
+    """``rows`` after the upserts, with nulls in the columns that these have added."""
+    if added := _schema(upserts).fields[len(rows.columns) :] if upserts else []:
+        rows = rows.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in added))
+    if not (upserts := [version for version in upserts if not version.metrics.is_empty]):
+        return rows
+    if keys := upserts[0].note["keys"]:
+        rows = without_keys(rows, _numbered(upserts), keys)
+    return rows.unionByName(net_changes(upserts).where(~F.col(REMOVED)).drop(WRITE, REMOVED), allowMissingColumns=True)
+
+
+def _ceiling(versions: Sequence[Version], name: str) -> tuple[int | None, bool]:
+    """The greatest value that was noted for a column, and whether no later upsert can have replaced its row."""
+    value, still_held = versions[0].note.get("ceilings", {}).get(name, (None, True))
+    for version in versions:
+        own = version.metrics.greatest.get(name)
+        if own is not None and (value is None or own >= value):
+            value, still_held = own, True
+        elif value is not None and version.note["keys"] and not version.metrics.is_empty:
+            still_held = False
+    return value, still_held
+
+
 class StoredTable:
     """A snapshot and the changes since. A change writes only its own rows, and reading applies them.
 
-    Each write can carry a ``progress`` number, such as that of the extract it loads. Being published with the rows,
-    it never falls out of step with them.
+    Each write gives the table a new ``position``, at which it stays readable until its folders are retired. A write
+    can carry a ``progress`` number, such as that of the extract it loads, and other ``marks``, such as the positions
+    of the tables it was made from. Being published with the rows, they never fall out of step with them.
     """
 
     def __init__(self, location: Location):
         self.location = location
         self.versions = Versions(location)
 
-    def exists(self) -> bool:
-        return bool(self._current())
+    def exists(self, position: str | None = None) -> bool:
+        return bool(self._current(position))
 
     def schema(self) -> StructType:
-        return self._require()[0].schema
+        return _schema(self._require())
+
+    def layout(self) -> Layout:
+        return self._require()[0].layout
+
+    def position(self) -> str | None:
+        """The position of the last write; None without a table."""
+        return next((version.position for version in self.versions.newest_first()), None)
 
     def tag(self) -> str | None:
         """The tag that the current snapshot was written with; None without one, or without a table."""
@@ -63,71 +113,102 @@ class StoredTable:
         given = (version.note.get("progress") for version in reversed(self._current()))
         return next((number for number in given if number is not None), None)
 
-    def read(self, tag: str | None = None) -> DataFrame:
-        """The current rows, or those of the snapshot written with ``tag``."""
-        snapshot, *upserts = self._require(tag)
-        if not upserts:
-            return snapshot.rows
-        keys, changes = upserts[0].note["keys"], _numbered(upserts)
-        if not keys:
-            return snapshot.rows.unionByName(changes.drop("_folder"))
-        newest = latest_per_key(changes, keys, ["_folder"]) if len(upserts) > 1 else changes
-        if REMOVED in changes.columns:
-            newest = newest.where(F.col(REMOVED).isNull())
-        return without_keys(snapshot.rows, changes, keys).unionByName(newest.drop("_folder", REMOVED))
+    def marks(self, position: str | None = None) -> dict[str, Any]:
+        """The last value of each mark given since the table was replaced; none without a table."""
+        given = (version.note.get("marks", {}) for version in self._current(position))
+        return {name: value for marks in given for name, value in marks.items()}
+
+    def history(self) -> Iterator[Version]:
+        """The replacements and upserts whose folders are still there, newest first."""
+        return (version for version in self.versions.newest_first() if "kept" not in version.note)
+
+    def read(self, position: str | None = None) -> DataFrame:
+        """The current rows, or those at an earlier ``position``."""
+        snapshot, *upserts = self._require(position)
+        return _applied(snapshot.rows, upserts)
+
+    def count(self) -> int:
+        """The number of current rows. Nothing is read but, where upserts are pending, the keys in their range."""
+        snapshot, *upserts = self._require()
+        stored = snapshot.metrics.rows + snapshot.note.get("kept_rows", 0)
+        if not (upserts and (keys := upserts[0].note["keys"])):
+            return stored + sum(version.metrics.rows for version in upserts)
+        gone = with_keys(snapshot.scan(), _numbered(upserts), keys).select(F.lit(-1).alias("gain"))
+        come = net_changes(upserts).where(~F.col(REMOVED)).select(F.lit(1))
+        return stored + (gone.union(come).agg(F.sum("gain")).first()[0] or 0)
 
     def greatest(self, name: str) -> Any:
         """The greatest value of a column among the current rows; None if there is none, or no table.
 
-        Nothing can have replaced the rows written last. If they hold the greatest value in any folder, as they
-        do for a stamp or a key that only grows, a scan of the one column settles it without applying any upsert.
+        For a stamp or a key that only grows, the notes of the writes settle it and no row is read. The column is
+        scanned only if the row that held the greatest value may since have been replaced or removed.
         """
         if not (versions := self._current()):
             return None
-        per_folder = dict(_numbered(versions).groupBy("_folder").agg(F.max(column(name))).collect())
-        stored = max((value for value in per_folder.values() if value is not None), default=None)
-        any_removed = any(REMOVED in version.schema.names for version in versions)
-        if stored is None or (per_folder[max(per_folder)] == stored and not any_removed):
-            return stored
+        schema = _schema(versions)
+        if name in schema.names and integer_form(schema[name].dataType):
+            value, still_held = _ceiling(versions, name)
+            if still_held:
+                return schema[name].dataType.fromInternal(value)
         return self.read().agg(F.max(column(name))).first()[0]
 
+    def next_number(self, name: str) -> int:
+        """The number after all that an integer column has held since the table was replaced, removed rows included."""
+        return (_ceiling(self._require(), name)[0] or 0) + 1
+
     def replace(
         self,
         rows: DataFrame,
         tag: str | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Check | None = None,
         *,
-        partition_by: Sequence[str] = (),
+        layout: Layout = Layout(),
         progress: int | None = None,
+        marks: Marks | None = None,
     ) -> DataFrame:
-        """Replace rows and schema, and return the stored rows.
+        """Replace rows, schema and layout, and return the stored rows.
 
-        ``check`` sees the rows once they are written. If it raises, the table stays as it was. ``partition_by``
-        names the last columns, by whose values this and all later writes are laid out in folders.
+        ``check`` sees the metrics of the rows once they are written. If it raises, the table stays as it was.
         """
-        return self._store(rows, partition_by, check, keys=None, tag=tag, progress=progress).rows
+        return self._store(rows, layout, check, marks, keys=None, tag=tag, progress=progress).rows
 
     def upsert(
-        self, changes: DataFrame, keys: Sequence[str], *, removed: DataFrame | None = None, progress: int | None = None
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        *,
+        removed: DataFrame | None = None,
+        evolve: bool = False,
+        check: Check | None = None,
+        layout: Layout = Layout(),
+        progress: int | None = None,
+        marks: Marks | None = None,
     ) -> DataFrame:
         """Replace the rows with the keys of ``changes``, add the others, and return the changes as stored.
 
-        ``changes`` holds each key once, in the table's columns and types. The rows with the other keys that are
-        ``removed`` go in the same step. A missing table counts as empty.
+        ``changes`` holds each key once, in the table's columns and types. With ``evolve`` it may lack some, which
+        are then null, and have new ones, which join the table and are null in its other rows. The rows with the
+        other keys that are ``removed`` go in the same step. A missing table counts as empty, and gets ``layout``.
         """
         if not (versions := self._current()):
-            return self.replace(changes, progress=progress)
-        snapshot, *upserts = versions
-        if changes.schema.simpleString() != snapshot.schema.simpleString():
-            raise ValueError(f"{self.location.path} stores {snapshot.schema.simpleString()}; conform the changes first")
+            return self.replace(changes, check=check, layout=layout, progress=progress, marks=marks)
+        (snapshot, *upserts), schema = versions, _schema(versions)
+        if evolve:
+            changes = evolved(changes, schema, required=keys)
+        elif changes.schema.simpleString() != schema.simpleString():
+            raise ValueError(f"{self.location.path} stores {schema.simpleString()}; conform the changes first")
         if upserts and upserts[0].note["keys"] != list(keys):
             raise ValueError(f"{self.location.path} has upserts by {upserts[0].note['keys']}; compact it first")
         if removed is not None:
             gone = removed.select(*map(column, keys), F.lit(True).alias(REMOVED))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        upserts.append(self._store(changes, self.partition_by(), keys=list(keys), tag=None, progress=progress))
+            changes = changes.withColumn(REMOVED, F.lit(None)).unionByName(gone, allowMissingColumns=True)
+        facts = {"keys": list(keys), "tag": None, "progress": progress, "follows": versions[-1].position}
+        upserts.append(self._store(changes, Layout(snapshot.layout.partition_by), check, marks, **facts))
+
         pending_bytes = sum(version.note["bytes"] for version in upserts) if keys else 0
-        if len(upserts) >= COMPACT_AT_COUNT or pending_bytes >= COMPACT_AT_SHARE * max(snapshot.note["bytes"], 1):
+        is_due = len(upserts) >= COMPACT_AT_COUNT or pending_bytes >= COMPACT_AT_SHARE * max(snapshot.note["bytes"], 1)
+        # Applying changes on reading would take the rows out of their buckets, so those are folded in at once.
+        if is_due or snapshot.layout.bucket_by:
             self.compact()
         stored = upserts[-1].rows
         return stored if removed is None else stored.where(F.col(REMOVED).isNull()).drop(REMOVED)
@@ -140,53 +221,75 @@ class StoredTable:
         """Delete the rows with the ``keys`` that ``ids`` holds, each once. Only those keys are written."""
         self.upsert(small_frame(self.location.spark, [], self.schema()), keys, removed=ids)
 
-    def partition_by(self) -> list[str]:
-        return self._require()[0].note.get("partition_by", [])
-
-    def compact(self) -> None:
-        """Fold the upserts into a new snapshot, so that reading needs no join."""
-        self.replace(self.read(), self.tag(), partition_by=self.partition_by(), progress=self.progress())
-
-    def as_one_folder(self, tag: str | None = None) -> Version:
-        """The folder that holds exactly the current rows, for other tools to read. Upserts are folded in first."""
-        if len(self._require(tag)) > 1 and tag in (None, self.tag()):
-            self.compact()
-        return self._require(tag)[0]
+    def compact(self) -> Version:
+        """Fold the upserts into a new snapshot, so that reading needs no join, and return it.
 
-    def superseded(self, tag: str | None = None) -> list[str]:
-        """The folders before the current snapshot, or before that with ``tag``, which new readers never open."""
-        if not (versions := self._current(tag)):
+        Only the files that are small or hold a changed key are rewritten, as ranges of the key. The new snapshot
+        keeps the others where they are. Neither the rows nor the position change, and a stop loses only the work.
+        """
+        snapshot, *upserts = versions = self._require()
+        if not upserts:
+            return snapshot
+        keys, layout = upserts[0].note["keys"], snapshot.layout
+        plan = plan_compaction(snapshot, _numbered(upserts), keys, sum(version.note["bytes"] for version in upserts))
+        rewritten = snapshot.scan(plan.rewritten)
+        in_ranges = dataclasses.replace(layout, range_by=layout.range_by or tuple(keys))
+        draft = self.versions.write(in_ranges.arranged(_applied(rewritten, upserts), plan.new_files), layout)
+        return self.versions.publish(
+            draft,
+            keys=None,
+            tag=snapshot.note["tag"],
+            position=upserts[-1].position,
+            progress=self.progress(),
+            marks=self.marks(),
+            bytes=draft.folder.size() + sum(plan.kept.values()),
+            kept=plan.kept,
+            kept_rows=snapshot.metrics.rows + snapshot.note.get("kept_rows", 0) - rewritten.count(),
+            ceilings={name: _ceiling(versions, name) for name in draft.schema.names},
+        )
+
+    def snapshot(self, position: str | None = None) -> Version:
+        """The files that hold exactly the rows at ``position``, for other tools to read; upserts are folded in."""
+        snapshot, *upserts = self._require(position)
+        if upserts and upserts[-1].position != self.position():
+            raise RuntimeError(f"{self.location.path} has moved on from {position}; finish the refresh that moved it")
+        return self.compact() if upserts else snapshot
+
+    def superseded(self, in_use: Iterable[str] = ()) -> list[str]:
+        """The folders and files that are needed neither now, nor at or since any of the positions ``in_use``."""
+        snapshots = [versions[0] for position in (None, *in_use) if (versions := self._current(position))]
+        if not snapshots:
             return []
-        return [f"{self.location.path}/{name}" for name in self.versions.names() if name < versions[0].name]
+        oldest = min(snapshots, key=lambda version: version.name)
+        lenders = {file.partition("/")[0] for file in oldest.kept}
+        unused = [name for name in self.versions.names() if name < oldest.name and name not in lenders]
+        for version in self.versions.newest_first():
+            if version.name in lenders:
+                unused += version.own_files().keys() - oldest.kept.keys()
+        return sorted(map(oldest.path_of, unused))
 
-    def _store(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str],
-        check: Callable[[DataFrame], None] | None = None,
-        **facts: Any,
-    ) -> Version:
-        # Rebalancing gives each folder few files, and still splits a large one over many tasks.
-        draft = self.versions.write(rows.hint("rebalance", *partition_by) if partition_by else rows, partition_by)
+    def _store(self, rows: DataFrame, layout: Layout, check: Check | None, marks: Marks | None, **facts) -> Version:
+        draft = self.versions.write(layout.arranged(rows), layout)
         if check:
-            check(draft.rows)
-        return self.versions.publish(draft, **facts, partition_by=list(partition_by), bytes=draft.folder.size())
+            check(draft.metrics)
+        position = f"{draft.name}_{uuid.uuid4().hex[:12]}"
+        return self.versions.publish(draft, **facts, position=position, marks=marks or {}, bytes=draft.folder.size())
 
-    def _current(self, tag: str | None = None) -> list[Version]:
-        """The newest snapshot, or that with ``tag``, followed by its upserts in order."""
+    def _current(self, position: str | None = None) -> list[Version]:
+        """The newest snapshot followed by its upserts in order, or those that lead to ``position``."""
         found: list[Version] = []
         for version in self.versions.newest_first():
-            found.insert(0, version)
-            if version.note["keys"] is None:
-                if tag in (None, version.note["tag"]):
+            if found or position in (None, version.position):
+                if found and found[0].note.get("follows", version.position) != version.position:
+                    return []
+                found.insert(0, version)
+                if version.note["keys"] is None:
                     return found
-                found = []
         return []
 
-    def _require(self, tag: str | None = None) -> list[Version]:
-        versions = self._current(tag)
-        if not versions:
-            raise FileNotFoundError(f"no stored table at {self.location.path}" + (f" with tag {tag}" if tag else ""))
+    def _require(self, position: str | None = None) -> list[Version]:
+        if not (versions := self._current(position)):
+            raise FileNotFoundError(f"no stored table at {self.location.path} {position or ''}".rstrip())
         return versions
 
 
@@ -204,6 +307,9 @@ class Layer:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def positions(self, names: Iterable[str]) -> dict[str, str | None]:
+        return {name: self.table(name).position() for name in names}
+
     def names(self) -> list[str]:
         """The names of the folders that hold a published write."""
         return [name for name in self.location.names() if any(self.table(name).versions.newest_first())]

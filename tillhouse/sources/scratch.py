@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import Location
@@ -61,6 +62,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_if_any(rows: DataFrame) -> DataFrame | None:
+    """As ``materialize``, but None if there are no rows. They are counted as they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.count("*").alias("rows")))
+    return stored if observation.get["rows"] else None
+
+
 def small_frame(spark: SparkSession, records: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few Python records, such as a run's report, that needs no Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

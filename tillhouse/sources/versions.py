@@ -8,37 +8,112 @@ A folder without the note is the remains of a stopped write and is never read. O
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Collection, Iterable, Iterator
+from dataclasses import asdict, dataclass
+from functools import cached_property, partial
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.names import column, quoted, text_literal
 from tillhouse.sources.files import Location
+from tillhouse.sources.layout import FEWEST_FILES, Layout, passing_name
+from tillhouse.sources.metrics import Metrics, measure, observe_write
 
 NOTE = "_published.json"
 
 
 @dataclass(frozen=True)
 class Version:
-    """A written folder and what its writer noted about it."""
+    """A written folder of a ``table`` and what its writer noted about it.
 
-    folder: Location
+    Its rows are those of its own files and of the files that it has ``kept`` from earlier folders. A file is named
+    by its path below the table, spelt as in a URL.
+    """
+
+    table: Location
+    name: str
     note: dict[str, Any]
 
     @property
-    def name(self) -> str:
-        return self.folder.path.rpartition("/")[2]
+    def folder(self) -> Location:
+        return self.table / self.name
+
+    @property
+    def position(self) -> str:
+        """What tells the table's state after this write from any other state of any table. Later ones sort later."""
+        return self.note.get("position", self.name)
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.note["schema"])
 
+    @property
+    def layout(self) -> Layout:
+        return Layout.from_json(self.note)
+
+    @property
+    def kept(self) -> dict[str, int]:
+        return self.note.get("kept", {})
+
+    @cached_property
+    def metrics(self) -> Metrics:
+        """Those of the folder's own files."""
+        return Metrics(**self.note["metrics"]) if "metrics" in self.note else measure(self.rows)
+
     @cached_property
     def rows(self) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+        if not self.layout.bucket_by:
+            return self.scan()
+        # Only a table can tell Spark about buckets, and the DataFrame remembers them once it is made.
+        spark, name = self.table.spark, passing_name()
+        try:
+            return spark.sql(self.register(name))
+        finally:
+            for folder in self._files_by_folder():
+                spark.sql(f"DROP TABLE IF EXISTS {name}_{folder}")
+
+    def scan(self, files: Collection[str] | None = None) -> DataFrame:
+        """A plain scan of all its files, or of the given ones."""
+        paths = [self.folder.path, *map(self.path_of, self.kept)] if files is None else map(self.path_of, files)
+        reader = self.table.spark.read.schema(self.schema)
+        if not self.layout.partition_by:
+            return reader.parquet(*paths)
+        reader = reader.options(basePath=self.table.path, ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*paths).select(*map(column, self.schema.names))
+
+    def path_of(self, file: str) -> str:
+        return f"{self.table.path}/{unquote(file)}"
+
+    @property
+    def file_of_row(self) -> str:
+        """SQL for the name of the file that a scanned row comes from."""
+        return f"substring_index(_metadata.file_path, '/', {-2 - len(self.layout.partition_by)})"
+
+    def own_files(self) -> dict[str, int]:
+        """The bytes of each file in the folder. No file is opened."""
+        reader = self.table.spark.read.format("binaryFile").options(recursiveFileLookup=True)
+        listed = reader.load(self.folder.path).select(F.expr(self.file_of_row), "length")
+        return dict(listed.coalesce(FEWEST_FILES).collect())
+
+    def register(self, prefix: str) -> str:
+        """Make each folder that holds its rows the external table ``<prefix>_<folder>``, and return their SELECT."""
+        selects = []
+        for folder, files in self._files_by_folder().items():
+            self.layout.register(f"{prefix}_{folder}", self.schema, self.table / folder)
+            among = f" WHERE {self.file_of_row} IN ({', '.join(map(text_literal, files))})" if files else ""
+            selects.append(f"SELECT {', '.join(map(quoted, self.schema.names))} FROM {prefix}_{folder}{among}")
+        return " UNION ALL ".join(selects)
+
+    def _files_by_folder(self) -> dict[str, list[str]]:
+        """The kept files of each earlier folder. Its own folder counts whole, and lists none."""
+        folders: dict[str, list[str]] = {self.name: []}
+        for file in self.kept:
+            folders.setdefault(file.partition("/")[0], []).append(file)
+        return folders
 
 
 class Versions:
@@ -56,26 +131,26 @@ class Versions:
         for name in reversed(self.names()):
             note = self.table / name / NOTE
             if name not in self._published and note.exists():
-                self._published[name] = Version(self.table / name, json.loads(note.read_text()))
+                self._published[name] = Version(self.table, name, json.loads(note.read_text()))
             if name in self._published:
                 yield self._published[name]
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
+    def write(self, rows: DataFrame, layout: Layout = Layout()) -> Version:
         """Write ``rows`` to the next folder, which stays invisible until it is published."""
-        number = max(map(int, self.names()), default=0) + 1
-        folder = self.table / f"{number:08d}"
-        rows.write.partitionBy(*partition_by).parquet(folder.path)
-        self._written.add(folder.path)
-        return Version(folder, {"schema": rows.schema.jsonValue()})
+        name = f"{max(map(int, self.names()), default=0) + 1:08d}"
+        metrics = observe_write(rows, partial(layout.write, folder=self.table / name))
+        self._written.add(name)
+        note = {"schema": rows.schema.jsonValue(), "metrics": metrics._asdict(), **asdict(layout)}
+        return Version(self.table, name, note)
 
     def publish(self, draft: Version, **facts: Any) -> Version:
         note = {**draft.note, **facts}
         (draft.folder / NOTE).publish_text(json.dumps(note))
-        self._published[draft.name] = Version(draft.folder, note)
+        self._published[draft.name] = Version(self.table, draft.name, note)
         return self._published[draft.name]
 
     def remove_own(self, paths: Iterable[str]) -> None:
-        """Delete those of these folders that this very object wrote. What other runs wrote is never deleted."""
-        for path in self._written.intersection(paths):
-            Location(self.table.spark, path).remove()
-            self._written.remove(path)
+        """Delete those of these folders and files that this very object wrote, and never what other runs wrote."""
+        for path in paths:
+            if any(f"{path}/".startswith(f"{self.table.path}/{name}/") for name in self._written):
+                Location(self.table.spark, path).remove()
