@@ -37,6 +37,18 @@ def test_load_refresh_and_ask(answer, tmp_path):
     assert answer("run", "silver_key_null_counts", lake / "bronze") == [(5, 0, 0, 2, 1, 0, 1)]
 
 
+def test_refresh_without_rebuilds_from_bucketed_bronze(answer, small_shop, tmp_path):
+    columns = "sales_order_detail_id sales_order_id line_total modified_date batch_no"
+    changes = rows_of(columns, (3, 2, 70, "2008-07-02", 5))
+    shop, lake = write_shop(tmp_path / "shop", **SMALL_SHOP, order_detail_changes=changes), tmp_path / "lake"
+    answer("initial-load", small_shop, lake, "--buckets", 2)
+    assert ("fact_sales", 5, 405) in answer("refresh", small_shop, lake, "--changes-only")
+    assert ("fact_sales", 5, 425) in answer("refresh", shop, lake, "--changes-only", "--extracts", "--publish", "fresh")
+    refreshed = "SELECT sales_order_detail_id, refreshed_in FROM fresh_gold.fact_sales WHERE refreshed_in IS NOT NULL"
+    assert answer("sql", lake / "gold", refreshed) == [(3, 5)]
+    assert sorted(rows for name, _, _, rows, *_ in answer("loads", lake) if name == "order_detail") == [1, 5]
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["jobs"])
     assert "kpi_card_revenue: One row over all sales" in capsys.readouterr().out

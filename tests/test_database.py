@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, plan_of
 from tillhouse.bronze.loads import full_load, incremental_load
+from tillhouse.cli import main
 from tillhouse.functions.dates import instant
 from tillhouse.plans.manifest import ORDER_HEADERS, LoadType, TableLoad
 from tillhouse.sources.catalog import Overlay
@@ -60,11 +62,11 @@ def test_a_row_that_changes_during_a_load_waits_for_the_next(spark, headers, tmp
         row = headers.limit(1).withColumns({"sales_order_id": F.lit(order_id), "modified_date": instant(stamp)})
         row.write.jdbc(URL, "live_orders", "append")
 
-    upsert, bronze = StoredTable.upsert, Layer(spark, str(tmp_path))
+    upsert, bronze, next_day = StoredTable.upsert, Layer(spark, str(tmp_path)), datetime(2008, 1, 2)
     entry = TableLoad("live_orders", "live_orders", ("sales_order_id",), LoadType.INCREMENTAL)
     add(1, NEW_YEAR)
     with monkeypatch.context() as patch:
-        patch.setattr(StoredTable, "upsert", lambda *arguments: add(2, datetime(2008, 1, 2)) or upsert(*arguments))
+        patch.setattr(StoredTable, "upsert", lambda *rest, **named: add(2, next_day) or upsert(*rest, **named))
         first = incremental_load(Database(spark, URL), bronze, entry)
     second = incremental_load(Database(spark, URL), bronze, entry)
     assert [load.loaded.select("sales_order_id").collect() for load in (first, second)] == [[(1,)], [(2,)]]
@@ -90,3 +92,45 @@ def test_recent_rows_are_pulled_over_all_connections(spark, database, headers):
     pulled = source.read_after("ordered_by_time", "ModifiedDate", datetime(2007, 6, 1))
     sizes = [size for _, size in pulled.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 30 and len(sizes) == 3 and max(sizes) <= 11
+
+
+def range_sizes(rows) -> list[int]:
+    return [size for _, size in sorted(rows.groupBy(F.spark_partition_id()).count().collect())]
+
+
+@pytest.mark.parametrize(
+    ("kind", "key"),
+    [
+        ("sparse", "IF(id < 390, id, id * 1000000000000)"),
+        ("text", "concat(element_at(array('o''Neil ', 'Zoë', 'a\\\\', '😀'), INT(id % 4 + 1)), id * id)"),
+        ("decimal", "CAST(id * id * id / 1000000000 AS DECIMAL(20, 9))"),
+        ("date", "date_add(DATE '1999-01-01', INT(id * id))"),
+        ("time", "TIMESTAMP_NTZ '2008-03-09 02:00' + make_dt_interval(0, 0, 0, id * id / 100)"),
+    ],
+)
+def test_keys_of_any_type_and_spread_are_split_evenly(spark, headers, kind, key):
+    rows = spark.range(400).select("id", F.expr(key).alias("Key"))
+    types = {"createTableColumnTypes": "Key VARCHAR(40)"} if kind == "text" else {}
+    rows.write.options(**types).jdbc(URL, f"keyed_by_{kind}")
+    pulled = Database(spark, URL, split_by={f"keyed_by_{kind}": "Key"}, connections=4).read(f"keyed_by_{kind}")
+    assert range_sizes(pulled) == [100] * 4
+    assert_same_table(pulled, rows)
+
+
+def test_null_repeated_and_later_keys_each_arrive_once(spark, headers):
+    rows = spark.range(90).select("id", F.expr("CASE WHEN id >= 70 THEN id WHEN id >= 10 THEN 7 END").alias("key"))
+    rows.write.jdbc(URL, "crowded")
+    pulled = Database(spark, URL, split_by={"crowded": "key"}, connections=8).read("crowded")
+    assert range_sizes(pulled) == [70, 10, 10]
+    later = spark.range(2).select("id", F.expr("id * 2000 - 1000").alias("key"))
+    later.write.jdbc(URL, "crowded", "append")
+    assert_same_table(pulled, rows.union(later))
+
+
+def test_the_command_line_loads_a_table_with_a_text_key(spark, headers, tmp_path):
+    codes = spark.range(30).select(F.sha1(F.col("id").cast("string")).alias("code"))
+    codes.write.option("createTableColumnTypes", "code VARCHAR(40)").jdbc(URL, "codes")
+    (manifest := tmp_path / "tables.json").write_text(json.dumps([{"source": "codes", "keys": ["code"]}]))
+    main(["initial-load", URL, str(tmp_path), "--manifest", str(manifest), "--connections", "3"])
+    copy = Layer(spark, str(tmp_path / "bronze")).read("codes")
+    assert [size for _, size in copy.groupBy("_metadata.file_name").count().collect()] == [10] * 3

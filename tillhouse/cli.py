@@ -14,7 +14,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.bronze.jobs import table_summaries
+from tillhouse.bronze.ledger import copy_summaries, load_ledger
 from tillhouse.bronze.loads import initial_load
 from tillhouse.functions.dates import now
 from tillhouse.jobs import all_jobs
@@ -22,7 +22,8 @@ from tillhouse.model import open_sales
 from tillhouse.model.measures import MEASURES, summarize
 from tillhouse.model.star import Star
 from tillhouse.operators.periods import PERIOD, Grain
-from tillhouse.plans.manifest import SHOP_MANIFEST, Manifest, manifest_from_json
+from tillhouse.plans.incremental import refresh_by_extracts, refresh_changes
+from tillhouse.plans.manifest import SHOP_MANIFEST, Manifest, bucketed_by_order, manifest_from_json
 from tillhouse.plans.publishing import publish, retire, superseded_folders
 from tillhouse.plans.refresh import layer_totals, refresh, refresh_from_exports
 from tillhouse.reports.trends import TIME_MEASURES, summarize_by_period
@@ -31,13 +32,15 @@ from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.database import Database
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake, Layer
+from tillhouse.sources.names import Names
 from tillhouse.sources.scratch import own_scratch, small_frame
 
 SHOWN_ROWS = 50
 
 
 def _manifest(args: argparse.Namespace) -> Manifest:
-    return manifest_from_json(args.manifest.read_text()) if args.manifest else SHOP_MANIFEST
+    manifest = manifest_from_json(args.manifest.read_text()) if args.manifest else SHOP_MANIFEST
+    return bucketed_by_order(manifest, args.buckets) if getattr(args, "buckets", None) else manifest
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Catalog:
@@ -49,22 +52,33 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Catalog:
 
 
 def _initial_load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    manifest = _manifest(args)
-    return table_summaries(manifest, initial_load(_source(spark, args), Lake.at(spark, args.lake).bronze, manifest))
+    manifest, bronze = _manifest(args), Lake.at(spark, args.lake).bronze
+    initial_load(_source(spark, args), bronze, manifest)
+    return copy_summaries(bronze, manifest)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     source, lake, manifest = _source(spark, args), Lake.at(spark, args.lake), _manifest(args)
-    (refresh_from_exports if args.extracts else refresh)(source, lake, manifest, args.at, args.resume)
-    if args.publish:
-        publish(lake, args.publish)
+    if not args.changes_only:
+        (refresh_from_exports if args.extracts else refresh)(source, lake, manifest, args.at, args.resume)
+    elif args.extracts:
+        extracts = source.extracts([entry.source for entry in manifest if entry.is_incremental])
+        refresh_by_extracts(source, extracts, lake, manifest, args.at)
+    else:
+        refresh_changes(source, lake, manifest, args.at)
+    if names := args.publish and Names(spark, args.publish):
+        publish(lake, names)
     if args.retire:
-        retire(lake)
+        retire(lake, names)
     return layer_totals(lake, manifest)
 
 
+def _loads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return load_ledger(Lake.at(spark, args.lake).bronze, _manifest(args))
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    folders = superseded_folders(Lake.at(spark, args.lake))
+    folders = superseded_folders(Lake.at(spark, args.lake), args.published and Names(spark, args.published))
     return small_frame(spark, [(folder,) for folder in folders], "folder string")
 
 
@@ -104,15 +118,20 @@ def _parser() -> argparse.ArgumentParser:
 
     first = command("initial-load", _initial_load, "copy every source table whole into Bronze")
     later = command("refresh", _refresh, "bring Bronze, Silver and Gold up to date")
+    loads = command("loads", _loads, "list each load's watermark, rows and null cells, without reading any row")
     superseded = command("superseded", _superseded, "list the folders of earlier refreshes that can be retired")
     for load in (first, later):
         load.add_argument("source", help="a folder of Parquet exports, or a jdbc: URL")
         load.add_argument("--jdbc-options", type=Path, help="a JSON file of JDBC options, such as user and password")
         load.add_argument("--jdbc-schema", help="the database schema that holds the tables")
         load.add_argument("--connections", type=int, default=8, help="parallel connections per database table")
-        load.add_argument("--manifest", type=Path, help="a JSON file of the tables; by default the shop's nine")
-    for on_lake in (first, later, superseded):
+    for listing in (first, later, loads):
+        listing.add_argument("--manifest", type=Path, help="a JSON file of the tables; by default the shop's nine")
+    for on_lake in (first, later, loads, superseded):
         on_lake.add_argument("lake", help="the folder that holds bronze, silver and gold")
+    first.add_argument("--buckets", type=int, help="keep headers and lines in so many buckets of the order id")
+    superseded.add_argument("--published", metavar="prefix", help="keep what the names under this prefix still show")
+    later.add_argument("--changes-only", action="store_true", help="write only the affected rows of Silver and Gold")
     later.add_argument("--extracts", action="store_true", help="load the changes tables that lie beside the exports")
     later.add_argument("--resume", metavar="run_id", help="finish the stopped run that logged this id")
     later.add_argument("--publish", metavar="prefix", help="register <prefix>_silver and <prefix>_gold in the catalog")

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
+from functools import cached_property
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import instant
 from tillhouse.functions.names import column
 
 ROWS_PER_FETCH = 10_000
+# How standard SQL asks for the one row after so many others, and how these databases do instead.
+ONE_ROW, ONE_ROW_BY_LIMIT = "OFFSET {skipped} ROWS FETCH NEXT 1 ROWS ONLY", "LIMIT 1 OFFSET {skipped}"
+LIMIT_DIALECTS = ("jdbc:mysql", "jdbc:mariadb", "jdbc:sqlite")
 
 
 class Database:
     """Tables by name and results of queries. Filters and projections on either are run by the database.
 
     ``options`` go to Spark's JDBC reader: user, password, queryTimeout and the like. A table listed in
-    ``split_by`` is read over ``connections`` ranges of that integer column at once; any other uses one task.
+    ``split_by`` is read over ``connections`` ranges of that column at once; any other uses one task. The column may
+    hold numbers, text, dates or times, and should have an index. The ranges are cut at its quantiles, so they hold
+    equally many rows however the values are spread.
     """
 
     def __init__(
@@ -30,7 +39,9 @@ class Database:
         connections: int = 8,
     ):
         self.spark = spark
-        self._options = {"url": url, "fetchsize": ROWS_PER_FETCH, "preferTimestampNTZ": True, **(options or {})}
+        self._url = url
+        options = {"fetchsize": ROWS_PER_FETCH, "preferTimestampNTZ": True, **(options or {})}
+        self._options = {name: str(value) for name, value in options.items()}
         self._prefix = f"{schema}." if schema else ""
         self._split_by = split_by or {}
         self._connections = connections
@@ -39,33 +50,60 @@ class Database:
         return self._load(self._table(name), self._split_by.get(name))
 
     def read_after(self, name: str, stamp: str, watermark: datetime) -> DataFrame:
-        """The rows stamped after ``watermark``, split by their own bounds: changes crowd into the newest ids."""
-        # The braces are JDBC's own form of a timestamp, which each driver puts in its database's dialect.
-        newer = f"{self._quoted(stamp)} > {{ts '{watermark.isoformat(sep=' ')}'}}"
-        rows = self._load(self._table(name), self._split_by.get(name), bounds_among=newer)
+        """The rows stamped after ``watermark``, split at their own quantiles: changes crowd into the newest ids."""
+        newer = f"{self._dialect.quoteIdentifier(stamp)} > {self._literal(watermark)}"
+        rows = self._load(self._table(name), self._split_by.get(name), cut_among=newer)
         return rows.where(column(stamp) > instant(watermark))
 
     def query(self, sql: str, split_by: str | None = None) -> DataFrame:
         """The result of ``sql``, which is in the database's own dialect."""
         return self._load(f"({sql}) extracted", split_by)
 
-    def _reader(self, relation: str) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._options, dbtable=relation)
+    @cached_property
+    def _dialect(self):
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self._url)
 
     def _table(self, name: str) -> str:
         return name if "." in name else self._prefix + name
 
-    def _quoted(self, name: str) -> str:
-        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        return dialects.get(self._options["url"]).quoteIdentifier(name)
-
-    def _load(self, relation: str, split_by: str | None, bounds_among: str = "1 = 1") -> DataFrame:
-        if split_by:
-            name = self._quoted(split_by)
-            bounds = f"SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {relation} WHERE {bounds_among}"
-            lowest, highest = self._reader(f"({bounds}) bounds").load().first()
-            if lowest is not None:
-                # The bounds only place the cuts: the first and last range are open, so no row falls outside.
-                ranges = {"partitionColumn": split_by, "lowerBound": lowest, "upperBound": highest}
-                return self._reader(relation).options(**ranges, numPartitions=self._connections).load()
-        return self._reader(relation).load()
+    def _literal(self, value: object) -> str:
+        # The braces are JDBC's own form of dates and times, which each driver puts in its database's dialect.
+        if isinstance(value, datetime):
+            return f"{{ts '{value.isoformat(sep=' ')}'}}"
+        if isinstance(value, date):
+            return f"{{d '{value.isoformat()}'}}"
+        if isinstance(value, str):
+            return self._dialect.compileValue(value)
+        if isinstance(value, int | float | Decimal):
+            return format(value, "f") if isinstance(value, Decimal) else repr(value)
+        raise TypeError(f"a table cannot be split by a column of {type(value).__name__}")
+
+    def _value(self, sql: str) -> object:
+        """The first value that the database answers with; None if there is no row."""
+        row = self._load(f"({sql}) asked").first()
+        return row and row[0]
+
+    def _cuts(self, relation: str, key: str, among: str) -> list[str]:
+        """Literals that end all but the last of even ranges of ``key``, ascending in the database's own order.
+
+        Each is found by skipping one range's rows from the cut before, so together they walk the key's index once
+        and only one value per range leaves the database. A value that fills several ranges is one cut.
+        """
+        rows = f"FROM {relation} WHERE {key} IS NOT NULL AND {among}"
+        step, cuts = math.ceil(self._value(f"SELECT COUNT(*) AS n {rows}") / self._connections), []
+        one_row = ONE_ROW_BY_LIMIT if self._url.startswith(LIMIT_DIALECTS) else ONE_ROW
+        while step and len(cuts) < self._connections - 1:
+            beyond = f" AND {key} > {cuts[-1]}" if cuts else ""
+            cut = self._value(f"SELECT {key} {rows}{beyond} ORDER BY {key} {one_row.format(skipped=step - 1)}")
+            if cut is None:
+                break
+            cuts.append(self._literal(cut))
+        return cuts
+
+    def _load(self, relation: str, split_by: str | None = None, cut_among: str = "1 = 1") -> DataFrame:
+        key, ranges = split_by and self._dialect.quoteIdentifier(split_by), None
+        if key and (cuts := self._cuts(relation, key, cut_among)):
+            # The first and last range are open and one takes the nulls, so each row is in exactly one, also a new row.
+            between = (f"{key} > {lower} AND {key} <= {upper}" for lower, upper in pairwise(cuts))
+            ranges = [f"({key} <= {cuts[0]} OR {key} IS NULL)", *between, f"{key} > {cuts[-1]}"]
+        return self.spark.read.jdbc(self._url, relation, predicates=ranges, properties=self._options)
