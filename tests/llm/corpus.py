@@ -83,6 +83,6 @@ def same_rows(found: DataFrame | Iterable[tuple], expected: Iterable[tuple]) ->
 
 def run_corpus_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark", "pages"):
+        for name in ("documents", "benchmark", "pages", "embeddings"):
             database.sql(f"CREATE VIEW {name} AS FROM '{Path(folder) / name}.parquet'")
         return database.sql(sql).to_arrow_table()

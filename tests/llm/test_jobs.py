@@ -32,7 +32,7 @@ def test_job_returns_what_its_statement_does(spark, data_root, job):
 
 
 def test_empty_tables_give_empty_results(spark, data_root, tmp_path):
-    for name in ("documents", "labels", "benchmark", "pages"):
+    for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
         schema = pq.read_schema(data_root / "sf0.001" / f"{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
 
@@ -41,7 +41,7 @@ def test_empty_tables_give_empty_results(spark, data_root, tmp_path):
         return result.count(), job in WITHOUT_PYTHON and any(step in plan_of(result) for step in ("Python", "Arrow"))
 
     with ThreadPoolExecutor(6) as pool:
-        assert list(pool.map(run, [corpus_pipeline.run, *JOBS])) == [(0, False)] * 11
+        assert list(pool.map(run, [corpus_pipeline.run, *JOBS])) == [(0, False)] * 14
 
 
 def test_secrets_are_listed_by_start_and_then_by_kind(spark, tmp_path):

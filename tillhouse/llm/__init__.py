@@ -1,6 +1,6 @@
 """Operators that prepare text for training language models. Nothing else in the library depends on them.
 
-They take a DataFrame with ``doc_id`` and ``text``, and read no other column unless they say so; an extra column can
-therefore have any name. A null text counts as an empty one, and an empty table gives an empty result. ``jobs``
-applies each operator to a folder of tables.
+They take a DataFrame with ``doc_id`` and ``text``, or with ``vec_id`` and ``embedding``, and read no other column
+unless they say so; an extra column can therefore have any name. A null text counts as an empty one, and an empty table
+gives an empty result. ``jobs`` applies each operator to a folder of tables.
 """

@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.divergence import fit_references, judge_documents
+from tillhouse.llm.documents import stored
 from tillhouse.llm.importance import resample
 from tillhouse.llm.language import identify_languages, train_language_model
 from tillhouse.llm.licenses import scan_licenses
+from tillhouse.llm.near_vectors import group_near_vectors
 from tillhouse.llm.packing import pack
 from tillhouse.llm.secret_scan import SHAPES, scan_secrets
 from tillhouse.llm.similarity import JaccardJoin
+from tillhouse.llm.spelling import group_variants, long_words
 from tillhouse.llm.token_counts import count_tokens
+from tillhouse.llm.vector_codes import encode, fit_codebooks
 from tillhouse.llm.vocabularies import vocabulary_path
 from tillhouse.llm.warc import assemble_captures, field_of, read_records, write_archives
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.scratch import new_folder
 
@@ -120,3 +125,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     predictions = identify_languages(docs, train_language_model(docs.where(~held_out)))
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite embedding's 16-byte code in hex, its error, that of its whole label, and the codebooks' digest."""
+    embeddings = Exports(spark, data_dir).read("embeddings")
+    codebooks = fit_codebooks(embeddings)
+    codes = stored(encode(embeddings, codebooks, "label"))
+    by_label = stored(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return lookup(codes, by_label, "label", spread_by=["vec_id"], null_safe=True).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, its component, and whether it is the one to keep."""
+    return group_near_vectors(Exports(spark, data_dir).read("embeddings"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recurring word of seven letters or more, with the much commoner word that it is one edit away from."""
+    return group_variants(long_words(_documents(spark, data_dir)))
