@@ -19,6 +19,13 @@ WINDOW_DEVIATIONS = 2.0
 NARROWEST_WINDOW = 1e-6
 
 
+def _prefix_sets(order: np.ndarray, words: int) -> np.ndarray:
+    """Row i is the bit set of the first i numbers in ``order``."""
+    sets = np.zeros((len(order) + 1, words), np.uint64)
+    sets[np.arange(len(order)) + 1, order // 64] = np.uint64(1) << (order % 64).astype(np.uint64)
+    return np.bitwise_or.accumulate(sets, out=sets)
+
+
 class Sieve(NamedTuple):
     """A pair passes if it lies no more than ``window`` apart on at least ``needed`` of the ``projections``."""
 
@@ -40,25 +47,25 @@ class Sieve(NamedTuple):
         """For values by vector and projection, a row of bytes per query with a bit for each member that passes.
 
         In a sorted projection a window is a run, so its members are the difference of two prefixes. Those are bit
-        sets, and so are the binary digits of the counts: one operation counts for 64 pairs. The counts start
-        ``needed`` below an overflow, which marks the pairs that pass.
+        sets, and so are the binary digits of the counts: one operation counts for 64 pairs. It takes fewer digits to
+        count the windows that a pair misses. Those counts start so high that one miss too many overflows them.
         """
-        shape, digits = (len(queries), -(-len(members) // 64)), self.needed.bit_length()
-        start, every_bit = 2**digits - self.needed, np.iinfo(np.uint64).max
-        counts = [np.full(shape, every_bit * (start >> digit & 1), np.uint64) for digit in range(digits)]
-        passed = np.zeros(shape, np.uint64)
+        allowed, words = self.projections - self.needed, -(-len(members) // 64)
+        digits, every_bit = allowed.bit_length(), np.iinfo(np.uint64).max
+        counts = [np.full((len(queries), words), every_bit * (~allowed >> at & 1), np.uint64) for at in range(digits)]
+        failed, carry, spare = np.zeros((3, len(queries), words), np.uint64)
         for centres, values in zip(queries.T, members.T):
             order = np.argsort(values)
-            prefixes = np.zeros((len(order) + 1, shape[1]), np.uint64)
-            prefixes[np.arange(len(order)) + 1, order // 64] = np.uint64(1) << (order % 64).astype(np.uint64)
-            np.bitwise_or.accumulate(prefixes, out=prefixes)
-            carry = prefixes.take(np.searchsorted(values[order], centres + self.window, "right"), axis=0)
-            carry ^= prefixes.take(np.searchsorted(values[order], centres - self.window, "left"), axis=0)
+            prefixes = _prefix_sets(order, words)
+            prefixes.take(np.searchsorted(values[order], centres + self.window, "right"), 0, carry, "clip")
+            prefixes.take(np.searchsorted(values[order], centres - self.window, "left"), 0, spare, "clip")
+            np.invert(np.bitwise_xor(carry, spare, out=carry), out=carry)
             for digit in counts:
+                np.bitwise_and(digit, carry, out=spare)
                 digit ^= carry
-                carry &= ~digit
-            passed |= carry
-        return passed.astype("<u8", copy=False).view(np.uint8)
+                carry, spare = spare, carry
+            failed |= carry
+        return np.invert(failed).astype("<u8", copy=False).view(np.uint8)
 
 
 class Cells(NamedTuple):

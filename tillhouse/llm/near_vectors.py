@@ -17,11 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tillhouse.llm.collisions import Cells, Sieve
 from tillhouse.llm.documents import stored
 from tillhouse.llm.tasks import supply_library
 from tillhouse.llm.vectors import as_matrix, is_finite
+from tillhouse.llm.words import as_binary, bounds_of, bytes_of
 from tillhouse.operators.components import smallest_connected
 from tillhouse.operators.joins import lookup
 
@@ -30,6 +32,7 @@ QUERIES_AT_ONCE = 256
 # So many deals are shuffled at a time, and their files freed before the next.
 DEALS_AT_ONCE = 3
 
+DEALT = "fingerprint string, node bigint, copies bigint, vector binary, cells array<bigint>"
 TALLIES = "fingerprint string, node bigint, links bigint, lowest bigint"
 
 
@@ -41,6 +44,7 @@ class Search:
     sieve: Sieve
     cells: Cells
     seed: int
+    component: np.dtype
 
     def project(self, units: np.ndarray) -> np.ndarray:
         return units @ np.random.default_rng([self.seed, 0]).standard_normal((units.shape[1], self.sieve.projections))
@@ -52,17 +56,27 @@ class Search:
         return (vectors @ directions > 0).reshape(len(vectors), deals, signs) @ (1 << np.arange(signs))
 
 
-def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _packed(vectors: pa.Array) -> pa.Array:
+    """Each vector as plain bytes, which Spark moves far more cheaply than an array."""
+    return as_binary(vectors.flatten().to_numpy(), bounds_of(vectors.value_lengths().to_numpy()))
+
+
+def _unpacked(packed: pa.ChunkedArray, component: np.dtype) -> np.ndarray:
+    data, bounds = bytes_of(packed.combine_chunks())
+    return as_matrix(pa.LargeListArray.from_arrays(bounds // component.itemsize, data.view(component)))
+
+
+def _scaled(matrix: np.ndarray) -> np.ndarray:
     """Each vector times the power of two that brings it near length 1. That is exact, and no square overflows."""
-    matrix = as_matrix(vectors)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
 def _with_cells(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        cells = search.cells_of(_scaled(batch["embedding"]))
+        cells = search.cells_of(_scaled(as_matrix(batch["embedding"])))
         bounds = np.arange(len(batch) + 1, dtype=np.int32) * search.cells.deals
-        yield batch.append_column("cells", pa.ListArray.from_arrays(bounds, cells.ravel()))
+        packed = batch.drop_columns(["embedding"]).append_column("vector", _packed(batch["embedding"]))
+        yield packed.append_column("cells", pa.ListArray.from_arrays(bounds, cells.ravel()))
 
 
 def _join(lowest: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -74,11 +88,17 @@ def _join(lowest: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             lowest[:] = further
 
 
+def _in_use(pairs: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A matrix of pairs and what its rows and columns stand for, without those that have no pair."""
+    in_rows, in_columns = pairs.any(axis=1), pairs.any(axis=0)
+    return pairs[in_rows].compress(in_columns, axis=1), rows[in_rows], columns[in_columns]
+
+
 def _tally_tile(deal: int, tile: pa.Table, search: Search) -> pa.Table:
     """The links between the tile's two blocks, or within its only one."""
     tile = tile.sort_by([("node", "ascending"), ("fingerprint", "ascending")])
-    vectors, cells, blocks = _scaled(tile["embedding"]), as_matrix(tile["cells"]), tile["block"].to_numpy()
-    norms, copies = np.linalg.norm(vectors, axis=1), tile["copies"].to_numpy()
+    vectors, cells = _scaled(_unpacked(tile["vector"], search.component)), as_matrix(tile["cells"])
+    norms, copies, blocks = np.linalg.norm(vectors, axis=1), tile["copies"].to_numpy(), tile["block"].to_numpy()
     queries, members = (np.flatnonzero(blocks == block) for block in (blocks.min(), blocks.max()))
     projected = search.project(vectors / norms[:, None])
     passing = search.sieve.passing(projected[queries], projected[members])
@@ -87,18 +107,14 @@ def _tally_tile(deal: int, tile: pa.Table, search: Search) -> pa.Table:
     for start in range(0, len(queries), QUERIES_AT_ONCE):
         rows = queries[start : start + QUERIES_AT_ONCE]
         pairs = np.unpackbits(passing[start : start + len(rows)], 1, len(members), "little").view(bool)
-        if len(queries) == len(tile):
-            pairs &= rows[:, None] < members
-        involved = pairs.any(axis=0)
-        pairs, others = pairs[:, involved], members[involved]
+        pairs, rows, others = _in_use(np.triu(pairs, start + 1) if len(queries) == len(tile) else pairs, rows, members)
         for earlier in range(deal):
-            pairs &= cells[rows, earlier, None] != cells[others, earlier]
-        if pairs.any():
-            pairs &= vectors[rows] @ vectors[others].T / np.outer(norms[rows], norms[others]) >= search.cosine
-            links[rows] += pairs @ copies[others]
-            links[others] += copies[rows] @ pairs
-            left, right = np.nonzero(pairs & (lowest[rows, None] != lowest[others]))
-            _join(lowest, rows[left], others[right])
+            pairs, rows, others = _in_use(pairs & (cells[rows, earlier, None] != cells[others, earlier]), rows, others)
+        pairs &= vectors[rows] @ vectors[others].T / np.outer(norms[rows], norms[others]) >= search.cosine
+        links[rows] += pairs @ copies[others]
+        links[others] += copies[rows] @ pairs
+        left, right = np.nonzero(pairs & (lowest[rows, None] != lowest[others]))
+        _join(lowest, rows[left], others[right])
     tallies = tile.select(["fingerprint", "node"]).append_column("links", pa.array(links))
     return tallies.append_column("lowest", tile["node"].take(lowest)).filter(links > 0)
 
@@ -115,8 +131,7 @@ def _tally_deals(dealt: DataFrame, crowded: DataFrame, deals: range, search: Sea
 
 
 def _tallies(distinct: DataFrame, search: Search, tile_rows: int) -> DataFrame:
-    schema = f"{distinct.schema.toDDL()}, cells array<bigint>"
-    dealt = stored(distinct.mapInArrow(partial(_with_cells, search=search), schema))
+    dealt = stored(distinct.mapInArrow(partial(_with_cells, search=search), DEALT))
     sizes = dealt.select(F.posexplode("cells").alias("deal", "cell")).groupBy("deal", "cell")
     crowded = stored(sizes.agg(F.ceil(F.count("*") / tile_rows).alias("blocks")).where(F.col("blocks") > 1))
     deals = range(search.cells.deals)
@@ -155,8 +170,10 @@ def group_near_vectors(
     distinct = stored(distinct.toDF("fingerprint", "node", "copies", "embedding"))
 
     miss = (1 - recall) / 2
+    sieve = Sieve.calibrated(cosine, projections, miss)
     cells = Cells.calibrated(cosine, distinct.count(), tile_rows, miss)
-    tallies = _tallies(distinct, Search(cosine, Sieve.calibrated(cosine, projections, miss), cells, seed), tile_rows)
+    component = np.dtype(to_arrow_type(distinct.schema["embedding"].dataType.elementType).to_pandas_dtype())
+    tallies = _tallies(distinct, Search(cosine, sieve, cells, seed, component), tile_rows)
     links = tallies.select("fingerprint", "links").union(distinct.select("fingerprint", F.col("copies") - 1))
     links = links.where(F.col("links") > 0).groupBy("fingerprint").agg(F.sum("links").alias("n_links"))
     linked = stored(links.join(distinct.select("fingerprint", "node"), "fingerprint"))
