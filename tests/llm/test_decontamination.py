@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.llm.corpus import ascii_lower, documents, odd_rows, prose, same_rows
+from tillhouse.llm import decontamination
 from tillhouse.llm.decontamination import find_contamination, without_contaminated
 
 LONG = "One two three four five six seven eight nine ten eleven twelve."
@@ -70,3 +71,15 @@ def test_clean_rows_stay_even_if_they_share_an_id_with_a_contaminated_one(spark,
     kept = without_contaminated(docs, benchmark(spark, items))
     assert kept.columns == docs.columns
     same_rows(kept.select("doc_id", "text"), [row for row in ROWS if not (items and by_sliding(row[1])[1])])
+
+
+def test_a_phrase_that_every_document_repeats_is_counted_and_never_stored(spark, monkeypatch):
+    def counting(rows):
+        sizes.append((rows := store(rows)).count())
+        return rows
+
+    store, sizes = decontamination.stored, []
+    monkeypatch.setattr(decontamination, "stored", counting)
+    docs = documents(spark, [(number, f"{number} one two three four. " * 300) for number in range(100)])
+    assert find_contamination(docs, benchmark(spark, ITEMS[:1])).where("size(hit) = 0").count() == 100
+    assert max(sizes) == 102

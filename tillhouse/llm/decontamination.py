@@ -5,8 +5,8 @@ shingles ordered by their rarity in the corpus, the prefix that it must have is
 "Efficient Similarity Joins for Near Duplicate Detection", 2008). Where that shingle occurs, its offset in the window
 fixes where the window would start, and the document's length whether it fits. Those words are then compared exactly.
 
-The texts are read once and never shuffled. Only the places where a benchmark shingle occurs are kept, with their
-words, and a window that is really there consists of nothing else.
+The texts are read twice and never shuffled. The first pass only counts, so a phrase that most documents share costs
+one row per task. The second joins the prefixes alone, and verifies against the document's own words on the spot.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from __future__ import annotations
 import string
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import fingerprint, join_documents, stored, texts_of
+from tillhouse.operators.bloom import maybe_among
 from tillhouse.operators.joins import join_null_safe, lookup
 
 # A word, once A to Z are in lower case: digits, a to z, and anything beyond ASCII.
@@ -33,13 +34,13 @@ def words_of(text: Column) -> Column:
 
 
 def _shingles(rows: DataFrame, size: int, *kept: str) -> DataFrame:
-    """Each ``run`` of ``size`` of the ``words`` with its ``position`` and ``shingle``; a null position if none."""
+    """The ``position`` and ``shingle`` of each run of ``size`` of the ``words``; a null position if there is none."""
     count = F.greatest(F.size("words") - size + 1, F.lit(0))
     runs = F.arrays_zip(*(F.slice("words", offset + 1, count).alias(str(offset)) for offset in range(size)))
     # The outer form keeps Spark from adding a filter that would split each text a second time.
     rows = rows.select(*kept, F.posexplode_outer(runs).alias("position", "run"))
     run = [F.col("run")[str(offset)] for offset in range(size)]
-    return rows.select(*kept, "position", F.array(*run).alias("run"), F.xxhash64(*run).alias("shingle"))
+    return rows.select(*kept, "position", F.xxhash64(*run).alias("shingle"))
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -62,62 +63,72 @@ class _Benchmark:
         self.shingle_sizes, self._is_small = sorted(sizes) or [SHINGLE_WORDS], (total_bytes or 0) <= broadcast_bytes
         distinct = self.windows.select("window", "length").distinct().withColumn("words", F.split("window", " "))
         shingles = (_shingles(distinct.where(size == each), each, "window", "length") for each in self.shingle_sizes)
-        self.shingles = stored(reduce(DataFrame.union, shingles).drop("run").withColumnRenamed("position", "offset"))
+        self.shingles = stored(reduce(DataFrame.union, shingles).withColumnRenamed("position", "offset"))
 
-    def join(self, rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
         if self._is_small:
             return rows.join(F.broadcast(table), on, how)
         return lookup(rows, table, on, spread_by=SPREAD, how=how)
 
+    def thinned(self, shingles: DataFrame, table: DataFrame) -> DataFrame:
+        """The rows whose shingle is in ``table``, without a shuffle; by a Bloom filter, and so a few more, if large."""
+        if self._is_small:
+            return self.join(shingles, table, "shingle", "left_semi")
+        return maybe_among(shingles, "shingle", table)
+
 
-def _scan(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
-    """The shingles that are ``in_benchmark``, and one more row per document, which ``opens`` it, for its length."""
+def _document_shingles(docs: DataFrame, size: int) -> DataFrame:
     text = F.col("text")
     words = texts_of(docs).select("doc_id", fingerprint(text).alias("fingerprint"), words_of(text).alias("words"))
-    words = words.withColumn("n_words", F.size("words").cast("bigint"))
-    at_start = F.coalesce("position", F.lit(0)) == 0
+    return _shingles(words.withColumn("n_words", F.size("words").cast("bigint")), size, *DOCUMENT, "n_words", "words")
+
+
+def _counts(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """The ``count`` of each ``shingle`` of the benchmark, and of each ``document``, which goes with its first one."""
+    document = F.when(F.coalesce("position", F.lit(0)) == 0, F.struct(*DOCUMENT, "n_words"))
     shingles = (
-        _shingles(words, size, *DOCUMENT, "n_words").withColumn("opens", at_start & F.lit(number == 0))
+        _document_shingles(docs, size).withColumn("document", F.when(F.lit(number == 0), document))
         for number, size in enumerate(benchmark.shingle_sizes)
     )
-    known = benchmark.shingles.select("shingle", F.lit(True).alias("in_benchmark")).distinct()
-    rows = benchmark.join(reduce(DataFrame.union, shingles), known, ["shingle"], "left")
-    return stored(rows.where("opens OR in_benchmark"))
+    known = benchmark.shingles.select("shingle", F.col("shingle").alias("known")).distinct()
+    rows = benchmark.join(reduce(DataFrame.union, shingles), known, "shingle", "left")
+    rows = rows.where(F.col("known").isNotNull() | F.col("document").isNotNull())
+    return stored(rows.groupBy(F.col("known").alias("shingle"), "document").count())
 
 
-def _candidates(occurrences: DataFrame, benchmark: _Benchmark) -> DataFrame:
-    """The ``position`` and ``length`` of each span that has a window's prefix in its place and lies within the text."""
-    frequencies = occurrences.groupBy("shingle").agg(F.count("*").alias("frequency"))
+def _prefixes(counts: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """The rarest ``shingle`` of each window that can occur at all, with its ``offset`` and the window's ``length``."""
+    frequencies = counts.dropna(subset="shingle").groupBy("shingle").agg(F.sum("count").alias("frequency"))
     ranked = lookup(benchmark.shingles, frequencies, "shingle", spread_by=["window"]).fillna(0, ["frequency"])
     rarest = ranked.groupBy("window", "length").agg(F.min(F.struct("frequency", "shingle", "offset")).alias("rarest"))
     # However many windows have the same prefix, it has one row per offset and length.
-    prefixes = rarest.where(F.col("rarest.frequency") > 0).select("rarest.shingle", "rarest.offset", "length")
+    return stored(rarest.where("rarest.frequency > 0").select("rarest.shingle", "rarest.offset", "length").distinct())
 
-    spans = benchmark.join(occurrences, prefixes.distinct(), ["shingle"])
-    spans = spans.withColumn("position", F.col("position") - F.col("offset"))
-    fits = (F.col("position") >= 0) & (F.col("position") + F.col("length") <= F.col("n_words"))
-    return stored(spans.where(fits).select(*SPREAD, "length").distinct())
 
+def _candidates(docs: DataFrame, prefixes: DataFrame, benchmark: _Benchmark, size: int) -> DataFrame:
+    """The ``position`` and ``window`` of each span that has a prefix in its place and lies within the text."""
+    before = F.least("position", F.lit(benchmark.window_words))
+    around = F.slice("words", F.col("position") - before + 1, 2 * benchmark.window_words)
+    spans = benchmark.thinned(_document_shingles(docs, size), prefixes)
+    spans = spans.withColumns({"before": before, "around": around}).drop("words")
+    spans = benchmark.join(spans, prefixes, "shingle").withColumn("position", F.col("position") - F.col("offset"))
+    spans = spans.where((F.col("position") >= 0) & (F.col("position") + F.col("length") <= F.col("n_words")))
+    window = F.array_join(F.slice("around", F.greatest(F.col("before") - F.col("offset"), F.lit(0)) + 1, "length"), " ")
+    return spans.select(*SPREAD, "length", window.alias("window"))
 
-def _hits(scanned: DataFrame, benchmark: _Benchmark) -> DataFrame:
+
+def _hits(docs: DataFrame, counts: DataFrame, benchmark: _Benchmark) -> DataFrame:
     """Per contaminated document, the positions of the words that are ``hit`` and the ``item_ids`` that hit them."""
-    occurrences = scanned.where("in_benchmark")
-    spans = _candidates(occurrences, benchmark)
-    words = join_null_safe(occurrences, spans.select(*DOCUMENT).distinct(), DOCUMENT, "left_semi")
-    words = words.select(*SPREAD, F.posexplode("run").alias("offset", "word"))
-    words = words.select(*DOCUMENT, (F.col("position") + F.col("offset")).alias("position"), "word").distinct()
-    ahead = Window.partitionBy(*DOCUMENT).orderBy("position").rowsBetween(0, benchmark.window_words - 1)
-    words = words.withColumn("ahead", F.collect_list(F.struct("position", "word")).over(ahead))
-
-    # A span with a word that no shingle covers comes out too short to equal a window of its length.
-    end = F.col("position") + F.col("length")
-    window = F.array_join(F.filter("ahead", lambda word: word["position"] < end)["word"], " ")
-    found = join_null_safe(spans, words, SPREAD, "inner").select(*SPREAD, "length", window.alias("window"))
-    matches = benchmark.join(found, benchmark.windows, ["window", "length"])
-    return matches.groupBy(*DOCUMENT).agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sequence("position", end - 1))))).alias("hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
+
+    def merged(lists: Column | str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists))))
+
+    prefixes = _prefixes(counts, benchmark)
+    spans = reduce(DataFrame.union, (_candidates(docs, prefixes, benchmark, size) for size in benchmark.shingle_sizes))
+    items = benchmark.windows.groupBy("window").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    covered = F.sequence("position", F.col("position") + F.col("length") - 1)
+    matches = benchmark.join(spans, items, "window").groupBy(*DOCUMENT)
+    return matches.agg(merged(covered).alias("hit"), merged("item_ids").alias("item_ids"))
 
 
 def find_contamination(
@@ -130,12 +141,14 @@ def find_contamination(
     broadcast; a larger one is joined by shuffles in which frequent shingles are salted.
 
     Each row gives one row, also if it repeats or has no id. A null or blank text has no words: as a document it is
-    clean and as an item it has no window. An item without an id hits words but is not listed.
+    clean and as an item it has no window. An item without an id hits words but is not listed. A text costs in
+    proportion to its length, and its words must fit in a task's memory.
     """
     items = _Benchmark(benchmark, window_words, broadcast_bytes)
-    scanned = _scan(docs, items)
-    hits = stored(_hits(scanned, items))
-    rows = join_null_safe(scanned.where("opens").select(*DOCUMENT, "n_words"), hits, DOCUMENT)
+    counts = _counts(docs, items)
+    hits = stored(_hits(docs, counts, items))
+    rows = counts.dropna(subset="document").select("document.*", F.explode(F.sequence(F.lit(1), "count")))
+    rows = join_null_safe(rows, hits, DOCUMENT)
     lists = (F.coalesce(name, F.array().cast(hits.schema[name].dataType)).alias(name) for name in ("hit", "item_ids"))
     return rows.select("doc_id", "n_words", *lists)
 
@@ -145,4 +158,4 @@ def without_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds no word hit."""
     items = _Benchmark(benchmark, window_words, broadcast_bytes)
-    return join_documents(docs, stored(_hits(_scan(docs, items), items).select(*DOCUMENT)), "left_anti")
+    return join_documents(docs, stored(_hits(docs, _counts(docs, items), items).select(*DOCUMENT)), "left_anti")
