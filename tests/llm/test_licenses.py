@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import textwrap
+from itertools import combinations
+from pathlib import Path
 
 import pytest
+import regex
 
 from tests.llm.corpus import documents, odd_rows, prose, same_rows
 from tillhouse.llm import license_texts, licenses
@@ -12,6 +15,7 @@ from tillhouse.llm.licenses import scan_licenses
 from tillhouse.sources.scratch import small_frame
 
 BSD = "\n".join([license_texts.BSD_CONDITIONS, license_texts.BSD_NO_ENDORSEMENT, license_texts.BSD_DISCLAIMER])
+MIT = license_texts.MIT.replace("\nThe above", "\n\nThe above").replace("\nTHE SOFTWARE IS", "\n\nTHE SOFTWARE IS")
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
@@ -43,7 +47,43 @@ CASES = [
     ("Copyright 2020 Example. All rights reserved.", [RESERVED], True),
     ("This work is not licensed under the MIT License.\nWe discuss the Apache License, Version 2.0.", [], False),
     ("Copyright 2020 Example", [], False),
+    (f"{prose(3, 50)}\n\n{MIT}\n\n{prose(4, 50)}", ["MIT"], False),
+    (f"Code\n\nMIT License\n\n(c) 2020 Ada Example\n\n{textwrap.indent(MIT, '# ', bool)}", ["MIT"], False),
+    (f"{prose(3, 50)}\n\n{MIT} But never on a Sunday.\n\nCode", [], False),
 ]
+# Where Debian and its kin keep the common licences, and their file names there.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+FILE_NAMES = {
+    "Apache-2.0": "Apache-2.0", "BSD-3-Clause": "BSD", "CC0-1.0": "CC0-1.0", "GFDL-1.3": "GFDL-1.3",
+    "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "LGPL-2.0": "LGPL-2", "LGPL-2.1": "LGPL-2.1", "LGPL-3.0": "LGPL-3",
+    "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0",
+}
+
+
+def plain_canonical(text: str) -> str:
+    text = text.lower()
+    for pattern, replacement in licenses.CANONICAL_RULES:
+        text = regex.sub(pattern.replace(r"\h", r"[ \t]"), replacement.replace("$", "\\"), text)
+    return text.strip()
+
+
+def test_the_cases_are_what_trying_every_line_and_run_of_paragraphs_finds():
+    known = [(plain_canonical(text), name) for name, text in license_texts.known_texts()]
+    for text, names, is_license_text in CASES:
+        paragraphs = regex.split(licenses.PARAGRAPH_BREAK, text)
+        runs = ("\n\n".join(paragraphs[start:end]) for start, end in combinations(range(len(paragraphs) + 1), 2))
+        tried = set(map(plain_canonical, [*runs, *text.split("\n")]))
+        assert sorted({name for form, name in known if form in tried}) == names
+        assert (plain_canonical(text) in dict(known)) == is_license_text
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system keeps no licence texts")
+def test_the_long_licences_match_as_whole_documents_and_inside_others(spark):
+    texts = [(SYSTEM_LICENSES / file).read_text() for file in FILE_NAMES.values()]
+    rows = enumerate(texts + [f"{prose(1, 30)}\n\n{text}\n\n{prose(2, 30)}" for text in texts])
+    found = scan_licenses(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [name for name, row in zip([*FILE_NAMES] * 2, found) if name not in row.licenses] == []
+    assert [row.is_license_text for row in found] == [True] * len(texts) + [False] * len(texts)
 
 
 def test_only_entire_texts_match_however_they_are_spelt(spark):

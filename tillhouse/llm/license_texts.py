@@ -55,6 +55,27 @@ option) any later version."""
 MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+# The long public licences, each with the first characters, the length and the SHA-256 of its canonical text. A second
+# line is for the text without its appendix, or for where its paragraphs come out differently one by one.
+LONG_LICENSES = """\
+Apache-2.0,apache license 2 january 2004 ht,9415,7eac8fd597dee83f9535e62c6da35b47e5752c5aff6d09e942284b0ef8ea2d78
+Apache-2.0,apache license 2 january 2004 ht,8450,7190197911f6234bd18018b6c06bcdc73d4102c8e0e3f043252fad405fee2152
+CC0-1.0,creative commons legal code cc0 ,6356,cfb977d05f8a3a1c8e64ac5061786d5fdd80889ef4cd6476d4514e82ddb02797
+GFDL-1.3,gnu free documentation license 1,20587,353f3378267a6ab1df2234ab7388c2c61a1a3cd68f802959b37d0d591cb7d990
+GPL-2.0,gnu general public license 2 jun,16137,2da488599cd0b9b0623134208f25debf6f206b05e28a702c10b87111e4775017
+GPL-2.0,gnu general public license 2 jun,13658,b335add735b2314778aa54c7e6c98281279c8e3694e6e35bd0a953b0c1a61af1
+GPL-3.0,gnu general public license 3 29 ,31476,84cef65e516667d2026840787de0fec9fdf8f12ea74d2494da55009f533bf734
+GPL-3.0,gnu general public license 3 29 ,29180,e962af4bc4403a3888d494a683504a2b0d3e0ca44b97bd75616cd57df127fc05
+LGPL-2.0,gnu library general public licen,22498,36dc2e348eb02dafb4ee24557796007c4daa36a7942badedfc022612f7c94bb2
+LGPL-2.0,gnu library general public licen,20763,ea102537fcb802aa62b715569f0e016003fc49e692874ff38bb4069bc56def21
+LGPL-2.1,gnu lesser general public licens,23442,4844c109f699f493f42e61ffd9a0a0089d613921f93edd051d93693b2e50dfc1
+LGPL-2.1,gnu lesser general public licens,21708,96f19eda777716b9a909bdf46330d0f77b0de29035031a40f004a2169762bd9d
+LGPL-3.0,gnu lesser general public licens,6469,d399cf479d22fab9d850e6027a2cf29e86e1e011c301768a9a1b39e7cf5cf51e
+MPL-1.1,mozilla public license 1 1 defin,21251,0658ecacb4e514361974dd3bc388a31e9000a5066ea1d20af98828fc779881a2
+MPL-1.1,mozilla public license 1 1 defin,21271,56ed38e2bce63342852a34e59422e506819a8e4fd1d7478c9d9fd3e73931dcc9
+MPL-2.0,mozilla public license 2 definit,13585,a618b5c4b8f68bc74b18c3bf90723bcbef20c44a9394ffd17b5a1eed316eb8ae
+MPL-2.0,mozilla public license 2 definit,13601,001d677b0dc51f4c62791f3de942b73b55b910a92899fc317db04aff3e1860f4"""
+
 # The names by which a one-line notice calls each licence, besides its identifier.
 NAMES = {
     "MIT": (),
@@ -88,6 +109,8 @@ def _commons_names() -> dict[str, tuple[str, ...]]:
 
 def known_texts() -> list[tuple[str, str]]:
     """Each known text, after the identifier of its licence."""
+    of_regents = BSD_DISCLAIMER.replace("COPYRIGHT HOLDERS", "REGENTS").replace("COPYRIGHT HOLDER", "REGENTS")
+    of_university = BSD_NO_ENDORSEMENT.replace("copyright holder", "University")
     texts = [
         ("MIT", MIT),
         ("MIT", f"MIT License\n{MIT}"),
@@ -98,6 +121,7 @@ def known_texts() -> list[tuple[str, str]]:
         ("BSD-2-Clause", f"BSD 2-Clause License\n{BSD_CONDITIONS}\n{BSD_DISCLAIMER}"),
         ("BSD-3-Clause", f"{BSD_CONDITIONS}\n{BSD_NO_ENDORSEMENT}\n{BSD_DISCLAIMER}"),
         ("BSD-3-Clause", f"BSD 3-Clause License\n{BSD_CONDITIONS}\n{BSD_NO_ENDORSEMENT}\n{BSD_DISCLAIMER}"),
+        ("BSD-3-Clause", f"{BSD_CONDITIONS}\n{of_university}\n{of_regents}"),
         ("Apache-2.0", APACHE_HEADER),
         ("GPL-2.0-or-later", GPL_HEADER.format(2)),
         ("GPL-3.0-or-later", GPL_HEADER.format(3)),

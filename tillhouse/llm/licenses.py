@@ -2,7 +2,8 @@
 
 Case, punctuation, list markers, copyright statements and equivalent spellings do not change a licence, as in the SPDX
 matching guidelines, so they are normalised away. What remains is hashed and joined to the digests of known texts.
-Only an entire text matches, be it a whole document, a paragraph or a line: one changed word makes another licence.
+Only an entire text matches, be it a whole document, a run of paragraphs or a line: one changed word makes another
+licence. A run is hashed only where a paragraph opens like a known text, and then to just that text's length.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import fingerprint, stored, texts_of
-from tillhouse.llm.license_texts import known_texts
+from tillhouse.llm.license_texts import LONG_LICENSES, known_texts
+from tillhouse.operators.bloom import maybe_among
 from tillhouse.operators.joins import lookup
 
 # Applied in order to the lower-cased text: first those that need its lines and punctuation, then those on plain words.
@@ -37,6 +39,9 @@ CANONICAL_RULES = (
 # Every known text has one of these, so only texts that have one need normalising.
 TELLTALES = "(?i)licen|under|permi|rights"
 BROADCAST_DIGESTS = 500_000
+PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+OPENING_CHARACTERS = 32
+DOCUMENT = ["doc_id", "fingerprint"]
 
 
 def canonical(text: Column) -> Column:
@@ -51,38 +56,72 @@ def default_catalogue(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(identifiers, texts))).toDF("license", "text")
 
 
+def _paragraphs(text: Column) -> Column:
+    """The canonical paragraphs that are not empty."""
+    ended = F.transform(F.split(text, PARAGRAPH_BREAK), lambda paragraph: F.concat(paragraph, F.lit("\n")))
+    return F.array_remove(F.transform(ended, canonical), "")
+
+
+def _described(catalogue: DataFrame) -> DataFrame:
+    """Each text's ``opening``, ``length`` and ``digest``, made canonical as a whole and by paragraph."""
+    text = F.col("text")
+    forms = F.explode(F.array(canonical(text), F.array_join(_paragraphs(text), " ")))
+    known = catalogue.select("license", forms.alias("text")).dropna().where(text != "")
+    facts = F.left(text, F.lit(OPENING_CHARACTERS)), F.length(text), F.sha2(text, 256), text.rlike(TELLTALES)
+    return known.select("license", *facts).toDF("license", "opening", "length", "digest", "tells")
+
+
+def _long_licenses(spark: SparkSession) -> DataFrame:
+    lines = spark.range(1, numPartitions=1).select(F.explode(F.lit(LONG_LICENSES.splitlines())).alias("line"))
+    fields = F.split("line", ",")
+    return lines.select(fields[0], fields[1], fields[2].cast("int"), fields[3], F.lit(True))
+
+
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Per document its ``doc_id``, the sorted ``licenses`` found, and whether it ``is_license_text`` as a whole.
 
     ``catalogue`` has a ``license`` and ``text`` per known wording, for instance the whole SPDX list; by default it
-    holds the short licences, standard headers and one-line notices. Its digests are broadcast up to a fixed number,
+    holds the common licences, standard headers and one-line notices. Its digests are broadcast up to a fixed number,
     and otherwise joined with salt. If it has a text without any telltale word, all texts are normalised.
 
-    A null or empty text has no licence. Rows that repeat id and text give one row; a null id is an id like another.
-    A text that the catalogue lists under several licences gives them all, and its null or blank entries are ignored.
+    A null or empty text has no licence, and a long one costs in proportion to its length. Rows that repeat id and text
+    give one row; a null id is an id like another. A text that the catalogue lists under several licences gives them
+    all, and its null or blank entries are ignored.
     """
-    catalogue = default_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    known = catalogue.select("license", canonical(F.col("text")).alias("text")).dropna().where(F.col("text") != "")
-    digest, tells = F.sha2("text", 256).alias("digest"), F.col("text").rlike(TELLTALES).alias("tells")
-    known = stored(known.select("license", digest, tells).distinct())
+    spark, text = docs.sparkSession, F.col("text")
+    known = _described(default_catalogue(spark) if catalogue is None else catalogue)
+    known = stored((known.union(_long_licenses(spark)) if catalogue is None else known).distinct())
     count, all_tell = known.agg(F.count("*"), F.bool_and("tells")).first()
 
     def may_match(text: Column) -> Column:
         return text.rlike(TELLTALES) if all_tell else F.lit(True)
 
-    text = F.col("text")
-    parts = F.filter(F.concat(F.split(text, r"\n[^\p{L}\p{N}\n]*\n"), F.split(text, "\n")), may_match)
+    def joined(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFrame:
+        if count <= BROADCAST_DIGESTS:
+            return rows.join(F.broadcast(table), on, how)
+        rows = stored(maybe_among(rows, on, table) if how == "inner" else rows)
+        return lookup(rows, table, on, spread_by=DOCUMENT, how=how)
+
+    texts = texts_of(docs).withColumn("fingerprint", fingerprint(text))
+    parts = F.filter(F.concat(F.split(text, PARAGRAPH_BREAK), F.split(text, "\n")), may_match)
     units = F.when(may_match(text), F.array_distinct(F.concat(F.array(text), parts)))
-    units = texts_of(docs).select(
-        "doc_id", fingerprint(text).alias("fingerprint"), F.posexplode_outer(units).alias("place", "unit")
-    )
-    units = units.select("doc_id", "fingerprint", "place", F.sha2(canonical(F.col("unit")), 256).alias("digest"))
-    if count <= BROADCAST_DIGESTS:
-        found = units.join(F.broadcast(known), "digest", "left")
-    else:
-        found = lookup(stored(units), known, "digest", spread_by=["doc_id", "fingerprint"])
-    per_document = found.groupBy("doc_id", "fingerprint").agg(
+    units = texts.select(*DOCUMENT, F.posexplode_outer(units).alias("place", "unit"))
+    units = units.select(*DOCUMENT, (F.col("place") == 0).alias("whole"), canonical(F.col("unit")).alias("unit"))
+
+    def run_of(characters: Column, between: str = " ") -> Column:
+        return F.left(F.array_join(F.slice("paragraphs", F.col("place") + 1, characters), between), characters)
+
+    runs = texts.where(text.rlike(PARAGRAPH_BREAK) & may_match(text)).withColumn("paragraphs", _paragraphs(text))
+    runs = runs.select(*DOCUMENT, "paragraphs", F.posexplode_outer("paragraphs").alias("place", "paragraph"))
+    opening = F.left("paragraph", F.lit(OPENING_CHARACTERS))
+    opening = F.when(F.length(opening) == OPENING_CHARACTERS, opening).otherwise(run_of(F.lit(OPENING_CHARACTERS)))
+    runs = joined(runs.withColumn("opening", opening), known.select("opening", "length").distinct(), "opening", "inner")
+    ends_a_paragraph = F.substr(run_of(F.col("length") + 1, "\n"), F.col("length") + 1).isin("", "\n")
+    runs = runs.where(ends_a_paragraph).select(*DOCUMENT, F.lit(False), run_of(F.col("length")))
+
+    digests = units.union(runs).withColumn("digest", F.sha2("unit", 256)).drop("unit")
+    per_document = joined(digests, known.select("digest", "license"), "digest", "left").groupBy(*DOCUMENT).agg(
         F.sort_array(F.collect_set("license")).alias("licenses"),
-        F.bool_or(F.col("license").isNotNull() & (F.col("place") == 0)).alias("is_license_text"),
+        F.bool_or(F.col("license").isNotNull() & F.col("whole")).alias("is_license_text"),
     )
     return per_document.drop("fingerprint")
