@@ -5,8 +5,10 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, same_rows
+from tillhouse.llm import gru
 from tillhouse.llm.gru import PADDING, Network
 from tillhouse.llm.jobs import document_languages
 from tillhouse.llm.language import LanguageModel, identify_languages, pooled_probabilities, train_language_model
@@ -36,6 +38,45 @@ def test_backpropagation_gives_the_slope_of_the_loss():
         assert (above - below) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
+def read_byte_by_byte(network: Network, text: str) -> np.ndarray:
+    """The pooled probabilities by a plain pass over one text in each direction."""
+    logits = network.bias.T
+    for side, step in enumerate((1, -1)):
+        state, states = np.zeros(network.recurrent.shape[2]), []
+        for byte in text.encode()[::step]:
+            given, carried = network.inputs[side, :, byte].reshape(3, -1), network.recurrent[side] @ state
+            update, reset, _ = 1 / (1 + np.exp(-2 * (given + carried.reshape(3, -1))))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * carried.reshape(3, -1)[2])
+            states.append(state)
+        logits = logits + np.array(states[::step]) @ network.output[side].T
+    return (np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+@pytest.mark.parametrize("memory", [0, 3])
+def test_the_state_crosses_windows_and_segments_but_never_texts(model, monkeypatch, memory):
+    for name, value in {"SEGMENT_BYTES": 256, "LANES": 16, "SHORTEST_LANE": 4}.items():
+        monkeypatch.setattr(gru, name, value)
+    slow_to_forget = model.network.inputs + memory * (np.arange(24) < 8)[:, None].astype(np.float32)
+    network, texts = model.network._replace(inputs=slow_to_forget), ["é", prose(1, 150), "a", prose(2, 30, "de")]
+    expected = np.array([read_byte_by_byte(network, text) for text in texts])
+    assert pooled_probabilities(network, pa.array(texts)) == pytest.approx(expected, abs=1e-3)
+
+
+def test_only_the_sample_size_bounds_the_sample_and_floods_starve_no_language(spark):
+    rows = [(n, f"{n} {prose(n, 3, lang)}", lang) for lang, count in (("de", 50), ("en", 3_000)) for n in range(count)]
+    flood = spark.range(200_000).select("id", F.when(F.col("id") % 2 == 0, "immer gleich"), F.lit("de"))
+    docs = documents(spark, rows, LABELLED).select("doc_id", "text", "lang").union(flood)
+    assert [train_language_model(docs, size, steps=1).sampled for size in (2_000, 10**6)] == [(51, 1_949), (51, 3_000)]
+
+
+def test_all_parts_of_a_long_text_are_learnt_from(spark):
+    rows = [(1, "a" * 5_000 + "b" * 5_000, "ab"), (2, "c" * 5_000 + "d" * 5_000, "cd")]
+    model = train_language_model(documents(spark, rows, LABELLED), steps=30)
+    assert (pooled_probabilities(model.network, pa.array(["aaa", "bbb", "ccc", "ddd"]))[:, 0] > 0.5).tolist() == [
+        True, True, False, False
+    ]
+
+
 def test_every_byte_of_a_text_counts_and_its_neighbours_do_not(model):
     mixed = f"{prose(1, 300)} {prose(1, 900, 'de')}"
     alone = pooled_probabilities(model.network, pa.array([mixed]))

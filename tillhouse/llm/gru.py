@@ -1,16 +1,33 @@
-"""A bidirectional gated recurrent network that labels every byte of a window (Cho et al., 2014).
+"""A bidirectional gated recurrent network that labels every byte of a text (Cho et al., 2014).
 
-Both directions run as one stack: arrays are laid out as time, direction, feature and window.
+In training both directions run as one stack: arrays are laid out as time, direction, feature and window.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 # The input that fills a window beyond the end of its text.
 PADDING = 256
+# Whole texts are labelled so many bytes at a time, in at most so many windows side by side, none shorter than this.
+SEGMENT_BYTES, LANES, SHORTEST_LANE = 2**21, 1024, 256
+LANES_LABELLED_AT_ONCE = 64
+# Two states count as the same if no feature differs by more.
+SAME_STATE = 1e-4
+
+
+def _step(given: np.ndarray, carried: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The next state, the update and reset gates and the candidate, from what input and state add to them."""
+    hidden = state.shape[-2]
+    # (1 + tanh a) / 2 is the logistic function of 2a, and cannot overflow.
+    gates = np.tanh(given[..., : 2 * hidden, :] + carried[..., : 2 * hidden, :])
+    gates += 1
+    gates *= 0.5
+    candidate = np.tanh(given[..., 2 * hidden :, :] + gates[..., hidden:, :] * carried[..., 2 * hidden :, :])
+    return candidate + gates[..., :hidden, :] * (state - candidate), gates, candidate
 
 
 class Network(NamedTuple):
@@ -26,41 +43,91 @@ class Network(NamedTuple):
         shapes = (2, 3 * hidden, PADDING + 1), (2, 3 * hidden, hidden), (2, labels, hidden), (labels, 1)
         return cls(*(draw.normal(0, 0.1, shape).astype(dtype) for shape in shapes))
 
-    def _states(self, windows: np.ndarray, tape: list | None = None) -> np.ndarray:
+    def _states(self, windows: np.ndarray, first: np.ndarray | float, tape: list) -> np.ndarray:
         """The states before the first step and after each. ``tape`` gets what backpropagation needs of each step."""
         hidden = self.recurrent.shape[2]
-        states = np.zeros((len(windows) + 1, 2, hidden, windows.shape[1]), self.inputs.dtype)
-        by_input = np.ascontiguousarray(self.inputs.transpose(0, 2, 1))
+        states = np.empty((len(windows) + 1, 2, hidden, windows.shape[1]), self.inputs.dtype)
+        states[0] = first
         for time in range(len(windows)):
-            given = np.stack(
-                [by_input[0].take(windows[time], axis=0).T, by_input[1].take(windows[-1 - time], axis=0).T]
-            )
+            given = np.stack([self.inputs[0].take(windows[time], axis=1), self.inputs[1].take(windows[~time], axis=1)])
             carried = self.recurrent @ states[time]
-            # (1 + tanh a) / 2 is the logistic function of 2a, and cannot overflow.
-            gates = np.tanh(given[:, : 2 * hidden] + carried[:, : 2 * hidden])
-            gates += 1
-            gates *= 0.5
-            candidate = np.tanh(given[:, 2 * hidden :] + gates[:, hidden:] * carried[:, 2 * hidden :])
-            np.add(candidate, gates[:, :hidden] * (states[time] - candidate), out=states[time + 1])
-            if tape is not None:
-                tape.append((gates, candidate, carried[:, 2 * hidden :]))
+            states[time + 1], gates, candidate = _step(given, carried, states[time])
+            tape.append((gates, candidate, carried[:, 2 * hidden :]))
         return states
 
-    def _probabilities(self, states: np.ndarray) -> np.ndarray:
-        logits = self.output[0] @ states[1:, 0] + (self.output[1] @ states[1:, 1])[::-1] + self.bias
+    def _probabilities(self, forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
+        logits = self.output[0] @ forward + self.output[1] @ backward + self.bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
-    def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """For inputs by time and window, each label's probability by time, label and window."""
-        return self._probabilities(self._states(windows))
-
-    def gradients(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
-        """The mean cross-entropy of each window's label at its bytes, and its gradient through time."""
+    def _sweep(self, side: int, windows: np.ndarray, goes_on: np.ndarray, first: np.ndarray | float) -> np.ndarray:
+        """One direction's state after each input of consecutive windows, as if they were read one after another.
+
+        All windows are first read side by side from nothing. Then each is handed the last state of the one before and
+        read again, but only until it arrives at the states that it had, as it soon does; and so on while any handed
+        state changes. Where a text does not go on, the state starts afresh.
+        """
+        lanes, by_input = windows.shape[1], np.ascontiguousarray(self.inputs[side].T)
+        states = np.empty((len(windows), self.recurrent.shape[2], lanes), self.inputs.dtype)
+        entering = np.zeros_like(states[0])
+        times, first_lane, shift = (range(len(windows))[::-1], -1, -1) if side else (range(len(windows)), 0, 1)
+
+        def advanced(state: np.ndarray, time: int, among: np.ndarray | slice) -> np.ndarray:
+            state, given = state * goes_on[time, among], by_input.take(windows[time, among], axis=0).T.copy()
+            return _step(given, self.recurrent[side] @ state, state)[0]
+
+        state = entering
+        for time in times:
+            states[time] = state = advanced(state, time, slice(None))
+        while True:
+            handed = np.roll(states[times[-1]], shift, axis=1)
+            handed[:, first_lane] = first
+            if not len(stale := np.flatnonzero(np.abs(handed - entering).max(axis=0) > SAME_STATE)):
+                return states
+            entering[:, stale] = state = handed.take(stale, axis=1)
+            for time in times:
+                state = advanced(state, time, stale)
+                differs = np.abs(state - states[time].take(stale, axis=1)).max(axis=0) > SAME_STATE
+                if not len(stale := stale[differs]):
+                    break
+                states[time][:, stale] = state = state.compress(differs, axis=1)
+
+    def label(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """The labels' probabilities at each byte of the texts between these bounds, in order, a piece at a time.
+
+        Each direction's state runs through a whole text. If the bytes fill several segments, the backward states at
+        their edges are found first, so that memory does not grow with the length of a text.
+        """
+        inside = np.ones(len(data) + 1, bool)
+        inside[bounds] = False
+
+        def sweep(side: int, start: int, first: np.ndarray | float) -> np.ndarray:
+            size = min(SEGMENT_BYTES, len(data) - start)
+            length = max(-(-size // LANES), SHORTEST_LANE)
+            # Filling is at the end of the last segment, where no text goes on.
+            filled = (np.pad(values[:size], (0, -size % length)) for values in (data[start:], inside[start + side :]))
+            return self._sweep(side, *(values.reshape(-1, length).T.copy() for values in filled), first)
+
+        starts, from_left, from_right = range(0, len(data), SEGMENT_BYTES), 0.0, [0.0]
+        for start in starts[:0:-1]:
+            from_right.append(sweep(1, start, from_right[-1])[0, :, 0].copy())
+        for start in starts:
+            forward, backward = sweep(0, start, from_left), sweep(1, start, from_right.pop())
+            from_left = forward[-1, :, -1].copy()
+            for lane in range(0, forward.shape[2], LANES_LABELLED_AT_ONCE):
+                some = slice(lane, lane + LANES_LABELLED_AT_ONCE)
+                piece = self._probabilities(forward[..., some], backward[..., some]).transpose(2, 0, 1)
+                yield piece.reshape(-1, len(self.bias))[: len(data) - start - lane * len(forward)]
+
+    def gradients(
+        self, windows: np.ndarray, labels: np.ndarray, first: np.ndarray | float = 0.0
+    ) -> tuple[float, Network, np.ndarray]:
+        """The mean cross-entropy of each window's label at its bytes, its gradient in time, and the last states."""
         hidden, tape = self.recurrent.shape[2], []
-        states = self._states(windows, tape)
+        states = self._states(windows, first, tape)
         weights = ((windows != PADDING) / (windows != PADDING).sum()).astype(states.dtype)
-        d_logits, truth = self._probabilities(states), (slice(None), labels, np.arange(len(labels)))
+        d_logits = self._probabilities(states[1:, 0], states[:0:-1, 1])
+        truth = slice(None), labels, np.arange(len(labels))
         loss = -(weights * np.log(d_logits[truth] + 1e-30)).sum()
         d_logits[truth] -= 1
         d_logits *= weights[:, None]
@@ -82,12 +149,13 @@ class Network(NamedTuple):
             [np.bincount(read.ravel(), d_given[:, side, row].ravel(), PADDING + 1) for row in range(3 * hidden)]
             for side, read in enumerate((windows, windows[::-1]))
         ]
-        return float(loss), Network(
+        gradient = Network(
             inputs=np.array(d_inputs, states.dtype),
             recurrent=(d_carried @ states[:-1].transpose(0, 1, 3, 2)).sum(axis=0),
             output=(d_both @ states[1:].transpose(0, 1, 3, 2)).sum(axis=0),
             bias=d_logits.sum(axis=(0, 2))[:, None],
         )
+        return float(loss), gradient, states[-1]
 
 
 class Adam:

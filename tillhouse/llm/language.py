@@ -1,7 +1,7 @@
 """Language identification by a recurrent network over bytes.
 
-The network learns from a bounded sample of labelled text. To predict, a whole text is cut into windows, every byte
-of every window is labelled, and the bytes' probabilities are pooled into the document's.
+The network learns from a bounded sample of labelled texts, by backpropagation through windows drawn from anywhere in
+them. To predict, it reads a whole text in both directions, labels every byte, and pools the bytes' probabilities.
 """
 
 from __future__ import annotations
@@ -14,84 +14,101 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import texts_of, whole_text
-from tillhouse.llm.gru import PADDING, Adam, Network
+from tillhouse.llm.documents import stored, texts_of, whole_text
+from tillhouse.llm.gru import PADDING, SEGMENT_BYTES, Adam, Network
 from tillhouse.llm.tasks import map_slices
 from tillhouse.llm.words import bounds_of, bytes_of
+from tillhouse.sources.scratch import small_frame
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
-WINDOW_BYTES = 64
-WINDOWS_PER_STEP, WINDOWS_AT_ONCE = 96, 1024
-EXCERPT_CHARACTERS, EXCERPTS_PER_LANGUAGE = 1024, 1_000
+WINDOW_BYTES, WINDOWS_PER_STEP = 64, 96
 LEARNING_RATE = 0.03
+# This share of the windows starts in the state that another text left, which teaches the network to change its mind.
+CARRIED_SHARE = 0.5
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network and the languages that its labels stand for; neither if there was nothing to learn from."""
+    """A network, the languages of its labels, and the texts sampled of each; none if there was nothing to learn."""
 
     languages: tuple[str, ...] = ()
     network: Network | None = None
-
-
-def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The bytes from each start on, by time and window, padded from that text's end."""
-    places = starts + np.arange(WINDOW_BYTES)[:, None]
-    return np.where(places < ends, data.take(places, mode="clip"), np.intp(PADDING))
-
-
-def _sample(labelled: DataFrame, size: int, seed: int) -> pa.Table:
-    """An excerpt from anywhere in each of up to ``size`` different texts, with the languages taking turns."""
-    labelled = labelled.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
-    languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(size)
-    draw = F.xxhash64(F.lit(seed), "text")
-    # Thinning each language by its count leaves a few thousand texts of even the largest to be ranked in one task.
-    rows = labelled.join(F.broadcast(languages), "lang").where(F.pmod(draw, "count") < 2 * EXCERPTS_PER_LANGUAGE)
-    start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))).cast("int") + 1
-    excerpt = F.col("text").substr(start, F.lit(EXCERPT_CHARACTERS))
-    rows = rows.where(F.col("text").rlike(LETTER)).select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    rows = rows.distinct().withColumn("turn", turn).where(F.col("turn") <= EXCERPTS_PER_LANGUAGE)
-    return rows.orderBy("turn", "lang").limit(size).select("lang", "excerpt").toArrow()
+    sampled: tuple[int, ...] = ()
+
+
+def _quotas(counts: list[int], size: int) -> list[int]:
+    """``size`` shared evenly among ascending ``counts``; what a small one cannot use goes to those after it."""
+    quotas = []
+    for number, count in enumerate(counts):
+        quotas.append(min(count, size // (len(counts) - number)))
+        size -= quotas[-1]
+    return quotas
+
+
+def _sample(texts: DataFrame, size: int) -> pa.Table:
+    """The ``lang`` and ``draw`` of ``size`` different texts, or of all, sorted by both."""
+    distinct = stored(texts.select("lang", "draw").distinct())
+    counts = distinct.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(size)[::-1]
+    shares = [(*row, quota) for row, quota in zip(counts, _quotas([count for _, count in counts], size))]
+    shares = small_frame(texts.sparkSession, shares, "lang string, count bigint, quota bigint")
+    # Thinning by the count leaves a small multiple of even the largest language's quota to be ranked in one task.
+    rows = distinct.join(F.broadcast(shares), "lang").where(F.pmod("draw", "count") < 2 * F.col("quota") + 50)
+    rows = rows.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    return rows.where("turn <= quota").select("lang", "draw").orderBy("lang", "draw").limit(size).toArrow()
+
+
+def _windows(texts: DataFrame, chosen: pa.Table) -> np.ndarray:
+    """For each chosen ``lang`` and ``draw``, a row of bytes from anywhere in that text. Texts stay on the executors."""
+    wanted = texts.sparkSession.createDataFrame(chosen.append_column("number", pa.array(np.arange(len(chosen)))))
+    sampled = texts.join(F.broadcast(wanted.drop("number").distinct()), ["lang", "draw"], "left_semi")
+    data = F.col("text").cast("binary")
+    start = F.pmod(F.xxhash64("draw", "number"), F.greatest(F.length(data) - WINDOW_BYTES // 2, F.lit(1))).cast("int")
+    cut = sampled.dropDuplicates(["lang", "draw"]).join(F.broadcast(wanted), ["lang", "draw"])
+    cut = cut.select("number", data.substr(start + 1, F.lit(WINDOW_BYTES)).alias("window")).toArrow().sort_by("number")
+    found, bounds = bytes_of(cut["window"].combine_chunks())
+    windows = np.full((len(cut), WINDOW_BYTES), PADDING)
+    windows[np.arange(WINDOW_BYTES) < np.diff(bounds)[:, None]] = found
+    return windows
 
 
 def train_language_model(
     labelled: DataFrame, sample_size: int = 20_000, hidden: int = 8, steps: int = 300, seed: int = 0
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of a sample of rows; those without a language or a letter are ignored.
+    """Learn from the ``text`` and ``lang`` of at most ``sample_size`` different rows; nothing else bounds the sample.
 
-    The sample holds at most ``sample_size`` excerpts, and at most a thousand per language. Languages are drawn equally
-    often in training, so a rare one is learnt as well as a common one. The same rows give the same model.
+    Rows without a language or a letter are ignored, and repeated ones count once. Languages share the sample evenly
+    as far as their texts go, and are drawn equally often, so a rare one is learnt as well as a common one. A text of
+    any length is learnt from in all its parts. The same rows give the same model.
     """
-    sample = _sample(labelled, sample_size, seed).sort_by([("lang", "ascending"), ("excerpt", "ascending")])
-    if not len(sample):
+    texts = labelled.select(F.col("lang").cast("string"), "text", F.xxhash64(F.lit(seed), "text").alias("draw"))
+    texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
+    if not len(sample := _sample(texts, sample_size)):
         return LanguageModel()
     languages, counts = np.unique(sample["lang"].to_numpy(), return_counts=True)
-    data, bounds = bytes_of(sample["excerpt"].combine_chunks())
     draw = np.random.default_rng(seed)
-    network = Network.random(hidden, len(languages), draw)
+    labels = draw.integers(len(languages), size=(steps, WINDOWS_PER_STEP))
+    rows = bounds_of(counts)[labels] + draw.integers(counts[labels])
+    windows = _windows(texts, sample.take(rows.ravel())).reshape(steps, WINDOWS_PER_STEP, WINDOW_BYTES)
+
+    network, states = Network.random(hidden, len(languages), draw), 0.0
     optimizer = Adam(network)
     for step in range(steps):
-        labels = draw.integers(len(languages), size=WINDOWS_PER_STEP)
-        rows = bounds_of(counts)[labels] + draw.integers(counts[labels])
-        starts = draw.integers(bounds[rows], np.maximum(bounds[rows + 1] - WINDOW_BYTES // 2, bounds[rows] + 1))
-        _, gradients = network.gradients(_windows(data, starts, bounds[rows + 1]), labels)
+        carried = states * (draw.random(WINDOWS_PER_STEP) < CARRIED_SHARE)
+        _, gradients, states = network.gradients(windows[step].T, labels[step], carried)
         optimizer.step(gradients, LEARNING_RATE * (1 - step / steps))
-    return LanguageModel(tuple(languages), network)
+    return LanguageModel(tuple(languages), network, tuple(counts.tolist()))
 
 
 def pooled_probabilities(network: Network, texts: pa.Array) -> np.ndarray:
     """By text and label, the mean of the probabilities at all its bytes; zeros for an empty text."""
-    data, bounds = bytes_of(texts)
-    counts = -(-np.diff(bounds) // WINDOW_BYTES)
-    owners = np.repeat(np.arange(len(texts)), counts)
-    starts = bounds[owners] + (np.arange(len(owners)) - bounds_of(counts)[owners]) * WINDOW_BYTES
+    (data, bounds), done = bytes_of(texts), 0
     sums = np.zeros((len(texts), len(network.bias)))
-    for first in range(0, len(owners), WINDOWS_AT_ONCE):
-        part = slice(first, first + WINDOWS_AT_ONCE)
-        windows = _windows(data, starts[part], bounds[owners[part] + 1])
-        np.add.at(sums, owners[part], (network.probabilities(windows) * (windows != PADDING)[:, None]).sum(axis=0).T)
+    for piece in network.label(data, bounds):
+        within = np.clip(bounds - done, 0, len(piece))
+        present = np.flatnonzero(np.diff(within))
+        sums[present] += np.add.reduceat(piece, within[present], dtype=float)
+        done += len(piece)
     return sums / np.maximum(np.diff(bounds), 1)[:, None]
 
 
@@ -111,7 +128,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text goes into a prediction, and nothing is shuffled. A text that is null or has no letter, and any
     text under a model that learnt nothing, is 'und' with a score of 0. A tie goes to the language that sorts first.
-    Each row gives one row, also if it repeats or has no id.
+    Each row gives one row, also if it repeats or has no id. A long text costs in proportion to its length.
     """
     texts = texts_of(docs, whole_text().rlike(LETTER).alias("has_letter"))
-    return map_slices(texts, partial(_predict, model=model), "doc_id bigint, lang_pred string, score double")
+    schema = "doc_id bigint, lang_pred string, score double"
+    return map_slices(texts, partial(_predict, model=model), schema, limit=SEGMENT_BYTES * 3 // 4)
