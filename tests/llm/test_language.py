@@ -38,6 +38,10 @@ def test_backpropagation_gives_the_slope_of_the_loss():
         assert (above - below) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
+def softsign(values: np.ndarray) -> np.ndarray:
+    return values / (1 + abs(values))
+
+
 def read_byte_by_byte(network: Network, text: str) -> np.ndarray:
     """The pooled probabilities by a plain pass over one text in each direction."""
     logits = network.bias.T
@@ -45,8 +49,8 @@ def read_byte_by_byte(network: Network, text: str) -> np.ndarray:
         state, states = np.zeros(network.recurrent.shape[2]), []
         for byte in text.encode()[::step]:
             given, carried = network.inputs[side, :, byte].reshape(3, -1), network.recurrent[side] @ state
-            update, reset, _ = 1 / (1 + np.exp(-2 * (given + carried.reshape(3, -1))))
-            state = update * state + (1 - update) * np.tanh(given[2] + reset * carried.reshape(3, -1)[2])
+            update, reset, _ = (1 + softsign(given + carried.reshape(3, -1))) / 2
+            state = update * state + (1 - update) * softsign(given[2] + reset * carried.reshape(3, -1)[2])
             states.append(state)
         logits = logits + np.array(states[::step]) @ network.output[side].T
     return (np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)).mean(axis=0)

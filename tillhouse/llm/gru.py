@@ -19,15 +19,26 @@ LANES_LABELLED_AT_ONCE = 64
 SAME_STATE = 1e-4
 
 
+def _squash(values: np.ndarray) -> np.ndarray:
+    """The softsign, x / (1 + |x|), in place. It has the shape of tanh at a quarter of the cost, and cannot overflow."""
+    divisors = np.abs(values)
+    divisors += 1
+    return np.divide(values, divisors, out=values)
+
+
 def _step(given: np.ndarray, carried: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The next state, the update and reset gates and the candidate, from what input and state add to them."""
+    """The next state, the update and reset gates and the candidate. ``given`` is used up, and becomes the last two."""
     hidden = state.shape[-2]
-    # (1 + tanh a) / 2 is the logistic function of 2a, and cannot overflow.
-    gates = np.tanh(given[..., : 2 * hidden, :] + carried[..., : 2 * hidden, :])
+    gates, candidate = given[..., : 2 * hidden, :], given[..., 2 * hidden :, :]
+    gates += carried[..., : 2 * hidden, :]
+    _squash(gates)
     gates += 1
     gates *= 0.5
-    candidate = np.tanh(given[..., 2 * hidden :, :] + gates[..., hidden:, :] * carried[..., 2 * hidden :, :])
-    return candidate + gates[..., :hidden, :] * (state - candidate), gates, candidate
+    candidate += gates[..., hidden:, :] * carried[..., 2 * hidden :, :]
+    state = state - _squash(candidate)
+    state *= gates[..., :hidden, :]
+    state += candidate
+    return state, gates, candidate
 
 
 class Network(NamedTuple):
@@ -57,8 +68,9 @@ class Network(NamedTuple):
 
     def _probabilities(self, forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
         logits = self.output[0] @ forward + self.output[1] @ backward + self.bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        logits -= logits.max(axis=1, keepdims=True)
+        odds = np.exp(logits, out=logits)
+        return np.divide(odds, odds.sum(axis=1, keepdims=True), out=odds)
 
     def _sweep(self, side: int, windows: np.ndarray, goes_on: np.ndarray, first: np.ndarray | float) -> np.ndarray:
         """One direction's state after each input of consecutive windows, as if they were read one after another.
@@ -139,9 +151,10 @@ class Network(NamedTuple):
         for time, (gates, candidate, carried) in reversed(list(enumerate(tape))):
             d_state = d_state + d_states[time]
             update, reset = gates[:, :hidden], gates[:, hidden:]
-            d_candidate = d_state * (1 - update) * (1 - candidate**2)
+            d_candidate = d_state * (1 - update) * (1 - np.abs(candidate)) ** 2
             d_gates = np.concatenate([d_state * (states[time] - candidate), d_candidate * carried], axis=1)
-            d_given[time, :, : 2 * hidden] = d_carried[time, :, : 2 * hidden] = d_gates * 2 * gates * (1 - gates)
+            d_gates *= 2 * np.minimum(gates, 1 - gates) ** 2
+            d_given[time, :, : 2 * hidden] = d_carried[time, :, : 2 * hidden] = d_gates
             d_given[time, :, 2 * hidden :], d_carried[time, :, 2 * hidden :] = d_candidate, d_candidate * reset
             d_state = d_state * update + self.recurrent.transpose(0, 2, 1) @ d_carried[time]
 

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import stored, texts_of, whole_text
@@ -24,6 +25,7 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 WINDOW_BYTES, WINDOWS_PER_STEP = 64, 96
 LEARNING_RATE = 0.03
+SPARE_DRAWS = 20
 # This share of the windows starts in the state that another text left, which teaches the network to change its mind.
 CARRIED_SHARE = 0.5
 
@@ -50,12 +52,13 @@ def _sample(texts: DataFrame, size: int) -> pa.Table:
     """The ``lang`` and ``draw`` of ``size`` different texts, or of all, sorted by both."""
     distinct = stored(texts.select("lang", "draw").distinct())
     counts = distinct.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(size)[::-1]
-    shares = [(*row, quota) for row, quota in zip(counts, _quotas([count for _, count in counts], size))]
-    shares = small_frame(texts.sparkSession, shares, "lang string, count bigint, quota bigint")
-    # Thinning by the count leaves a small multiple of even the largest language's quota to be ranked in one task.
-    rows = distinct.join(F.broadcast(shares), "lang").where(F.pmod("draw", "count") < 2 * F.col("quota") + 50)
-    rows = rows.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    return rows.where("turn <= quota").select("lang", "draw").orderBy("lang", "draw").limit(size).toArrow()
+    quotas = dict(zip((lang for lang, _ in counts), _quotas([count for _, count in counts], size)))
+    shares = [(lang, count, 2 * quotas[lang] + SPARE_DRAWS) for lang, count in counts]
+    shares = small_frame(texts.sparkSession, shares, "lang string, count bigint, wanted bigint")
+    # Thinning by its count leaves a small multiple of even the largest language's quota, and these are only numbers.
+    rows = distinct.join(F.broadcast(shares), "lang").where(F.pmod("draw", "count") < F.col("wanted"))
+    by_lang = groupby(sorted(rows.select("lang", "draw").collect()), lambda row: row.lang)
+    return pa.Table.from_pylist([row.asDict() for lang, own in by_lang for row in islice(own, quotas[lang])])
 
 
 def _windows(texts: DataFrame, chosen: pa.Table) -> np.ndarray:
