@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import base64
+import math
 import random
 import re
 import statistics
 import string
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, same_rows
 from tillhouse.llm import randomness
-from tillhouse.llm.secret_scan import redact_secrets, scan_secrets
+from tillhouse.llm.secret_scan import discovery_levels, redact_secrets, scan_secrets
 from tillhouse.sources.scratch import small_frame
 
 PATTERNS = {
@@ -63,6 +66,56 @@ def test_random_tokens_are_found_among_many_long_words(spark):
     assert len(true) >= 0.95 * len(keys) and len(true) >= 0.97 * len(found)
 
 
+def plain_chance(token: str, encoding: str) -> float:
+    """The battery in plain Python, with the exact normal distribution."""
+    classes, n, above = randomness.ENCODINGS[encoding], len(token), lambda score: statistics.NormalDist().cdf(-score)
+    size = len(alphabet := "".join(classes))
+    centred = [alphabet.index(character) - (size - 1) / 2 for character in token]
+
+    def chi_squared(cells) -> float:
+        counts = ((sum(map(token.count, cell)), n * len(cell) / size) for cell in cells)
+        mean = sum((found - due) ** 2 / due for found, due in counts) / (len(cells) - 1)
+        spread = 2 / 9 / (len(cells) - 1)
+        return (mean ** (1 / 3) - 1 + spread) / math.sqrt(spread)
+
+    crossings = sum(1 if left * right < 0 else -1 for left, right in pairwise(centred))
+    products = sum(left * right for left, right in pairwise(centred)) * 12 / (size**2 - 1)
+    scores = chi_squared(alphabet), crossings / math.sqrt(n - 1), products / math.sqrt(n - 1)
+    return 1 - (1 - min(2 * above(max(map(abs, scores))), above(chi_squared(randomness.cells_of(classes))))) ** 4
+
+
+def test_p_values_and_the_bars_of_the_strata_are_those_of_plain_python(spark):
+    draw, alphabet = random.Random(3), string.digits + string.ascii_letters
+    keys = ["".join(draw.choices(alphabet, k=length)) for length in (21, 40, 200) for _ in range(200)]
+    lopsided = ["".join(draw.choices(alphabet + "etaoin" * 6, k=21)) for _ in range(1_500)]
+    docs = documents(spark, enumerate(keys + lopsided))
+    chances = dict(docs.select("text", randomness.chance_if_random(F.col("text"), F.lit("base62"))).collect())
+    assert chances == pytest.approx({token: plain_chance(token, "base62") for token in chances}, rel=0.005)
+    assert statistics.quantiles(map(chances.get, keys)) == pytest.approx([0.25, 0.5, 0.75], abs=0.09)
+
+    levels, expected = defaultdict(Counter), {}
+    for token, chance in chances.items():
+        if token not in (token.lower(), token.upper()) or token.isalpha():
+            levels[f"base62:{int(2 * math.log2(len(token)))}"][int(-10 * math.log10(chance))] += 1
+    for stratum, counts in levels.items():
+        upper = counts[0] + counts[1] + counts[2]
+        for level in sorted(counts.keys() & range(20)):
+            true = (upper + math.sqrt(upper + 1)) * (1 - 10 ** (-(level + 1) / 10)) / (1 - 10**-0.3)
+            if true >= 0.99 * sum(counts[each] for each in range(level + 1)):
+                expected[stratum] = level
+    found = discovery_levels(docs, 0.01)
+    assert {stratum: found[stratum] for stratum in expected} == expected and expected["base62:8"] < 10
+
+
+def test_ordered_text_is_no_secret_however_long_and_however_many_keys_lie_beside_it(spark):
+    draw, path = random.Random(4), "/".join(["src/main/java/org/Example/AccountManagerFactory", "RequestHandler2"] * 2)
+    ordered = [string.digits + string.ascii_uppercase + string.ascii_lowercase, "0123456789ABCDEF" * 8, path]
+    keys = ["".join(draw.choices(text, k=len(text))) for text in ordered[:2] for _ in range(40)]
+    keys += [base64.b64encode(draw.randbytes(96)).decode() for _ in range(40)]
+    left = [row.text for row in redact_secrets(documents(spark, enumerate(ordered + keys))).collect()]
+    assert set(ordered) <= set(left) and left.count("<secret>") >= 0.95 * len(keys)
+
+
 def test_each_test_is_standard_on_random_digits_and_sees_its_own_defect(spark):
     draw = random.Random(2)
     defects = [[3] * 32 + [12] * 32, [0, 15, 1, 14] * 16]

@@ -2,14 +2,13 @@
 
 The encoding is inferred from the token's characters, which turns it into a series of digits. Random digits pass
 three tests (Knuth, "The Art of Computer Programming", vol. 2, 3.3.2): they are uniform over the alphabet by
-chi-squared, they cross its middle in the expected number of runs, and they have no serial correlation. Words, names
-and paths depart from all that by an amount that grows with their length.
+chi-squared, they cross its middle in the expected number of runs, and they have no serial correlation. Each test has
+its own p-value, and the smallest decides: a token that fails any one of them is not random.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -29,9 +28,10 @@ ENCODINGS = {
     "base64url": (ascii_uppercase, ascii_lowercase, digits, "-_"),
 }
 TOKEN_CHARACTERS = "A-Za-z0-9+/_-"
-# How far ordinary text departs from random digits: a base, and more per character. Identifiers and paths in source
-# code, the most random-looking text there is, lie above this line on average at every length.
-TEXT_DEPARTURE, TEXT_DEPARTURE_PER_CHARACTER = 1.2, 0.2
+# The half of the letters that make up most of any text, in descending order of their frequency in English.
+COMMON_LETTERS = "etaoinshrdlcu"
+# Uniformity over single digits and over cells of them, runs, and serial correlation.
+TESTS = 4
 
 
 def encoding_of(token: Column) -> Column:
@@ -53,26 +53,35 @@ def _count(values: Column, condition) -> Column:
     return F.size(F.filter(values, condition)).cast("double")
 
 
+def _standard_score(chi_squared: Column, freedom: Column) -> Column:
+    """The normal score with the same tails as a chi-squared statistic (Wilson and Hilferty, 1931)."""
+    variance = 2 / (9 * freedom)
+    return (F.cbrt(chi_squared / freedom) - 1 + variance) / F.sqrt(variance)
+
+
 def uniformity(series: Column, size: Column) -> Column:
     """Chi-squared over the single digits of an alphabet of ``size``, as a standard score."""
     length = F.size(series)
     squares = total(F.transform(F.array_distinct(series), lambda one: F.pow(_count(series, lambda x: x == one), 2)))
-    return (size * squares / length - length - (size - 1)) / F.sqrt(2 * (size - 1) * (1 - 1 / length))
+    return _standard_score(size * squares / length - length, size - 1)
+
 
+def cells_of(classes: tuple[str, ...]) -> list[str]:
+    """An alphabet's classes, with the common letters of each apart from its others."""
+    common = ["".join(each for each in members if each.lower() in COMMON_LETTERS) for members in classes]
+    others = ["".join(each for each in members if each.lower() not in COMMON_LETTERS) for members in classes]
+    return list(filter(None, common + others))
 
-def class_balance(series: Column, class_sizes: Column) -> Column:
-    """Chi-squared over the alphabet's classes, which have enough characters each even in a short token."""
 
-    def term(size: Column, number: Column) -> Column:
-        expected = F.size(series) * size / total(class_sizes)
-        found = given(
-            total(F.slice(class_sizes, 1, number)), lambda first: _count(
-                series, lambda x: (x >= first) & (x < first + size)
-            )
-        )
+def cell_balance(token: Column, cells: Column, size: Column) -> Column:
+    """Chi-squared over ``cells`` of the alphabet, which even a short token fills, as a standard score."""
+
+    def term(cell: Column) -> Column:
+        found = F.length(token) - F.length(F.call_function("translate", token, cell, F.lit("")))
+        expected = F.length(token) * F.length(cell) / size
         return F.pow(found - expected, 2) / expected
 
-    return total(F.transform(class_sizes, term))
+    return _standard_score(total(F.transform(cells, term)), F.size(cells) - 1)
 
 
 def _neighbours(series: Column, combine) -> Column:
@@ -100,26 +109,26 @@ def normal_below(score: Column) -> Column:
     return F.when(score < 0, tail).otherwise(1 - tail)
 
 
-def chance_of_text(token: Column, encoding: Column) -> Column:
-    """The p-value of "this is ordinary text": how likely text of this length is to pass the tests this well.
+def chance_if_random(token: Column, encoding: Column) -> Column:
+    """The p-value of "these are random digits": how likely those are to do as badly in their worst test.
 
-    The root of the summed squared scores is about normal, around a mean that rises with the length. So a short
-    token cannot reach a small p-value, however random it looks.
+    That is the smallest of the tests' own p-values, corrected for their number (Šidák, 1967). So it is spread about
+    evenly from 0 to 1 over random tokens of any length, and sinks towards 0 for text as that grows longer.
     """
     alphabets = {name: F.lit("".join(classes)) for name, classes in ENCODINGS.items()}
-    class_sizes = {name: F.lit([len(members) for members in classes]) for name, classes in ENCODINGS.items()}
+    all_cells = {name: F.lit(cells_of(classes)) for name, classes in ENCODINGS.items()}
+
+    def smallest_chance(alphabet: Column, cells: Column) -> Column:
+        size = F.length(alphabet).cast("double")
 
-    def departure(series: Column, sizes: Column) -> Column:
-        def in_alphabet(size: Column) -> Column:
-            uneven = F.greatest(uniformity(series, size), F.lit(0.0))
-            scores = uneven, runs(series, size), serial_correlation(series, size)
-            return reduce(lambda so_far, score: so_far + F.pow(score, 2), scores, class_balance(series, sizes))
+        def worst_score(series: Column) -> Column:
+            return F.greatest(*(F.abs(test(series, size)) for test in (uniformity, runs, serial_correlation)))
 
-        return given(total(sizes), in_alphabet)
+        series = F.transform(F.split(token, ""), lambda character: F.position(character, alphabet) - 1)
+        either_way = 2 * given(-given(series, worst_score), normal_below)
+        return F.least(either_way, given(-cell_balance(token, cells, size), normal_below))
 
-    def as_digits(alphabet: Column) -> Column:
-        return F.transform(F.split(token, ""), lambda character: F.position(character, alphabet) - 1)
+    def in_alphabet(alphabet: Column) -> Column:
+        return given(_by_encoding(encoding, all_cells), lambda cells: smallest_chance(alphabet, cells))
 
-    series = given(_by_encoding(encoding, alphabets), as_digits)
-    found = given(_by_encoding(encoding, class_sizes), lambda sizes: given(series, lambda each: departure(each, sizes)))
-    return given(F.sqrt(found) - TEXT_DEPARTURE - TEXT_DEPARTURE_PER_CHARACTER * F.length(token), normal_below)
+    return 1 - F.pow(1 - given(_by_encoding(encoding, alphabets), in_alphabet), TESTS)

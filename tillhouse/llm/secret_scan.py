@@ -1,9 +1,10 @@
 """Finding and redacting credentials. DataFrame functions only, and no text is shuffled.
 
 Patterns find the secrets of known shapes. Any other long token is put through the tests of ``randomness``. A corpus
-has so many long words that some pass by chance, so the false-discovery rate is controlled over the whole corpus
-(Benjamini and Hochberg, 1995), separately for each encoding and band of lengths: where words abound the bar is high,
-and where most tokens are random it is low.
+has so many long words that some pass, so the false-discovery rate is controlled over the whole corpus, separately for
+each encoding and band of lengths. The p-values of random tokens are spread evenly, so those above a half tell how many
+there are (Storey, "A Direct Approach to False Discovery Rates", 2002). Any excess at lower p-values is text, and the
+bar is raised until it is gone: it is high where words abound, and low where most tokens are random.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import whole_text
 from tillhouse.llm.expressions import given, running_totals
-from tillhouse.llm.randomness import TOKEN_CHARACTERS, chance_of_text, encoding_of
+from tillhouse.llm.randomness import TOKEN_CHARACTERS, chance_if_random, encoding_of
 
 
 class Shape(NamedTuple):
@@ -38,8 +39,9 @@ SHAPES = {
 }
 RANDOM = "random"
 TOKEN = Shape(f"(?<![{TOKEN_CHARACTERS}])[{TOKEN_CHARACTERS}]{{20,}}", 0, 20)
-# P-values are counted in steps of a tenth of a decade, the last of which holds all smaller ones.
-LEVELS_PER_DECADE, LAST_LEVEL = 10, 300
+# P-values are counted in levels of a tenth of a decade. The first three lie above a half. From about 0.01 down, a
+# token has failed in any corpus.
+LEVELS_PER_DECADE, UPPER_LEVELS, FAILED_LEVEL = 10, 3, 20
 
 
 def _secrets(text: Column, shape: Shape) -> Column:
@@ -72,8 +74,7 @@ def _tested(token: Column) -> Column:
 
     def in_encoding(encoding: Column) -> Column:
         band = F.floor(2 * F.log2(F.length(token)))
-        chance = F.greatest(chance_of_text(token, encoding), F.lit(10 ** (-LAST_LEVEL / LEVELS_PER_DECADE)))
-        level = F.floor(-LEVELS_PER_DECADE * F.log10(chance))
+        level = F.least(F.floor(-LEVELS_PER_DECADE * F.log10(chance_if_random(token, encoding))), F.lit(FAILED_LEVEL))
         return F.when(
             encoding.isNotNull(), F.struct(F.concat_ws(":", encoding, band).alias("stratum"), level.alias("level"))
         )
@@ -82,25 +83,31 @@ def _tested(token: Column) -> Column:
 
 
 def discovery_levels(docs: DataFrame, rate: float) -> dict[str, int]:
-    """The lowest level that counts as a secret in each stratum that has one, from all tokens of the corpus.
+    """The last level that counts as a secret in each stratum that has one, from all tokens of the corpus.
 
     Eight encodings, some sixty bands and the levels bound the histogram, whatever the size of the corpus.
     """
     tokens = docs.select(F.explode_outer(_secrets(whole_text(), TOKEN)).alias("token")).dropna()
     counts = tokens.select(F.inline_outer(F.array(_tested(F.col("token"))))).groupBy("stratum", "level").count()
-    stratum = Window.partitionBy("stratum")
-    share = F.sum("count").over(stratum.orderBy(F.desc("level"))) / F.sum("count").over(stratum)
-    chance = F.pow(10, -F.col("level") / LEVELS_PER_DECADE)
-    passing = counts.withColumn("passes", chance <= rate * share).where("passes")
-    return dict(passing.groupBy("stratum").agg(F.min("level")).collect())
+    stratum, level = Window.partitionBy("stratum"), F.col("level")
+
+    def share_through(levels: Column) -> Column:
+        return 1 - F.pow(10, -levels / LEVELS_PER_DECADE)
+
+    # The count is raised by its standard error, or chance alone would hide the keys of a stratum that has few.
+    upper = F.sum(F.when(level < UPPER_LEVELS, F.col("count")).otherwise(0)).over(stratum)
+    random_tokens = (upper + F.sqrt(upper + 1)) / share_through(F.lit(UPPER_LEVELS))
+    false_share = 1 - random_tokens * share_through(level + 1) / F.sum("count").over(stratum.orderBy(level))
+    passing = counts.withColumn("passes", (level < FAILED_LEVEL) & (false_share <= rate)).where("passes")
+    return dict(passing.groupBy("stratum").agg(F.max("level")).collect())
 
 
 def secret_spans(text: Column, levels: Mapping[str, int]) -> Column:
     """All spans of a text that is not null, by ``start`` and then by ``kind``. They can overlap."""
-    lowest = F.create_map(*map(F.lit, chain.from_iterable(levels.items()))).cast("map<string,bigint>")
+    last = F.create_map(*map(F.lit, chain.from_iterable(levels.items()))).cast("map<string,bigint>")
 
     def is_random(token: Column) -> Column:
-        passes = given(_tested(token), lambda test: test["level"] >= F.try_element_at(lowest, test["stratum"]))
+        passes = given(_tested(token), lambda test: test["level"] <= F.try_element_at(last, test["stratum"]))
         return F.coalesce(passes, F.lit(False))
 
     known = [
@@ -113,7 +120,8 @@ def secret_spans(text: Column, levels: Mapping[str, int]) -> Column:
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     """Per row its ``doc_id`` and ``spans``, each a ``kind`` from ``start`` to before ``end``, in code points.
 
-    Each row gives one row, also if it repeats or has no id. A null or empty text has no spans.
+    Each row gives one row, also if it repeats or has no id. A null or empty text has no spans. A text or token of any
+    length is read whole, at a cost in proportion to it.
     """
     return docs.select(
         "doc_id", secret_spans(whole_text(), discovery_levels(docs, false_discovery_rate)).alias("spans")
