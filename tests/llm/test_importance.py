@@ -1,13 +1,17 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, odd_rows, prose, same_rows
+from tests.llm.corpus import documents, odd_rows, prose, same_rows, words_in
+from tillhouse.llm import importance
 from tillhouse.llm.importance import best_cut, resample, without_rejected
+from tillhouse.llm.words import Words
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.scratch import small_frame
 
@@ -46,9 +50,40 @@ def test_without_labels_the_sample_is_the_top_of_pure_gumbel_noise(spark):
     assert (keys.mean(), keys.std()) == pytest.approx((np.euler_gamma, math.pi / math.sqrt(6)), abs=0.1)
 
 
+@pytest.mark.parametrize(("labelled", "fewest_kept"), [(20, 285), (100, 285), (0, 300)])
+def test_good_labels_alone_or_none_keep_a_clean_corpus(spark, labelled, fewest_kept):
+    docs = documents(spark, [(number, prose(number, 150)) for number in range(300)])
+    assert without_rejected(docs, labels(spark, ((n, 1) for n in range(labelled)))).count() >= fewest_kept
+
+
+def test_weights_and_the_top_k_are_those_of_plain_counting_on_all_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr(importance, "CALIBRATION_PARTS", 10**9)
+    rows = [*GOOD[:20], *BAD, *odd_rows()]
+    grams = {text: np.concatenate([*importance._ngram_buckets(Words(pa.array([text or ""])))]) for _, text in rows}
+    raw, target = (Counter(gram for _, text in some for gram in grams[text].tolist()) for some in (rows, GOOD[:10]))
+    in_raw, in_target, prior = raw.total(), target.total(), importance.SMOOTHING * len(raw)
+
+    def weight(text: str | None) -> float | None:
+        shares = ((target[gram], raw[gram] / in_raw) for gram in grams[text].tolist())
+        ratios = [(count + prior * share) / (in_target + prior) / share for count, share in shares]
+        return round(sum(map(math.log, ratios)) / (1 + len(words_in(text)) / 128), 5) if ratios else None
+
+    found = resample(documents(spark, rows), labels(spark, ((n, 1) for n, _ in GOOD[:10])), size=9).collect()
+    weights = [(row.doc_id, row.log_weight and round(row.log_weight, 5)) for row in found]
+    same_rows(weights, [(doc_id, weight(text)) for doc_id, text in set(rows)])
+    highest = sorted((row for row in found if row.key is not None), key=lambda row: -row.key)[:9]
+    same_rows([row for row in found if row.kept], highest)
+
+
 @pytest.mark.parametrize(
     ("weights", "good", "cut"),
-    [([-9, -5, 1, 3], [0, 0, 1, 1], -2), ([-9, -9, -9, 1, 3], [0, 0, 1, 1, 1], -4), ([1, 2], [1, 1], 0), ([], [], 0)],
+    [
+        ([-9, -5, 1, 3], [0, 0, 1, 1], -2),
+        ([-9, -9, -9, 1, 3], [0, 0, 1, 1, 1], -4),
+        ([1, 2, 3, 4, 5], [1] * 5, -4),
+        ([1, 2], [0, 0], -math.inf),
+        ([], [], -math.inf),
+    ],
 )
 def test_the_cut_lies_in_the_gap_with_the_fewest_errors(weights, good, cut):
     assert best_cut(np.array(weights, float), np.array(good, bool)) == cut

@@ -2,12 +2,14 @@
 Resampling", 2023).
 
 Two generative models are bags of hashed n-grams: one of documents labelled good, the target, and one of the whole raw
-corpus. A document's weight is the ratio of its likelihoods. Adding Gumbel noise to the log weights and taking the top
-k samples k documents without replacement in proportion to their weights.
+corpus. A document's weight is the ratio of its likelihoods, tempered so that length alone decides nothing: for every
+number of words n, the log of the ratio is divided by ``1 + n / example_words``. Adding Gumbel noise to the log weights
+and taking the top k samples k documents without replacement in proportion to their weights.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +25,11 @@ from tillhouse.operators.ordering import running_totals
 BUCKET_BITS = 14
 # The target model leans on the raw one as if it had seen this many raw n-grams per bucket.
 SMOOTHING = 5
-# Longer documents are weighed like an example of this many of their words, so that length alone decides nothing.
 EXAMPLE_WORDS = 128
 # One in so many good documents is kept out of the target, to show how unseen good text scores.
 CALIBRATION_PARTS = 4
+# Without bad examples, the cut lies so many interquartile ranges below the lower quartile of the good ones.
+FENCE_RANGES = 3
 
 _LONGEST_SHAPE = 12
 _BYTE_CLASS = np.arange(256, dtype=np.uint64)
@@ -72,15 +75,15 @@ def fit_log_ratios(texts: DataFrame) -> np.ndarray:
     buckets, raw, target = (column.to_numpy() for column in counts.columns)
     raw, prior = raw / raw.sum(), SMOOTHING * len(buckets)
     log_ratios = np.zeros(1 << BUCKET_BITS)
-    log_ratios[buckets] = np.log((target + prior * raw) / (target.sum() + prior) / raw)
+    log_ratios[buckets] = np.log((target / raw + prior) / (target.sum() + prior))
     return log_ratios
 
 
-def _log_weight(text: Column, log_ratios: np.ndarray) -> Column:
+def _log_weight(text: Column, log_ratios: np.ndarray, example_words: float) -> Column:
     def weigh(texts: pa.Array) -> pa.Array:
         words = Words(texts)
         sums = sums_between(sum(log_ratios[buckets] for buckets in _ngram_buckets(words)), words.bounds)
-        return pa.array(sums * EXAMPLE_WORDS / np.maximum(words.counts, EXAMPLE_WORDS), mask=words.counts == 0)
+        return pa.array(sums / (1 + words.counts / example_words), mask=words.counts == 0)
 
     @F.arrow_udf("double")
     def log_weight(texts: pa.Array) -> pa.Array:
@@ -97,16 +100,23 @@ def _gumbel_noise(text_fingerprint: Column, seed: int) -> Column:
 
 
 def best_cut(log_weights: np.ndarray, is_good: np.ndarray) -> float:
-    """The middle of the gap that parts good from bad with the fewest errors; 0 without examples of both."""
+    """The middle of the gap that parts good from bad examples with the fewest errors.
+
+    With good ones alone it lies where weights become far outliers among theirs. Without good ones, or with nothing
+    to tell apart, everything lies above it.
+    """
     values, place = np.unique(log_weights, return_inverse=True)
-    if is_good.all() or not is_good.any() or len(values) < 2:
-        return 0.0
+    if not is_good.any() or len(values) < 2:
+        return -math.inf
+    if is_good.all():
+        lower, upper = np.quantile(log_weights, [0.25, 0.75])
+        return float(lower - FENCE_RANGES * (upper - lower))
     errors = np.cumsum(np.bincount(place, np.where(is_good, 1, -1)))[:-1]
     return float(values[errors.argmin() :][:2].mean())
 
 
 def _resample(
-    docs: DataFrame, labels: DataFrame, size: int | None, label_limit: int, seed: int
+    docs: DataFrame, labels: DataFrame, size: int | None, label_limit: int, example_words: float, seed: int
 ) -> tuple[DataFrame, Column]:
     """The ranked documents, and the expression that gives a row of ``docs`` its key."""
     labels = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.min("quality") > 0).alias("is_good"))
@@ -116,7 +126,7 @@ def _resample(
 
     texts = texts_of(docs, fingerprint(F.col("text")).alias("fingerprint"))
     log_ratios = fit_log_ratios(texts.join(labels, "doc_id", "left").fillna(False, ["in_target"]))
-    log_weight = _log_weight(whole_text(), log_ratios)
+    log_weight = _log_weight(whole_text(), log_ratios, example_words)
     weights = stored(texts.select("doc_id", "fingerprint", log_weight.alias("log_weight")))
     if size is None:
         examples = weights.join(labels, "doc_id").where(~F.col("in_target")).dropna().groupBy("doc_id", "is_good")
@@ -133,29 +143,40 @@ def _resample(
 
 
 def resample(
-    docs: DataFrame, labels: DataFrame, size: int | None = None, label_limit: int = 100_000, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    size: int | None = None,
+    label_limit: int = 100_000,
+    example_words: float = EXAMPLE_WORDS,
+    seed: int = 0,
 ) -> DataFrame:
     """Per document its ``doc_id``, ``log_weight``, Gumbel ``key``, and whether it is ``kept`` in the top ``size``.
 
     ``labels`` has ``doc_id`` and a ``quality`` of 0 or 1; up to ``label_limit`` of them, chosen by hash, are learnt
     from. The raw model and the ranking cover all documents. By default ``size`` is the number of rows above the
-    weight that best parts the labelled good from the bad, which makes the sample a filter that keeps good text.
+    ``best_cut`` of labels that the target has not seen, which makes the sample a filter that keeps good text.
 
-    Null labels are ignored, and of conflicting ones the worse counts. Without good labels all weights are equal.
-    A text without words has no weight and is never kept. Rows that repeat id and text give one row.
+    Null labels are ignored, and of conflicting ones the worse counts. Without good labels all weights are 1, and by
+    default every text with words is kept. A text without words has no weight and is never kept; a long one costs in
+    proportion to its length. Rows that repeat id and text give one row, and of equal keys the smaller id goes first.
     """
-    ranked, _ = _resample(docs, labels, size, label_limit, seed)
+    ranked, _ = _resample(docs, labels, size, label_limit, example_words, seed)
     return ranked.select("doc_id", "log_weight", "key", "kept")
 
 
 def without_rejected(
-    docs: DataFrame, labels: DataFrame, size: int | None = None, label_limit: int = 100_000, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    size: int | None = None,
+    label_limit: int = 100_000,
+    example_words: float = EXAMPLE_WORDS,
+    seed: int = 0,
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns and repeats, that ``resample`` keeps.
 
     Each row's key is computed again and held against the edge of the sample, so no text is shuffled at any size.
     """
-    ranked, key = _resample(docs, labels, size, label_limit, seed)
+    ranked, key = _resample(docs, labels, size, label_limit, example_words, seed)
     inside, outside = (F.when(F.col("kept") == kept, F.col("key")) for kept in (True, False))
     lowest, next_below = ranked.agg(F.min(inside), F.max(outside)).first()
     if lowest is None:
