@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
+import tracemalloc
+import zlib
 from datetime import datetime
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, same_rows
+from tillhouse.llm import warc
+from tillhouse.llm.jobs import archived_pages
 from tillhouse.llm.warc import assemble_captures, field_of, read_records, write_archives
+from tillhouse.llm.warc_records import record_batches
 
 TRAP = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" + "x" * 100
 PAGES = [
@@ -77,7 +85,34 @@ def test_another_crawlers_records_are_joined_across_files_in_both_directions(spa
     records = read_records(spark, str(tmp_path))
     assert records.where("record_type = 'damaged'").count() == 2
     found = assemble_captures(records).select("record_id", "request.record_id", "metadata.record_id", "payload")
-    same_rows(
-        found,
-        [("<a>", "<ask a>", "<note 1>", b"\xff\x00"), ("<b>", None, None, b"\xff\x00"), ("<c>", None, None, None)],
-    )
+    intact = [("<a>", "<ask a>", "<note 1>", b"\xff\x00"), ("<b>", None, None, b"\xff\x00"), ("<c>", None, None, None)]
+    same_rows(found, [*intact, *[(None, None, None, None)] * 2])
+
+
+@pytest.mark.parametrize("streamed", [True, False])
+def test_a_cut_file_gives_all_its_intact_captures_and_shows_the_damage(spark, tmp_path, monkeypatch, streamed):
+    monkeypatch.setattr(warc, "_can_stream", lambda _: streamed)
+    whole = gzip.compress(b"".join(record("response", str(n), prose(n, 40).encode() + b"END") for n in range(300)))
+    (tmp_path / "cut in half.warc.gz").write_bytes(cut := whole[: len(whole) // 2])
+    captures = assemble_captures(read_records(spark, str(tmp_path)))
+    (damage,) = captures.where("record_type = 'damaged'").collect()
+    assert damage.target_uri.endswith("half.warc.gz") and "ended before" in damage.head
+    assert captures.count() - 1 == zlib.decompressobj(31).decompress(cut).count(b"END") > 100
+
+
+def test_a_task_never_holds_a_whole_file(tmp_path):
+    (tmp_path / "large.warc").write_bytes(record("response", "a", random.Random(0).randbytes(100_000)) * 400)
+    files = [pa.record_batch({"path": [(tmp_path / "large.warc").as_uri()]})]
+    list(record_batches(files[:0], with_payload=False))
+    tracemalloc.start()
+    found, (_, peak) = sum(map(len, record_batches(files, with_payload=False))), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == 400 and peak < 4_000_000
+
+
+def test_the_job_reports_revisits_with_the_payload_of_their_response(spark, tmp_path):
+    pages = [(7, "u", TRAP), (3, "u", TRAP), (4, "u", "short"), (5, "u", "short")]
+    documents(spark, pages, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    digests = {html: (len(html.encode()), hashlib.sha256(html.encode()).hexdigest()) for _, _, html in pages}
+    expected = [(n, *digests[html], *(("revisit", 3) if n == 7 else ("response", None))) for n, _, html in pages]
+    same_rows(archived_pages(spark, str(tmp_path)).drop("host"), expected)

@@ -6,18 +6,23 @@ it. These records can lie in any order and in different files, and are tied only
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.documents import stored
 from tillhouse.llm.tasks import supply_library
-from tillhouse.llm.warc_records import RECORD, record_batches
+from tillhouse.llm.warc_records import DAMAGED, RECORD, open_archive, record_batches
+from tillhouse.operators.changes import latest_per_key
 from tillhouse.operators.joins import lookup
 
+log = logging.getLogger(__name__)
+
 CRLF = "\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_FILE = 60_000
@@ -91,14 +96,26 @@ def write_archives(pages: DataFrame, folder: str, at: datetime | None = None, sh
     writer.options(**options, maxRecordsPerFile=RECORDS_PER_FILE).text(folder)
 
 
+def _can_stream(files: DataFrame) -> bool:
+    try:
+        for (path,) in files.select("path").take(1):
+            open_archive(path).close()
+    except (OSError, pa.ArrowException) as reason:
+        log.warning("archives are read through Spark, each as a whole, since Arrow cannot open them: %s", reason)
+        return False
+    return True
+
+
 def read_records(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
-    """One row per record of the archives in ``folder``; a task holds a few compressed files at a time.
+    """One row per record of the archives in ``folder``. Tasks stream the files, and hold a few megabytes of records.
 
     ``head`` is a record's HTTP header or list of fields. ``payload_bytes`` and ``payload_digest``, a SHA-256, are
     taken from the bytes read, also if the ``payload`` itself is not wanted. Damage gives a row of type 'damaged'.
+    A record must fit in a task's memory, and so must a file in a store that only Spark can reach.
     """
     supply_library(spark)
-    files = spark.read.format("binaryFile").load(folder).select("path", "content")
+    files = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_path").alias("path"), "content")
+    files = files.drop("content") if _can_stream(files) else files
     return files.mapInArrow(partial(record_batches, with_payload=with_payload), from_arrow_schema(RECORD))
 
 
@@ -113,7 +130,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     Either record of a pair may name the other as concurrent. Where a capture has several of a type, that with the
     smallest id counts; where it has none, the column is null. A revisit gets the payload of the response that it
     refers to, whose metadata is its ``original``; if that is missing, its payload is null. Records without a capture
-    are left out, and those that repeat an id count once.
+    are left out. Of those that repeat an id the latest counts, and on a tie the greatest by its other columns.
+    A damaged file gives its intact captures and a row of the type 'damaged', with its path and the reason.
     """
     records = stored(records)
     is_capture = F.col("record_type").isin("response", "revisit")
@@ -131,11 +149,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         F.min(F.when(F.col("record_type") == role, F.col("record"))).alias(role) for role in ("request", "metadata")
     )
     nested = naming.unionByName(named).groupBy("record_id").agg(*nested)
-    captures = captures.drop("concurrent_to").dropDuplicates(["record_id"]).join(nested, "record_id", "left")
+    captures = latest_per_key(captures.drop("concurrent_to"), ["record_id"], ["date"]).join(nested, "record_id", "left")
 
     responses = captures.where(F.col("record_type") == "response")
     originals = responses.select(F.col("record_id").alias("refers_to"), *PAYLOAD, F.col("metadata").alias("original"))
     is_revisit = F.col("record_type") == "revisit"
     revisits = captures.where(is_revisit).drop(*PAYLOAD)
     revisits = lookup(revisits, originals, "refers_to", spread_by=["record_id"], keys_from=records.where(is_revisit))
-    return responses.unionByName(revisits, allowMissingColumns=True)
+    damage = records.where(F.col("record_type") == DAMAGED).drop("concurrent_to")
+    return responses.unionByName(revisits, allowMissingColumns=True).unionByName(damage, allowMissingColumns=True)

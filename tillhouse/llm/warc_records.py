@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 # The columns that hold a record's named fields.
 FIELDS = {
@@ -31,6 +32,7 @@ RECORD = pa.schema(
 )
 DAMAGED = "damaged"
 GZIP_MAGIC = b"\x1f\x8b"
+READ_BYTES = 1024**2
 BATCH_BYTES, BATCH_RECORDS = 8 * 1024**2, 5_000
 
 
@@ -45,12 +47,21 @@ def _named_fields(stream: BinaryIO) -> list[list[str]]:
     return fields
 
 
+def _block(stream: BinaryIO, length: int) -> bytes:
+    """The next ``length`` bytes, in steps, so that a damaged length claims no more memory than the file can fill."""
+    pieces = []
+    while length > 0 and (piece := stream.read(min(length, READ_BYTES))):
+        pieces.append(piece)
+        length -= len(piece)
+    if length:
+        raise EOFError("the file ends within a record")
+    return b"".join(pieces)
+
+
 def _record(stream: BinaryIO, with_payload: bool) -> dict:
     fields = _named_fields(stream)
     named = dict(fields)
-    length = int(named.get("content-length", ""))
-    if length < 0 or len(block := stream.read(length)) < length:
-        raise EOFError("the file ends within a record")
+    block = _block(stream, int(named.get("content-length", "")))
     head, payload = b"", block
     if named.get("content-type", "").startswith("application/http"):
         head, _, payload = block.partition(b"\r\n\r\n")
@@ -66,27 +77,33 @@ def _record(stream: BinaryIO, with_payload: bool) -> dict:
     }
 
 
-def records(path: str, content: bytes, with_payload: bool) -> Iterator[dict]:
-    """The file's records. Where it is damaged, one of the type 'damaged' names the file and reason, and ends it."""
-    stream = io.BytesIO(content)
-    if content.startswith(GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1024**2)
+def open_archive(uri: str) -> BinaryIO:
+    """A stream of the file's bytes, from any file system that Arrow can reach."""
+    files, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return io.BufferedReader(files.open_input_stream(path, compression=None), READ_BYTES)
+
+
+def records(path: str, stream: BinaryIO, with_payload: bool) -> Iterator[dict]:
+    """All records before any damage, and then one of the type 'damaged' that names the file and the reason."""
+    if stream.peek(len(GZIP_MAGIC)).startswith(GZIP_MAGIC):
+        stream = gzip.GzipFile(fileobj=stream)
     try:
-        for line in stream:
+        while line := stream.readline(READ_BYTES):
             if line.startswith(b"WARC/"):
                 yield _record(stream, with_payload)
             elif line.strip():
                 raise ValueError("a record does not start with the format's version")
-    except (ValueError, EOFError, OSError, zlib.error) as damage:
+    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
         yield {"record_type": DAMAGED, "target_uri": path, "head": str(damage), "payload_bytes": 0}
 
 
 def record_batches(files: Iterator[pa.RecordBatch], with_payload: bool) -> Iterator[pa.RecordBatch]:
-    """The records of files given by ``path`` and ``content``, a few megabytes at a time."""
+    """The records of files given by ``path``, or with their ``content`` too, a few megabytes at a time."""
     pending, size = [], 0
-    for batch in files:
-        for path, content in zip(batch["path"], batch["content"]):
-            for record in records(path.as_py(), content.as_py(), with_payload):
+    for file in (file for batch in files for file in batch.to_pylist()):
+        given = "content" in file
+        with io.BufferedReader(io.BytesIO(file["content"])) if given else open_archive(file["path"]) as stream:
+            for record in records(file["path"], stream, with_payload):
                 pending.append(record)
                 size += record["payload_bytes"]
                 if size >= BATCH_BYTES or len(pending) >= BATCH_RECORDS:
