@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import base64
+import random
+import time
 from pathlib import Path
 
 import pytest
@@ -8,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers.models import Unigram
 
 from tests.llm.corpus import documents, odd_rows, prose, same_rows, words_in
+from tillhouse.llm import token_counts
 from tillhouse.llm.token_counts import WORD_START, UnigramModel, count_tokens
 from tillhouse.llm.vocabularies import vocabulary_path
 
@@ -44,7 +48,16 @@ def model():
 )
 def test_sharing_prefixes_changes_no_count_even_on_ties(scores, pre_tokens, byte_fallback):
     model = UnigramModel(scores, byte_fallback)
-    assert list(zip(*model.segment(pre_tokens))) == [best_segmentation(model, each) for each in pre_tokens]
+    for thin_level in (0, 2, token_counts.THIN_LEVEL):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(token_counts, "THIN_LEVEL", thin_level)
+            assert list(zip(*model.segment(pre_tokens))) == [best_segmentation(model, each) for each in pre_tokens]
+
+
+def test_a_word_of_a_million_characters_takes_seconds(model):
+    blob, started = base64.b64encode(random.Random(0).randbytes(750_000)).decode(), time.process_time()
+    counts, scores = model.segment([blob, blob[:20_000]])
+    assert time.process_time() - started < 20 and (counts[1], scores[1]) == best_segmentation(model, blob[:20_000])
 
 
 def test_counts_are_those_of_a_public_unigram_decoder(model):

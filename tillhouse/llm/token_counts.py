@@ -2,13 +2,14 @@
 
 The best segmentation of a pre-token follows from those of its prefixes. So the distinct pre-tokens are inserted in a
 trie, each node gets its forward score once for all pre-tokens that pass through it, and the node at which one ends
-holds its count. The trie grows a level at a time, with all nodes of a level in one array.
+holds its count. The trie grows a level at a time, with all nodes of a level in one array. Its last few branches, which
+can be very long, are finished a character at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +29,8 @@ UNKNOWN_PENALTY = 10.0
 # The first code points that take two, three and four bytes in UTF-8.
 UTF8_STEPS = (0x80, 0x800, 0x10000)
 DEAD, ROOT = 0, 1
+# With so few branches left, a round of array operations costs more than following each.
+THIN_LEVEL = 32
 
 
 class UnigramModel:
@@ -44,6 +47,7 @@ class UnigramModel:
         self._piece_scores = np.array([-np.inf, *(scores.get(prefix, -np.inf) for prefix in states)])
         moves = sorted((states[text[:-1]] * CODE_POINTS + ord(text[-1]), to) for text, to in states.items() if text)
         self._moves, self._targets = np.array([*moves, (np.iinfo(np.int64).max, DEAD)]).T.copy()
+        self._by_move = {move: (to, float(self._piece_scores[to])) for move, to in moves}
 
     @classmethod
     def from_sentencepiece(cls, model_file: bytes) -> UnigramModel:
@@ -65,6 +69,22 @@ class UnigramModel:
         states[nodes, back] = np.where(self._moves[found] == moves, self._targets[found], DEAD)
         return states
 
+    def _finish(self, under_way: Iterable[tuple[int, float, int]], rest: str) -> tuple[int, float]:
+        """The count and score at the end of one branch, from the pieces that are under way where it begins."""
+        for character in rest:
+            code, going_on, score, count = ord(character), [], -math.inf, 0
+            for state, score_before, count_before in under_way:
+                target, gain = self._by_move.get(state * CODE_POINTS + code, (DEAD, -math.inf))
+                tokens = 1
+                if target != DEAD:
+                    going_on.append((target, score_before, count_before))
+                if state == ROOT and gain == -math.inf:
+                    gain, tokens = self.unknown_score, len(character.encode()) if self.byte_fallback else 1
+                if score_before + gain > score:
+                    score, count = score_before + gain, count_before + tokens
+            under_way = [*going_on, (ROOT, score, count)]
+        return count, score
+
     def segment(self, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The number of tokens in each pre-token's best segmentation, and its log probability.
 
@@ -78,6 +98,11 @@ class UnigramModel:
         node_of = np.zeros(len(unfinished), np.int64)
         states, score_before, count_before = np.array([[ROOT]], np.int32), np.zeros((1, 1)), np.zeros((1, 1), np.int32)
         for depth in range(1, lengths.max(initial=0) + 1):
+            if len(unfinished) <= THIN_LEVEL:
+                for number, node in zip(unfinished, node_of):
+                    under_way = zip(*(values[node].tolist() for values in (states, score_before, count_before)))
+                    counts[number], scores[number] = self._finish(under_way, pre_tokens[number][depth - 1 :])
+                break
             edges = node_of * CODE_POINTS + characters[starts[unfinished] + depth - 1]
             edges, node_of = np.unique(edges, return_inverse=True)
             parents, character = np.divmod(edges, CODE_POINTS)
@@ -133,6 +158,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     With a BPE model the counts are those of unigram decoding over its pieces, not those of its merges.
 
     Nothing is shuffled. Each row gives one row, also if it repeats or has no id; a null or empty text gives zeros.
+    Texts and words may have any length: a word of a million characters takes a few seconds.
     """
     model_file = broadcast_vocabulary(docs.sparkSession, model_path)
     schema = "doc_id bigint, n_words bigint, n_tokens bigint, log_probability double"
