@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, odd_rows, prose, same_rows, words_in
+from tests.llm.corpus import COMMON_WORDS, documents, odd_rows, prose, same_rows, words_in
 from tillhouse.llm.divergence import fit_references, jensen_shannon, judge_documents
 from tillhouse.llm.jobs import document_quality_rules
 from tillhouse.sources.exports import Exports
@@ -59,6 +59,35 @@ def test_text_is_held_against_the_nearest_language_whatever_its_label(spark):
     assert [row.nearest_lang for row in found[:3]] == ["de", None, "en"] and found[-1].word_distance is None
 
 
+@pytest.mark.parametrize("german", [1, 9, 10])
+def test_a_small_language_is_judged_as_itself_and_vouches_for_no_junk(spark, german):
+    # The list of keywords is junk that is made up for the test.
+    keywords = " ".join(word for word in prose("keywords", 400).split() if len(word) > 5)
+    corpus = [(1, prose(n, 200, lang), lang) for lang, count in (("en", 60), ("de", german)) for n in range(count)]
+    docs = documents(spark, [*corpus, (0, keywords, "own")], "doc_id bigint, text string, lang string")
+    verdicts = judge_documents(docs, fit_references(docs)).where("kept").groupBy("doc_id", "nearest_lang").count()
+    same_rows(verdicts, [(1, "en", 60), (1, "de", german)])
+
+
+def test_distances_are_those_of_plain_histograms(spark):
+    texts, text = [prose(n, 200) for n in range(5)], prose("new", 90)
+    docs = documents(spark, [(1, each, "en") for each in texts], "doc_id bigint, text string, lang string")
+    found = judge_documents(documents(spark, [(1, text)]), fit_references(docs, common_words=6)).first()
+
+    def histograms(text: str) -> list[np.ndarray]:
+        words = Counter(word.strip(".,") for word in text.split())
+        common = [words[word] for word in COMMON_WORDS["en"].split()]
+        classes = [sum(map(belongs, text)) for belongs in (str.islower, str.isspace, ".,".__contains__)]
+        return [np.array(counts) / sum(counts) for counts in (classes, [*common, words.total() - sum(common)])]
+
+    def distance(one: np.ndarray, other: np.ndarray) -> float:
+        sides = ((p, q) for pair in zip(one, other) for p, q in (pair, pair[::-1]) if p)
+        return np.sqrt(sum(p * np.log2(2 * p / (p + q)) for p, q in sides) / 2)
+
+    expected = list(map(distance, histograms(text), histograms("".join(f"{each} " for each in texts))))
+    assert [found.class_distance, found.word_distance] == pytest.approx(expected, abs=1e-3)
+
+
 def test_the_verdicts_agree_with_labels_that_they_never_saw(spark, data_root):
     folder = str(data_root / "sf0.01")
     verdicts = document_quality_rules(spark, folder).where("n_words >= 50").join(

@@ -30,6 +30,8 @@ CLASSES = LOWER, UPPER, DIGIT, SPACE, MARK, SYMBOL, OTHER = range(7)
 # The references count classes and all words among the words themselves, under keys that no word can be.
 ALL_WORDS = " words"
 CLASS_KEYS = [f" class {number}" for number in CLASSES]
+# A word is not common unless it occurs this often. Where a language shows too few, the others stand as one word.
+FEWEST_OCCURRENCES, UNSEEN_WORDS = 3, " unseen"
 
 MEASURES = (
     "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -133,42 +135,45 @@ def _tally(batch: pa.RecordBatch, references: list[Reference], limits: Limits) -
 
 
 def fit_references(
-    docs: DataFrame,
-    limits: Limits = Limits(),
-    common_words: int = 32,
-    most_languages: int = 256,
-    fewest_words: int = 2_000,
+    docs: DataFrame, limits: Limits = Limits(), common_words: int = 32, smoothing_words: int = 2_000
 ) -> list[Reference]:
-    """A reference per ``lang``, null included, counted over all documents that the rules keep.
+    """A reference for every ``lang``, null included, counted over all documents that the rules keep.
 
     A first count, of those that pass the length and repetition rules, still includes junk. It serves to leave that
-    out of a second count. Only the ``most_languages`` largest languages get a reference, and only with
-    ``fewest_words`` words or more: one made of a few documents would vouch for just those. Documents of other
-    languages are held against the nearest there is.
+    out of a second count. Every language leans on the whole corpus as if ``smoothing_words`` of its words had been
+    average ones, in their character classes and in the share of the commonest word, of the next and so on. So a
+    language of a few documents has its own words, and still cannot vouch for junk. Each reference is one small row.
     """
     texts, references = texts_of(docs, F.col("lang").cast("string")), []
     for _ in range(2):
         tally = partial(_tally, references=references, limits=limits)
         tallies = map_slices(texts, tally, "lang string, key string, count bigint")
-        references = _references(tallies, common_words, most_languages, fewest_words)
+        references = _references(tallies, common_words, smoothing_words) or references
     return references
 
 
-def _references(tallies: DataFrame, common_words: int, most_languages: int, fewest_words: int) -> list[Reference]:
+def _references(tallies: DataFrame, common_words: int, smoothing_words: int) -> list[Reference]:
     counts = tallies.groupBy("lang", "key").agg(F.sum("count").alias("count")).where(F.col("key") != "")
     commonest_first = Window.partitionBy("lang", "is_total").orderBy(F.desc("count"), "key")
     counts = counts.withColumn("is_total", F.col("key").startswith(" "))
+    counts = counts.where(F.col("is_total") | (F.col("count") >= FEWEST_OCCURRENCES))
     counts = counts.withColumn("rank", F.row_number().over(commonest_first))
-    counts = counts.where(F.col("rank") <= max(common_words, len(CLASS_KEYS) + 1))
-    languages = stored(counts).groupBy("lang").agg(
-        F.map_from_entries(F.collect_list(F.struct("key", "count"))).alias("counts")
-    )
-    size = F.col("counts")[ALL_WORDS]
+    counts = counts.where(F.col("rank") <= F.when(F.col("is_total"), len(CLASS_KEYS) + 1).otherwise(common_words))
+    languages = stored(counts).groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("key", "count"))))
+    languages = sorted(languages.collect(), key=lambda row: (-row[1][ALL_WORDS], row[0] or ""))
+
+    # A row per language: its words in all, its characters by class, and its commonest words by rank.
+    totals, ranked = [ALL_WORDS, *CLASS_KEYS], []
+    table = np.zeros((len(languages), len(totals) + common_words))
+    for row, (_, counted) in zip(table, languages):
+        ranked.append(sorted(counted.keys() - set(totals), key=lambda word: (-counted[word], word)))
+        row[: len(counted)] = [counted[key] for key in (*totals, *ranked[-1])]
+    table += smoothing_words * table.sum(axis=0) / max(table[:, 0].sum(), 1)
     references = []
-    for lang, counted in languages.where(size >= fewest_words).orderBy(size.desc(), "lang").take(most_languages):
-        all_words, classes = counted.pop(ALL_WORDS), np.array([counted.pop(key) for key in CLASS_KEYS])
-        words = sorted(counted, key=lambda word: (-counted[word], word))[:common_words]
-        shares = np.array([counted[word] for word in words]) / all_words
+    for row, words, (lang, _) in zip(table, ranked, languages):
+        classes, shares = row[1 : len(totals)], row[len(totals) :] / row[0]
+        if shares[len(words) :].any():
+            words, shares = [*words, UNSEEN_WORDS], np.append(shares[: len(words)], shares[len(words) :].sum())
         references.append(Reference(lang, classes / classes.sum(), words, np.append(shares, max(0, 1 - shares.sum()))))
     return references
 
@@ -187,12 +192,12 @@ def _compare(words: Words, classes: np.ndarray, references: list[Reference], lim
         return {"nearest_lang": pa.nulls(len(classes), pa.string()), **nothing}, np.ones(len(classes), bool)
     known = {word: place for place, word in enumerate({word: 0 for each in references for word in each.words})}
     places = pc.index_in(_plain(words), pa.array(known, pa.string())).fill_null(len(known)).take(words.encoded.indices)
-    cells = words.text_numbers * (len(known) + 1) + places.to_numpy()
-    counts = np.bincount(cells, minlength=len(classes) * (len(known) + 1)).reshape(len(classes), -1)
     distances = []
     for reference in references:
-        common = counts[:, [known[word] for word in reference.words]]
-        histograms = np.column_stack([common, words.counts - common.sum(axis=1)])
+        cell_of, cells = np.full(len(known) + 1, len(reference.words)), len(reference.word_shares)
+        cell_of[[known[word] for word in reference.words]] = np.arange(len(reference.words))
+        histograms = np.bincount(words.text_numbers * cells + cell_of[places], minlength=len(classes) * cells)
+        histograms = histograms.reshape(-1, cells)
         distances.append(
             [jensen_shannon(classes, reference.class_shares), jensen_shannon(histograms, reference.word_shares)]
         )
@@ -229,6 +234,7 @@ def judge_documents(docs: DataFrame, references: list[Reference], limits: Limits
 
     ``base_failed`` says that it is too short or that too many of its words lie in repeated windows of three.
     Each row gives one row, also if it repeats or has no id. A null or blank text has counts of 0 and no distances,
-    and fails. Of equally near references the first counts; without any, ``base_failed`` alone decides.
+    and fails, and a long one costs in proportion to its length. Of equally near references the first counts. Without
+    any, as from a corpus in which every document is ``base_failed``, that alone decides.
     """
     return map_slices(texts_of(docs), partial(_judge, references=references, limits=limits), MEASURES)
