@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import hashlib
 import inspect
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.comparing import assert_same_table, plan_of
 from tests.llm.corpus import documents, edited, odd_rows, prose, run_corpus_sql, same_rows
 from tillhouse.llm import jobs
+from tillhouse.llm.vocabularies import vocabulary_path
 from tillhouse.sources.scratch import materialize, small_frame
 from tillhouse.statements import statement_of
 
@@ -44,6 +48,14 @@ def test_empty_tables_give_empty_results(spark, data_root, tmp_path):
         assert list(pool.map(run, [corpus_pipeline.run, *JOBS])) == [(0, False)] * 14
 
 
+def test_a_pieces_checksum_is_that_of_its_token_ids(spark, tmp_path):
+    documents(spark, [(1, text := prose(1, 4_000))]).write.parquet(str(tmp_path / "documents.parquet"))
+    tokenizer = Tokenizer.from_file(vocabulary_path(jobs.PACKING_TOKENIZER))
+    ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+    pieces = jobs.packed_pieces(spark, str(tmp_path)).collect()
+    assert len(pieces) > 1 and all(each.ids_crc32 == zlib.crc32(ids[each.start :][: each.length]) for each in pieces)
+
+
 def test_secrets_are_listed_by_start_and_then_by_kind(spark, tmp_path):
     # The token is made up for the test.
     documents(spark, [(1, f"é token={'0' * 24}")]).write.parquet(str(tmp_path / "documents.parquet"))

@@ -96,7 +96,8 @@ class JaccardJoin:
     blank text has an empty set and links with nothing. Results are exact but for collisions of hashes.
 
     A document is an id with a text: rows that repeat both are one document, and rows that share only the id, or
-    have none, are different ones. Making the join reads the texts three times and stores what it found.
+    have none, are different ones. Making the join reads the texts three times and stores what it found. A text costs
+    in proportion to its length, and its shingles must fit in a task's memory.
     """
 
     def __init__(self, docs: DataFrame, shingle_words: int = 5, scheme: PartEnum = PartEnum()):
@@ -211,7 +212,10 @@ class JaccardJoin:
         )
 
     def one_of_each_class(self) -> DataFrame:
-        """The rows of ``docs``, with all their columns, that come first in their class; of repeated rows just one."""
+        """The rows of ``docs``, with all their columns, that come first in their class.
+
+        Of rows that repeat id and text, that one stays whose columns sort first when written as JSON.
+        """
         verdicts = self._classified().groupBy(*DOCUMENT)
         verdicts = verdicts.agg(
             F.bool_and(F.col("first") == _first_document()).alias("stays"), F.count("*").alias("rows")
@@ -221,4 +225,6 @@ class JaccardJoin:
         repeated = verdicts.where("stays").select(*DOCUMENT)
         if repeated.isEmpty():
             return kept
-        return kept.union(join_documents(self._docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+        row = F.struct("*")
+        repeats = join_documents(self._docs, repeated, "left_semi").groupBy("doc_id", "text")
+        return kept.union(repeats.agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*"))
