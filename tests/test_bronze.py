@@ -23,7 +23,7 @@ from tillhouse.bronze.loads import (
 )
 from tillhouse.operators.conform import conform
 from tillhouse.plans.manifest import LoadType, TableLoad, manifest_from_json
-from tillhouse.quality.loads import source_drift
+from tillhouse.quality.loads import source_drift, watermark_missed_changes
 from tillhouse.sources.catalog import Overlay
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Layer, StoredTable
@@ -73,6 +73,16 @@ def test_drift_lists_what_the_watermark_missed(bronze, source):
     ]
 
 
+def test_missed_changes_are_counted_by_why_they_are_missed(spark, tmp_path):
+    stamps = (1, june(6)), (1, june(6)), (2, june(5)), (3, june(2)), (4, june(4)), (5, None)
+    changes = rows_of("customer_id modified_date batch_no", *((*row, 1) for row in stamps), (6, june(6), 2))
+    shop = write_shop(tmp_path, shop_customer=[{"customer_id": 1, "modified_date": june(5)}], customer_changes=changes)
+    assert sorted(watermark_missed_changes(spark, shop).drop("table_name").collect()) == [
+        (1, june(5), 6, 1, 1, 2, 1, 1, june(2)),
+        (2, june(6), 1, 0, 1, 0, 0, 0, None),
+    ]
+
+
 def test_a_missing_table_is_loaded_from_the_default_watermark(spark, tmp_path, source):
     bronze = Layer(spark, str(tmp_path))
     assert load_tables(source, bronze, [NOTES]) == [("notes", "incremental", DEFAULT_WATERMARK, 4, 0, 4)]

@@ -9,7 +9,7 @@ from tests.comparing import assert_same_table, values
 from tests.shop import PERIOD_CLOSE, SMALL_SHOP, rows_of, write_shop
 from tillhouse.bronze.loads import initial_load
 from tillhouse.gold import build
-from tillhouse.gold.customers import gold_stable_customer_keys, load_with_stable_keys
+from tillhouse.gold.customers import customer_dimension_history, gold_stable_customer_keys, load_with_stable_keys
 from tillhouse.gold.monthly import gold_fact_month_replacement
 from tillhouse.gold.tables import calendar_between
 from tillhouse.model.measures import summarize
@@ -165,3 +165,12 @@ def test_stable_keys_survive_a_smaller_new_id_and_a_repeated_load(spark, tmp_pat
         (4, 5, 1, "east"),
         (5, 4, 2, "west"),
     ]
+
+
+def test_a_return_to_old_values_opens_a_version_and_a_new_phone_does_not(spark, tmp_path):
+    columns = "customer_id sales_person phone batch_no"
+    changes = rows_of(columns, (1, "north", "2", 1), (1, None, "2", 2), (1, None, "2", 2), (1, "north", "2", 4))
+    first = rows_of("customer_id sales_person", (1, "north"))
+    history = customer_dimension_history(spark, write_shop(tmp_path, shop_customer=first, customer_changes=changes))
+    versions = history.select("version_no", "sales_person", "from_batch_no", "to_batch_no", "is_current").collect()
+    assert sorted(versions) == [(1, "north", None, 2, False), (2, None, 2, 4, False), (3, "north", 4, None, True)]

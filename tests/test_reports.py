@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.shop import SMALL_SHOP, rows_of, write_shop
 from tillhouse.model import open_sales
-from tillhouse.reports import customers, fulfilment, overview
+from tillhouse.reports import customers, fulfilment, overview, products
 from tillhouse.reports.restatement import revenue_restatement
-from tillhouse.reports.trends import summarize_by_period
+from tillhouse.reports.trends import rolling_active_customers, summarize_by_period
+from tillhouse.reports.variance import revenue_price_volume_split
 
 
 def shop_of_orders(folder, columns: str, *orders: tuple, **tables) -> str:
@@ -141,3 +143,59 @@ def test_each_way_in_which_reported_revenue_changes(spark, tmp_path):
         (None, None, 0, 0, 0, 60, 0, 0, 60),
         (None, "Bikes", 5, 0, 0, 0, 0, 0, 5),
     }
+
+
+def test_a_yearly_change_is_split_into_price_volume_and_range(spark, tmp_path):
+    earlier = [(1, 1, 10, 100), (1, 2, 1, 7), (1, 4, 0, 5), (1, None, 2, "0.000001")]
+    now = [(2, 1, 12, 132), (2, 3, 1, 9), (2, 4, 3, 6), (2, None, 1, 0)]
+    lines = ((number, *line) for number, line in enumerate(earlier + now))
+    shop = write_shop(
+        tmp_path,
+        order_header=rows_of("sales_order_id order_date", (1, "2007-06-30 23:59"), (2, "2008-04-01")),
+        order_detail=rows_of("sales_order_detail_id sales_order_id product_id order_qty line_total", *lines),
+    )
+    assert set(revenue_price_volume_split(spark, shop).drop("category_name").collect()) == {
+        (date(2007, 4, 1), 0, 0, 0, Decimal("112.000001"), 0, Decimal("112.000001")),
+        (date(2008, 4, 1), Decimal("112.000001"), 13, Decimal("19.999999"), 9, 7, 147),
+    }
+
+
+def test_the_ten_best_products_break_ties_by_id(spark, tmp_path):
+    lines = [(n, 1, n, min(n, 11)) for n in range(13)] + [(13, 1, 99, 500)]
+    shop = write_shop(
+        tmp_path,
+        order_header=rows_of("sales_order_id order_date", (1, "2008-01-01")),
+        order_detail=rows_of("sales_order_detail_id sales_order_id product_id line_total", *lines),
+        product=[{"product_id": n} for n in range(13)],
+    )
+    ranked = products.top_products_per_category(spark, shop).orderBy("revenue_rank").collect()
+    assert [row.product_id for row in ranked] == [11, 12, 10, 9, 8, 7, 6, 5, 4, 3]
+
+
+def test_margins_count_only_costed_lines_and_a_return_is_no_loss(spark, tmp_path):
+    lines = [(1, 1, 1, 2, 42), (2, 1, 1, 1, 9), (3, 1, 1, -1, -11), (4, 1, 1, None, 99), (5, 1, 2, 1, 99)]
+    shop = write_shop(
+        tmp_path,
+        order_detail=rows_of("sales_order_detail_id sales_order_id product_id order_qty line_total", *lines),
+        product=rows_of("product_id standard_cost", (1, 10), (2, None)),
+    )
+    assert products.gross_margin_by_model(spark, shop).collect() == [(None, None, 3, 2, 40, 20, 20, 1, 0.5)]
+
+
+def test_discounts_are_split_by_band_into_the_stated_one_and_the_gap_to_the_list(spark, tmp_path):
+    columns = "sales_order_detail_id sales_order_id product_id order_qty unit_price unit_price_discount line_total"
+    lines = [(1, 1, 1, 2, 69, "0.5", 69), (2, 1, 1, 1, 70, None, 70), (3, 1, 1, 1, 110, 0, 110), (4, 1, 2, 1, 5, 0, 5)]
+    listed = rows_of("product_id list_price", (1, 100), (2, 0))
+    shop = write_shop(tmp_path, order_detail=rows_of(columns, *lines), product=listed)
+    assert set(products.discount_by_price_band(spark, shop).collect()) == {
+        (60, True, 1, 69, 69, 62, 131), (70, False, 1, 70, 0, 30, 30), (110, False, 1, 110, 0, -10, -10)
+    }
+
+
+def test_a_customer_stays_active_for_28_days_and_counts_once(spark, tmp_path):
+    orders = (1, "2008-01-01", 7), (2, "2008-01-02", 7), (4, "2008-01-02", None), (8, "2008-01-31", 8)
+    days = rolling_active_customers(spark, shop_of_orders(tmp_path, "order_date customer_id", *orders)).collect()
+    found = {day.day: tuple(measures) for day, *measures in days}
+    assert len(found) == 31 and [found[day] for day in (1, 2, 28, 29, 30, 31)] == [
+        (1, 1, 1), (7, 3, 2), (7, 3, 2), (6, 2, 2), (None, 0, 0), (8, 1, 1)
+    ]
