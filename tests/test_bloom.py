@@ -49,7 +49,8 @@ def test_no_listed_key_is_lost_however_full_the_filter_is(spark, words, most_oth
 
 
 def test_a_one_country_report_shuffles_little_more_than_that_countrys_lines(star):
-    one_country = summarize(star, MEASURES, ["color"], {"ship_country_region": F.col("ship_country_region") == "Land 3"})
+    where = {"ship_country_region": F.col("ship_country_region") == "Land 3"}
+    one_country = summarize(star, MEASURES, ["color"], where)
     its_lines = sum(row.orders_count for row in one_country.collect())
     assert its_lines <= shuffled_rows(one_country) <= 1.02 * its_lines < ORDERS / COUNTRIES
     assert shuffled_rows(summarize(star, MEASURES, ["color", "ship_country_region"])) == ORDERS

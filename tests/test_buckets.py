@@ -62,7 +62,7 @@ def test_upserts_keep_the_buckets_and_most_files(shuffling_spark, shop, tmp_path
     current = operational_sales(Exports(shuffling_spark, shop).after_all_extracts())
     assert_same_table(lines, current.lines(*LINE_AND_HEADER_COLUMNS))
     table = Lake.at(shuffling_spark, str(tmp_path)).bronze.table("order_detail")
-    assert table.snapshot().metrics.rows < LINES / 4 and table.count() == LINES + 1
+    assert table.parts()[0].metrics.rows < LINES / 4 and table.count() == LINES + 1
 
 
 def test_a_hot_order_is_written_by_several_tasks(spark, tmp_path):

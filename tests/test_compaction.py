@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, plan_of
 from tillhouse.sources import lake
+from tillhouse.sources.feed import upserts_since
 from tillhouse.sources.lake import Layer, StoredTable
 from tillhouse.sources.layout import FEWEST_FILES, Layout
 from tillhouse.sources.scratch import small_frame
@@ -56,6 +57,22 @@ def test_forty_small_upserts_leave_the_files_of_older_keys_untouched(spark, tabl
     assert len(files) <= FEWEST_FILES + 2 + 40 % lake.COMPACT_AT_COUNT and bytes_in(tmp_path) < 1.4 * first_bytes
 
 
+def test_few_changes_all_over_the_table_are_merged_only_with_each_other(spark, table, monkeypatch):
+    monkeypatch.setattr(lake, "COMPACT_AT_COUNT", 4)
+    first, first_files, expected = table.position(), set(table.read().inputFiles()), dict(table.read().collect())
+    for load in range(7):
+        batch = {key: f"load {load}" for key in (*range(load % 2, ROWS, 2_000), ROWS + load)}
+        table.upsert(changes(spark, batch), ["id"], removed=changes(spark, {10 + load: None}), progress=load)
+        expected |= batch
+        del expected[10 + load]
+    files = set(reopened(table).read().inputFiles())
+    assert first_files < files and len(files) == FEWEST_FILES + 1 and len(upserts_since(table, first)) == 7
+    for _ in ("merged", "folded in"):
+        assert dict(reopened(table).read().collect()) == expected
+        assert (table.count(), table.greatest("id"), table.progress()) == (ROWS, ROWS + 6, 6)
+        table.compact()
+
+
 def test_forty_appends_merge_only_with_each_other(spark, table):
     first_files = set(table.read().inputFiles())
     for load in range(40):

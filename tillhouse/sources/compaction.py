@@ -18,14 +18,24 @@ from tillhouse.sources.versions import Version
 
 # A file is small below this share of the size that the table's files should have.
 SMALL_SHARE = 0.25
+# Folding changes in does not pay while it would rewrite more than this many bytes for each of theirs.
+MOST_REWRITTEN_PER_BYTE = 20
 
 
 class Compaction(NamedTuple):
-    """The snapshot's files to rewrite and to keep, with their bytes, and how many files to write."""
+    """The snapshot's files to rewrite and to keep, with their bytes, the bytes of the changes, and those of a file."""
 
     rewritten: dict[str, int]
     kept: dict[str, int]
-    new_files: int
+    changed_bytes: int
+    file_bytes: int
+
+    @property
+    def pays(self) -> bool:
+        return sum(self.rewritten.values()) <= MOST_REWRITTEN_PER_BYTE * self.changed_bytes
+
+    def files_for(self, rewritten_bytes: int) -> int:
+        return math.ceil((rewritten_bytes + self.changed_bytes) / self.file_bytes)
 
 
 def _shelf(file: str) -> tuple[str, ...]:
@@ -53,4 +63,4 @@ def plan_compaction(snapshot: Version, changes: DataFrame, keys: Sequence[str],
     on_shelf = Counter(map(_shelf, touched | small))
     chosen = touched | {file for file in small if on_shelf[_shelf(file)] > 1}
     rewritten = {file: sizes.pop(file) for file in sorted(chosen)}
-    return Compaction(rewritten, sizes, math.ceil((sum(rewritten.values()) + changed_bytes) / target))
+    return Compaction(rewritten, sizes, changed_bytes, target)

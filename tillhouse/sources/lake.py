@@ -24,7 +24,7 @@ from tillhouse.sources.metrics import REMOVED, Metrics, integer_form
 from tillhouse.sources.scratch import new_folder, small_frame
 from tillhouse.sources.versions import Version, Versions
 
-# Upserts are folded into the snapshot once they reach this share of its bytes, or this number.
+# A table is compacted once its upserts reach this share of the snapshot's bytes, or this number.
 COMPACT_AT_SHARE = 0.5
 COMPACT_AT_COUNT = 16
 # The column that tells the rows of several writes apart, counting from 0.
@@ -51,13 +51,14 @@ def net_changes(upserts: Sequence[Version]) -> DataFrame:
     return changes.withColumn(REMOVED, F.col(REMOVED).isNotNull() if REMOVED in changes.columns else F.lit(False))
 
 
-def _schema(versions: Sequence[Version]) -> StructType:
+def table_schema(versions: Sequence[Version]) -> StructType:
+    """The columns that a table has after these writes."""
     return StructType([field for field in versions[-1].schema if field.name != REMOVED])
 
 
 def _applied(rows: DataFrame, upserts: Sequence[Version]) -> DataFrame:
     """``rows`` after the upserts, with nulls in the columns that these have added."""
-    if added := _schema(upserts).fields[len(rows.columns) :] if upserts else []:
+    if added := table_schema(upserts).fields[len(rows.columns) :] if upserts else []:
         rows = rows.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in added))
     if not (upserts := [version for version in upserts if not version.metrics.is_empty]):
         return rows
@@ -68,10 +69,12 @@ def _applied(rows: DataFrame, upserts: Sequence[Version]) -> DataFrame:
 
 def _ceiling(versions: Sequence[Version], name: str) -> tuple[int | None, bool]:
     """The greatest value that was noted for a column, and whether no later upsert can have replaced its row."""
-    value, still_held = versions[0].note.get("ceilings", {}).get(name, (None, True))
+    value, still_held = None, True
     for version in versions:
         own = version.metrics.greatest.get(name)
-        if own is not None and (value is None or own >= value):
+        if name in version.note.get("ceilings", ()):
+            value, still_held = version.note["ceilings"][name]
+        elif own is not None and (value is None or own >= value):
             value, still_held = own, True
         elif value is not None and version.note["keys"] and not version.metrics.is_empty:
             still_held = False
@@ -94,10 +97,10 @@ class StoredTable:
         return bool(self._current(position))
 
     def schema(self) -> StructType:
-        return _schema(self._require())
+        return table_schema(self.parts())
 
     def layout(self) -> Layout:
-        return self._require()[0].layout
+        return self.parts()[0].layout
 
     def position(self) -> str | None:
         """The position of the last write; None without a table."""
@@ -122,20 +125,25 @@ class StoredTable:
         """The replacements and upserts whose folders are still there, newest first."""
         return (version for version in self.versions.newest_first() if "kept" not in version.note)
 
+    def parts(self, position: str | None = None) -> list[Version]:
+        """The snapshot and the upserts that make up the current rows, or those at an earlier ``position``."""
+        if not (versions := self._current(position)):
+            raise FileNotFoundError(f"no stored table at {self.location.path} {position or ''}".rstrip())
+        return versions
+
     def read(self, position: str | None = None) -> DataFrame:
         """The current rows, or those at an earlier ``position``."""
-        snapshot, *upserts = self._require(position)
+        snapshot, *upserts = self.parts(position)
         return _applied(snapshot.rows, upserts)
 
     def count(self) -> int:
         """The number of current rows. Nothing is read but, where upserts are pending, the keys in their range."""
-        snapshot, *upserts = self._require()
-        stored = snapshot.metrics.rows + snapshot.note.get("kept_rows", 0)
+        snapshot, *upserts = self.parts()
         if not (upserts and (keys := upserts[0].note["keys"])):
-            return stored + sum(version.metrics.rows for version in upserts)
+            return snapshot.row_count + sum(version.metrics.rows for version in upserts)
         gone = with_keys(snapshot.scan(), _numbered(upserts), keys).select(F.lit(-1).alias("gain"))
         come = net_changes(upserts).where(~F.col(REMOVED)).select(F.lit(1))
-        return stored + (gone.union(come).agg(F.sum("gain")).first()[0] or 0)
+        return snapshot.row_count + (gone.union(come).agg(F.sum("gain")).first()[0] or 0)
 
     def greatest(self, name: str) -> Any:
         """The greatest value of a column among the current rows; None if there is none, or no table.
@@ -145,7 +153,7 @@ class StoredTable:
         """
         if not (versions := self._current()):
             return None
-        schema = _schema(versions)
+        schema = table_schema(versions)
         if name in schema.names and integer_form(schema[name].dataType):
             value, still_held = _ceiling(versions, name)
             if still_held:
@@ -154,7 +162,7 @@ class StoredTable:
 
     def next_number(self, name: str) -> int:
         """The number after all that an integer column has held since the table was replaced, removed rows included."""
-        return (_ceiling(self._require(), name)[0] or 0) + 1
+        return (_ceiling(self.parts(), name)[0] or 0) + 1
 
     def replace(
         self,
@@ -192,7 +200,7 @@ class StoredTable:
         """
         if not (versions := self._current()):
             return self.replace(changes, check=check, layout=layout, progress=progress, marks=marks)
-        (snapshot, *upserts), schema = versions, _schema(versions)
+        (snapshot, *upserts), schema = versions, table_schema(versions)
         if evolve:
             changes = evolved(changes, schema, required=keys)
         elif changes.schema.simpleString() != schema.simpleString():
@@ -209,7 +217,7 @@ class StoredTable:
         is_due = len(upserts) >= COMPACT_AT_COUNT or pending_bytes >= COMPACT_AT_SHARE * max(snapshot.note["bytes"], 1)
         # Applying changes on reading would take the rows out of their buckets, so those are folded in at once.
         if is_due or snapshot.layout.bucket_by:
-            self.compact()
+            self.compact(at_any_cost=bool(snapshot.layout.bucket_by))
         stored = upserts[-1].rows
         return stored if removed is None else stored.where(F.col(REMOVED).isNull()).drop(REMOVED)
 
@@ -221,42 +229,42 @@ class StoredTable:
         """Delete the rows with the ``keys`` that ``ids`` holds, each once. Only those keys are written."""
         self.upsert(small_frame(self.location.spark, [], self.schema()), keys, removed=ids)
 
-    def compact(self) -> Version:
-        """Fold the upserts into a new snapshot, so that reading needs no join, and return it.
+    def compact(self, at_any_cost: bool = True) -> Version:
+        """Fold the upserts into a new snapshot, so that reading needs no join, and return what was written.
 
         Only the files that are small or hold a changed key are rewritten, as ranges of the key. The new snapshot
-        keeps the others where they are. Neither the rows nor the position change, and a stop loses only the work.
+        keeps the others where they are. A few changes can touch many files; unless they are to be folded in
+        ``at_any_cost``, they are then only merged with each other, until there are enough for it to pay. Neither the
+        rows nor the position change, and a stop loses only the work.
         """
-        snapshot, *upserts = versions = self._require()
+        snapshot, *upserts = versions = self.parts()
         if not upserts:
             return snapshot
-        keys, layout = upserts[0].note["keys"], snapshot.layout
+        keys, layout, names = upserts[0].note["keys"], snapshot.layout, table_schema(versions).names
         plan = plan_compaction(snapshot, _numbered(upserts), keys, sum(version.note["bytes"] for version in upserts))
-        rewritten = snapshot.scan(plan.rewritten)
+        if at_any_cost or plan.pays or not keys:
+            rewritten = snapshot.scan(plan.rewritten)
+            rows, files = _applied(rewritten, upserts), plan.files_for(sum(plan.rewritten.values()))
+            facts = {"keys": None, "kept": plan.kept, "kept_rows": snapshot.row_count - rewritten.count()}
+        else:
+            removed = F.nullif(F.col(REMOVED), F.lit(False)).alias(REMOVED)
+            rows, files = net_changes(upserts).select(*map(column, names), removed), plan.files_for(0)
+            facts, layout = {"keys": keys, "kept": {}, "follows": snapshot.position}, Layout(layout.partition_by)
         in_ranges = dataclasses.replace(layout, range_by=layout.range_by or tuple(keys))
-        draft = self.versions.write(in_ranges.arranged(_applied(rewritten, upserts), plan.new_files), layout)
+        draft = self.versions.write(in_ranges.arranged(rows, files), layout)
         return self.versions.publish(
             draft,
-            keys=None,
+            **facts,
             tag=snapshot.note["tag"],
             position=upserts[-1].position,
             progress=self.progress(),
             marks=self.marks(),
-            bytes=draft.folder.size() + sum(plan.kept.values()),
-            kept=plan.kept,
-            kept_rows=snapshot.metrics.rows + snapshot.note.get("kept_rows", 0) - rewritten.count(),
-            ceilings={name: _ceiling(versions, name) for name in draft.schema.names},
+            bytes=draft.folder.size() + sum(facts["kept"].values()),
+            ceilings={name: _ceiling(versions, name) for name in names},
         )
 
-    def snapshot(self, position: str | None = None) -> Version:
-        """The files that hold exactly the rows at ``position``, for other tools to read; upserts are folded in."""
-        snapshot, *upserts = self._require(position)
-        if upserts and upserts[-1].position != self.position():
-            raise RuntimeError(f"{self.location.path} has moved on from {position}; finish the refresh that moved it")
-        return self.compact() if upserts else snapshot
-
     def superseded(self, in_use: Iterable[str] = ()) -> list[str]:
-        """The folders and files that are needed neither now, nor at or since any of the positions ``in_use``."""
+        """The folders and files that are needed neither now, nor since any position or folder that is ``in_use``."""
         snapshots = [versions[0] for position in (None, *in_use) if (versions := self._current(position))]
         if not snapshots:
             return []
@@ -275,23 +283,17 @@ class StoredTable:
         position = f"{draft.name}_{uuid.uuid4().hex[:12]}"
         return self.versions.publish(draft, **facts, position=position, marks=marks or {}, bytes=draft.folder.size())
 
-    def _current(self, position: str | None = None) -> list[Version]:
-        """The newest snapshot followed by its upserts in order, or those that lead to ``position``."""
+    def _current(self, wanted: str | None = None) -> list[Version]:
+        """The newest snapshot followed by its upserts in order, or those that lead to a position or folder."""
         found: list[Version] = []
         for version in self.versions.newest_first():
-            if found or position in (None, version.position):
-                if found and found[0].note.get("follows", version.position) != version.position:
-                    return []
+            if wanted in (None, version.position, version.name):
                 found.insert(0, version)
                 if version.note["keys"] is None:
                     return found
+                wanted = version.note.get("follows")
         return []
 
-    def _require(self, position: str | None = None) -> list[Version]:
-        if not (versions := self._current(position)):
-            raise FileNotFoundError(f"no stored table at {self.location.path} {position or ''}".rstrip())
-        return versions
-
 
 class Layer:
     """A folder of stored tables."""

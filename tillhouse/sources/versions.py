@@ -64,6 +64,10 @@ class Version:
         """Those of the folder's own files."""
         return Metrics(**self.note["metrics"]) if "metrics" in self.note else measure(self.rows)
 
+    @property
+    def row_count(self) -> int:
+        return self.metrics.rows + self.note.get("kept_rows", 0)
+
     @cached_property
     def rows(self) -> DataFrame:
         if not self.layout.bucket_by:
@@ -71,7 +75,7 @@ class Version:
         # Only a table can tell Spark about buckets, and the DataFrame remembers them once it is made.
         spark, name = self.table.spark, passing_name()
         try:
-            return spark.sql(self.register(name))
+            return spark.sql(self.register(name, self.schema))
         finally:
             for folder in self._files_by_folder():
                 spark.sql(f"DROP TABLE IF EXISTS {name}_{folder}")
@@ -99,13 +103,13 @@ class Version:
         listed = reader.load(self.folder.path).select(F.expr(self.file_of_row), "length")
         return dict(listed.coalesce(FEWEST_FILES).collect())
 
-    def register(self, prefix: str) -> str:
+    def register(self, prefix: str, schema: StructType) -> str:
         """Make each folder that holds its rows the external table ``<prefix>_<folder>``, and return their SELECT."""
         selects = []
         for folder, files in self._files_by_folder().items():
-            self.layout.register(f"{prefix}_{folder}", self.schema, self.table / folder)
+            self.layout.register(f"{prefix}_{folder}", schema, self.table / folder)
             among = f" WHERE {self.file_of_row} IN ({', '.join(map(text_literal, files))})" if files else ""
-            selects.append(f"SELECT {', '.join(map(quoted, self.schema.names))} FROM {prefix}_{folder}{among}")
+            selects.append(f"SELECT {', '.join(map(quoted, schema.names))} FROM {prefix}_{folder}{among}")
         return " UNION ALL ".join(selects)
 
     def _files_by_folder(self) -> dict[str, list[str]]:
