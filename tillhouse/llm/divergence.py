@@ -158,8 +158,10 @@ def _references(tallies: DataFrame, common_words: int, smoothing_words: int) ->
     counts = counts.withColumn("is_total", F.col("key").startswith(" "))
     counts = counts.where(F.col("is_total") | (F.col("count") >= FEWEST_OCCURRENCES))
     counts = counts.withColumn("rank", F.row_number().over(commonest_first))
-    counts = counts.where(F.col("rank") <= F.when(F.col("is_total"), len(CLASS_KEYS) + 1).otherwise(common_words))
-    languages = stored(counts).groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("key", "count"))))
+    # A constant limit lets each task cut its own rows before the shuffle.
+    counts = stored(counts.where(F.col("rank") <= max(common_words, len(CLASS_KEYS) + 1)))
+    counts = counts.where(F.col("is_total") | (F.col("rank") <= common_words))
+    languages = counts.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("key", "count"))))
     languages = sorted(languages.collect(), key=lambda row: (-row[1][ALL_WORDS], row[0] or ""))
 
     # A row per language: its words in all, its characters by class, and its commonest words by rank.
@@ -192,12 +194,13 @@ def _compare(words: Words, classes: np.ndarray, references: list[Reference], lim
         return {"nearest_lang": pa.nulls(len(classes), pa.string()), **nothing}, np.ones(len(classes), bool)
     known = {word: place for place, word in enumerate({word: 0 for each in references for word in each.words})}
     places = pc.index_in(_plain(words), pa.array(known, pa.string())).fill_null(len(known)).take(words.encoded.indices)
-    distances = []
+    is_known = (places := places.to_numpy()) < len(known)
+    owners, places, distances = words.text_numbers[is_known], places[is_known], []
     for reference in references:
         cell_of, cells = np.full(len(known) + 1, len(reference.words)), len(reference.word_shares)
         cell_of[[known[word] for word in reference.words]] = np.arange(len(reference.words))
-        histograms = np.bincount(words.text_numbers * cells + cell_of[places], minlength=len(classes) * cells)
-        histograms = histograms.reshape(-1, cells)
+        histograms = np.bincount(owners * cells + cell_of[places], minlength=len(classes) * cells).reshape(-1, cells)
+        histograms[:, -1] += words.counts - histograms.sum(axis=1)
         distances.append(
             [jensen_shannon(classes, reference.class_shares), jensen_shannon(histograms, reference.word_shares)]
         )
