@@ -121,7 +121,8 @@ def pack(
     the corpus's size or sources, and ``seed`` deals the groups anew.
 
     Every row is packed, also one that has no id or repeats; only rows that repeat both id and text share a group
-    for certain. A null or empty text is the end token alone.
+    for certain. A null or empty text is the end token alone. A long text is cut into as many pieces as it needs, and
+    its tokens must fit in a task's memory.
     """
     texts = texts_of(docs)
     # Each row also counts for a few bytes, so that a flood of tiny texts makes more groups and not larger ones.
