@@ -5,6 +5,7 @@ import pytest
 
 from tests.shop import SMALL_SHOP, rows_of, write_shop
 from tillhouse.cli import main
+from tillhouse.sources.lake import Lake
 
 
 @pytest.fixture
@@ -49,6 +50,14 @@ def test_refresh_without_rebuilds_from_bucketed_bronze(answer, small_shop, tmp_p
     assert sorted(rows for name, _, _, rows, *_ in answer("loads", lake) if name == "order_detail") == [1, 5]
 
 
+def test_pending_upserts_are_folded_in_on_request(spark, answer, tmp_path):
+    table = Lake.at(spark, str(tmp_path)).bronze.table("numbers")
+    table.replace(spark.range(40_000, numPartitions=4))
+    table.upsert(spark.range(39_999, 40_001, numPartitions=1), ["id"])
+    assert answer("compact", tmp_path) == [("bronze", "numbers", 10_001, 3)]
+    assert answer("compact", tmp_path) == [] and len(answer("superseded", tmp_path)) == 2
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["jobs"])
     assert "kpi_card_revenue: One row over all sales" in capsys.readouterr().out

@@ -24,7 +24,7 @@ from tillhouse.model.star import Star
 from tillhouse.operators.periods import PERIOD, Grain
 from tillhouse.plans.incremental import refresh_by_extracts, refresh_changes
 from tillhouse.plans.manifest import SHOP_MANIFEST, Manifest, bucketed_by_order, manifest_from_json
-from tillhouse.plans.publishing import publish, retire, superseded_folders
+from tillhouse.plans.publishing import compact, publish, retire, superseded_folders
 from tillhouse.plans.refresh import layer_totals, refresh, refresh_from_exports
 from tillhouse.reports.trends import TIME_MEASURES, summarize_by_period
 from tillhouse.session import build_session
@@ -77,6 +77,10 @@ def _loads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_ledger(Lake.at(spark, args.lake).bronze, _manifest(args))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return compact(Lake.at(spark, args.lake))
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     folders = superseded_folders(Lake.at(spark, args.lake), args.published and Names(spark, args.published))
     return small_frame(spark, [(folder,) for folder in folders], "folder string")
@@ -119,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     first = command("initial-load", _initial_load, "copy every source table whole into Bronze")
     later = command("refresh", _refresh, "bring Bronze, Silver and Gold up to date")
     loads = command("loads", _loads, "list each load's watermark, rows and null cells, without reading any row")
+    compacting = command("compact", _compact, "fold in all pending upserts, rewriting only the files they touch")
     superseded = command("superseded", _superseded, "list the folders of earlier refreshes that can be retired")
     for load in (first, later):
         load.add_argument("source", help="a folder of Parquet exports, or a jdbc: URL")
@@ -127,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--connections", type=int, default=8, help="parallel connections per database table")
     for listing in (first, later, loads):
         listing.add_argument("--manifest", type=Path, help="a JSON file of the tables; by default the shop's nine")
-    for on_lake in (first, later, loads, superseded):
+    for on_lake in (first, later, loads, compacting, superseded):
         on_lake.add_argument("lake", help="the folder that holds bronze, silver and gold")
     first.add_argument("--buckets", type=int, help="keep headers and lines in so many buckets of the order id")
     superseded.add_argument("--published", metavar="prefix", help="keep what the names under this prefix still show")
