@@ -96,6 +96,15 @@ def test_silver_is_checked_without_being_read_back(spark, small_shop, tmp_path,
     assert (checks["line_count"], checks["null_product_ids"], checks["null_line_ids"]) == (5, 1, 0)
 
 
+def test_the_greatest_value_of_a_column_that_was_not_profiled_is_still_right(spark, tmp_path):
+    table = Layer(spark, str(tmp_path)).table("numbers")
+    table.replace(spark.range(9), profiled=False)
+    table.upsert(spark.range(2), ["id"])
+    for _ in ("pending", "folded in"):
+        assert (table.count(), table.greatest("id"), table.next_number("id")) == (9, 8, 9)
+        table.compact()
+
+
 def test_a_table_that_was_stored_without_metrics_is_measured(spark, tmp_path):
     rows, folder = notes(spark, (1, "a", june(5))).read("notes"), tmp_path / "notes" / "00000001"
     rows.write.parquet(str(folder))

@@ -29,6 +29,8 @@ COMPACT_AT_SHARE = 0.5
 COMPACT_AT_COUNT = 16
 # The column that tells the rows of several writes apart, counting from 0.
 WRITE = "_write"
+# Above any integer that a column can hold, and so the only safe ceiling for one that was not profiled.
+UNKNOWN_CEILING = 2**63
 
 Marks = Mapping[str, Any]
 Check = Callable[[Metrics], None]
@@ -74,6 +76,8 @@ def _ceiling(versions: Sequence[Version], name: str) -> tuple[int | None, bool]:
         own = version.metrics.greatest.get(name)
         if name in version.note.get("ceilings", ()):
             value, still_held = version.note["ceilings"][name]
+        elif name not in version.metrics.nulls and name in version.schema.names:
+            value, still_held = UNKNOWN_CEILING, False
         elif own is not None and (value is None or own >= value):
             value, still_held = own, True
         elif value is not None and version.note["keys"] and not version.metrics.is_empty:
@@ -162,7 +166,8 @@ class StoredTable:
 
     def next_number(self, name: str) -> int:
         """The number after all that an integer column has held since the table was replaced, removed rows included."""
-        return (_ceiling(self.parts(), name)[0] or 0) + 1
+        ceiling, _ = _ceiling(self.parts(), name)
+        return ((self.greatest(name) if ceiling == UNKNOWN_CEILING else ceiling) or 0) + 1
 
     def replace(
         self,
@@ -171,14 +176,16 @@ class StoredTable:
         check: Check | None = None,
         *,
         layout: Layout = Layout(),
+        profiled: bool = True,
         progress: int | None = None,
         marks: Marks | None = None,
     ) -> DataFrame:
         """Replace rows, schema and layout, and return the stored rows.
 
         ``check`` sees the metrics of the rows once they are written. If it raises, the table stays as it was.
+        Columns that are not ``profiled`` are written faster, but their greatest values then take a scan.
         """
-        return self._store(rows, layout, check, marks, keys=None, tag=tag, progress=progress).rows
+        return self._store(rows, layout, check, marks, profiled, keys=None, tag=tag, progress=progress).rows
 
     def upsert(
         self,
@@ -276,8 +283,10 @@ class StoredTable:
                 unused += version.own_files().keys() - oldest.kept.keys()
         return sorted(map(oldest.path_of, unused))
 
-    def _store(self, rows: DataFrame, layout: Layout, check: Check | None, marks: Marks | None, **facts) -> Version:
-        draft = self.versions.write(layout.arranged(rows), layout)
+    def _store(
+        self, rows: DataFrame, layout: Layout, check: Check | None, marks: Marks | None, profiled: bool = True, **facts
+    ) -> Version:
+        draft = self.versions.write(layout.arranged(rows), layout, profiled)
         if check:
             check(draft.metrics)
         position = f"{draft.name}_{uuid.uuid4().hex[:12]}"

@@ -24,7 +24,7 @@ AS_INTEGER = {
 
 
 class Metrics(NamedTuple):
-    """What one write held. ``greatest`` has the columns of whole numbers, dates and times that held any value."""
+    """What one write held. Of the profiled columns, ``greatest`` has those of whole numbers, dates and times."""
 
     rows: int
     removed: int
@@ -40,12 +40,12 @@ def integer_form(data_type: DataType) -> str | None:
     return next((form for kind, form in AS_INTEGER.items() if isinstance(data_type, kind)), None)
 
 
-def _aggregates(rows: DataFrame) -> list[Column]:
+def _aggregates(rows: DataFrame, names: list[str]) -> list[Column]:
     def kept(value: str) -> str:
         return f"CASE WHEN {REMOVED} IS NULL THEN {value} END" if REMOVED in rows.columns else value
 
-    values = [kept(quoted(name)) for name in rows.columns]
-    forms = [integer_form(field.dataType) or "NULL" for field in rows.schema]
+    values = [kept(quoted(name)) for name in names]
+    forms = [integer_form(rows.schema[name].dataType) or "NULL" for name in names]
     greatest = (f"CAST({form.format(f'max({value})')} AS BIGINT)" for form, value in zip(forms, values))
     expressions = {
         "written": "count(*)",
@@ -65,13 +65,16 @@ def _metrics(names: list[str], written: int, kept: int, filled: list[int], great
     )
 
 
-def observe_write(rows: DataFrame, write: Callable[[DataFrame], None]) -> Metrics:
-    """Write ``rows`` and return their metrics. They are taken in the writing tasks, so a retried task counts once."""
-    observation = Observation()
-    write(rows.observe(observation, *_aggregates(rows)))
-    return _metrics(rows.columns, **observation.get)
+def observe_write(rows: DataFrame, write: Callable[[DataFrame], None], profiled: bool = True) -> Metrics:
+    """Write ``rows`` and return their counts, and the metrics of their columns if those are to be ``profiled``.
+
+    All are taken in the writing tasks, so a retried task counts once.
+    """
+    observation, names = Observation(), rows.columns if profiled else []
+    write(rows.observe(observation, *_aggregates(rows, names)))
+    return _metrics(names, **observation.get)
 
 
 def measure(rows: DataFrame) -> Metrics:
     """The same metrics by a scan, for rows that were written without them."""
-    return _metrics(rows.columns, **rows.agg(*_aggregates(rows)).first().asDict())
+    return _metrics(rows.columns, **rows.agg(*_aggregates(rows, rows.columns)).first().asDict())

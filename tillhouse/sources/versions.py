@@ -139,10 +139,10 @@ class Versions:
             if name in self._published:
                 yield self._published[name]
 
-    def write(self, rows: DataFrame, layout: Layout = Layout()) -> Version:
+    def write(self, rows: DataFrame, layout: Layout = Layout(), profiled: bool = True) -> Version:
         """Write ``rows`` to the next folder, which stays invisible until it is published."""
         name = f"{max(map(int, self.names()), default=0) + 1:08d}"
-        metrics = observe_write(rows, partial(layout.write, folder=self.table / name))
+        metrics = observe_write(rows, partial(layout.write, folder=self.table / name), profiled)
         self._written.add(name)
         note = {"schema": rows.schema.jsonValue(), "metrics": metrics._asdict(), **asdict(layout)}
         return Version(self.table, name, note)
