@@ -67,6 +67,11 @@ class Location:
         if not self._file_system.rename(draft, self._hadoop_path):
             raise OSError(f"could not publish {self.path}")
 
+    def rename_to(self, target: Location) -> None:
+        """Give a file that the same run has written its final name."""
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     def remove(self) -> None:
         """Delete this location. Only ever called on folders that the same run has made."""
         self._file_system.delete(self._hadoop_path, True)
