@@ -3,8 +3,8 @@
 1. Documents with the same set become one node. A set whose unshared shingles rule out any partner is set aside.
 2. The other nodes get their PartEnum signatures and keep the rarest that still guarantee a shared one. A signature
    sends a node to the neighbourhood of its most typical holder, so any two similar nodes meet in some neighbourhood.
-3. Neighbourhoods are verified exactly, in blocks of bounded size that all contain their centre. Most of a large
-   group of near copies links to the centre there. Only the rest is then held against the other blocks.
+3. Neighbourhoods are verified exactly, in blocks of bounded size. Crowded ones are first split by what tells their
+   members apart; see ``verification``.
 
 No list of candidate pairs is ever made, and no task sees more than two blocks.
 """
@@ -22,14 +22,12 @@ from tillhouse.llm.documents import fingerprint, join_documents, stored, texts_o
 from tillhouse.llm.partenum import PartEnum
 from tillhouse.llm.shingles import DIGEST, describe_sets, shingle_sets, unshared_shingles
 from tillhouse.llm.tasks import map_slices
+from tillhouse.llm.verification import Verifier
 from tillhouse.llm.words import as_binary, bytes_of
 from tillhouse.operators.components import smallest_connected
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import number_rows
 
-BLOCK_NODES = 256
-BLOCK_SHINGLES = 500_000
-COLUMNS_PER_PRODUCT = 4096
 DOCUMENT = ("doc_id", "fingerprint")
 
 
@@ -43,52 +41,11 @@ def _signed(batch: pa.RecordBatch, scheme: PartEnum) -> dict:
     return {"node": batch["node"].take(columns.pop("set")), **columns}
 
 
-def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The size of the intersection of any two different sets, from the shingles that occur more than once."""
-    in_order = np.argsort(shingles, kind="stable")
-    repeats = shingles[in_order][1:] == shingles[in_order][:-1]
-    again, before = np.concatenate([[False], repeats]), np.concatenate([repeats, [False]])
-    rows = np.repeat(np.arange(len(sizes)), sizes)[in_order][again | before]
-    columns = np.cumsum(before & ~again)[again | before] - 1
-    overlaps = np.zeros((len(sizes), len(sizes)), np.int64)
-    for first in range(0, columns.max(initial=-1) + 1, COLUMNS_PER_PRODUCT):
-        within = slice(*np.searchsorted(columns, [first, first + COLUMNS_PER_PRODUCT]))
-        holds = np.zeros((len(sizes), columns[within][-1] - first + 1), np.float32)
-        holds[rows[within], columns[within] - first] = 1
-        overlaps += (holds @ holds.T).astype(np.int64)
-    return overlaps
-
-
-def _verify(tile: pa.Table, percent: int, every_link: bool) -> pa.Table:
-    """The links within a tile: all of them, or one from each node to the smallest that it is connected with."""
-    nodes, rows = np.unique(tile["node"].to_numpy(), return_index=True)
-    data, bounds = bytes_of(tile["shingles"].take(rows).combine_chunks())
-    sizes = np.diff(bounds) // 8
-    linked = (100 + percent) * _overlaps(data.view(np.uint64), sizes) >= percent * (sizes[:, None] + sizes)
-    if every_link:
-        high, low = np.nonzero(np.tril(linked, -1))
-    else:
-        smallest = np.arange(len(nodes))
-        while (smallest > (lower := np.where(linked, smallest, smallest[:, None]).min(axis=1))).any():
-            smallest = np.minimum(smallest, lower)
-        high = np.flatnonzero(smallest != np.arange(len(nodes)))
-        low = smallest[high]
-    return pa.table({"centre": np.full(len(high), tile["centre"][0].as_py()), "node": nodes[high], "to": nodes[low]})
-
-
 def _first_document() -> Column:
     """A value whose minimum is the document with the smallest id; one without an id comes last."""
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT)
 
 
-def _blocks_needed() -> Column:
-    return F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES))
-
-
-def _each_below(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
-
-
 class JaccardJoin:
     """Links documents whose sets of ``shingle_words``-word shingles have the scheme's similarity or more.
 
@@ -134,47 +91,11 @@ class JaccardJoin:
         # All nodes rank signatures alike, so the rarest one that two similar nodes share is left out by neither.
         commonest_first = Window.partitionBy("node", "band").orderBy(*map(F.desc, ("empty", "holders", "centre")))
         kept = held.withColumn("so_far", F.sum("signatures").over(commonest_first)).where("so_far >= spare")
-        members = kept.where(F.col("node") != F.col("centre")).select("centre", "node").distinct()
-        return members.join(self._nodes.select("node", "n_shingles", "shared"), "node")
-
-    def _verified(self, tiles: DataFrame, every_link: bool) -> DataFrame:
-        tiles = lookup(tiles, self._shingles, "node", spread_by=["centre", "block", "other_block"], how="inner")
-        percent = self._scheme.percent
-        links = tiles.groupBy("centre", "block", "other_block").applyInArrow(
-            lambda tile: _verify(tile, percent, every_link), "centre bigint, node bigint, to bigint"
-        )
-        return stored(links)
+        return kept.where(F.col("node") != F.col("centre")).select("centre", "node").distinct()
 
     def _links(self, every_link: bool) -> DataFrame:
-        """Links from a ``node`` ``to`` a smaller one: all, or enough to connect all that they connect."""
-        extents = self._members.groupBy("centre")
-        extents = stored(extents.agg(_blocks_needed().alias("blocks"), F.min("n_shingles").alias("smallest")))
-        members = lookup(self._members, extents, "centre", spread_by=["node"], how="inner")
-        members = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        centres = extents.select("centre", F.col("centre").alias("node"), _each_below("blocks").alias("block"))
-        blocks = members.select(centres.columns).union(centres).withColumn("other_block", F.lit(0))
-        links = self._verified(blocks, every_link)
-
-        percent = self._scheme.percent
-        can_link = (100 + percent) * F.col("shared") >= percent * (F.col("n_shingles") + F.col("smallest"))
-        members = unsettled = members.where((F.col("blocks") > 1) & can_link)
-        if not every_link:
-            unsettled = members.join(links.where(F.col("to") == F.col("centre")), ["centre", "node"], "left_anti")
-        unsettled = stored(unsettled)
-        if not unsettled.isEmpty():
-            links = links.union(self._verified(self._across_blocks(members, unsettled), every_link))
-        return links.select("node", "to")
-
-    @staticmethod
-    def _across_blocks(members: DataFrame, unsettled: DataFrame) -> DataFrame:
-        """Tiles in which each block of a neighbourhood's unsettled nodes meets each block of all its members."""
-        extents = unsettled.groupBy("centre").agg(_blocks_needed().alias("other_blocks"))
-        members, unsettled = (
-            lookup(rows, extents, "centre", spread_by=["node"], how="inner") for rows in (members, unsettled)
-        )
-        visited = members.select("centre", "node", "block", _each_below("other_blocks").alias("other_block"))
-        own_block = F.pmod(F.xxhash64("node"), "other_blocks")
-        return visited.union(unsettled.select("centre", "node", _each_below("blocks"), own_block))
+        sizes = self._nodes.select("node", "n_shingles", "shared")
+        return Verifier(self._shingles, sizes, self._scheme.percent, every_link).links(self._members)
 
     def _with_first(self, firsts: DataFrame) -> DataFrame:
         """Each row with the ``first`` document that ``firsts`` gives for its set, or else with itself."""
