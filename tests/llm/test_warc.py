@@ -67,6 +67,27 @@ def test_pages_come_back_byte_for_byte_with_their_requests_and_metadata(shufflin
     assert written.startswith(b"WARC/1.1\r\n") and written.count(TRAP.encode()) == 2
 
 
+def members_of(archive: bytes) -> list[bytes]:
+    members = []
+    while archive:
+        member = zlib.decompressobj(31)
+        members.append(member.decompress(archive))
+        assert member.eof
+        archive = member.unused_data
+    return members
+
+
+def test_each_record_is_a_gzip_member_in_a_file_of_bounded_size(spark, tmp_path):
+    pages = [(number, "u", prose(number, 300)) for number in range(60)] + [(60, "u", huge := "x" * 2**24)]
+    pages = documents(spark, pages, "page_id bigint, url string, html string")
+    write_archives(pages, str(tmp_path / "archives"), file_bytes=20_000)
+    files = [members_of(file.read_bytes()) for file in (tmp_path / "archives").glob("*.warc.gz")]
+    records = [member for members in files for member in members if member]
+    assert len(records) == 3 * 61 and sum(huge.encode() in each for each in records) == 1
+    assert all(each.rindex(b"WARC/1.1\r\n") == 0 and each.endswith(b"\r\n\r\n") for each in records)
+    assert all(sum(map(len, members)) - max(map(len, members)) <= 20_000 for members in files)
+
+
 def test_another_crawlers_records_are_joined_across_files_in_both_directions(spark, tmp_path):
     members = [
         record("warcinfo", "info"),

@@ -7,6 +7,7 @@ it. These records can lie in any order and in different files, and are tied only
 from __future__ import annotations
 
 import logging
+import zlib
 from datetime import datetime, timezone
 from functools import partial
 
@@ -16,16 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.documents import stored
-from tillhouse.llm.tasks import supply_library
+from tillhouse.llm.tasks import SLICE_BYTES, map_slices, supply_library
 from tillhouse.llm.warc_records import DAMAGED, RECORD, open_archive, record_batches
 from tillhouse.operators.changes import latest_per_key
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.files import Location
 
 log = logging.getLogger(__name__)
 
 CRLF = "\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORDS_PER_FILE = 60_000
+FILE_BYTES = 128 * 1024**2
+GZIP_FORMAT = 16 + zlib.MAX_WBITS
 PAYLOAD = ("payload", "payload_bytes", "payload_digest")
 
 
@@ -42,11 +45,46 @@ def _lines(fields: dict[str, Column | str]) -> Column:
 
 def _record(fields: dict[str, Column | str], block: Column) -> Column:
     head = _lines({**fields, "Content-Length": F.octet_length(block).cast("string")})
-    return F.concat(F.lit(f"WARC/1.1{CRLF}"), head, F.lit(CRLF), block)
+    return F.concat(F.lit(f"WARC/1.1{CRLF}"), head, F.lit(CRLF), block, F.lit(2 * CRLF))
 
 
-def write_archives(pages: DataFrame, folder: str, at: datetime | None = None, shortest_revisit: int = 100) -> None:
-    """Write a request, a response or revisit, and a metadata record per page to gzip files in the new ``folder``.
+def _gzip_members(batch: pa.RecordBatch) -> dict:
+    """A gzip member per record, in one value that lacks only a final zero byte.
+
+    A member ends with its length, high byte last. Where that byte is not zero, an empty member follows.
+    """
+    compress = partial(zlib.compress, level=zlib.Z_BEST_SPEED, wbits=GZIP_FORMAT)
+    members = b"".join(map(compress, batch["record"].to_pylist()))
+    return {"members": [(members + compress(b"") if members[-1] else members)[:-1]]}
+
+
+def _write_records(records: DataFrame, folder: str, file_bytes: int) -> None:
+    """Write through Spark's text writer, which reaches any store and keeps the files of failed attempts out of it.
+
+    It passes bytes on as they are, but insists on a separator after each value, so that supplies the final zero.
+    """
+    run_bytes = min(SLICE_BYTES, file_bytes)
+    runs = map_slices(records, _gzip_members, "members binary", "record", run_bytes)
+    writer = runs.select(F.col("members").cast("string")).write.option("maxRecordsPerFile", file_bytes // run_bytes)
+    writer.text(folder, compression="none", lineSep="\0")
+    written = Location(records.sparkSession, folder)
+    for name in written.names():
+        if name.endswith(".txt"):
+            (written / name).rename_to(written / f"{name.removesuffix('.txt')}.warc.gz")
+
+
+def write_archives(
+    pages: DataFrame,
+    folder: str,
+    at: datetime | None = None,
+    shortest_revisit: int = 100,
+    file_bytes: int = FILE_BYTES,
+) -> None:
+    """Write a request, a response or revisit, and a metadata record per page to .warc.gz files in the new ``folder``.
+
+    Each record is a gzip member of its own, so a file can be indexed, or cut between any two records. A file takes up
+    to about ``file_bytes`` of records before compression; records of several megabytes, which are never cut and must
+    fit in a task's memory, make it larger.
 
     ``pages`` has ``page_id``, ``url`` and ``html``. Of pages with the same payload of ``shortest_revisit`` bytes or
     more, that with the smallest id is the response and the others revisit it. ``at`` is in UTC, by default now.
@@ -90,10 +128,8 @@ def write_archives(pages: DataFrame, folder: str, at: datetime | None = None, sh
     asked = F.concat(F.lit("GET "), "url", F.lit(f" HTTP/1.1{CRLF}"), host, F.lit(CRLF))
     request = companion("request", "application/http; msgtype=request", asked)
     metadata = companion("metadata", "application/warc-fields", _lines({"page-id": F.col("page_id").cast("string")}))
-    # Spark's text writer ends each record, and its commit keeps the files of failed attempts out of the folder.
-    options = {"lineSep": 2 * CRLF, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
-    writer = pages.select(F.explode(F.array(request, capture, metadata))).write
-    writer.options(**options, maxRecordsPerFile=RECORDS_PER_FILE).text(folder)
+    records = F.array(request, capture, metadata).cast("array<binary>")
+    _write_records(pages.select(F.explode(records).alias("record")), folder, file_bytes)
 
 
 def _can_stream(files: DataFrame) -> bool:
