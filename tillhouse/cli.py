@@ -26,6 +26,7 @@ from tillhouse.plans.incremental import refresh_by_extracts, refresh_changes
 from tillhouse.plans.manifest import SHOP_MANIFEST, Manifest, bucketed_by_order, manifest_from_json
 from tillhouse.plans.publishing import compact, publish, retire, superseded_folders
 from tillhouse.plans.refresh import layer_totals, refresh, refresh_from_exports
+from tillhouse.plans.releases import list_builds, release, roll_back
 from tillhouse.reports.trends import TIME_MEASURES, summarize_by_period
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import Catalog
@@ -67,12 +68,24 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     else:
         refresh_changes(source, lake, manifest, args.at)
     if names := args.publish and Names(spark, args.publish):
-        publish(lake, names)
+        (release if args.audit else publish)(lake, names)
     if args.retire:
-        retire(lake, names)
+        retire(lake, names, args.keep_builds)
     return layer_totals(lake, manifest)
 
 
+def _builds(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return list_builds(Lake.at(spark, args.lake), args.published and Names(spark, args.published))
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return release(Lake.at(spark, args.lake), Names(spark, args.prefix), args.build)
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return small_frame(spark, [(roll_back(Lake.at(spark, args.lake), Names(spark, args.prefix)),)], "build string")
+
+
 def _loads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_ledger(Lake.at(spark, args.lake).bronze, _manifest(args))
 
@@ -82,7 +95,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    folders = superseded_folders(Lake.at(spark, args.lake), args.published and Names(spark, args.published))
+    names = args.published and Names(spark, args.published)
+    folders = superseded_folders(Lake.at(spark, args.lake), names, args.keep_builds)
     return small_frame(spark, [(folder,) for folder in folders], "folder string")
 
 
@@ -125,6 +139,9 @@ def _parser() -> argparse.ArgumentParser:
     loads = command("loads", _loads, "list each load's watermark, rows and null cells, without reading any row")
     compacting = command("compact", _compact, "fold in all pending upserts, rewriting only the files they touch")
     superseded = command("superseded", _superseded, "list the folders of earlier refreshes that can be retired")
+    builds = command("builds", _builds, "list the builds of Gold, and which of them can still be published")
+    releasing = command("release", _release, "audit a build against Silver, and publish it if nothing differs")
+    going_back = command("roll-back", _roll_back, "publish the build before the one that the names show")
     for load in (first, later):
         load.add_argument("source", help="a folder of Parquet exports, or a jdbc: URL")
         load.add_argument("--jdbc-options", type=Path, help="a JSON file of JDBC options, such as user and password")
@@ -132,14 +149,21 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--connections", type=int, default=8, help="parallel connections per database table")
     for listing in (first, later, loads):
         listing.add_argument("--manifest", type=Path, help="a JSON file of the tables; by default the shop's nine")
-    for on_lake in (first, later, loads, compacting, superseded):
+    for on_lake in (first, later, loads, compacting, superseded, builds, releasing, going_back):
         on_lake.add_argument("lake", help="the folder that holds bronze, silver and gold")
+    for naming in (releasing, going_back):
+        naming.add_argument("prefix", help="that of the names <prefix>_silver and <prefix>_gold")
+    for retiring in (later, superseded):
+        retiring.add_argument("--keep-builds", type=int, default=1, help="keep so many builds, the current included")
+    releasing.add_argument("--build", help="one that 'builds' lists; by default the last")
+    builds.add_argument("--published", metavar="prefix", help="mark the build that the names under this prefix show")
     first.add_argument("--buckets", type=int, help="keep headers and lines in so many buckets of the order id")
     superseded.add_argument("--published", metavar="prefix", help="keep what the names under this prefix still show")
     later.add_argument("--changes-only", action="store_true", help="write only the affected rows of Silver and Gold")
     later.add_argument("--extracts", action="store_true", help="load the changes tables that lie beside the exports")
     later.add_argument("--resume", metavar="run_id", help="finish the stopped run that logged this id")
     later.add_argument("--publish", metavar="prefix", help="register <prefix>_silver and <prefix>_gold in the catalog")
+    later.add_argument("--audit", action="store_true", help="publish only if Gold agrees with Silver")
     later.add_argument("--retire", action="store_true", help="remove the folders that this run wrote and superseded")
 
     measures = command("measures", _measures, "show measures by attributes, greatest first")
@@ -174,6 +198,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if args.command == "refresh" and args.extracts and args.source.startswith("jdbc:"):
         parser.error("--extracts needs a folder of exports")
+    if args.command == "refresh" and args.audit and not args.publish:
+        parser.error("--audit needs --publish")
     if args.command == "measures" and not args.grain:
         if args.first_day or args.last_day or set(args.measures) & set(TIME_MEASURES):
             parser.error("time measures and date ranges need --grain")

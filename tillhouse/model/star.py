@@ -103,11 +103,11 @@ ORDER_LINKS = (
 
 
 class Star:
-    """The current fact table with the other tables as they were when it was written, whatever has happened since."""
+    """The fact table, now or at an earlier ``position``, with the other tables as they were when it was written."""
 
-    def __init__(self, gold: Layer):
+    def __init__(self, gold: Layer, position: str | None = None):
         fact = gold.table(FACT_TABLE)
-        position = fact.position()
+        position = position or fact.position()
         self.positions: dict[str, str] = {**fact.marks(position).get(STAR_MARK, {}), FACT_TABLE: position}
         self._gold = gold
         self._opened: dict[str, DataFrame] = {}

@@ -100,6 +100,10 @@ class StoredTable:
     def exists(self, position: str | None = None) -> bool:
         return bool(self._current(position))
 
+    def is_whole(self, position: str | None = None) -> bool:
+        """Whether all rows of that position are still there. A folder can outlive some of its files."""
+        return self.exists(position) and all(version.is_whole() for version in self.parts(position))
+
     def schema(self) -> StructType:
         return table_schema(self.parts())
 
@@ -110,6 +114,10 @@ class StoredTable:
         """The position of the last write; None without a table."""
         return next((version.position for version in self.versions.newest_first()), None)
 
+    def positions(self) -> list[str]:
+        """The positions of which a folder is left, newest first."""
+        return list(dict.fromkeys(version.position for version in self.versions.newest_first()))
+
     def tag(self) -> str | None:
         """The tag that the current snapshot was written with; None without one, or without a table."""
         versions = self._current()

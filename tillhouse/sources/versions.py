@@ -103,6 +103,12 @@ class Version:
         listed = reader.load(self.folder.path).select(F.expr(self.file_of_row), "length")
         return dict(listed.coalesce(FEWEST_FILES).collect())
 
+    def is_whole(self) -> bool:
+        """Whether none of its files has been retired. Only listings and Parquet footers are read."""
+        lenders = (Version(self.table, folder, self.note) for folder, files in self._files_by_folder().items() if files)
+        present = {file for lender in lenders if lender.folder.exists() for file in lender.own_files()}
+        return present.issuperset(self.kept) and self.scan().count() == self.row_count + self.metrics.removed
+
     def register(self, prefix: str, schema: StructType) -> str:
         """Make each folder that holds its rows the external table ``<prefix>_<folder>``, and return their SELECT."""
         selects = []
