@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.names import column
 from tillhouse.operators.changes import with_keys
 from tillhouse.sources.layout import file_bytes
-from tillhouse.sources.versions import Version
+from tillhouse.sources.versions import Version, folder_of
 
 # A file is small below this share of the size that the table's files should have.
 SMALL_SHARE = 0.25
@@ -37,6 +37,14 @@ class Compaction(NamedTuple):
     def files_for(self, rewritten_bytes: int) -> int:
         return math.ceil((rewritten_bytes + self.changed_bytes) / self.file_bytes)
 
+    def dropped(self, snapshot: Version) -> dict[str, list[str]]:
+        """For each folder of which files are kept, those that this and earlier compactions have rewritten."""
+        lenders = set(map(folder_of, self.kept))
+        dropped = {folder: list(files) for folder, files in snapshot.dropped.items() if folder in lenders}
+        for file in self.rewritten:
+            dropped.get(folder_of(file), []).append(file)
+        return dropped
+
 
 def _shelf(file: str) -> tuple[str, ...]:
     """What files must share to be merged: their partition folders, and the bucket that ends their name."""

@@ -22,7 +22,7 @@ from tillhouse.sources.files import Location
 from tillhouse.sources.layout import Layout
 from tillhouse.sources.metrics import REMOVED, Metrics, integer_form
 from tillhouse.sources.scratch import new_folder, small_frame
-from tillhouse.sources.versions import Version, Versions
+from tillhouse.sources.versions import Version, Versions, folder_of
 
 # A table is compacted once its upserts reach this share of the snapshot's bytes, or this number.
 COMPACT_AT_SHARE = 0.5
@@ -260,7 +260,8 @@ class StoredTable:
         if at_any_cost or plan.pays or not keys:
             rewritten = snapshot.scan(plan.rewritten)
             rows, files = _applied(rewritten, upserts), plan.files_for(sum(plan.rewritten.values()))
-            facts = {"keys": None, "kept": plan.kept, "kept_rows": snapshot.row_count - rewritten.count()}
+            kept_rows = snapshot.row_count - rewritten.count()
+            facts = {"keys": None, "kept": plan.kept, "kept_rows": kept_rows, "dropped": plan.dropped(snapshot)}
         else:
             removed = F.nullif(F.col(REMOVED), F.lit(False)).alias(REMOVED)
             rows, files = net_changes(upserts).select(*map(column, names), removed), plan.files_for(0)
@@ -284,7 +285,7 @@ class StoredTable:
         if not snapshots:
             return []
         oldest = min(snapshots, key=lambda version: version.name)
-        lenders = {file.partition("/")[0] for file in oldest.kept}
+        lenders = set(map(folder_of, oldest.kept))
         unused = [name for name in self.versions.names() if name < oldest.name and name not in lenders]
         for version in self.versions.newest_first():
             if version.name in lenders:

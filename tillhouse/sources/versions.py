@@ -26,6 +26,10 @@ from tillhouse.sources.metrics import Metrics, measure, observe_write
 NOTE = "_published.json"
 
 
+def folder_of(file: str) -> str:
+    return file.partition("/")[0]
+
+
 @dataclass(frozen=True)
 class Version:
     """A written folder of a ``table`` and what its writer noted about it.
@@ -59,6 +63,11 @@ class Version:
     def kept(self) -> dict[str, int]:
         return self.note.get("kept", {})
 
+    @property
+    def dropped(self) -> dict[str, list[str]]:
+        """The files that no longer count, for each folder that holds its rows and of which that was noted."""
+        return {self.name: [], **self.note.get("dropped", {})}
+
     @cached_property
     def metrics(self) -> Metrics:
         """Those of the folder's own files."""
@@ -114,15 +123,20 @@ class Version:
         selects = []
         for folder, files in self._files_by_folder().items():
             self.layout.register(f"{prefix}_{folder}", schema, self.table / folder)
-            among = f" WHERE {self.file_of_row} IN ({', '.join(map(text_literal, files))})" if files else ""
+            among = self._choosing(files, self.dropped.get(folder))
             selects.append(f"SELECT {', '.join(map(quoted, schema.names))} FROM {prefix}_{folder}{among}")
         return " UNION ALL ".join(selects)
 
+    def _choosing(self, kept: list[str], dropped: list[str] | None) -> str:
+        """The clause that picks a folder's files by the shorter list, which grows with its changes and not its size."""
+        among, files = ("IN", kept) if dropped is None or len(kept) < len(dropped) else ("NOT IN", dropped)
+        return f" WHERE {self.file_of_row} {among} ({', '.join(map(text_literal, files))})" if files else ""
+
     def _files_by_folder(self) -> dict[str, list[str]]:
         """The kept files of each earlier folder. Its own folder counts whole, and lists none."""
         folders: dict[str, list[str]] = {self.name: []}
         for file in self.kept:
-            folders.setdefault(file.partition("/")[0], []).append(file)
+            folders.setdefault(folder_of(file), []).append(file)
         return folders
 
 
