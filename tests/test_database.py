@@ -127,6 +127,18 @@ def test_null_repeated_and_later_keys_each_arrive_once(spark, headers):
     assert_same_table(pulled, rows.union(later))
 
 
+def test_a_value_that_fills_the_first_column_is_split_by_the_next(spark, headers):
+    owner, shelf = "IF(id BETWEEN 50 AND 349, 50, id) AS owner", "id % 2 AS shelf"
+    rows = spark.range(400).selectExpr(owner, shelf, "-id AS item")
+    rows.write.jdbc(URL, "bridge")
+    pulled = Database(spark, URL, split_by={"bridge": rows.columns}, connections=4).read("bridge")
+    assert range_sizes(pulled) == [100] * 4
+    later = spark.sql("VALUES (NULL, 0, 0), (50, NULL, 0), (50, 1, NULL), (60, NULL, 0), (999, 0, NULL), (999, 0, 0)")
+    later.toDF(*rows.columns).write.jdbc(URL, "bridge_later")
+    both = "SELECT * FROM bridge UNION ALL SELECT * FROM bridge_later"
+    assert_same_table(Database(spark, URL, connections=4).query(both, rows.columns), rows.union(later))
+
+
 def test_the_command_line_loads_a_table_with_a_text_key(spark, headers, tmp_path):
     codes = spark.range(30).select(F.sha1(F.col("id").cast("string")).alias("code"))
     codes.write.option("createTableColumnTypes", "code VARCHAR(40)").jdbc(URL, "codes")

@@ -48,7 +48,7 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Catalog:
     if not args.source.startswith("jdbc:"):
         return Exports(spark, args.source)
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    split_by = {entry.source_name: entry.keys[0] for entry in _manifest(args) if entry.keys}
+    split_by = {entry.source_name: entry.keys for entry in _manifest(args)}
     return Database(spark, args.source, options, args.jdbc_schema, split_by, args.connections)
 
 

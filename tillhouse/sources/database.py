@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cached_property
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillhouse.functions.dates import instant
 from tillhouse.functions.names import column
@@ -19,14 +19,44 @@ ROWS_PER_FETCH = 10_000
 ONE_ROW, ONE_ROW_BY_LIMIT = "OFFSET {skipped} ROWS FETCH NEXT 1 ROWS ONLY", "LIMIT 1 OFFSET {skipped}"
 LIMIT_DIALECTS = ("jdbc:mysql", "jdbc:mariadb", "jdbc:sqlite")
 
+# One column, or several that are ordered by in turn.
+Key = str | Sequence[str]
+
+
+def _after(keys: Sequence[str], cut: Sequence[str]) -> str:
+    """That a row sorts after the cut. Few databases compare rows, and this way each has a range of its index to scan."""
+    key, value = keys[0], cut[0]
+    if len(keys) == 1:
+        return f"{key} > {value}"
+    return f"{key} >= {value} AND ({key} > {value} OR {_after(keys[1:], cut[1:])})"
+
+
+def _up_to(keys: Sequence[str], cut: Sequence[str]) -> str:
+    key, value = keys[0], cut[0]
+    if len(keys) == 1:
+        return f"{key} <= {value}"
+    return f"{key} <= {value} AND ({key} < {value} OR {_up_to(keys[1:], cut[1:])})"
+
+
+def _filled(keys: Sequence[str]) -> str:
+    return " AND ".join(f"{key} IS NOT NULL" for key in keys)
+
+
+def _ranges(keys: Sequence[str], cuts: Sequence[Sequence[str]]) -> list[str]:
+    """Each row is in exactly one, also a new row: the first and last are open, and the first takes any null."""
+    later = [f"{_after(keys, lower)} AND {_up_to(keys, upper)}" for lower, upper in pairwise(cuts)]
+    first = " OR ".join([_up_to(keys, cuts[0]), *(f"{key} IS NULL" for key in keys)])
+    return [f"({first})", *(f"{_filled(keys)} AND {each}" for each in (*later, _after(keys, cuts[-1])))]
+
 
 class Database:
     """Tables by name and results of queries. Filters and projections on either are run by the database.
 
     ``options`` go to Spark's JDBC reader: user, password, queryTimeout and the like. A table listed in
-    ``split_by`` is read over ``connections`` ranges of that column at once; any other uses one task. The column may
-    hold numbers, text, dates or times, and should have an index. The ranges are cut at its quantiles, so they hold
-    equally many rows however the values are spread.
+    ``split_by`` is read over ``connections`` ranges of that key at once; any other uses one task. Its columns may
+    hold numbers, text, dates or times, and should have an index. The ranges are cut at the key's quantiles, so they
+    hold equally many rows however the values are spread. A value that fills much of the first column, such as one
+    customer in a bridge table, is split by the next.
     """
 
     def __init__(
@@ -35,7 +65,7 @@ class Database:
         url: str,
         options: Mapping[str, str] | None = None,
         schema: str | None = None,
-        split_by: Mapping[str, str] | None = None,
+        split_by: Mapping[str, Key] | None = None,
         connections: int = 8,
     ):
         self.spark = spark
@@ -47,15 +77,15 @@ class Database:
         self._connections = connections
 
     def read(self, name: str) -> DataFrame:
-        return self._load(self._table(name), self._split_by.get(name))
+        return self._load(self._table(name), self._split_by.get(name, ()))
 
     def read_after(self, name: str, stamp: str, watermark: datetime) -> DataFrame:
         """The rows stamped after ``watermark``, split at their own quantiles: changes crowd into the newest ids."""
         newer = f"{self._dialect.quoteIdentifier(stamp)} > {self._literal(watermark)}"
-        rows = self._load(self._table(name), self._split_by.get(name), cut_among=newer)
+        rows = self._load(self._table(name), self._split_by.get(name, ()), cut_among=newer)
         return rows.where(column(stamp) > instant(watermark))
 
-    def query(self, sql: str, split_by: str | None = None) -> DataFrame:
+    def query(self, sql: str, split_by: Key = ()) -> DataFrame:
         """The result of ``sql``, which is in the database's own dialect."""
         return self._load(f"({sql}) extracted", split_by)
 
@@ -78,32 +108,27 @@ class Database:
             return format(value, "f") if isinstance(value, Decimal) else repr(value)
         raise TypeError(f"a table cannot be split by a column of {type(value).__name__}")
 
-    def _value(self, sql: str) -> object:
-        """The first value that the database answers with; None if there is no row."""
-        row = self._load(f"({sql}) asked").first()
-        return row and row[0]
+    def _row(self, sql: str) -> Row | None:
+        return self._load(f"({sql}) asked").first()
 
-    def _cuts(self, relation: str, key: str, among: str) -> list[str]:
-        """Literals that end all but the last of even ranges of ``key``, ascending in the database's own order.
+    def _cuts(self, relation: str, keys: Sequence[str], among: str) -> list[list[str]]:
+        """Literals that end all but the last of even ranges of the key, ascending in the database's own order.
 
         Each is found by skipping one range's rows from the cut before, so together they walk the key's index once
-        and only one value per range leaves the database. A value that fills several ranges is one cut.
+        and only one key per range leaves the database. A key that fills several ranges is one cut.
         """
-        rows = f"FROM {relation} WHERE {key} IS NOT NULL AND {among}"
-        step, cuts = math.ceil(self._value(f"SELECT COUNT(*) AS n {rows}") / self._connections), []
+        rows, listed = f"FROM {relation} WHERE {_filled(keys)} AND {among}", ", ".join(keys)
+        step, cuts = math.ceil(self._row(f"SELECT COUNT(*) AS n {rows}")[0] / self._connections), []
         one_row = ONE_ROW_BY_LIMIT if self._url.startswith(LIMIT_DIALECTS) else ONE_ROW
         while step and len(cuts) < self._connections - 1:
-            beyond = f" AND {key} > {cuts[-1]}" if cuts else ""
-            cut = self._value(f"SELECT {key} {rows}{beyond} ORDER BY {key} {one_row.format(skipped=step - 1)}")
+            beyond = f" AND {_after(keys, cuts[-1])}" if cuts else ""
+            cut = self._row(f"SELECT {listed} {rows}{beyond} ORDER BY {listed} {one_row.format(skipped=step - 1)}")
             if cut is None:
                 break
-            cuts.append(self._literal(cut))
+            cuts.append(list(map(self._literal, cut)))
         return cuts
 
-    def _load(self, relation: str, split_by: str | None = None, cut_among: str = "1 = 1") -> DataFrame:
-        key, ranges = split_by and self._dialect.quoteIdentifier(split_by), None
-        if key and (cuts := self._cuts(relation, key, cut_among)):
-            # The first and last range are open and one takes the nulls, so each row is in exactly one, also a new row.
-            between = (f"{key} > {lower} AND {key} <= {upper}" for lower, upper in pairwise(cuts))
-            ranges = [f"({key} <= {cuts[0]} OR {key} IS NULL)", *between, f"{key} > {cuts[-1]}"]
+    def _load(self, relation: str, split_by: Key = (), cut_among: str = "1 = 1") -> DataFrame:
+        keys = list(map(self._dialect.quoteIdentifier, [split_by] if isinstance(split_by, str) else split_by))
+        ranges = _ranges(keys, cuts) if keys and (cuts := self._cuts(relation, keys, cut_among)) else None
         return self.spark.read.jdbc(self._url, relation, predicates=ranges, properties=self._options)
