@@ -11,6 +11,7 @@ from tillhouse.gold.build import build_gold_without_silver
 from tillhouse.model import open_sales
 from tillhouse.model.measures import summarize
 from tillhouse.operators.bloom import maybe_among
+from tillhouse.reports.overview import star_one_country_report
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Layer
 
@@ -34,10 +35,15 @@ def shop(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def star(spark, shuffling_spark, shop, tmp_path_factory):
+def gold(spark, shop, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("gold"))
     build_gold_without_silver(Exports(spark, shop), Layer(spark, folder), PERIOD_CLOSE)
-    return open_sales(shuffling_spark, folder)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def star(shuffling_spark, gold):
+    return open_sales(shuffling_spark, gold)
 
 
 @pytest.mark.parametrize(("words", "most_others"), [(2**21, 0.0001), (1_000, 0.02), (1, 1)])
@@ -56,6 +62,12 @@ def test_a_one_country_report_shuffles_little_more_than_that_countrys_lines(star
     assert shuffled_rows(summarize(star, MEASURES, ["color", "ship_country_region"])) == ORDERS
 
 
+def test_the_country_report_job_goes_through_the_filter(shuffling_spark, gold):
+    report = star_one_country_report(shuffling_spark, gold)
+    ((country, *_, its_lines, _, _, _),) = report.collect()
+    assert country == "Land 0" and its_lines <= shuffled_rows(report) <= 1.02 * its_lines < ORDERS / 10
+
+
 @pytest.mark.parametrize(
     ("conditions", "filters"),
     [

@@ -11,8 +11,8 @@ from tillhouse.functions.amounts import AMOUNT, ratio
 from tillhouse.gold.jobs import open_or_build_star
 from tillhouse.model import open_sales
 from tillhouse.model.measures import aggregates, measure_inputs, summarize
-from tillhouse.model.sales import ORDER_ID, Filters, present
-from tillhouse.model.star import FLAGS
+from tillhouse.model.sales import ORDER_ID, Filters, SalesModel, present
+from tillhouse.model.star import ADDRESSES, FLAGS
 
 REPORT_YEAR = 2008
 
@@ -55,6 +55,28 @@ def measures_by_category_country(spark: SparkSession, data_dir: str, lake_dir: s
     return summarize(sales, LINE_MEASURES, ["category_name", "ship_country_region"])
 
 
+def _home_country(star: SalesModel) -> str | None:
+    addresses = star.tables.read(ADDRESSES.table).dropna(subset="ship_country_region")
+    countries = addresses.groupBy("ship_country_region").agg(F.count_distinct("ship_address_id").alias("addresses"))
+    largest = countries.orderBy(F.desc("addresses"), "ship_country_region").first()
+    return largest and largest.ship_country_region
+
+
+def star_one_country_report(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, country: str | None = None
+) -> DataFrame:
+    """One ship country's sales by state and category from the star, shuffling little more than that country's lines.
+
+    A Bloom filter of the country's address keys drops the other lines as they are read. The default is the country
+    with the most addresses shipped to, of equals the first by name. A star is built unless either folder holds one.
+    """
+    sales = open_or_build_star(spark, data_dir, lake_dir)
+    shipped_there = F.col("ship_country_region") == F.lit(_home_country(sales) if country is None else country)
+    measures = ["line_count", "revenue", "orders_count", "active_customers"]
+    by = ["ship_country_region", "ship_state_province", "category_name"]
+    return summarize(sales, measures, by, {"ship_country_region": shipped_there})
+
+
 def measures_by_billing_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by the country and state that is billed, against the country that is shipped to."""
     measures = ["line_count", "revenue", "orders_count", "active_customers", "avg_order_value"]
