@@ -8,10 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    ByteType,
     DataType,
     DecimalType,
+    DoubleType,
+    FloatType,
     FractionalType,
+    IntegerType,
+    LongType,
     NumericType,
+    ShortType,
     StructField,
     StructType,
     VarcharType,
@@ -23,6 +29,12 @@ from tillhouse.functions.names import column
 # Field metadata that marks a timestamp column of a sink as holding no fractions of a second.
 WHOLE_SECONDS = {"whole_seconds": True}
 
+# The types of one kind, narrowest first. Spark reads a Parquet column of each as any later one.
+INTEGERS, FLOATS = (ByteType(), ShortType(), IntegerType(), LongType()), (FloatType(), DoubleType())
+# The narrowest decimal that Spark reads a Parquet column of integers as.
+AS_DECIMAL = dict.fromkeys(INTEGERS, DecimalType(10, 0)) | {LongType(): DecimalType(20, 0)}
+MOST_DIGITS = 38
+
 
 def _converted(source: DataType, sink: StructField) -> Column:
     value, target = column(sink.name), sink.dataType
@@ -49,11 +61,26 @@ def conform(rows: DataFrame, sink: StructType) -> DataFrame:
     return rows.select([_converted(rows.schema[field.name].dataType, field).alias(field.name) for field in sink])
 
 
-def evolved(rows: DataFrame, sink: StructType, required: Collection[str] = ()) -> DataFrame:
-    """``rows`` in the sink's columns and types, followed by the columns that only they have, in their own types.
+def widened(stored: DataType, arriving: DataType) -> DataType:
+    """A type that holds all numbers of both, and that the stored files can be read as; without one, the stored type."""
+    for kind in (INTEGERS, FLOATS):
+        if stored in kind and arriving in kind:
+            return max(stored, arriving, key=kind.index)
+    both = [AS_DECIMAL[each] if each in INTEGERS else each for each in (stored, arriving)]
+    if not all(isinstance(each, DecimalType) for each in both):
+        return stored
+    scale = max(each.scale for each in both)
+    precision = scale + max(each.precision - each.scale for each in both)
+    return DecimalType(precision, scale) if precision <= MOST_DIGITS else stored
+
+
+def evolved(
+    rows: DataFrame, sink: StructType, required: Collection[str] = (), fixed: Collection[str] = ()
+) -> DataFrame:
+    """``rows`` in the sink's columns, followed by the columns that only they have, in their own types.
 
     Columns match by name, whatever its case, as everywhere in Spark. One that ``rows`` lack is null, unless it is
-    ``required``: that is an error.
+    ``required``: that is an error. The sink's types are ``widened`` to those of the rows, but for the ``fixed`` ones.
     """
     spelling = {name.lower(): name for name in sink.names}
     rows = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
@@ -61,4 +88,10 @@ def evolved(rows: DataFrame, sink: StructType, required: Collection[str] = ()) -
         raise ValueError(f"the rows lack the columns {missing}")
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in sink if field.name not in rows.columns)
     added = [field for field in rows.schema if field.name not in sink.names]
-    return conform(rows.select("*", *nulls), StructType([*sink, *added]))
+    rows = rows.select("*", *nulls)
+
+    def grown(field: StructField) -> StructField:
+        wider = widened(field.dataType, rows.schema[field.name].dataType)
+        return field if field.name in fixed else StructField(field.name, wider, metadata=field.metadata)
+
+    return conform(rows, StructType([*map(grown, sink), *added]))

@@ -59,9 +59,10 @@ def table_schema(versions: Sequence[Version]) -> StructType:
 
 
 def _applied(rows: DataFrame, upserts: Sequence[Version]) -> DataFrame:
-    """``rows`` after the upserts, with nulls in the columns that these have added."""
-    if added := table_schema(upserts).fields[len(rows.columns) :] if upserts else []:
-        rows = rows.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in added))
+    """``rows`` after the upserts, with nulls in the columns that these have added, and in the types they widened."""
+    if upserts and (schema := table_schema(upserts)).simpleString() != rows.schema.simpleString():
+        own = {name: column(name) for name in rows.columns}
+        rows = rows.select([own.get(each.name, F.lit(None)).cast(each.dataType).alias(each.name) for each in schema])
     if not (upserts := [version for version in upserts if not version.metrics.is_empty]):
         return rows
     if keys := upserts[0].note["keys"]:
@@ -210,14 +211,15 @@ class StoredTable:
         """Replace the rows with the keys of ``changes``, add the others, and return the changes as stored.
 
         ``changes`` holds each key once, in the table's columns and types. With ``evolve`` it may lack some, which
-        are then null, and have new ones, which join the table and are null in its other rows. The rows with the
-        other keys that are ``removed`` go in the same step. A missing table counts as empty, and gets ``layout``.
+        are then null, have new ones, which join the table and are null in its other rows, and have wider types,
+        which become the table's. The column of the buckets keeps its type, since its hash depends on that. The rows
+        with the other keys that are ``removed`` go in the same step. A missing table is empty, and gets ``layout``.
         """
         if not (versions := self._current()):
             return self.replace(changes, check=check, layout=layout, progress=progress, marks=marks)
         (snapshot, *upserts), schema = versions, table_schema(versions)
         if evolve:
-            changes = evolved(changes, schema, required=keys)
+            changes = evolved(changes, schema, required=keys, fixed=[snapshot.layout.bucket_by])
         elif changes.schema.simpleString() != schema.simpleString():
             raise ValueError(f"{self.location.path} stores {schema.simpleString()}; conform the changes first")
         if upserts and upserts[0].note["keys"] != list(keys):
