@@ -10,16 +10,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import instant
+from tillhouse.functions.dates import instant, now
 from tillhouse.functions.names import column
 from tillhouse.operators.changes import latest_per_key
 from tillhouse.operators.conform import conform, evolved
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.parallel import for_each
+from tillhouse.plans.expectations import LoadRefused
 from tillhouse.plans.manifest import STAMP, LoadType, Manifest, TableLoad
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.database import Database
-from tillhouse.sources.lake import Layer, StoredTable
+from tillhouse.sources.lake import Check, Layer, StoredTable
+from tillhouse.sources.metrics import Metrics
 from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -49,9 +51,19 @@ def watermark_or_default(greatest_stamp: Column) -> Column:
     return F.coalesce(greatest_stamp, instant(DEFAULT_WATERMARK))
 
 
+def _as_expected(entry: TableLoad, rows_replaced: int = 0) -> Check:
+    def check(written: Metrics) -> None:
+        if breaches := list(entry.expect.breaches(written, entry.stamp, now(), rows_replaced)):
+            raise LoadRefused(entry.sink, breaches)
+
+    return check
+
+
 def full_load(source: Catalog, bronze: Layer, entry: TableLoad, tag: str | None = None) -> DataFrame:
     """Replace the table's rows and schema. This is the only load by which columns go or a layout changes."""
-    return bronze.table(entry.sink).replace(source.read(entry.source_name), tag, layout=entry.layout)
+    table = bronze.table(entry.sink)
+    rows_replaced = table.count() if entry.expect.max_shrink is not None and table.exists() else 0
+    return table.replace(source.read(entry.source_name), tag, _as_expected(entry, rows_replaced), layout=entry.layout)
 
 
 def high_watermark(table: StoredTable, stamp: str = STAMP) -> datetime:
@@ -74,7 +86,8 @@ def incremental_load(source: Catalog, bronze: Layer, entry: TableLoad, load_no:
 
     If the entry may ``evolve``, a column that the source has gained joins the table with the first rows that bring
     it, and is null in the older ones, which are not rewritten. One that the source has lost stays, and is null in the
-    new rows. Otherwise the first is left out and the second is an error.
+    new rows. One whose numbers have a wider type now is widened, also without a rewrite. Otherwise the first is left
+    out, the second is an error, and the third is cut off to the stored type.
     """
     table = bronze.table(entry.sink)
     watermark = high_watermark(table, entry.stamp)
@@ -89,8 +102,8 @@ def incremental_load(source: Catalog, bronze: Layer, entry: TableLoad, load_no:
     if table.exists() and newest is None:
         increment = Increment(watermark, newer.limit(0), 0)
     else:
-        marks = {LOAD_MARK: load_no, WATERMARK_MARK: watermark.isoformat()}
-        loaded = table.upsert(newer, entry.keys, evolve=entry.evolve, layout=entry.layout, marks=marks)
+        marks, check = {LOAD_MARK: load_no, WATERMARK_MARK: watermark.isoformat()}, _as_expected(entry)
+        loaded = table.upsert(newer, entry.keys, evolve=entry.evolve, check=check, layout=entry.layout, marks=marks)
         increment = Increment(watermark, loaded, next(table.history()).metrics.rows)
     log.info("loaded %d rows of %s stamped after %s", increment.rows, entry.source_name, watermark)
     return increment

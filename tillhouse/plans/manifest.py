@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 
+from tillhouse.plans.expectations import Expectations
 from tillhouse.sources.layout import Layout
 
 STAMP = "modified_date"
@@ -21,9 +22,11 @@ class LoadType(str, Enum):
 class TableLoad:
     """One source table, in ``schema`` if the source has several, and its Bronze ``sink`` with its ``layout``.
 
+    A load that does not meet what the entry says to ``expect`` is refused, and leaves the sink as it was.
+
     The rest matters only to an incremental load. ``stamp`` is the column that tells when a row last changed. Of the
     rows of one load that have the same ``keys`` the newest wins, or the last by ``sequence`` if the source numbers
-    its changes in such a column. With ``evolve``, the sink gains the columns that the source gains.
+    its changes in such a column. With ``evolve``, the sink gains and widens columns as the source does.
     """
 
     source: str
@@ -35,6 +38,7 @@ class TableLoad:
     sequence: str | None = None
     evolve: bool = False
     layout: Layout = Layout()
+    expect: Expectations = Expectations()
 
     def __post_init__(self) -> None:
         if self.is_incremental and not self.keys:
@@ -96,6 +100,7 @@ def manifest_from_json(text: str) -> Manifest:
             sequence=entry.get("sequence"),
             evolve=entry.get("evolve", False),
             layout=Layout.from_json(entry.get("layout", {})),
+            expect=Expectations(**entry.get("expect", {})),
         )
         for entry in json.loads(text)
     ]
