@@ -12,7 +12,7 @@ from tests.llm.corpus import same_rows
 from tests.llm.embeddings import embeddings, unusable_rows
 from tillhouse.llm import jobs
 from tillhouse.llm.ball_tree import LEAF_POINTS, NO_CHILD, BallTree
-from tillhouse.llm.vector_codes import encode, fit_codebooks
+from tillhouse.llm.vector_codes import compress, encode, fit_codebooks
 
 
 def nearest(points: np.ndarray, entries: np.ndarray) -> np.ndarray:
@@ -77,6 +77,15 @@ def test_codes_are_those_of_plain_k_means_on_odd_rows(spark, partitions):
     codebooks, (expected, entries) = fit_codebooks(table, parts=4, entries=16), plain_codes(rows, 4, 16)
     assert np.array_equal(codebooks.entries, entries)
     same_rows(encode(table, codebooks), expected)
+    same_rows(compress(table, parts=4, entries=16)[1], expected)
+
+
+def test_rows_keep_their_own_codes_when_long_vectors_fill_several_blocks(spark):
+    rows = [(number, [number / 4] * (2**19 if number else 1)) for number in range(6)]
+    vector = F.array_repeat(F.col("id") / 4, F.when(F.col("id") > 0, 2**19).otherwise(1))
+    table = spark.range(6, numPartitions=1).select(F.col("id").alias("vec_id"), vector.alias("embedding"))
+    _, coded = compress(table.withColumn("name", F.col("vec_id").cast("string")), "name", parts=2**7, entries=2)
+    same_rows(coded, [(vec_id, str(vec_id), *rest) for vec_id, *rest in plain_codes(rows, 2**7, 2)[0]])
 
 
 def test_few_vectors_are_their_own_entries_and_come_back_exactly(spark):

@@ -8,12 +8,12 @@ at once, as runs of one array.
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from tillhouse.llm.words import bounds_of
 
@@ -27,6 +27,20 @@ def squares(differences: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", differences, differences)
 
 
+def _gaps(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """The squared distance of each pair of rows. On narrow rows ``take`` is several times faster than indexing."""
+    return squares(left.take(left_rows, axis=0) - right.take(right_rows, axis=0))
+
+
+def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct row first occurs, and which of those each row equals."""
+    order = np.lexsort(rows.T)
+    is_new = np.append(True, np.diff(rows.take(order, axis=0), axis=0).any(axis=1))
+    equals = np.empty_like(order)
+    equals[order] = np.cumsum(is_new) - 1
+    return order[is_new], equals
+
+
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     bounds = bounds_of(sizes)
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
@@ -47,12 +61,12 @@ def _anchors(points: np.ndarray, sizes: np.ndarray, count: int) -> tuple[np.ndar
     """
     run_of, anchor_of = np.repeat(np.arange(len(sizes)), sizes), np.zeros(len(points), np.intp)
     pivots = np.repeat(points[bounds_of(sizes)[:-1], None], count, axis=1)
-    gaps = squares(points - pivots[run_of, 0])
+    gaps = squares(points - pivots[:, 0].repeat(sizes, axis=0))
     for new in range(1, count):
         pivots[:, new] = points[_first_smallest(-gaps, sizes)]
         apart = squares(pivots[:, :new] - pivots[:, new, None])
-        exposed = np.flatnonzero(4 * gaps > apart[run_of, anchor_of])
-        to_new = squares(points[exposed] - pivots[run_of[exposed], new])
+        exposed = np.flatnonzero(gaps > (apart / 4).take(run_of * new + anchor_of))
+        to_new = _gaps(points, exposed, pivots[:, new], run_of[exposed])
         nearer = to_new < gaps[exposed]
         anchor_of[exposed[nearer]], gaps[exposed[nearer]] = new, to_new[nearer]
     radii = np.zeros(pivots.shape[:2])
@@ -93,7 +107,7 @@ def _hierarchy(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         crowd = crowd[np.argsort(leaf_of[crowd], kind="stable")]
         balls, sizes = np.unique(leaf_of[crowd], return_counts=True)
         count = min(math.isqrt(len(crowd) // len(balls)), sizes.min())
-        anchor_of, pivots, radii = _anchors(points[crowd], sizes, count)
+        anchor_of, pivots, radii = _anchors(points.take(crowd, axis=0), sizes, count)
         # Each ball gets its anchors and all their merges as new balls, but for the last merge, which is itself.
         first_new = len(children) + np.arange(len(balls)) * (2 * count - 2)
         merges = _merges(pivots, radii) + first_new[:, None, None]
@@ -135,7 +149,8 @@ class BallTree(NamedTuple):
     @classmethod
     def build(cls, rows: np.ndarray) -> tuple[BallTree, np.ndarray]:
         """The tree over one or more rows of integers, and the place of each row among its points."""
-        points, point_of, copies = np.unique(rows, axis=0, return_inverse=True, return_counts=True)
+        firsts, point_of = _distinct(rows)
+        points, copies = rows[firsts], np.bincount(point_of)
         children, leaf_of = _hierarchy(points.astype(float))
         levels, (left, right) = list(_parents_by_level(children)), children.T
         starts, sizes = np.zeros(len(children), np.intp), np.bincount(leaf_of, minlength=len(children))
@@ -154,16 +169,19 @@ class BallTree(NamedTuple):
             offsets = np.sqrt(squares(centres[children[level]] - centres[level, None]))
             radii[level] = (offsets + radii[children[level]]).max(axis=1)
         tree = cls(points, copies, children, starts, sizes, totals[:, 0], totals[:, 1:], radii)
-        return tree, np.argsort(order)[point_of.ravel()]
+        return tree, np.argsort(order)[point_of]
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> BallTree:
-        return cls(**np.load(io.BytesIO(stored)))
+        stream = pa.BufferReader(pa.input_stream(pa.py_buffer(stored), compression="zstd").read_buffer())
+        return cls(*(pa.ipc.read_tensor(stream).to_numpy() for _ in cls._fields))
 
     def to_bytes(self) -> bytes:
-        stored = io.BytesIO()
-        np.savez_compressed(stored, **self._asdict())
-        return stored.getvalue()
+        stored = pa.BufferOutputStream()
+        with pa.output_stream(stored, compression="zstd") as stream:
+            for values in self:
+                pa.ipc.write_tensor(pa.Tensor.from_numpy(np.ascontiguousarray(values)), stream)
+        return stored.getvalue().to_pybytes()
 
     def ownership(self, entries: np.ndarray) -> Ownership:
         """Hand the candidate entries down the tree, dropping on the way those that cannot own a point of the ball.
@@ -173,13 +191,13 @@ class BallTree(NamedTuple):
         measured, exactly, with ties going to the lower index.
         """
         apart, found = np.sqrt(squares((entries[:, None] - entries).astype(float))), []
-        candidates = np.sort(np.unique(entries, axis=0, return_index=True)[1])
+        candidates, centres = np.sort(_distinct(entries)[0]), self.sums / self.counts[:, None]
         balls, lengths = np.zeros(1, np.intp), np.array([len(candidates)])
         while len(balls):
             of_ball = np.repeat(balls, lengths)
-            gaps = squares(entries[candidates] - self.sums[of_ball] / self.counts[of_ball, None])
+            gaps = _gaps(entries.astype(float), candidates, centres, of_ball)
             nearest = np.repeat(_first_smallest(gaps, lengths), lengths)
-            reach = 2 * self.radii[of_ball] * apart[candidates, candidates[nearest]]
+            reach = 2 * self.radii[of_ball] * apart.take(candidates * len(entries) + candidates[nearest])
             stays = gaps - gaps[nearest] <= reach + MARGIN * (gaps + reach)
             candidates, lengths = candidates[stays], np.add.reduceat(stays, bounds_of(lengths)[:-1], dtype=np.intp)
 
@@ -189,7 +207,7 @@ class BallTree(NamedTuple):
             points = _ranges(self.starts[leaves], self.sizes[leaves])
             own_firsts, own_lengths = (np.repeat(each[shared], self.sizes[leaves]) for each in (firsts, lengths))
             tried = candidates[_ranges(own_firsts, own_lengths)]
-            best = _first_smallest(squares(self.points[np.repeat(points, own_lengths)] - entries[tried]), own_lengths)
+            best = _first_smallest(_gaps(self.points, np.repeat(points, own_lengths), entries, tried), own_lengths)
             found.append((balls[owned], candidates[firsts[owned]], points, tried[best]))
 
             balls, lengths = self.children[balls[opened]].ravel(), np.repeat(lengths[opened], 2)

@@ -20,7 +20,7 @@ from tillhouse.llm.secret_scan import SHAPES, scan_secrets
 from tillhouse.llm.similarity import JaccardJoin
 from tillhouse.llm.spelling import group_variants, long_words
 from tillhouse.llm.token_counts import count_tokens
-from tillhouse.llm.vector_codes import encode, fit_codebooks
+from tillhouse.llm.vector_codes import compress
 from tillhouse.llm.vocabularies import vocabulary_path
 from tillhouse.llm.warc import assemble_captures, field_of, read_records, write_archives
 from tillhouse.operators.joins import lookup
@@ -129,9 +129,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finite embedding's 16-byte code in hex, its error, that of its whole label, and the codebooks' digest."""
-    embeddings = Exports(spark, data_dir).read("embeddings")
-    codebooks = fit_codebooks(embeddings)
-    codes = stored(encode(embeddings, codebooks, "label"))
+    codebooks, codes = compress(Exports(spark, data_dir).read("embeddings"), "label")
+    codes = stored(codes)
     by_label = stored(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
     return lookup(codes, by_label, "label", spread_by=["vec_id"], null_safe=True).select(
         "vec_id",

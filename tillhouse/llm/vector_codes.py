@@ -2,7 +2,8 @@
 
 Components become integers, so every result is exact and the same under any partitioning. Each task puts the parts
 of a block of vectors into ball trees. Those are stored once, and each round of k-means reads only them; all that it
-shuffles is a count and a sum per codebook entry and task. The codebooks learn from every row.
+shuffles is a count and a sum per codebook entry and task. The codebooks learn from every row, and the same trees then
+give those rows their codes.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from tillhouse.llm.ball_tree import BallTree, squares
 from tillhouse.llm.documents import stored
@@ -59,26 +61,49 @@ class Codebooks:
         return self.entries[np.arange(len(self.entries)), list(code)].ravel() / self.scale
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], codebooks: Codebooks) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    rows = max(BLOCK_COMPONENTS // codebooks.width, 1)
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            block = batch.slice(start, rows)
-            yield block, codebooks.parts_of(block["embedding"])
+class Block(NamedTuple):
+    """Some ``rows`` without their vectors, and for each part its tree and the ``places`` of the rows in that."""
+
+    rows: pa.RecordBatch
+    trees: tuple[BallTree, ...]
+    places: np.ndarray
 
+    @classmethod
+    def from_row(cls, row: pa.StructScalar) -> Block:
+        rows, trees = pa.RecordBatch.from_struct_array(row["rows"].values), row["trees"].as_py()
+        places = np.frombuffer(row["places"].as_py(), np.min_scalar_type(len(rows))).reshape(len(trees), -1)
+        return cls(rows, tuple(map(BallTree.from_bytes, trees)), places)
 
-def _grow_trees(batches: Iterator[pa.RecordBatch], codebooks: Codebooks) -> Iterator[pa.RecordBatch]:
-    for _, parts in _blocks(batches, codebooks):
-        trees = [BallTree.build(part)[0].to_bytes() for part in parts]
-        yield pa.record_batch({"part": np.arange(len(trees)), "tree": trees})
+    def as_row(self) -> pa.RecordBatch:
+        rows = pa.ListArray.from_arrays([0, len(self.rows)], self.rows.to_struct_array())
+        places = self.places.astype(np.min_scalar_type(len(self.rows))).tobytes()
+        return pa.record_batch({"rows": rows, "trees": [[tree.to_bytes() for tree in self.trees]], "places": [places]})
+
+    def coded(self, codebooks: Codebooks) -> pa.RecordBatch:
+        codes, errors = np.empty(self.places.shape[::-1], np.uint8), np.zeros(len(self.rows), np.int64)
+        for part, (tree, places, entries) in enumerate(zip(self.trees, self.places, codebooks.entries)):
+            nearest = tree.nearest(entries)
+            codes[:, part] = nearest[places]
+            errors += squares(tree.points - entries[nearest])[places]
+        packed = as_binary(codes.ravel(), np.arange(len(codes) + 1) * len(self.trees))
+        return self.rows.append_column("code", packed).append_column("error", pa.array(errors))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], codebooks: Codebooks) -> Iterator[Block]:
+    size = max(BLOCK_COMPONENTS // codebooks.width, 1)
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            rows = batch.slice(start, size)
+            trees, places = zip(*map(BallTree.build, codebooks.parts_of(rows["embedding"])))
+            yield Block(rows.drop_columns(["embedding"]), trees, np.stack(places))
 
 
 def _add_up(batches: Iterator[pa.RecordBatch], entries: np.ndarray) -> Iterator[pa.RecordBatch]:
     """For each component of the codebooks, by its place in them, the task's count and sum of the nearest parts."""
     counts, sums = np.zeros_like(entries), np.zeros_like(entries)
-    for batch in batches:
-        for part, tree in zip(batch["part"].to_pylist(), batch["tree"]):
-            own_counts, own_sums = BallTree.from_bytes(tree.as_py()).totals(entries[part])
+    for trees in (trees for batch in batches for trees in batch["trees"]):
+        for part, tree in enumerate(trees.as_py()):
+            own_counts, own_sums = BallTree.from_bytes(tree).totals(entries[part])
             counts[part] += own_counts[:, None]
             sums[part] += own_sums
     used = np.flatnonzero(counts)
@@ -94,42 +119,54 @@ def _moved_to_means(trees: DataFrame, entries: np.ndarray) -> np.ndarray:
     return moved
 
 
-def fit_codebooks(
-    embeddings: DataFrame, parts: int = 16, entries: int = 64, rounds: int = 2, scale: int = 256
-) -> Codebooks:
-    """A codebook for each of ``parts`` equal, consecutive parts of ``embedding``, by ``rounds`` of k-means.
+def _code_stored(batches: Iterator[pa.RecordBatch], codebooks: Codebooks) -> Iterator[pa.RecordBatch]:
+    return (Block.from_row(row).coded(codebooks) for batch in batches for row in batch.to_struct_array())
+
+
+def _usable(embeddings: DataFrame, *carried: str) -> DataFrame:
+    supply_library(embeddings.sparkSession)
+    return embeddings.select("vec_id", *carried, "embedding").where(is_finite(F.col("embedding")))
+
+
+def _coded_schema(vectors: DataFrame) -> StructType:
+    added = [StructField("code", BinaryType()), StructField("error", LongType())]
+    return StructType([*vectors.drop("embedding").schema.toNullable(), *added])
+
+
+def compress(
+    embeddings: DataFrame, *carried: str, parts: int = 16, entries: int = 64, rounds: int = 2, scale: int = 256
+) -> tuple[Codebooks, DataFrame]:
+    """A codebook for each of ``parts`` equal, consecutive parts of ``embedding``, and the rows as ``encode`` has them.
 
     The entries start as the parts of the rows with the smallest ``vec_id``, ties going by the vector and null ids
-    last; with fewer rows there are fewer entries, and with none, none. A round moves each entry to the mean, rounded
-    down, of the parts nearest to it, and leaves an unused one. A vector that is null or has a null or non-finite
-    component is ignored, and a repeated row counts each time. Vectors are filled up with zeros to the length of the
-    longest, and on to a multiple of ``parts``. Time and memory grow in proportion to that length.
+    last; with fewer rows there are fewer entries, and with none, none. Each of the ``rounds`` moves each entry to the
+    mean, rounded down, of the parts nearest to it, and leaves an unused one. A vector that is null or has a null or
+    non-finite component is ignored, and a repeated row counts each time. Vectors are filled up with zeros to the length
+    of the longest, and on to a multiple of ``parts``. Time and memory grow in proportion to that length.
     """
     if not 0 < entries <= MOST_ENTRIES:
         raise ValueError(f"a code has one byte per part, so a codebook has 1 to {MOST_ENTRIES} entries")
-    supply_library(embeddings.sparkSession)
-    vectors = embeddings.select("vec_id", "embedding").where(is_finite(F.col("embedding")))
+    vectors = _usable(embeddings, *carried)
     longest = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
-    codebooks = Codebooks(np.zeros((parts, 0, math.ceil(longest / parts)), np.int64), scale)
-    first = vectors.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(entries).toArrow()
-    found = np.ascontiguousarray(codebooks.parts_of(first["embedding"]))
-    with own_scratch(embeddings.sparkSession):
-        grow = partial(_grow_trees, codebooks=codebooks)
-        trees = stored(vectors.select("embedding").mapInArrow(grow, "part bigint, tree binary"))
-        for _ in range(rounds):
-            found = _moved_to_means(trees, found)
-    return replace(codebooks, entries=found)
+    shape = Codebooks(np.zeros((parts, 0, math.ceil(longest / parts)), np.int64), scale)
+    first = vectors.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(entries).select("embedding").toArrow()
+    found = np.ascontiguousarray(shape.parts_of(first["embedding"]))
 
+    schema = StructType().add("rows", ArrayType(vectors.drop("embedding").schema.toNullable()))
+    schema = schema.add("trees", ArrayType(BinaryType())).add("places", BinaryType())
+    blocks = stored(vectors.mapInArrow(lambda batches: map(Block.as_row, _blocks(batches, shape)), schema))
+    for _ in range(rounds):
+        found = _moved_to_means(blocks.select("trees"), found)
+    codebooks = replace(shape, entries=found)
+    return codebooks, blocks.mapInArrow(partial(_code_stored, codebooks=codebooks), _coded_schema(vectors))
 
-def _encode(batches: Iterator[pa.RecordBatch], codebooks: Codebooks) -> Iterator[pa.RecordBatch]:
-    for block, parts in _blocks(batches, codebooks):
-        codes, errors = np.empty((len(block), len(parts)), np.uint8), np.zeros(len(block), np.int64)
-        for number, (part, entries) in enumerate(zip(parts, codebooks.entries)):
-            tree, places = BallTree.build(part)
-            codes[:, number] = tree.nearest(entries)[places]
-            errors += squares(part - entries[codes[:, number]])
-        packed = as_binary(codes.ravel(), np.arange(len(block) + 1) * len(parts))
-        yield block.drop_columns(["embedding"]).append_column("code", packed).append_column("error", pa.array(errors))
+
+def fit_codebooks(
+    embeddings: DataFrame, parts: int = 16, entries: int = 64, rounds: int = 2, scale: int = 256
+) -> Codebooks:
+    """Only the codebooks of ``compress``, to ``encode`` other tables with. The trees are not kept."""
+    with own_scratch(embeddings.sparkSession):
+        return compress(embeddings, parts=parts, entries=entries, rounds=rounds, scale=scale)[0]
 
 
 def encode(embeddings: DataFrame, codebooks: Codebooks, *carried: str) -> DataFrame:
@@ -139,7 +176,7 @@ def encode(embeddings: DataFrame, codebooks: Codebooks, *carried: str) -> DataFr
     squared distance from those entries, in the codebooks' integers. A vector that is null or has a null or non-finite
     component gives no row. Every other row gives one, also if it repeats or has no id; no other column is read.
     """
-    supply_library(embeddings.sparkSession)
-    rows = embeddings.select("vec_id", *carried, "embedding").where(is_finite(F.col("embedding")))
-    added = [StructField("code", BinaryType()), StructField("error", LongType())]
-    return rows.mapInArrow(partial(_encode, codebooks=codebooks), StructType([*rows.drop("embedding").schema, *added]))
+    vectors = _usable(embeddings, *carried)
+    return vectors.mapInArrow(
+        lambda batches: (block.coded(codebooks) for block in _blocks(batches, codebooks)), _coded_schema(vectors)
+    )
