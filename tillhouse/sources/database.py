@@ -24,7 +24,7 @@ Key = str | Sequence[str]
 
 
 def _after(keys: Sequence[str], cut: Sequence[str]) -> str:
-    """That a row sorts after the cut. Few databases compare rows, and this way each has a range of its index to scan."""
+    """That a row sorts after the cut. Few databases compare rows, and this form gives each an index range to scan."""
     key, value = keys[0], cut[0]
     if len(keys) == 1:
         return f"{key} > {value}"
