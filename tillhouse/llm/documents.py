@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.settings import freeing_shuffles
 from tillhouse.sources.scratch import materialize
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-_writers: Counter[SparkSession] = Counter()
-_setting_before: dict[SparkSession, str] = {}
-_counting = threading.Lock()
-
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
@@ -41,25 +32,7 @@ def join_documents(docs: DataFrame, others: DataFrame, how: str) -> DataFrame:
     return docs.join(others.withColumnsRenamed(keys), same, how).drop(*keys.values())
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """The setting is the whole session's, so the first thread to need it turns it on and the last puts it back."""
-    with _counting:
-        if not _writers[spark]:
-            _setting_before[spark] = spark.conf.get(SHUFFLE_CLEANUP)
-            spark.conf.set(SHUFFLE_CLEANUP, "true")
-        _writers[spark] += 1
-    try:
-        yield
-    finally:
-        with _counting:
-            _writers[spark] -= 1
-            if not _writers[spark]:
-                del _writers[spark]
-                spark.conf.set(SHUFFLE_CLEANUP, _setting_before.pop(spark))
-
-
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` as a table in the shared folder. The shuffle files that made it are freed as soon as it is written."""
-    with _freeing_shuffles(rows.sparkSession):
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
