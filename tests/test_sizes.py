@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import with_ids, with_keys, without_keys
 from tillhouse.operators.sizes import estimated_bytes
+from tillhouse.sources import layout
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -37,3 +38,12 @@ def test_the_many_keys_of_a_wide_table_are_not_taken_for_a_small_table(session,
     chosen = choose(session.range(200_000), changes)
     assert "Broadcast" not in plan_of(chosen)
     assert chosen.count() == count
+
+
+@pytest.mark.parametrize("arrangement", [layout.Layout(range_by=("id",)), layout.Layout(bucket_by="id", buckets=4)])
+def test_the_tasks_that_sort_a_table_grow_in_number_and_not_in_size(session, arrangement):
+    def tasks(rows: int) -> int:
+        return arrangement.arranged(session.range(rows))._jdf.queryExecution().analyzed().child().numPartitions()
+
+    assert tasks(10**8) >= 40
+    assert tasks(10**9) >= 9 * tasks(10**8)
