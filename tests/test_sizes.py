@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import with_ids, with_keys, without_keys
 from tillhouse.operators.sizes import estimated_bytes
+from tillhouse.reports import products
 from tillhouse.sources import layout
+from tillhouse.sources.scratch import materialize
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @pytest.fixture
@@ -47,3 +50,27 @@ def test_the_tasks_that_sort_a_table_grow_in_number_and_not_in_size(session, arr
 
     assert tasks(10**8) >= 40
     assert tasks(10**9) >= 9 * tasks(10**8)
+
+
+def task_sizes_of_steps(module, monkeypatch) -> list[str]:
+    """Gets the size that Spark aims at for a task, for each step that the module stores from now on."""
+    sizes = []
+
+    def noting(rows: DataFrame) -> DataFrame:
+        sizes.append(rows.sparkSession.conf.get(TASK_BYTES))
+        return materialize(rows)
+
+    monkeypatch.setattr(module, "materialize", noting)
+    return sizes
+
+
+@pytest.mark.parametrize(("asked", "used"), [("64m", 8 * 1024**2), ("1m", 1024**2)])
+def test_pairs_are_counted_in_small_tasks_and_the_session_is_left_as_it_was(
+    session, sample_shop, monkeypatch, asked, used
+):
+    session.conf.set(TASK_BYTES, asked)
+    sizes = task_sizes_of_steps(products, monkeypatch)
+    pairs = products.product_pairs_bought_together(session, sample_shop)
+    assert sizes == [str(used)] * 2
+    assert "Aggregate" not in plan_of(pairs)
+    assert session.conf.get(TASK_BYTES) == asked

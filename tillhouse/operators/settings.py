@@ -5,11 +5,15 @@ from __future__ import annotations
 import threading
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SMALL_TASK_BYTES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 * 1024**2,
+    "spark.sql.files.maxPartitionBytes": 16 * 1024**2,
+}
 
 _holders: Counter[tuple[SparkSession, str]] = Counter()
 _values_before: dict[tuple[SparkSession, str], str | None] = {}
@@ -41,3 +45,17 @@ def _holding(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside, the shuffle files of each action go when it ends, and not when the driver next collects its garbage."""
     return _holding(spark, SHUFFLE_CLEANUP, "true")
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Inside, tasks get less input than Spark would give them, unless the session asks for even less.
+
+    Spark sizes tasks by compressed bytes. Rows of a few integers compress so well that a hash table of them, let
+    alone of their pairs, takes dozens of times as much.
+    """
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with ExitStack() as held:
+        for name, most in SMALL_TASK_BYTES.items():
+            held.enter_context(_holding(spark, name, str(min(most, in_bytes(spark.conf.get(name))))))
+        yield

@@ -12,6 +12,7 @@ from tillhouse.model.sales import ORDER_ID
 from tillhouse.operators.baskets import frequent_pairs
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import rank_descending
+from tillhouse.operators.settings import small_tasks
 from tillhouse.sources.lake import open_catalog
 from tillhouse.sources.scratch import materialize
 
@@ -93,9 +94,10 @@ def product_pairs_bought_together(spark: SparkSession, data_dir: str, min_orders
     Products count by the id on the line, known or not, so this reads exports or Bronze.
     """
     lines = open_catalog(spark, data_dir).read("order_detail").select(ORDER_ID, "product_id")
-    contents = materialize(lines.dropna().distinct().toDF("basket", "item"))
-    all_orders = contents.agg(F.count_distinct("basket")).scalar()
-    pairs = frequent_pairs(contents, min_orders)
+    with small_tasks(spark):
+        contents = materialize(lines.dropna().distinct().toDF("basket", "item"))
+        all_orders = contents.agg(F.count_distinct("basket")).first()[0]
+        pairs = materialize(frequent_pairs(contents, min_orders))
     pairs = pairs.toDF("product_a", "product_b", "together_orders", "orders_a", "orders_b")
     together, alone = F.col("together_orders").cast("double"), F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.withColumn("lift", ratio(together * all_orders, alone))
