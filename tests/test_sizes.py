@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import with_ids, with_keys, without_keys
 from tillhouse.operators.sizes import estimated_bytes
-from tillhouse.reports import products
+from tillhouse.reports import customers, products
 from tillhouse.sources import layout
 from tillhouse.sources.scratch import materialize
 
@@ -74,3 +74,10 @@ def test_pairs_are_counted_in_small_tasks_and_the_session_is_left_as_it_was(
     assert sizes == [str(used)] * 2
     assert "Aggregate" not in plan_of(pairs)
     assert session.conf.get(TASK_BYTES) == asked
+
+
+def test_orders_are_added_up_in_small_tasks_before_they_are_credited(session, sample_shop, monkeypatch):
+    before, sizes = session.conf.get(TASK_BYTES), task_sizes_of_steps(customers, monkeypatch)
+    customers.revenue_by_sales_person_as_of(session, sample_shop)
+    assert sizes == [str(8 * 1024**2)]
+    assert session.conf.get(TASK_BYTES) == before
