@@ -10,6 +10,7 @@ from tillhouse.operators.changes import with_ids, with_keys, without_keys
 from tillhouse.operators.sizes import estimated_bytes
 from tillhouse.reports import customers, products
 from tillhouse.sources import layout
+from tillhouse.sources.lake import Layer
 from tillhouse.sources.scratch import materialize
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -81,3 +82,10 @@ def test_orders_are_added_up_in_small_tasks_before_they_are_credited(session, sa
     customers.revenue_by_sales_person_as_of(session, sample_shop)
     assert sizes == [str(8 * 1024**2)]
     assert session.conf.get(TASK_BYTES) == before
+
+
+def test_a_stored_table_is_much_smaller_than_spark_would_write_it(session, tmp_path):
+    rows = session.range(50_000, numPartitions=1).select("id", F.md5(F.col("id").cast("string")).alias("code"))
+    rows.write.parquet(f"{tmp_path}/plain")
+    stored = Layer(session, f"{tmp_path}/layer").table("codes").replace(rows)
+    assert estimated_bytes(stored) < 0.7 * estimated_bytes(session.read.parquet(f"{tmp_path}/plain"))

@@ -17,6 +17,7 @@ from tillhouse.sources.files import Location
 # One task sorts a file's rows, which take some twenty times as much in memory.
 LARGEST_FILE_BYTES, SMALLEST_FILE_BYTES = 16 * 1024**2, 32 * 1024
 FEWEST_FILES = 8
+COMPRESSION = "zstd"
 # What Spark gives as the size of a source that it cannot measure, such as a database.
 UNKNOWN_BYTES = 2**63 - 1
 
@@ -75,13 +76,13 @@ class Layout:
         return rows.repartitionByRange(files, *order).sortWithinPartitions(*order) if order else rows.repartition(files)
 
     def write(self, rows: DataFrame, folder: Location) -> None:
+        writer = rows.write.format("parquet").option("compression", COMPRESSION)
         if not self.bucket_by:
-            rows.write.partitionBy(*self.partition_by).parquet(folder.path)
+            writer.partitionBy(*self.partition_by).save(folder.path)
             return
         # Spark writes buckets only for a table. An external one leaves its files behind when it is dropped.
         name = passing_name()
-        writer = rows.write.format("parquet").bucketBy(self.buckets, self.bucket_by).sortBy(*self._sort_by)
-        writer.saveAsTable(name, path=folder.qualified())
+        writer.bucketBy(self.buckets, self.bucket_by).sortBy(*self._sort_by).saveAsTable(name, path=folder.qualified())
         rows.sparkSession.sql(f"DROP TABLE {name}")
 
     def register(self, name: str, schema: StructType, folder: Location) -> None:
