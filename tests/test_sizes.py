@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import datetime
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +12,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.changes import with_ids, with_keys, without_keys
 from tillhouse.operators.sizes import estimated_bytes
 from tillhouse.reports import customers, products
+from tillhouse.silver.wide_table import wide_lines
 from tillhouse.sources import layout
+from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Layer
 from tillhouse.sources.scratch import materialize
 
@@ -89,3 +94,19 @@ def test_a_stored_table_is_much_smaller_than_spark_would_write_it(session, tmp_p
     rows.write.parquet(f"{tmp_path}/plain")
     stored = Layer(session, f"{tmp_path}/layer").table("codes").replace(rows)
     assert estimated_bytes(stored) < 0.7 * estimated_bytes(session.read.parquet(f"{tmp_path}/plain"))
+
+
+@pytest.mark.parametrize("share_of_products", [0.25, 1])
+def test_lines_are_shuffled_without_the_attributes_of_products_that_fit_in_memory(
+    spark, session, data_root, share_of_products
+):
+    def lines(on: SparkSession) -> DataFrame:
+        return wide_lines(Exports(on, data_root / "sf0.01"), datetime(2008, 8, 1))
+
+    product_bytes = estimated_bytes(Exports(session, data_root / "sf0.01").read("product"))
+    session.conf.set(BROADCAST_LIMIT, str(int(share_of_products * product_bytes)))
+    joins = [row for row in plan_of(lines(session)).splitlines() if "Join" in row]
+    product, order = (next(row for row in joins if f"Join [{key}#" in row) for key in ("product_id", "sales_order_id"))
+    assert "BroadcastHashJoin" in product and "SortMergeJoin" in order
+    assert joins.index(product) < joins.index(order)
+    assert Counter(lines(session).collect()) == Counter(lines(spark).collect())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sizes import fits_broadcast
+from tillhouse.operators.sizes import fits_broadcast, fits_memory
 from tillhouse.sources.catalog import Catalog
 
 
@@ -26,6 +26,7 @@ class Link:
     """Rows point with their column ``key`` to the row of ``table`` that has this value in ``target``.
 
     ``columns`` maps the names that the link offers to the table's own. ``onward`` links start at that table.
+    A table ``of_lines`` would cost a shuffle of all order lines, so it is broadcast as long as it fits in memory.
     """
 
     table: str
@@ -33,6 +34,7 @@ class Link:
     target: str
     columns: Mapping[str, str]
     onward: tuple[Link, ...] = ()
+    of_lines: bool = False
 
     @property
     def offers(self) -> set[str]:
@@ -44,6 +46,9 @@ class Link:
         columns = [F.col(own).alias(name) for name, own in self.columns.items() if name in names]
         return tables.read(self.table).select(F.col(self.target).alias(self.key), *columns)
 
+    def is_held_in_memory(self, tables: Catalog, wanted: Collection[str]) -> bool:
+        return self.of_lines and fits_memory(self.select(tables, wanted))
+
 
 def reachable(links: Iterable[Link]) -> list[Link]:
     """These links and all that go on from them."""
@@ -74,6 +79,8 @@ def follow(
             rows = rows.join(table, link.key, "left")
             if leading_to(wanted, link.onward):
                 rows = follow(rows, link.onward, wanted, tables, spread_by, keys_from.join(table, link.key, "left"))
+        elif link.is_held_in_memory(tables, wanted):
+            rows = rows.join(F.broadcast(follow(table, link.onward, wanted, tables, [link.key])), link.key, "left")
         else:
             table = follow(table, link.onward, wanted, tables, [link.key])
             rows = lookup(rows, table, link.key, spread_by=spread_by, keys_from=keys_from)

@@ -70,6 +70,7 @@ PRODUCT = Link(
         **same_names("product_category_id", "product_model_id"),
     },
     onward=(CATEGORY, MODEL),
+    of_lines=True,
 )
 
 SOURCE_TABLES = (LINE_TABLE, *dict.fromkeys(link.table for link in reachable((HEADER, PRODUCT))))

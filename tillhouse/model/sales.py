@@ -52,8 +52,11 @@ class SalesModel:
     bucketed_by_order: bool = False
 
     def lines(self, *attributes: str) -> DataFrame:
-        """One row per order line."""
-        links = self.order_links + self.line_links if self.bucketed_by_order else self.line_links + self.order_links
+        """One row per order line. What is broadcast joins last, so that lines meet their orders while still narrow."""
+        inputs = self._inputs(attributes)
+        held = (link.is_held_in_memory(self.tables, inputs) for link in leading_to(inputs, self.line_links))
+        orders_first = self.bucketed_by_order or all(held)
+        links = self.order_links + self.line_links if orders_first else self.line_links + self.order_links
         rows = self._attach(self.tables.read(self.line_table), links, attributes, [LINE_ID])
         return rows.select(*attributes)
 

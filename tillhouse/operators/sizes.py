@@ -25,6 +25,10 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _hashed_bytes(table: DataFrame) -> int:
+    return table.count() * (table._jdf.schema().defaultSize() + HASHED_ROW_BYTES)
+
+
 def fits_broadcast(table: DataFrame, headroom: int = BROADCAST_HEADROOM) -> bool:
     """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``, and within ``headroom`` times it in memory.
 
@@ -34,9 +38,13 @@ def fits_broadcast(table: DataFrame, headroom: int = BROADCAST_HEADROOM) -> bool
     limit = _broadcast_limit(table)
     if estimated_bytes(table) > limit:
         return False
-    if scanned_bytes(table) <= limit:
-        return True
-    return table.count() * (table._jdf.schema().defaultSize() + HASHED_ROW_BYTES) <= headroom * limit
+    return scanned_bytes(table) <= limit or _hashed_bytes(table) <= headroom * limit
+
+
+def fits_memory(table: DataFrame) -> bool:
+    """Whether ``table`` takes no more memory than a broadcast may, even if its files are over Spark's limit."""
+    most = BROADCAST_HEADROOM * _broadcast_limit(table)
+    return fits_broadcast(table) or (estimated_bytes(table) <= most and _hashed_bytes(table) <= most)
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
