@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import with_ids, with_keys, without_keys
 from tillhouse.operators.sizes import estimated_bytes
-from tillhouse.reports import customers, products
+from tillhouse.reports import customers, products, restatement
 from tillhouse.silver.wide_table import wide_lines
 from tillhouse.sources import layout
 from tillhouse.sources.exports import Exports
@@ -110,3 +110,9 @@ def test_lines_are_shuffled_without_the_attributes_of_products_that_fit_in_memor
     assert "BroadcastHashJoin" in product and "SortMergeJoin" in order
     assert joins.index(product) < joins.index(order)
     assert Counter(lines(session).collect()) == Counter(lines(spark).collect())
+
+
+def test_a_restatement_applies_the_line_changes_once_before_its_joins(shuffling_spark, sample_shop):
+    files = restatement.revenue_restatement(shuffling_spark, sample_shop).inputFiles()
+    assert [file for file in files if "order_header_changes" in file]
+    assert not [file for file in files if "order_detail_changes" in file or "order_detail_keys" in file]

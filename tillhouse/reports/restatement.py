@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import AMOUNT
 from tillhouse.model.operational import operational_sales
-from tillhouse.model.sales import LINE_ID
-from tillhouse.sources.catalog import Catalog
+from tillhouse.model.sales import LINE_ID, ORDER_ID
+from tillhouse.sources.catalog import Catalog, Overlay
 from tillhouse.sources.exports import Exports
+from tillhouse.sources.scratch import materialize
 
 CELL = ("order_month", "category_name")
 
@@ -60,4 +61,7 @@ def restatement(before: Catalog, after: Catalog) -> DataFrame:
 def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the extracts and deletes add to, take from, move between and correct in each month and category."""
     exports = Exports(spark, source_dir)
-    return restatement(exports, exports.after_deletes(["order_detail", "order_header"]))
+    after = exports.after_deletes(["order_detail", "order_header"])
+    # Each large join first looks through the lines for hot keys, which would apply the changes and deletes anew.
+    lines = materialize(after.read("order_detail").select(LINE_ID, ORDER_ID, "product_id", "line_total"))
+    return restatement(exports, Overlay(after, order_detail=lines))
