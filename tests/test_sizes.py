@@ -116,3 +116,7 @@ def test_a_restatement_applies_the_line_changes_once_before_its_joins(shuffling_
     files = restatement.revenue_restatement(shuffling_spark, sample_shop).inputFiles()
     assert [file for file in files if "order_header_changes" in file]
     assert not [file for file in files if "order_detail_changes" in file or "order_detail_keys" in file]
+
+
+def test_the_files_that_a_compaction_sorts_stop_growing_with_the_table():
+    assert layout.file_bytes(400 * 1024**2) == layout.file_bytes(400 * 1024**3) == 16 * 1024**2
