@@ -51,6 +51,17 @@ def test_known_shapes_are_found_where_a_plain_search_finds_them(spark):
     same_rows(known, [(doc_id, known_spans(text)) for doc_id, text in rows])
 
 
+def test_known_shapes_are_found_in_any_mix_of_their_parts_and_in_long_texts(spark):
+    parts = ["password", "PASSWD", "Token", "api_key", "apiKey", "=", ":", " ", "'", '"', "AKIA", "A" * 16, HEX[:12]]
+    parts += ["abcdef", "secret: ", "\n", "\r\n", "\t", "\x00", "😀", "é", "İ", "\ufeff", "\U0010ffff", "-", "/"]
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(parts, k=size)) for size in [3, 10, 40, 200] * 100 + [100_000]]
+    rows = list(enumerate([*texts, f"😀 token={HEX * 2000}", f"secret{' ' * 50_000}={' ' * 50_000}AKIA{'7' * 20_000}"]))
+    found = scan_secrets(documents(spark, rows)).collect()
+    known = [(doc_id, [tuple(span) for span in spans if span.kind != "random"]) for doc_id, spans in found]
+    same_rows(known, [(doc_id, known_spans(text)) for doc_id, text in rows])
+
+
 def test_random_tokens_are_found_among_many_long_words(spark):
     draw = random.Random(1)
     encoders = (base64.b64encode, base64.urlsafe_b64encode, base64.b32encode, base64.b16encode)
