@@ -59,7 +59,7 @@ def test_a_pieces_checksum_is_that_of_its_token_ids(spark, tmp_path):
 def test_secrets_are_listed_by_start_and_then_by_kind(spark, tmp_path):
     # The token is made up for the test.
     documents(spark, [(1, f"é token={'0' * 24}")]).write.parquet(str(tmp_path / "documents.parquet"))
-    spans = "assign:8:32,hex:8:32"
+    spans = "assign:2:32,hex:8:32"
     same_rows(
         jobs.document_secrets(spark, str(tmp_path)), [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
     )

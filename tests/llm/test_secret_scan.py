@@ -36,7 +36,7 @@ TRICKY = [
 
 def known_spans(text: str | None) -> list[tuple]:
     matches = (
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, (pattern, group, shortest)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -62,6 +62,13 @@ def test_known_shapes_are_found_in_any_mix_of_their_parts_and_in_long_texts(spar
     same_rows(known, [(doc_id, known_spans(text)) for doc_id, text in rows])
 
 
+def test_an_assignment_spans_its_keyword_and_value_but_only_the_value_is_redacted(spark):
+    docs = documents(spark, [(1, f"😀 Token = '{HEX}' passwd:short")])
+    spans = [tuple(span) for span in scan_secrets(docs).first().spans if span.kind != "random"]
+    assert spans == [("assign", 2, 35), ("hex", 11, 35)]
+    assert redact_secrets(docs).first().text == "😀 Token = '<secret>' passwd:short"
+
+
 def test_random_tokens_are_found_among_many_long_words(spark):
     draw = random.Random(1)
     encoders = (base64.b64encode, base64.urlsafe_b64encode, base64.b32encode, base64.b16encode)

@@ -22,7 +22,7 @@ from tillhouse.llm.randomness import TOKEN_CHARACTERS, chance_if_random, encodin
 
 
 class Shape(NamedTuple):
-    """The secret is the ``group`` that ends a match of ``pattern``, if it has at least ``shortest`` characters."""
+    """A match of ``pattern`` counts if the secret, the ``group`` that ends it, has ``shortest`` characters or more."""
 
     pattern: str
     group: int
@@ -48,17 +48,20 @@ def _secrets(text: Column, shape: Shape) -> Column:
     return F.regexp_extract_all(text, F.lit(shape.pattern), shape.group)
 
 
-def _spans(text: Column, shape: Shape, kind: str, rank: int, accept: Callable[[Column], Column]) -> Column:
-    """The accepted secrets' places. A match ends where the gaps and matches up to it add up to."""
+def _spans(
+    text: Column, shape: Shape, kind: str, rank: int, accept: Callable[[Column], Column], secrets_only: bool
+) -> Column:
+    """The places of the matches with an accepted secret. Each ends where the gaps and matches up to it add up to."""
 
-    def span(secret: Column, end: Column) -> Column:
-        fields = {"start": end - F.length(secret), "rank": F.lit(rank), "end": end, "kind": F.lit(kind)}
+    def span(covered: Column, end: Column) -> Column:
+        fields = {"start": end - F.length(covered), "rank": F.lit(rank), "end": end, "kind": F.lit(kind)}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def placed(secrets: Column, accepted: Column) -> Column:
         matches = F.regexp_extract_all(text, F.lit(shape.pattern), 0)
         steps = F.zip_with(F.split(text, shape.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(secrets, running_totals(F.slice(steps, 1, F.size(secrets))), span)
+        ends = running_totals(F.slice(steps, 1, F.size(secrets)))
+        spans = F.zip_with(secrets if secrets_only else matches, ends, span)
         chosen = F.filter(spans, lambda _, number: F.get(accepted, number))
         return F.when(F.array_contains(accepted, True), chosen).otherwise(F.array())
 
@@ -102,8 +105,11 @@ def discovery_levels(docs: DataFrame, rate: float) -> dict[str, int]:
     return dict(passing.groupBy("stratum").agg(F.max("level")).collect())
 
 
-def secret_spans(text: Column, levels: Mapping[str, int]) -> Column:
-    """All spans of a text that is not null, by ``start`` and then by ``kind``. They can overlap."""
+def secret_spans(text: Column, levels: Mapping[str, int], secrets_only: bool = False) -> Column:
+    """All spans of a text that is not null, by ``start`` and then by ``kind``. They can overlap.
+
+    A span is a whole match, so that of an assignment starts at its keyword. With ``secrets_only`` it is the value.
+    """
     last = F.create_map(*map(F.lit, chain.from_iterable(levels.items()))).cast("map<string,bigint>")
 
     def is_random(token: Column) -> Column:
@@ -111,9 +117,10 @@ def secret_spans(text: Column, levels: Mapping[str, int]) -> Column:
         return F.coalesce(passes, F.lit(False))
 
     known = [
-        _spans(text, shape, kind, rank, lambda _: F.lit(True)) for rank, (kind, shape) in enumerate(SHAPES.items())
+        _spans(text, shape, kind, rank, lambda _: F.lit(True), secrets_only)
+        for rank, (kind, shape) in enumerate(SHAPES.items())
     ]
-    spans = F.sort_array(F.concat(*known, _spans(text, TOKEN, RANDOM, len(SHAPES), is_random)))
+    spans = F.sort_array(F.concat(*known, _spans(text, TOKEN, RANDOM, len(SHAPES), is_random, secrets_only)))
     return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
 
 
@@ -148,5 +155,5 @@ def redact_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, placehol
     """All rows and columns of ``docs``, with ``placeholder`` for each run of secrets. A null text stays null."""
     if not placeholder:
         raise ValueError("the placeholder must not be empty, or the text around a secret could form another")
-    spans = secret_spans(whole_text(), discovery_levels(docs, false_discovery_rate))
+    spans = secret_spans(whole_text(), discovery_levels(docs, false_discovery_rate), secrets_only=True)
     return docs.withColumn("text", given(spans, lambda found: _redacted(F.col("text"), found, placeholder)))
