@@ -33,6 +33,14 @@ def shuffling_spark(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def packing_spark(spark) -> SparkSession:
+    """A session that broadcasts hardly any table, but does broadcast the bitmap of a few thousand ids."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
