@@ -5,15 +5,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_table, values
+from tests.comparing import assert_same_table, shuffled_rows, values
 from tests.shop import PERIOD_CLOSE, SMALL_SHOP, rows_of, write_shop
 from tillhouse.bronze.loads import initial_load
-from tillhouse.gold import build
+from tillhouse.gold import build, tables
 from tillhouse.gold.customers import customer_dimension_history, gold_stable_customer_keys, load_with_stable_keys
 from tillhouse.gold.monthly import gold_fact_month_replacement
 from tillhouse.gold.tables import calendar_between
+from tillhouse.model.joined import wide_sales
 from tillhouse.model.measures import summarize
-from tillhouse.model.star import DIMENSIONS, FACT_TABLE, STAR_TABLES, Star, star_sales
+from tillhouse.model.star import CUSTOMERS, DIMENSIONS, FACT_TABLE, STAR_TABLES, Star, star_sales
+from tillhouse.operators.changes import latest_per_key
 from tillhouse.plans.manifest import SALES_MANIFEST
 from tillhouse.plans.publishing import superseded_folders
 from tillhouse.plans.refresh import refresh_from_exports
@@ -174,3 +176,31 @@ def test_a_return_to_old_values_opens_a_version_and_a_new_phone_does_not(spark,
     history = customer_dimension_history(spark, write_shop(tmp_path, shop_customer=first, customer_changes=changes))
     versions = history.select("version_no", "sales_person", "from_batch_no", "to_batch_no", "is_current").collect()
     assert sorted(versions) == [(1, "north", None, 2, False), (2, None, 2, 4, False), (3, "north", 4, None, True)]
+
+
+def test_a_member_that_every_task_meets_is_shuffled_once_and_keeps_its_greatest_version(
+    spark, packing_spark, monkeypatch
+):
+    def customers(session):
+        line, customer = F.col("id"), F.nullif(F.col("id") % 500, F.lit(0))
+        texts = {name: F.concat(F.lit(name), customer) for name in CUSTOMERS.columns}
+        lines = session.range(16_000, numPartitions=8).withColumns(
+            {
+                **texts,
+                "customer_id": customer,
+                "full_name": F.when(line == 15_007, "renamed").otherwise(texts["full_name"]),
+                "sales_order_detail_id": F.when(customer != 9, line),
+            }
+        )
+        return tables.dimension_table(CUSTOMERS, wide_sales(lines))
+
+    def noting(members, keys):
+        shuffled.append(shuffled_rows(members))
+        return latest_per_key(members, keys)
+
+    shuffled = []
+    monkeypatch.setattr(tables, "latest_per_key", noting)
+    found = customers(packing_spark)
+    assert_same_table(found, customers(spark))
+    assert found.count() == 500 and found.where("customer_id = 7").first().full_name == "renamed"
+    assert shuffled[0] < 600
