@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_table, plan_of, values
+from tests.comparing import assert_same_table, plan_of, run_sql, values
 from tests.shop import PERIOD_CLOSE
 from tillhouse.functions.dates import elapsed_days, now
 from tillhouse.model.operational import operational_sales
@@ -24,6 +24,7 @@ from tillhouse.sources.catalog import Overlay
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake, Layer
 from tillhouse.sources.scratch import small_frame
+from tillhouse.statements import statement_of
 
 # Each column of the small shop's five lines under the primary and the alternate rules.
 BY_RULES = {
@@ -113,3 +114,9 @@ def test_an_incremental_refresh_ends_as_a_full_rebuild_in_every_column(spark, aw
 def test_rows_are_stamped_with_the_present_unless_an_instant_is_given(spark, small_shop):
     started = now()
     assert started <= jobs.silver_lines_alt(spark, small_shop).first().silver_processed_date <= now()
+
+
+def test_a_refresh_reports_its_lines_without_shuffling_those_of_known_products(packing_spark, sample_shop):
+    report = silver_incremental_refresh(packing_spark, sample_shop)
+    assert plan_of(report).count(") SortMergeJoin") == 1
+    assert_same_table(report, run_sql(statement_of(silver_incremental_refresh), sample_shop))
