@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import plan_of
+from tests.comparing import plan_of, shuffled_rows
 from tillhouse.operators.parallel import for_each
 from tillhouse.sources import lake
 from tillhouse.sources.catalog import Metastore
@@ -142,3 +142,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_pending_upserts_too_many_to_broadcast_are_read_without_shuffling_the_snapshot(packing_spark, tmp_path):
+    def rows(step: int, text: str):
+        return packing_spark.range(0, 20_000, step).select("id", F.lit(text).alias("text"), F.hash("id").alias("noise"))
+
+    table = Layer(packing_spark, str(tmp_path)).table("large")
+    table.replace(rows(1, "old"))
+    table.upsert(rows(10, "new"), ["id"], removed=packing_spark.range(1, 20_000, 100))
+    assert len(table.parts()) == 2 and shuffled_rows(table.read()) <= 2_200
+    assert dict(table.read().groupBy("text").count().collect()) == {"old": 17_800, "new": 2_000}
+    assert table.count() == 19_800

@@ -66,7 +66,7 @@ def _applied(rows: DataFrame, upserts: Sequence[Version]) -> DataFrame:
     if not (upserts := [version for version in upserts if not version.metrics.is_empty]):
         return rows
     if keys := upserts[0].note["keys"]:
-        rows = without_keys(rows, _numbered(upserts), keys)
+        rows = without_keys(rows, _numbered(upserts), keys, packed=True)
     return rows.unionByName(net_changes(upserts).where(~F.col(REMOVED)).drop(WRITE, REMOVED), allowMissingColumns=True)
 
 
@@ -154,7 +154,7 @@ class StoredTable:
         snapshot, *upserts = self.parts()
         if not (upserts and (keys := upserts[0].note["keys"])):
             return snapshot.row_count + sum(version.metrics.rows for version in upserts)
-        gone = with_keys(snapshot.scan(), _numbered(upserts), keys).select(F.lit(-1).alias("gain"))
+        gone = with_keys(snapshot.scan(), _numbered(upserts), keys, packed=True).select(F.lit(-1).alias("gain"))
         come = net_changes(upserts).where(~F.col(REMOVED)).select(F.lit(1))
         return snapshot.row_count + (gone.union(come).agg(F.sum("gain")).first()[0] or 0)
 
