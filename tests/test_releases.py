@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import plan_of
 from tests.shop import PERIOD_CLOSE
 from tillhouse.cli import main
 from tillhouse.gold.audit import audit_star
@@ -18,7 +19,7 @@ from tillhouse.model.sales import LINE_ID
 from tillhouse.model.star import FACT_TABLE, Star
 from tillhouse.operators.parallel import for_each
 from tillhouse.plans.publishing import publish, superseded_folders
-from tillhouse.plans.releases import ReleaseRefused, list_builds, published_build, release, roll_back
+from tillhouse.plans.releases import ReleaseRefused, audit_build, list_builds, published_build, release, roll_back
 from tillhouse.silver.wide_table import STORED_NAMES, WIDE_TABLE, build_silver, with_plain_names
 from tillhouse.sources.catalog import Overlay
 from tillhouse.sources.exports import Exports
@@ -128,3 +129,10 @@ def test_a_position_is_no_longer_whole_once_one_of_its_files_is_retired(spark, t
     assert list(map(table.is_whole, table.positions())) == [True] * 3
     table.versions.remove_own(table.superseded())
     assert list(map(table.is_whole, table.positions())) == [True, False, False]
+
+
+def test_an_audit_shuffles_no_names_or_places(shuffling_spark, built):
+    steps = plan_of(audit_build(Lake.at(shuffling_spark, str(built)))).split("\n\n")
+    shuffles = "".join(step for step in steps if ") Exchange\n" in step)
+    assert "customer_id" in shuffles
+    assert not [name for name in ("email_address", "product_name", "ship_city", "bill_city") if name in shuffles]
