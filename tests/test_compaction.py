@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, plan_of
-from tillhouse.sources import lake
+from tillhouse.sources import compaction, lake
 from tillhouse.sources.feed import upserts_since
 from tillhouse.sources.lake import Layer, StoredTable
 from tillhouse.sources.layout import FEWEST_FILES, Layout
@@ -125,3 +125,17 @@ def test_rows_move_between_partition_folders_and_other_folders_stay(spark, tmp_p
         table.upsert(placed(moved), ["id"])
         assert sum(file.startswith("00000001/") for file in table.compact().kept) == untouched
     assert sorted(reopened(table).read().collect()) == [(1, "a b"), (2, "a b"), (3, "new"), (4, "x/[y]")]
+
+
+def test_rows_that_compress_very_well_are_still_sorted_in_small_tasks(packing_spark, tmp_path, monkeypatch):
+    def rows(step: int, value: str):
+        return packing_spark.range(0, ROWS, step).withColumn("value", F.lit(value))
+
+    monkeypatch.setattr(compaction, "MOST_SORTED_BYTES", 100_000, raising=False)
+    table = Layer(packing_spark, str(tmp_path)).table("alike")
+    table.replace(rows(1, "old"), layout=BY_ID)
+    table.upsert(rows(20, "new").coalesce(1), ["id"])
+    table.compact()
+    per_file = table.read().groupBy(F.input_file_name()).count()
+    assert per_file.agg(F.max("count")).first()[0] < 2_000
+    assert dict(table.read().groupBy("value").count().collect()) == {"old": 19_000, "new": 1_000}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.names import column
 from tillhouse.operators.changes import with_keys
+from tillhouse.operators.sizes import row_bytes
 from tillhouse.sources.layout import file_bytes
 from tillhouse.sources.versions import Version, folder_of
 
@@ -20,6 +21,8 @@ from tillhouse.sources.versions import Version, folder_of
 SMALL_SHARE = 0.25
 # Folding changes in does not pay while it would rewrite more than this many bytes for each of theirs.
 MOST_REWRITTEN_PER_BYTE = 20
+# What the rows of one file may take in the memory of the task that sorts them, however well they compress.
+MOST_SORTED_BYTES = 128 * 1024**2
 
 
 class Compaction(NamedTuple):
@@ -55,7 +58,15 @@ def _shelf(file: str) -> tuple[str, ...]:
 def _touched(snapshot: Version, changes: DataFrame, keys: Sequence[str]) -> set[str]:
     """The files that hold a changed key. Only keys are read, and only from files within the range of the changes."""
     placed = snapshot.scan().select(*map(column, keys), F.expr(snapshot.file_of_row).alias("_file"))
-    return {file for (file,) in with_keys(placed, changes, keys).select("_file").distinct().collect()}
+    return {file for (file,) in with_keys(placed, changes, keys, packed=True).select("_file").distinct().collect()}
+
+
+def _target_bytes(snapshot: Version, stored_bytes: int, changed_bytes: int) -> int:
+    """The size that files should have, and no more than that of as many stored rows as one task may sort."""
+    target = file_bytes(stored_bytes + changed_bytes)
+    if (in_memory := snapshot.row_count * row_bytes(snapshot.scan())) > MOST_SORTED_BYTES:
+        return min(target, math.ceil(stored_bytes * MOST_SORTED_BYTES / in_memory))
+    return target
 
 
 def plan_compaction(snapshot: Version, changes: DataFrame, keys: Sequence[str], changed_bytes: int) -> Compaction:
@@ -65,7 +76,7 @@ def plan_compaction(snapshot: Version, changes: DataFrame, keys: Sequence[str],
     number of files follows the size of the table and not the number of its writes.
     """
     sizes = snapshot.kept | snapshot.own_files()
-    target = file_bytes(sum(sizes.values()) + changed_bytes)
+    target = _target_bytes(snapshot, sum(sizes.values()), changed_bytes)
     touched = _touched(snapshot, changes, keys) if keys else set()
     small = {file for file, size in sizes.items() if size < SMALL_SHARE * target}
     on_shelf = Counter(map(_shelf, touched | small))
