@@ -120,3 +120,19 @@ def test_a_restatement_applies_the_line_changes_once_before_its_joins(shuffling_
 
 def test_the_files_that_a_compaction_sorts_stop_growing_with_the_table():
     assert layout.file_bytes(400 * 1024**2) == layout.file_bytes(400 * 1024**3) == 16 * 1024**2
+
+
+def test_orders_meet_both_addresses_before_they_carry_the_texts_of_their_customer(shuffling_spark, sample_shop):
+    plan = plan_of(wide_lines(Exports(shuffling_spark, sample_shop), datetime(2008, 8, 1)))
+    keys = ("customer_id", "bill_to_address_id", "ship_to_address_id")
+    last_first = [plan.index(f"Join [{key}#") for key in keys]
+    assert last_first == sorted(last_first)
+
+
+def test_many_long_names_that_recur_far_apart_are_stored_once(session, tmp_path):
+    name = F.sha2((F.col("id") / 4).cast("int").cast("string"), 256).alias("name")
+    names = session.range(100_000, numPartitions=1).select(name)
+    layer = Layer(session, str(tmp_path))
+    once = layer.table("once").replace(names)
+    recurring = layer.table("recurring").replace(names.union(names).union(names).union(names).coalesce(1))
+    assert estimated_bytes(recurring) < 2 * estimated_bytes(once)

@@ -70,7 +70,8 @@ def follow(
     """Add the wanted columns to ``rows``, null where a link leads nowhere. No row is lost or repeated.
 
     A large table first gets the columns of its own onward links, at its own grain, so that ``rows`` are shuffled
-    once per branch: customers and addresses are joined to orders, never to each order line.
+    once per branch: customers and addresses are joined to orders, never to each order line. Each of those
+    joins shuffles what the earlier ones have added, so the link that adds the most columns comes last.
     """
     keys_from = rows if keys_from is None else keys_from
     for link in leading_to(wanted, links):
@@ -82,6 +83,7 @@ def follow(
         elif link.is_held_in_memory(tables, wanted):
             rows = rows.join(F.broadcast(follow(table, link.onward, wanted, tables, [link.key])), link.key, "left")
         else:
-            table = follow(table, link.onward, wanted, tables, [link.key])
+            narrow_first = sorted(link.onward, key=lambda onward: len(onward.offers.intersection(wanted)))
+            table = follow(table, narrow_first, wanted, tables, [link.key])
             rows = lookup(rows, table, link.key, spread_by=spread_by, keys_from=keys_from)
     return rows

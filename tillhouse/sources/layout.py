@@ -18,6 +18,13 @@ from tillhouse.sources.files import Location
 LARGEST_FILE_BYTES, SMALLEST_FILE_BYTES = 16 * 1024**2, 32 * 1024
 FEWEST_FILES = 8
 COMPRESSION = "zstd"
+# Parquet spells out a column in every row once its dictionary passes 1 MB, which some 30,000 names do.
+FILE_OPTIONS = {
+    "compression": COMPRESSION,
+    "parquet.compression.codec.zstd.level": 6,
+    "parquet.dictionary.page.size": 8 * 1024**2,
+    "parquet.page.row.count.limit": 100_000,
+}
 # What Spark gives as the size of a source that it cannot measure, such as a database.
 UNKNOWN_BYTES = 2**63 - 1
 
@@ -76,7 +83,7 @@ class Layout:
         return rows.repartitionByRange(files, *order).sortWithinPartitions(*order) if order else rows.repartition(files)
 
     def write(self, rows: DataFrame, folder: Location) -> None:
-        writer = rows.write.format("parquet").option("compression", COMPRESSION)
+        writer = rows.write.format("parquet").options(**FILE_OPTIONS)
         if not self.bucket_by:
             writer.partitionBy(*self.partition_by).save(folder.path)
             return
