@@ -204,3 +204,16 @@ def test_a_member_that_every_task_meets_is_shuffled_once_and_keeps_its_greatest_
     assert_same_table(found, customers(spark))
     assert found.count() == 500 and found.where("customer_id = 7").first().full_name == "renamed"
     assert shuffled[0] < 600
+
+
+@pytest.mark.parametrize(("line_count", "files"), [(60_000, 6), (600, 2)])
+def test_facts_are_shuffled_to_their_months_only_if_files_would_be_small(spark, lines, gold, line_count, files):
+    line = F.col("id")
+    own = {"sales_order_detail_id": line, "order_date": F.when(line % 2 == 0, date(2008, 6, 1))}
+    first = lines.orderBy("sales_order_detail_id").first()
+    alike = {field.name: F.lit(first[field.name]).cast(field.dataType) for field in lines.schema}
+    many = spark.range(line_count, numPartitions=3).withColumns(alike | own).drop("id")
+    fact = build.store_star(wide_sales(many), gold, PERIOD_CLOSE).read(FACT_TABLE)
+    assert len(fact.inputFiles()) == files
+    months = fact.groupBy("order_date").agg(F.count_distinct("sales_order_detail_id"), F.count("customer_key"))
+    assert set(months.collect()) == {(day, line_count / 2, line_count / 2) for day in (date(2008, 6, 1), None)}
